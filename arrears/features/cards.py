@@ -164,7 +164,7 @@ class CardFeatures:
             **_period_summary("pay_amt", payments),
             **changes,
             "pay_amt_diff_mean": row_mean(list(changes)),
-            "pay_amt_diff_std": row_std(list(changes), "pay_amt_diff_mean"),
+            "pay_amt_diff_std": row_std(list(changes)),
             "bill_trend_slope": row_slope(bills),
         }
 
@@ -198,5 +198,5 @@ def _period_summary(prefix: str, months: Sequence[str]) -> dict[str, str]:
         f"{prefix}_mean_{period}": row_mean(months),
         f"{prefix}_max_{period}": row_max(months),
         f"{prefix}_min_{period}": row_min(months),
-        f"{prefix}_std_{period}": row_std(months, f"{prefix}_mean_{period}"),
+        f"{prefix}_std_{period}": row_std(months),
     }

@@ -4,6 +4,7 @@ They unroll into scalar arithmetic, which Spark compiles; its array functions ar
 """
 
 from collections.abc import Iterable, Sequence
+from itertools import combinations
 
 from arrears.functions.numeric import EPSILON, flag, ratio
 from arrears.functions.sql import literal
@@ -43,11 +44,14 @@ def row_min(values: Sequence[str]) -> str:
     return f"least({', '.join(values)})" if len(values) > 1 else values[0]
 
 
-def row_std(values: Sequence[str], mean: str) -> str:
-    """Sample standard deviation around the row's ``mean``: null below two values, 0 if all equal."""
-    squares = row_sum(f"({value} - {mean}) * ({value} - {mean})" for value in values)
-    spread = f"if({row_min(values)} = {row_max(values)}, 0, {squares})"
-    return f"sqrt({ratio(spread, f'greatest({row_count(values)} - 1, 0)')})"
+def row_std(values: Sequence[str]) -> str:
+    """Sample standard deviation skipping nulls: null below two values, 0 if all are equal.
+
+    Summing over pairs avoids a rounded mean, so whole amounts with equal spread tie exactly.
+    """
+    squares = row_sum(f"pow({a} - {b}, 2)" for a, b in combinations(values, 2))
+    count = row_count(values)
+    return f"sqrt({ratio(squares, f'{count} * ({count} - 1)')})"
 
 
 def row_slope(values: Sequence[str]) -> str:

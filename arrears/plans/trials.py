@@ -1,0 +1,80 @@
+"""Trial runs of the modelling jobs: all rows and all steps, but small ensembles.
+
+They show in well under a minute whether a new delivery goes through and roughly how well it can
+be modelled, before the full ensembles of several hundred trees are trained.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from arrears.plans.applications import model as application_model
+from arrears.plans.cards import models as card_models
+from arrears.plans.cards import studies as card_studies
+from arrears.plans.loans import studies as loan_studies
+
+FOREST_TREES = 32
+BOOSTER_TREES = 20
+
+
+def card_forest_fit_trial(spark: SparkSession, tables: str) -> DataFrame:
+    """``card_forest_fit`` with a small forest."""
+    return card_models.card_forest_fit(spark, tables, max_trees=FOREST_TREES)
+
+
+def card_boosted_fit_trial(spark: SparkSession, tables: str) -> DataFrame:
+    """``card_boosted_fit`` with short boosters."""
+    return card_models.card_boosted_fit(spark, tables, max_trees=BOOSTER_TREES)
+
+
+def card_out_of_fold_scores_trial(spark: SparkSession, tables: str) -> DataFrame:
+    """``card_out_of_fold_scores`` with short boosters."""
+    return card_models.card_out_of_fold_scores(spark, tables, max_trees=BOOSTER_TREES)
+
+
+def card_version_study_trial(spark: SparkSession, tables: str) -> DataFrame:
+    """``card_version_study`` with small forests."""
+    return card_studies.card_version_study(spark, tables, max_trees=FOREST_TREES)
+
+
+def card_compact_model_trial(spark: SparkSession, tables: str) -> DataFrame:
+    """``card_compact_model`` with a small forest."""
+    return card_studies.card_compact_model(spark, tables, max_trees=FOREST_TREES)
+
+
+def card_stacked_model_trial(spark: SparkSession, tables: str) -> DataFrame:
+    """``card_stacked_model`` with short boosters."""
+    return card_studies.card_stacked_model(spark, tables, max_trees=BOOSTER_TREES)
+
+
+def card_raw_model_trial(spark: SparkSession, tables: str) -> DataFrame:
+    """``card_raw_model`` with a small forest."""
+    return card_studies.card_raw_model(spark, tables, max_trees=FOREST_TREES)
+
+
+def loan_version_study_trial(spark: SparkSession, tables: str) -> DataFrame:
+    """``loan_version_study`` with small forests."""
+    return loan_studies.loan_version_study(spark, tables, max_trees=FOREST_TREES)
+
+
+def loan_selected_model_trial(spark: SparkSession, tables: str) -> DataFrame:
+    """``loan_selected_model`` with a small forest."""
+    return loan_studies.loan_selected_model(spark, tables, max_trees=FOREST_TREES)
+
+
+def loan_combined_study_trial(spark: SparkSession, tables: str) -> DataFrame:
+    """``loan_combined_study`` with small forests."""
+    return loan_studies.loan_combined_study(spark, tables, max_trees=FOREST_TREES)
+
+
+def loan_shapley_values_trial(spark: SparkSession, tables: str) -> DataFrame:
+    """``loan_shapley_values`` with a small forest."""
+    return loan_studies.loan_shapley_values(spark, tables, max_trees=FOREST_TREES)
+
+
+def loan_open_book_scoring_trial(spark: SparkSession, tables: str) -> DataFrame:
+    """``loan_open_book_scoring`` with a small forest."""
+    return loan_studies.loan_open_book_scoring(spark, tables, max_trees=FOREST_TREES)
+
+
+def application_model_trial(spark: SparkSession, tables: str) -> DataFrame:
+    """``application_model`` with a small forest."""
+    return application_model.application_model(spark, tables, max_trees=FOREST_TREES)

@@ -1,10 +1,13 @@
 """Helpers that the tests share."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 
@@ -114,3 +117,23 @@ def pairwise_auc(labels, scores):
     """The AUC by comparing every positive with every negative."""
     positive, scores = np.asarray(labels) != 0, np.asarray(scores, dtype=float)
     return (np.sign(scores[positive][:, None] - scores[~positive]).mean() + 1) / 2
+
+
+def column(result, name):
+    """One column of a DataFrame as a list, in the DataFrame's order."""
+    return result.toArrow()[name].to_pylist()
+
+
+def read_report(folder, suffix="csv"):
+    """The single file of a written report, as a pandas frame."""
+    (file,) = Path(folder).glob(f"*.{suffix}")
+    if suffix == "json":
+        return pd.read_json(file, lines=True, precise_float=True)
+    return pd.read_csv(file, float_precision="round_trip")
+
+
+def physical_plan(result):
+    """The text of a DataFrame's physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, Row
 from arrears.errors import InputError
 from arrears.explain import leaf_games
 from arrears.functions.numeric import correlation
-from arrears.functions.sql import array_of, literal, literal_array, quote
+from arrears.functions.sql import literal, literal_array, quote
 from arrears.models.forest import Forest, input_vector
 from arrears.models.tree_arrays import INPUTS, TOTALS, Kernel
 from arrears.operators.columns import aggregate, project, with_columns
-from arrears.operators.statistics import ColumnStats, exact_quantiles
+from arrears.operators.statistics import column_quantiles
 from arrears.sources.scratch import stage
 from arrears.sources.tables import local_table
 
@@ -70,10 +70,9 @@ class Explanation:
         )
         by_name = {self.features[row.position]: row for row in ranked[:top]}
         columns = {name: f"shapley[{row.position}]" for name, row in by_name.items()}
-        stats = {name: ColumnStats(row.n_rows, 0, row.low, row.high) for name, row in by_name.items()}
-        quartiles = exact_quantiles(project(self.rows, [], columns), stats, [0.25, 0.5, 0.75])
+        quartiles = column_quantiles(project(self.rows, [], columns), [*columns], [0.25, 0.5, 0.75])
         summary = [
-            (name, rank, row.mean_abs, row.low, *quartiles[name], row.high, row.corr)
+            (name, rank, row.mean_abs, row.low, *quartiles[name].values, row.high, row.corr)
             for rank, (name, row) in enumerate(by_name.items(), start=1)
         ]
         schema = """feature string, rank int, mean_abs_shapley double, min_shapley double,
@@ -97,15 +96,12 @@ class Explanation:
 
         Contributions equal to twelve decimals tie, and the lower feature name comes first.
         """
-        effects = array_of(
-            f"named_struct('size', shapley[{index}], 'feature', {literal(name)})"
-            for index, name in enumerate(self.features)
-        )
 
         def strongest(sign: int) -> str:
-            pushing = f"filter({effects}, e -> {sign} * e.size > {literal(NEGLIGIBLE)})"
-            keyed = f"transform({pushing}, e -> struct(rint({-sign} * e.size * 1e12), e.feature))"
-            return f"slice(sort_array({keyed}), 1, {reasons}).feature"
+            order = f"transform(shapley, x -> rint(x * {-sign}e12))"
+            ranked = f"sort_array(arrays_zip({order}, {literal_array(self.features)}, shapley))"
+            pushes = f"effect -> {sign} * effect.shapley > {literal(NEGLIGIBLE)}"
+            return f"filter(slice({ranked}, 1, {reasons}), {pushes}).`1`"
 
         columns = {
             "base_value": literal(self.base_value),

@@ -83,9 +83,10 @@ class CardFeatures:
 
     def stacking(self, accounts: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The twenty features for boosted models, for the accounts that have all of them."""
-        features = [*self.names("v0"), *_STACKING_FEATURES]
-        chosen = project(self.versioned(accounts, "v1", keep), [*keep, *features])
-        return drop_incomplete(chosen, features)
+        formulas = {name: self._ratios_and_trends()[name] for name in _STACKING_FEATURES}
+        features = [*self.names("v0"), *formulas]
+        derived = self._select(accounts, keep, self._inputs, formulas)
+        return drop_incomplete(project(derived, [*keep, *features]), features)
 
     def compact(
         self, accounts: DataFrame, keep: Sequence[str], payments_as_statuses: bool = True
@@ -100,16 +101,16 @@ class CardFeatures:
         formulas = {
             "avg_pay_status": row_mean(statuses),
             "max_pay_status": f"double({row_max(statuses)})",
-            "overdue_count": row_count_if(f"{status} > 0" for status in statuses),
-            "severe_overdue_count": row_count_if(f"{s} >= {SEVERE_STATUS}" for s in statuses),
+            "overdue_count": _months_overdue(statuses),
+            "severe_overdue_count": _months_severely_overdue(statuses),
             "avg_bill_amt": row_mean(bills),
             "max_bill_amt": row_max(bills),
             "min_bill_amt": row_min(bills),
             "bill_amt_trend": f"{bills[-1]} - {bills[0]}",
             "avg_pay_amt": row_mean(payments),
             "max_pay_amt": row_max(payments),
-            "limit_utilization": ratio_to_size("avg_bill_amt", quote(self.limit), padding=1),
-            "payment_ratio": ratio_to_size("avg_pay_amt", "avg_bill_amt", padding=1),
+            "limit_utilization": ratio_to_size(row_mean(bills), quote(self.limit), padding=1),
+            "payment_ratio": ratio_to_size(row_mean(payments), row_mean(bills), padding=1),
         }
         features = self._select(accounts, keep, self._inputs, formulas)
         return fill_constant(features, [*self._inputs, *formulas])
@@ -126,7 +127,6 @@ class CardFeatures:
     def _select(
         accounts: DataFrame, keep: Sequence[str], inputs: Sequence[str], formulas: dict[str, str]
     ) -> DataFrame:
-        """Formulas may name earlier ones, which Spark resolves as lateral column aliases."""
         columns = [*keep, *inputs]
         require_columns(accounts, columns, "the account table")
         return project(nonfinite_to_null(project(accounts, columns)), columns, formulas)
@@ -144,13 +144,13 @@ class CardFeatures:
         return {
             "avg_pay_status": row_mean(statuses),
             "max_pay_status": row_max(statuses),
-            "overdue_count": row_count_if(f"{status} > 0" for status in statuses),
+            "overdue_count": _months_overdue(statuses),
             "total_bill_amt": row_sum(bills),
             "total_pay_amt": row_sum(payments),
-            "utilization_ratio": ratio_padded("total_bill_amt", quote(self.limit)),
+            "utilization_ratio": ratio_padded(row_sum(bills), quote(self.limit)),
             "bill_trend": f"{bills[-1]} - {bills[0]}",
-            "bill_trend_pct": ratio_to_size("bill_trend", bills[0]),
-            "payment_ratio": ratio_to_size("total_pay_amt", "total_bill_amt"),
+            "bill_trend_pct": ratio_to_size(f"{bills[-1]} - {bills[0]}", bills[0]),
+            "payment_ratio": ratio_to_size(row_sum(payments), row_sum(bills)),
             "recent_payment_ratio": ratio_to_size(payments[-1], bills[-1]),
             "pay_trend": f"{payments[-1]} - {payments[0]}",
             **_monthly_changes("bill_diff", bills),
@@ -175,16 +175,24 @@ class CardFeatures:
         on_time = [(f"{status} <= 0", str(ago)) for ago, status in enumerate(reversed(statuses))]
         short = (f"{payment} < {bill}" for payment, bill in zip(payments, bills, strict=True))
         return {
-            "severe_overdue_count": row_count_if(f"{s} >= {SEVERE_STATUS}" for s in statuses),
-            "chronic_overdue": flag(f"overdue_count >= {CHRONIC_MONTHS}"),
+            "severe_overdue_count": _months_severely_overdue(statuses),
+            "chronic_overdue": flag(f"{_months_overdue(statuses)} >= {CHRONIC_MONTHS}"),
             "months_since_non_overdue": first_match(on_time, str(self.always_overdue_recency)),
             "debt_acceleration": f"{late} - {early}",
-            "debt_acceleration_pct": ratio_to_size("debt_acceleration", early),
+            "debt_acceleration_pct": ratio_to_size(f"{late} - {early}", early),
             "months_payment_below_bill": row_count_if(short),
             "high_utilization_flag": flag(f"utilization_ratio > {literal(HIGH_UTILIZATION)}"),
         }
 
 
+def _months_overdue(statuses: Sequence[str]) -> str:
+    return row_count_if(f"{status} > 0" for status in statuses)
+
+
+def _months_severely_overdue(statuses: Sequence[str]) -> str:
+    return row_count_if(f"{status} >= {SEVERE_STATUS}" for status in statuses)
+
+
 def _monthly_changes(prefix: str, months: Sequence[str]) -> dict[str, str]:
     return {
         f"{prefix}_{month}_{month + 1}": f"{later} - {earlier}"

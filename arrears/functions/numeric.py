@@ -18,6 +18,15 @@ def clip(value: str, bound: float) -> str:
     return first_match([(f"{value} < {low}", low), (f"{value} > {high}", high)], value)
 
 
+def leading_bits(value: str, bits: int) -> str:
+    """A double rounded to its first binary digits: order-preserving cells on a log scale.
+
+    Veltkamp's splitting takes three operations, far less than a logarithm.
+    """
+    scaled = f"{value} * {literal(2.0 ** (53 - bits) + 1)}"
+    return f"nanvl({scaled} - ({scaled} - {value}), {scaled})"
+
+
 def flag(condition: str) -> str:
     """1 if the condition is true, 0 if it is false or null."""
     return f"if({condition}, 1, 0)"

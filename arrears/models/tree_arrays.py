@@ -1,15 +1,14 @@
 """Trees as flat NumPy arrays, and their use on the Arrow batches of one task."""
 
-import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 
-# Tasks then carry this code with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from arrears.operators.parallel import ship_with_tasks
+
+ship_with_tasks(__name__)
 
 INPUTS = "_inputs"
 TOTALS = "_totals"
@@ -51,6 +50,20 @@ def leaf_scores(trees: Trees, inputs: np.ndarray) -> np.ndarray:
     return total
 
 
+def swapped_scores(trees: Trees, inputs: np.ndarray) -> np.ndarray:
+    """The kernel for rows that carry a second set of inputs after their own.
+
+    Gives a score per feature with that one taken from the second set, and last the row's own.
+    """
+    own, other = np.split(inputs, 2)
+    scores = np.repeat(leaf_scores(trees, own), len(own) + 1, axis=0)
+    for feature in np.unique(trees.feature):
+        mixed = own.copy()
+        mixed[feature] = other[feature]
+        scores[feature] = leaf_scores(trees, mixed)
+    return scores
+
+
 def add_to_totals(
     batches: Iterable[pa.RecordBatch], trees: Trees, kernel: Kernel, width: int, divisor: int
 ) -> Iterator[pa.RecordBatch]:

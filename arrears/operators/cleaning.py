@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType
 
 from arrears.functions.numeric import clip, finite
-from arrears.functions.sql import literal, quote, struct_of
+from arrears.functions.sql import literal, over, quote, struct_of
 from arrears.operators.columns import aggregate, columns_of_type, project, with_columns
 
 MODEL_BOUND = 1e9
@@ -40,10 +40,14 @@ def drop_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Each key's whole row with the highest version. Tasks reduce their rows before the shuffle."""
-    values = [name for name in rows.columns if name not in keys]
-    latest = aggregate(rows, keys, {"_row": f"max_by({struct_of(values)}, {struct_of(version)})"})
-    return project(latest.selectExpr(*map(quote, keys), "_row.*"), rows.columns)
+    """Each key's whole row with the highest version.
+
+    Spark applies the rank limit in every task before the shuffle, so a key with a great many
+    versions sends one row per task.
+    """
+    newest_first = ", ".join(f"{quote(name)} DESC" for name in version)
+    ranked = rows.selectExpr("*", f"row_number() {over(keys, newest_first)} AS _age")
+    return ranked.where("_age = 1").drop("_age")
 
 
 def fill_constant(rows: DataFrame, columns: Iterable[str], value: float = 0) -> DataFrame:

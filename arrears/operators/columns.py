@@ -10,6 +10,8 @@ from pyspark.sql.types import DataType, NumericType, StringType
 from arrears.errors import InputError
 from arrears.functions.sql import array_of, literal_array, named, quote
 
+_FUSED_TEXT_LIMIT = 1200
+
 
 def columns_of_type(
     rows: DataFrame, kind: type[DataType], exclude: Collection[str] = ()
@@ -44,8 +46,8 @@ def require_columns(rows: DataFrame, names: Iterable[str], table: str = "the tab
 def project(
     rows: DataFrame, keep: Iterable[str], expressions: Mapping[str, str] | None = None
 ) -> DataFrame:
-    """The kept columns followed by the named SQL expressions."""
-    return rows.selectExpr(*map(quote, keep), *named(expressions or {}))
+    """The kept columns followed by the named scalar SQL expressions."""
+    return rows.selectExpr(*map(quote, keep), *named(_unfused_if_large(expressions or {})))
 
 
 def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -64,8 +66,10 @@ def melt(rows: DataFrame, expressions: Iterable[str], keep: Iterable[str] = ())
     A single grouped aggregate over the result then does for all columns what would otherwise
     take a pass, or a copy of the generated code, for each.
     """
-    stacked = f"posexplode({array_of(expressions)}) AS (position, value)"
-    return rows.selectExpr(*map(quote, keep), stacked)
+    kept, values = list(map(quote, keep)), list(expressions)
+    # Packed first, since Spark interprets a generator whose input has over a hundred columns.
+    packed = rows.selectExpr(*kept, f"{array_of(values)} AS _values").where(str(bool(values)))
+    return packed.selectExpr(*kept, "posexplode_outer(_values) AS (position, value)")
 
 
 def name_positions(rows: DataFrame, names: Sequence[str], into: str) -> DataFrame:
@@ -77,3 +81,16 @@ def name_positions(rows: DataFrame, names: Sequence[str], into: str) -> DataFram
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same columns."""
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+
+
+def _unfused_if_large(expressions: Mapping[str, str]) -> Mapping[str, str]:
+    """Keep a large projection out of whole-stage code generation.
+
+    That would make it one method, and the JVM only interprets methods over 8,000 bytes, some ten
+    times slower. With a lambda anywhere in it, Spark compiles the projection in small pieces.
+    """
+    computed = {name: text for name, text in expressions.items() if text != quote(name)}
+    if sum(map(len, computed.values())) <= _FUSED_TEXT_LIMIT:
+        return expressions
+    shortest = min(computed, key=lambda name: len(computed[name]))
+    return {**expressions, shortest: f"transform(array({computed[shortest]}), same -> same)[0]"}

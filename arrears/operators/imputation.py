@@ -1,6 +1,6 @@
 """Median imputation, as a fit step and an apply step so that new rows are filled alike."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -8,19 +8,15 @@ from arrears.functions.numeric import finite
 from arrears.functions.sql import literal, quote
 from arrears.operators.cleaning import clip_columns
 from arrears.operators.columns import numeric_columns, project, with_columns
-from arrears.operators.statistics import ColumnStats, column_stats, exact_quantiles
+from arrears.operators.statistics import column_quantiles
 
 Medians = dict[str, float | None]
 
 
-def medians_of(rows: DataFrame, stats: Mapping[str, ColumnStats]) -> Medians:
-    """Exact medians of columns that are already described."""
-    return {name: median for name, (median,) in exact_quantiles(rows, stats, [0.5]).items()}
-
-
-def fit_medians(rows: DataFrame, columns: Sequence[str]) -> Medians:
+def fit_medians(rows: DataFrame, columns: Sequence[str], only_with_gaps: bool = False) -> Medians:
     """The exact median of each column's finite values, None without any."""
-    return medians_of(rows, column_stats(rows, columns))
+    found = column_quantiles(rows, columns, [0.5], only_with_gaps=only_with_gaps)
+    return {name: column.values[0] for name, column in found.items()}
 
 
 def fill_gaps(rows: DataFrame, medians: Medians) -> DataFrame:
@@ -34,8 +30,7 @@ def fill_gaps(rows: DataFrame, medians: Medians) -> DataFrame:
 
 def impute_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill a table with its own medians, which are sought only for columns that have gaps."""
-    gappy = {name: stats for name, stats in column_stats(rows, columns).items() if stats.n_missing}
-    return fill_gaps(rows, dict.fromkeys(columns) | medians_of(rows, gappy))
+    return fill_gaps(rows, fit_medians(rows, columns, only_with_gaps=True))
 
 
 def model_matrix(rows: DataFrame, keep: Sequence[str]) -> DataFrame:

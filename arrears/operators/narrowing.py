@@ -6,9 +6,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DoubleType, IntegralType
 
-from arrears.functions.numeric import finite
 from arrears.functions.sql import quote
-from arrears.operators.columns import aggregate, melt, numeric_columns, with_columns
+from arrears.operators.columns import aggregate, numeric_columns, with_columns
+from arrears.operators.statistics import melt_finite
 
 FLOAT_TOLERANCE = 5e-4
 _INTEGER_BITS = {"tinyint": 8, "smallint": 16, "int": 32}
@@ -31,7 +31,7 @@ def fit_narrow_types(rows: DataFrame, tolerance: float = FLOAT_TOLERANCE) -> lis
     value moves by more than ``tolerance``.
     """
     columns = numeric_columns(rows)
-    values = melt(rows, [finite(quote(name)) for name in columns])
+    values = melt_finite(rows, columns)
     figures = {"low": "min(value)", "high": "max(value)", "loss": "max(abs(value - float(value)))"}
     measured = {row[0]: row[1:] for row in aggregate(values, ["position"], figures).collect()}
     narrowings = []

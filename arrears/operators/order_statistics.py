@@ -1,29 +1,33 @@
-"""The exact value at a given rank, found by counting instead of sorting.
+"""The value at a given rank, found by counting instead of sorting.
 
-Each pass counts the values of a range into cells and keeps the cell that holds the rank as the
-next range. Counts are combined before the shuffle, so ties of any size cost nothing, and only
-the cells that hold a wanted rank are collected. Any number of series and ranks share the passes:
-one for small tables, two up to some ten million rows, and never more than five.
+A pass counts the values of a range into cells, and the cell that holds the rank is the next
+range. Counts are combined before the shuffle, so ties of any size cost nothing, and only cells
+that hold a wanted rank are collected. Any number of columns and ranks share the passes: two up to
+some million rows, three up to a hundred billion, and five at worst.
 """
 
+import math
 from collections import defaultdict
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, replace
+from fractions import Fraction
+from typing import Self
 
 from pyspark.sql import DataFrame, Row
 
-from arrears.functions.sql import array_of, literal, literal_array, over
+from arrears.functions.numeric import finite, leading_bits
+from arrears.functions.sql import array_of, literal_array, over
 from arrears.operators.columns import aggregate, melt, with_columns
 
 CELLS = 1 << 16
-_CELLS_PER_DOUBLING = 128
+_MAGNITUDE_BITS = 6
 
 
 @dataclass(frozen=True)
 class RankSearch:
     """Wanted 0-based ``ranks`` among the ``size`` values of ``expression`` in [low, high].
 
-    ``below`` counts the values under ``low``.
+    ``below`` counts the values under ``low``. A value up to ``slack`` ranks away will do.
     """
 
     expression: str
@@ -32,6 +36,33 @@ class RankSearch:
     low: float
     high: float
     below: int = 0
+    slack: int = 0
+
+    @property
+    def is_settled(self) -> bool:
+        return self.low == self.high or self.size <= self.slack or not self.ranks
+
+    def within(self, cell: Row) -> Self:
+        """The search for those of the ranks that a counted cell holds."""
+        ranks = [rank for rank in self.ranks if cell.below <= rank < cell.below + cell.size]
+        bounds = {name: cell[name] for name in ("size", "low", "high", "below")}
+        return replace(self, ranks=ranks, **bounds)
+
+
+def cells_near_quantiles(
+    rows: DataFrame, expressions: Sequence[str], probabilities: Sequence[float]
+) -> list[Row]:
+    """A first pass over doubles of unknown number and range, which counts them by magnitude.
+
+    Returns, per ``position`` of an expression, the cells around each quantile with the ``total``
+    of finite values, and a cell without bounds for the other values.
+    """
+    values = with_columns(melt(rows, expressions), {"value": finite("value")})
+    counted = _count_cells(values, {"cell": leading_bits("value", _MAGNITUDE_BITS)})
+    total = f"sum(if(low IS NULL, 0, size)) {over(['position'])}"
+    near = "p -> p * (total - 1) > below - 1 AND p * (total - 1) < below + size"
+    wanted = f"low IS NULL OR exists({literal_array(map(float, probabilities))}, {near})"
+    return with_columns(counted, {"total": total}).where(wanted).collect()
 
 
 def values_at_ranks(
@@ -39,52 +70,48 @@ def values_at_ranks(
 ) -> dict[str, dict[int, float]]:
     """For each search's expression, the value at each rank. All are doubles, or all bigints."""
     found: dict[str, dict[int, float]] = defaultdict(dict)
-    by_magnitude = True
-    while True:
+    while searches:
         for search in searches:
-            if search.low == search.high:
+            if search.is_settled:
                 found[search.expression] |= dict.fromkeys(search.ranks, search.low)
-        unsettled = [search for search in searches if search.ranks and search.low != search.high]
-        if not unsettled:
-            return found
-        hits = _cells_holding_ranks(rows, unsettled, cells, by_magnitude)
-        searches = [_narrowed(unsettled[cell.position], cell) for cell in hits]
-        by_magnitude = False
+        unsettled = [search for search in searches if not search.is_settled]
+        searches = unsettled and _narrow(rows, unsettled, cells)
+    return found
 
 
-def _narrowed(search: RankSearch, cell: Row) -> RankSearch:
-    ranks = [rank for rank in search.ranks if cell.below <= rank < cell.below + cell.size]
-    return RankSearch(search.expression, ranks, cell.size, cell.low, cell.high, cell.below)
+def _narrow(rows: DataFrame, searches: Sequence[RankSearch], cells: int) -> list[RankSearch]:
+    """One pass: cut each range into equal cells or, once it is small, into its single values."""
 
+    def per_search(values: list) -> str:
+        return f"{literal_array(values)}[position]"
 
-def _cells_holding_ranks(
-    rows: DataFrame, searches: Sequence[RankSearch], cells: int, by_magnitude: bool
-) -> list[Row]:
-    def of_search(attribute: str) -> str:
-        return f"{literal_array(getattr(search, attribute) for search in searches)}[position]"
-
-    low, high = of_search("low"), of_search("high")
-    if by_magnitude:
-        # Logarithmic cells are not misled by outliers, and leave ranges of one sign.
-        magnitude = f"floor(log2(abs(double(value))) * {_CELLS_PER_DOUBLING})"
-        cell = f"2 * {magnitude} + int(value < 0)"
-    else:
-        cell = f"floor((value - {low}) / ({high} - {low}) * {cells})"
-    few = f"{of_search('size')} <= {cells}"
+    low, high = per_search([s.low for s in searches]), per_search([s.high for s in searches])
+    few = f"{per_search([s.size for s in searches])} <= {cells}"
+    # Measuring from the point nearest to zero keeps close values apart and cannot overflow.
+    origin = per_search([min(max(s.low, 0), s.high) for s in searches])
+    width = per_search([_cell_width(s, cells) for s in searches])
     values = melt(rows, [search.expression for search in searches])
-    placed = with_columns(
+    counted = _count_cells(
         values.where(f"value >= {low} AND value <= {high}"),
-        {"cell": f"if({few}, NULL, {cell})", "own_cell": f"if({few}, value, NULL)"},
-    )
-    counted = aggregate(
-        placed,
-        ["position", "cell", "own_cell"],
-        {"size": "count(*)", "low": "min(value)", "high": "max(value)"},
+        {
+            "cell": f"if({few}, NULL, floor((value - {origin}) / {width}))",
+            "own_cell": f"if({few}, value, NULL)",
+        },
     )
-    earlier = f"sum(size) {over(['position'], 'low')} - size"
+    placed = with_columns(counted, {"below": f"below + {per_search([s.below for s in searches])}"})
     ranks = array_of(literal_array(search.ranks) for search in searches)
-    return (
-        with_columns(counted, {"below": f"{of_search('below')} + {earlier}"})
-        .where(f"exists({ranks}[position], rank -> rank >= below AND rank < below + size)")
-        .collect()
-    )
+    hits = placed.where(f"exists({ranks}[position], rank -> rank >= below AND rank < below + size)")
+    return [searches[cell.position].within(cell) for cell in hits.collect()]
+
+
+def _cell_width(search: RankSearch, cells: int) -> float:
+    """No more cells than it takes to get well under ``cells`` values each, if they lie evenly."""
+    count = min(16 * search.size // cells + 2, cells)
+    return max(float((Fraction(search.high) - Fraction(search.low)) / count), math.ulp(0))
+
+
+def _count_cells(values: DataFrame, cell_keys: Mapping[str, str]) -> DataFrame:
+    figures = {"size": "count(*)", "low": "min(value)", "high": "max(value)"}
+    counted = aggregate(with_columns(values, cell_keys), ["position", *cell_keys], figures)
+    below = f"sum(size) {over(['position'], 'low NULLS LAST')} - size"
+    return with_columns(counted, {"below": below})

@@ -1,10 +1,11 @@
 """Keeping the cluster busy."""
 
+import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.sources.scratch import shared_folder
@@ -12,6 +13,16 @@ from arrears.sources.scratch import shared_folder
 CONCURRENT_JOBS = 12
 
 
+def ship_with_tasks(module: str) -> None:
+    """Let tasks carry a module's code, so that executors need not have this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module])
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is sized for."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal the rows of a table with few files out to all cores, ahead of heavy work per row.
 

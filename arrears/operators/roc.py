@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from arrears.functions.numeric import leading_bits
 from arrears.functions.sql import literal, over, quote, struct_of
 from arrears.operators.columns import aggregate, project, with_columns
 from arrears.operators.joins import lookup_join
@@ -17,13 +18,9 @@ from arrears.operators.running import SLICE, running_totals, slice_by_range
 from arrears.sources.scratch import checkpoint
 
 AUC_TOLERANCE = 0.002
-_CELLS_PER_LOG_ODDS = 1024
-_AUC_FIGURES = {
-    "n_rows": "positives + negatives",
-    "n_positive": "positives",
-    "n_scores": "n_scores",
-    "auc": "try_divide(wins, double(positives) * negatives)",
-}
+AUC_OF_RUN = "try_divide(wins, double(positives) * negatives)"
+_AUC_FIGURES = {"n_rows": "positives + negatives", "n_positive": "positives", "auc": AUC_OF_RUN}
+_TIED = "0.5D * positives * negatives"
 
 
 def usable_scores(rows: DataFrame, label: str) -> DataFrame:
@@ -31,34 +28,49 @@ def usable_scores(rows: DataFrame, label: str) -> DataFrame:
     return rows.where(f"{quote(label)} IS NOT NULL AND score >= 0 AND score <= 1")
 
 
+def join_runs(runs: DataFrame, groups: Sequence[str], **more: str) -> DataFrame:
+    """Join each group's runs, which cover separate ranges of scores, into one run.
+
+    A run spans ``low`` to ``high`` and counts its ``positives``, its ``negatives`` and the ``wins``
+    of the former over the latter. Joined, its positives also beat the negatives of all lower runs.
+    """
+    placed = with_columns(runs, {"beaten": f"sum(negatives) {over(groups, 'low')} - negatives"})
+    joined = {
+        "low": "min(low)",
+        "high": "max(high)",
+        "positives": "sum(positives)",
+        "negatives": "sum(negatives)",
+        "wins": "sum(wins + double(positives) * beaten)",
+    }
+    return aggregate(placed, groups, joined | more)
+
+
 def roc_auc(rows: DataFrame, label: str, groups: Sequence[str] = ()) -> DataFrame:
-    """Per group: ``n_rows``, ``n_positive``, ``n_scores`` distinct scores and the exact ``auc``.
+    """Per group: ``n_rows``, ``n_positive`` and the exact ``auc``.
 
     That is the share of positive-negative pairs in which the positive scores higher, ties
     counting half; null unless both classes occur. Scores may be any numbers but null.
     """
-    sliced = slice_by_range(_tally(rows, label, groups), [*groups, "score"])
-    scores = with_columns(sliced, {"wins": "0.5D * positives * negatives", "n_scores": "1L"})
-    slices = _concatenate(scores, [*groups, SLICE], order="score")
-    return project(_concatenate(slices, groups, order=SLICE), groups, _AUC_FIGURES)
+    sliced = slice_by_range(_tally(rows, label, groups), ["score"])
+    scores = with_columns(sliced, {"low": "score", "high": "score", "wins": _TIED, "_cell": _cell(5)})
+    # The cell leads only because Spark sorts much faster when the first key tells rows apart.
+    slices = join_runs(scores, ["_cell", SLICE, *groups])
+    return project(join_runs(slices, groups), groups, _AUC_FIGURES)
 
 
 def approximate_roc_auc(
     rows: DataFrame, label: str, groups: Sequence[str], tolerance: float = AUC_TOLERANCE
 ) -> DataFrame:
-    """Per group: ``n_rows``, ``n_positive`` and an ``auc`` proven to be within ``tolerance``.
+    """Like ``roc_auc``, with an ``auc`` that is proven to be within ``tolerance``.
 
-    One pass counts probabilities into narrow cells of log odds. Only pairs inside a cell that
-    holds different scores are in doubt, which bounds the error. A group whose scores crowd so
-    closely that the bound is too wide is measured exactly instead.
+    One pass counts the scores into narrow cells. Only pairs inside a cell that holds different
+    scores are in doubt, which bounds the error. A group whose scores crowd so closely that the
+    bound is too wide is measured exactly instead.
     """
-    log_odds = "ln(try_divide(score, 1 - score))"
-    cell = f"coalesce(rint({log_odds} * {_CELLS_PER_LOG_ODDS}), (score - 0.5D) * double('inf'))"
-    figures = class_tallies(label) | {"n_scores": "if(min(score) < max(score), 2L, 1L)"}
-    cells = aggregate(with_columns(rows, {"_cell": cell}), [*groups, "_cell"], figures)
-    cells = with_columns(cells, {"wins": "0.5D * positives * negatives"})
-    doubt = {"doubt": "sum(if(n_scores > 1, wins, 0))"}
-    estimates = checkpoint(_concatenate(cells, groups, order="_cell", also=doubt))
+    figures = class_tallies(label) | {"low": "min(score)", "high": "max(score)"}
+    cells = aggregate(with_columns(rows, {"_cell": _cell(11)}), [*groups, "_cell"], figures)
+    runs = with_columns(cells, {"wins": _TIED})
+    estimates = checkpoint(join_runs(runs, groups, doubt="sum(if(low < high, wins, 0))"))
     close_enough = f"doubt <= {literal(tolerance)} * positives * negatives"
     result = project(estimates.where(close_enough), groups, _AUC_FIGURES)
     group = {"_group": struct_of(groups)}
@@ -67,7 +79,7 @@ def approximate_roc_auc(
         scores = project(rows, [*groups, label, "score"], group)
         marked = lookup_join(scores, crowded, ["_group"], spread_by=["score"])
         result = result.unionByName(roc_auc(marked.where("_crowded"), label, groups))
-    return result.drop("n_scores")
+    return result
 
 
 def roc_curve(rows: DataFrame, label: str, groups: Sequence[str] = ()) -> DataFrame:
@@ -86,19 +98,9 @@ def roc_curve(rows: DataFrame, label: str, groups: Sequence[str] = ()) -> DataFr
     return both_classes.selectExpr(*map(quote, groups), points)
 
 
-def _tally(rows: DataFrame, label: str, groups: Sequence[str]) -> DataFrame:
-    return aggregate(rows, [*groups, "score"], class_tallies(label))
+def _cell(bits: int) -> str:
+    return leading_bits("double(score)", bits)
 
 
-def _concatenate(
-    runs: DataFrame, groups: Sequence[str], order: str, also: dict[str, str] | None = None
-) -> DataFrame:
-    """Join each group's ordered runs of scores into one run.
-
-    A run knows its positives, its negatives and the ``wins`` of the former over the latter. In the
-    joined run, its positives also win against all negatives of the runs before it.
-    """
-    placed = with_columns(runs, {"beaten": f"sum(negatives) {over(groups, order)} - negatives"})
-    totals = {name: f"sum({name})" for name in ("positives", "negatives", "n_scores")}
-    wins = {"wins": "sum(wins + double(positives) * beaten)"}
-    return aggregate(placed, groups, totals | wins | (also or {}))
+def _tally(rows: DataFrame, label: str, groups: Sequence[str]) -> DataFrame:
+    return aggregate(rows, [*groups, "score"], class_tallies(label))

@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import IntegralType
 
 from arrears.functions.hashing import SEED, draw
-from arrears.functions.sql import first_match, literal, quote
+from arrears.functions.sql import first_match, literal, literal_array, over, quote
 from arrears.operators.columns import columns_of_type, with_columns
 from arrears.operators.labels import ClassCounts, count_classes, is_positive
 from arrears.operators.order_statistics import RankSearch, values_at_ranks
+from arrears.operators.parallel import shuffle_partitions
 
 SPLIT = "split_name"
 FOLD = "fold"
@@ -100,6 +101,14 @@ def in_sample(
     return f"{drawn} < {first_left_out[drawn][size]}"
 
 
+def in_share(
+    rows: DataFrame, keys: Sequence[str], share: float, purpose: str, seed: int = SEED
+) -> str:
+    """A condition that holds for about that share of the rows, and takes no pass to find."""
+    lowest, highest = _DRAW_RANGE
+    return f"{row_draw(rows, keys, purpose, seed)} <= {min(lowest + int(share * 2**64), highest)}"
+
+
 def cap_training_rows(
     rows: DataFrame, keys: Sequence[str], cap: int | None = MAX_TRAIN_ROWS, seed: int = SEED
 ) -> DataFrame:
@@ -108,6 +117,22 @@ def cap_training_rows(
     return rows.where(f"{SPLIT} != 'train' OR {kept}")
 
 
+def number_at_random(
+    rows: DataFrame, keys: Sequence[str], purpose: str, seed: int = SEED
+) -> DataFrame:
+    """Add ``number``, each row's place from 1 in a uniformly random order.
+
+    The leading bits of the draws cut that order into even slices, which are numbered separately.
+    """
+    bits = min((8 * shuffle_partitions(rows.sparkSession)).bit_length(), 16)
+    drawn = row_draw(rows, keys, purpose, seed)
+    sliced = with_columns(rows, {"_slice": f"int(shiftrightunsigned({drawn}, {64 - bits}))"})
+    sizes = dict(sliced.groupBy("_slice").count().collect())
+    before = literal_array(accumulate((sizes.get(i, 0) for i in range(1 << bits)), initial=0))
+    number = f"bigint({before}[_slice]) + row_number() {over(['_slice'], drawn)}"
+    return sliced.selectExpr("*", f"{number} AS number").drop("_slice")
+
+
 def _carve(counts: ClassCounts, share: float) -> tuple[ClassCounts, ClassCounts]:
     """A share of the rows, rounded up, with its proportion of the positives; and the rest."""
     if not 0 <= share <= 1:

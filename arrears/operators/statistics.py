@@ -3,16 +3,18 @@
 Null, NaN and infinite values are missing. Results hold one entry per column.
 """
 
-import math
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from math import ceil, floor, inf
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from arrears.functions.numeric import finite
 from arrears.functions.sql import quote
-from arrears.operators.columns import aggregate, melt, project
-from arrears.operators.order_statistics import RankSearch, values_at_ranks
+from arrears.operators.columns import aggregate, melt, with_columns
+from arrears.operators.order_statistics import RankSearch, cells_near_quantiles, values_at_ranks
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,20 @@ class ColumnStats:
     std: float | None = None
 
 
+class Quantiles(NamedTuple):
+    """A column's exact counts, and its value at each requested probability."""
+
+    n_values: int
+    n_missing: int
+    values: list[float | None]
+
+
+def melt_finite(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """Melt numeric columns into doubles, with NaN and infinities as null."""
+    values = melt(rows, [f"double({quote(name)})" for name in columns], keep)
+    return with_columns(values, {"value": finite("value")})
+
+
 def column_stats(rows: DataFrame, columns: Sequence[str]) -> dict[str, ColumnStats]:
     """Describe the columns in one pass."""
     stats = dict.fromkeys(columns, ColumnStats())
@@ -40,45 +56,47 @@ def column_stats(rows: DataFrame, columns: Sequence[str]) -> dict[str, ColumnSta
         "mean": "avg(value)",
         "std": "stddev_samp(value) * int(min(value) < max(value))",
     }
-    values = melt(rows, [finite(quote(name)) for name in columns])
-    for position, *described in aggregate(values, ["position"], figures).collect():
+    measured = aggregate(melt_finite(rows, columns), ["position"], figures)
+    for position, *described in measured.collect():
         stats[columns[position]] = ColumnStats(*described)
     return stats
 
 
-def exact_quantiles(
-    rows: DataFrame, stats: Mapping[str, ColumnStats], probabilities: Sequence[float]
-) -> dict[str, list[float | None]]:
-    """Exact quantiles of the columns in ``stats``; None for a column without values.
+def column_quantiles(
+    rows: DataFrame,
+    columns: Sequence[str],
+    probabilities: Sequence[float],
+    rank_error: float = 0.0,
+    only_with_gaps: bool = False,
+) -> dict[str, Quantiles]:
+    """Quantiles of the columns, None for a column without values.
 
     With n values sorted and numbered from 0, quantile p is interpolated at position p * (n - 1).
+    Allowing a ``rank_error``, as a share of n, saves the last passes on large tables.
+    ``only_with_gaps`` gives None for complete columns too.
     """
-    positions, searches = {}, {}
-    for name, column in stats.items():
-        if column.n_values:
-            positions[name] = [p * (column.n_values - 1) for p in probabilities]
-            ranks = {side(at) for at in positions[name] for side in (math.floor, math.ceil)}
-            searches[name] = RankSearch(
-                finite(quote(name)), ranks, column.n_values, column.low, column.high
-            )
-    found = values_at_ranks(rows, list(searches.values()))
-    quantiles: dict[str, list[float | None]] = {name: [None] * len(probabilities) for name in stats}
-    for name, search in searches.items():
-        quantiles[name] = [_interpolate(found[search.expression], at) for at in positions[name]]
-    return quantiles
-
-
-def _interpolate(value_at: Mapping[int, float], position: float) -> float:
-    lower, upper = value_at[math.floor(position)], value_at[math.ceil(position)]
-    share = position % 1
-    return min(max(lower * (1 - share) + upper * share, lower), upper)
+    expressions = [f"double({quote(name)})" for name in columns]
+    cells = defaultdict(list)
+    for cell in cells_near_quantiles(rows, expressions, probabilities):
+        cells[cell.position].append(cell)
+    counts, searches = [], []
+    for position, expression in enumerate(expressions):
+        n_values = max((cell.total for cell in cells[position]), default=0)
+        n_missing = sum(cell.size for cell in cells[position] if cell.low is None)
+        counts.append((n_values, n_missing))
+        if n_missing or not only_with_gaps:
+            ranks = {end(p * (n_values - 1)) for p in probabilities for end in (floor, ceil)}
+            whole = RankSearch(expression, ranks, n_values, -inf, inf, slack=int(rank_error * n_values))
+            searches += [whole.within(cell) for cell in cells[position] if cell.low is not None]
+    found = values_at_ranks(rows, searches)
+    return {
+        name: Quantiles(n, gaps, [_interpolate(found[expression], p * (n - 1)) for p in probabilities])
+        for name, expression, (n, gaps) in zip(columns, expressions, counts)
+    }
 
 
-def approximate_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float
-) -> dict[str, list[float | None]]:
-    """Quantiles from one pass of mergeable sketches, each within ``rank_error`` of its rank."""
-    values = project(rows, [], {f"c{i}": finite(quote(name)) for i, name in enumerate(columns)})
-    # Half the allowance leaves room for the sketch's rounding of ranks.
-    estimates = values.approxQuantile(values.columns, list(probabilities), rank_error / 2)
-    return {name: found or [None] * len(probabilities) for name, found in zip(columns, estimates)}
+def _interpolate(value_at: Mapping[int, float], position: float) -> float | None:
+    if not value_at:
+        return None
+    lower, upper, share = value_at[floor(position)], value_at[ceil(position)], position % 1
+    return min(max(lower * (1 - share) + upper * share, lower), upper)

@@ -77,5 +77,5 @@ def card_features_export(spark: SparkSession, tables: str, output: str | None =
 
 def card_feature_ranking(spark: SparkSession, tables: str) -> DataFrame:
     """Find which account behaviours best predict default, by the AUC of each v3 feature alone."""
-    features = CARDS.versioned(card_clean(spark, tables), "v3", [CARD_LABEL])
-    return rank_features(features, CARDS.names("v3"), CARD_LABEL)
+    features = CARDS.versioned(stage(card_clean(spark, tables)), "v3", [CARD_KEY, CARD_LABEL])
+    return rank_features(features, [CARD_KEY], CARDS.names("v3"), CARD_LABEL)

@@ -37,5 +37,6 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet. Suits wide tables that later passes read in part."""
     path = new_folder(rows.sparkSession, "stage")
-    rows.write.parquet(path)
+    # Dictionaries would double the cost of writing a table that is read only a few times.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -45,6 +45,7 @@ def test_latest_row_wins_whole(spark):
     rows = [(1, 1, "old"), (1, 2, None), (1, 2, None), (2, 1, "only")]
     latest = keep_latest(local_table(spark, rows, "id int, at int, s string"), ["id"], ["at"])
     assert rows_of(latest) == [(1, 2, None), (2, 1, "only")]
+    assert "row_number(), 1, Partial" in physical_plan(latest)
 
 
 @pytest.mark.parametrize("inline_entries", [1000, 2], ids=["inline", "joined"])

@@ -5,10 +5,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from arrears.functions.numeric import leading_bits
 from arrears.operators.imputation import fill_gaps, fit_medians, model_matrix
 from arrears.operators.narrowing import fit_narrow_types, narrow_types
 from arrears.operators.order_statistics import RankSearch, values_at_ranks
 from arrears.operators.profiling import null_profile, numeric_summary, top_categories
+from arrears.operators.statistics import column_quantiles
 from arrears.plans.applications.features import application_medians_approx
 from arrears.plans.applications.sql import UNFILLED_MATRIX_SQL
 from arrears.plans.loans.profile import loan_quantiles_approx
@@ -41,6 +43,28 @@ def test_ranks_of_integers_beyond_double_precision(spark):
     assert_ranks_match_sorting(spark, values, "bigint", cells=16)
 
 
+def test_magnitude_cells_keep_the_order_of_all_doubles(spark):
+    values = np.random.default_rng(0).integers(-(2**63), 2**63, 20000).view(float)
+    halfway = np.arange(1, 2000) / 64
+    near = [halfway, np.nextafter(halfway, 0), np.nextafter(halfway, inf)]
+    values = np.sort(np.concatenate([values[np.isfinite(values)], np.arange(-999, 999) * 5e-324, *near]))
+    cells = local_table(spark, zip(values), "x double").selectExpr(f"{leading_bits('x', 6)} AS cell")
+    assert column(cells, "cell") == sorted(column(cells, "cell"))
+
+
+@pytest.mark.parametrize("n_rows", [1, 2, 1000, 400_001])
+def test_quantiles_match_numpy(spark, n_rows):
+    rows = spark.range(n_rows).selectExpr(
+        "exp(id % 1001 / 20) * (id % 3 - 1) AS wide", "1.7e9 + id / 7 AS crowded", "id % 2 AS flag"
+    )
+    probabilities, values = [0, 0.01, 0.5, 0.75, 1], rows.toPandas()
+    for name, found in column_quantiles(rows, rows.columns, probabilities).items():
+        assert found == (n_rows, 0, pytest.approx([*values[name].quantile(probabilities)], rel=1e-13))
+    for name, found in column_quantiles(rows, rows.columns, probabilities, 0.001).items():
+        for estimate, probability in zip(found.values, probabilities):
+            assert_within_rank_error(estimate, n_rows, values[name], probability)
+
+
 def test_model_matrix_fills_then_clips(spark):
     values = [1, 2, 3, 5e9, None, inf]
     rows = [(key, value, nan, "text") for key, value in enumerate(values)]
@@ -89,7 +113,7 @@ def test_narrow_types_at_their_limits(spark):
 
 
 def assert_within_rank_error(estimate, n_values, values, probability):
-    values = np.array(values.to_pylist(), dtype=float)
+    values = np.array(values, dtype=float)
     values = np.sort(values[np.isfinite(values)])
     assert n_values == len(values)
     if n_values == 0:

@@ -133,6 +133,8 @@ def explain_against(
 ) -> Explanation:
     """Explain every row, giving absent features the values of a small background sample."""
     vectors = background.selectExpr(input_vector(forest.features)).take(MAX_BACKGROUND_ROWS + 1)
+    if not vectors and rows.isEmpty():
+        return explain(forest, rows, keys)
     if not 0 < len(vectors) <= MAX_BACKGROUND_ROWS:
         raise InputError(f"a background must have from 1 to {MAX_BACKGROUND_ROWS} rows")
     vectors.sort()

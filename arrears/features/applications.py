@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from arrears.features.definitions import Feature, derive
 from arrears.functions.numeric import ratio
 from arrears.functions.rowwise import row_max, row_mean, row_min, row_sum
+from arrears.functions.sql import array_of, quote
 from arrears.operators.cleaning import nonfinite_to_null
 from arrears.operators.columns import (
     columns_with_prefix,
@@ -112,9 +113,14 @@ def joined_features(tables: Mapping[str, DataFrame]) -> DataFrame:
     spark = tables["applications"].sparkSession
     features = concurrently(spark, lambda name: FEATURES_BY_TABLE[name](tables[name]), tables)
     matrix = features.pop("applications")
-    for history in features.values():
-        matrix = matrix.join(history, APPLICANT_KEY, "left")
-    return project(matrix, numeric_columns(matrix))
+    own, unpacked = numeric_columns(matrix), {}
+    for table, history in features.items():
+        # As one array, dozens of statistics pass through the later joins in a single copy.
+        names = numeric_columns(history, exclude=[APPLICANT_KEY])
+        packed = history.selectExpr(APPLICANT_KEY, f"{array_of(map(quote, names))} AS _{table}")
+        matrix = matrix.join(packed.hint("merge"), APPLICANT_KEY, "left")
+        unpacked |= {name: f"_{table}[{index}]" for index, name in enumerate(names)}
+    return project(matrix, own, unpacked)
 
 
 def _rollup(history: DataFrame, prefix: str, statistics: Sequence[str]) -> Rollup:

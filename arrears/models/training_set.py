@@ -15,12 +15,13 @@ from arrears.operators.labels import ClassCounts, Weighting, class_weight, is_po
 from arrears.operators.sampling import row_draw
 from arrears.sources.scratch import shared_folder
 
-ROWS_PER_PARTITION = 25_000
+SMALL_PARTITION_ROWS = 10_000
+LARGE_PARTITION_ROWS = 2_000_000
 
 
 def partitions_for(n_rows: int) -> int:
-    """Partitions grow with the square root of the rows, because each ships all node statistics."""
-    return math.ceil(math.sqrt(n_rows / ROWS_PER_PARTITION))
+    """Each partition ships statistics for all nodes, so up to a limit they grow with the table."""
+    return math.ceil(max(math.sqrt(n_rows / SMALL_PARTITION_ROWS), n_rows / LARGE_PARTITION_ROWS))
 
 
 @contextmanager

@@ -5,7 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from arrears.plans import labels
+from arrears.plans import imports, labels
 from arrears.plans.applications import features as application_features
 from arrears.plans.applications import model as application_model
 from arrears.plans.cards import accounts, explanations, files, models
@@ -18,7 +18,7 @@ from arrears.plans.scores import reports
 from arrears.streaming import jobs as streams
 
 _MODULES = (
-    *(labels, accounts, files, card_features, models, explanations, card_studies),
+    *(imports, labels, accounts, files, card_features, models, explanations, card_studies),
     *(book, profile, loan_features, sampling, loan_studies),
     *(application_features, application_model, reports, streams),
 )

@@ -156,7 +156,10 @@ def interaction_values(forest: Forest, rows: DataFrame, keys: Sequence[str]) ->
 
 def interaction_summary(forest: Forest, rows: DataFrame) -> DataFrame:
     """Per pair of features, the mean and the mean absolute interaction over all rows."""
-    means = {"mean_interaction": "avg(interaction)", "mean_abs_interaction": "avg(abs(interaction))"}
+    means = {
+        "mean_interaction": "avg(interaction)",
+        "mean_abs_interaction": "avg(abs(interaction))",
+    }
     summary = aggregate(_interactions(forest, rows, []), ["position"], means)
     return project(with_columns(summary, _pair_names(forest)), ["feature_a", "feature_b", *means])
 

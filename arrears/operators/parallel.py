@@ -46,7 +46,8 @@ def concurrently[Item, Result](
     """
     shared_folder(spark)
     with ThreadPoolExecutor(limit) as pool:
-        running = {item: pool.submit(inheritable_thread_target(spark)(work), item) for item in items}
+        inheriting = inheritable_thread_target(spark)
+        running = {item: pool.submit(inheriting(work), item) for item in items}
         return {item: future.result() for item, future in running.items()}
 
 

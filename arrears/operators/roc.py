@@ -52,9 +52,9 @@ def roc_auc(rows: DataFrame, label: str, groups: Sequence[str] = ()) -> DataFram
     counting half; null unless both classes occur. Scores may be any numbers but null.
     """
     sliced = slice_by_range(_tally(rows, label, groups), ["score"])
-    scores = with_columns(sliced, {"low": "score", "high": "score", "wins": _TIED, "_cell": _cell(5)})
+    scores = with_columns(sliced, {"low": "score", "high": "score", "wins": _TIED})
     # The cell leads only because Spark sorts much faster when the first key tells rows apart.
-    slices = join_runs(scores, ["_cell", SLICE, *groups])
+    slices = join_runs(with_columns(scores, {"_cell": _cell(5)}), ["_cell", SLICE, *groups])
     return project(join_runs(slices, groups), groups, _AUC_FIGURES)
 
 
@@ -88,7 +88,8 @@ def roc_curve(rows: DataFrame, label: str, groups: Sequence[str] = ()) -> DataFr
     There is a point for every distinct score, from 1 at the highest, and point 0 at the origin.
     """
     scores = with_columns(_tally(rows, label, groups), {"points": "1"})
-    running = running_totals(scores, groups, [F.desc("score")], ["points", "positives", "negatives"])
+    amounts = ["points", "positives", "negatives"]
+    running = running_totals(scores, groups, [F.desc("score")], amounts)
     point = """named_struct('point_no', points_so_far, 'threshold', score,
         'fpr', try_divide(negatives_so_far, negatives_total),
         'tpr', try_divide(positives_so_far, positives_total))"""

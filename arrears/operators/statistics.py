@@ -3,13 +3,12 @@
 Null, NaN and infinite values are missing. Results hold one entry per column.
 """
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from math import ceil, floor, inf
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from arrears.functions.numeric import finite
 from arrears.functions.sql import quote
@@ -76,23 +75,44 @@ def column_quantiles(
     ``only_with_gaps`` gives None for complete columns too.
     """
     expressions = [f"double({quote(name)})" for name in columns]
-    cells = defaultdict(list)
+    cells: list[list[Row]] = [[] for _ in columns]
     for cell in cells_near_quantiles(rows, expressions, probabilities):
         cells[cell.position].append(cell)
-    counts, searches = [], []
-    for position, expression in enumerate(expressions):
-        n_values = max((cell.total for cell in cells[position]), default=0)
-        n_missing = sum(cell.size for cell in cells[position] if cell.low is None)
-        counts.append((n_values, n_missing))
-        if n_missing or not only_with_gaps:
-            ranks = {end(p * (n_values - 1)) for p in probabilities for end in (floor, ceil)}
-            whole = RankSearch(expression, ranks, n_values, -inf, inf, slack=int(rank_error * n_values))
-            searches += [whole.within(cell) for cell in cells[position] if cell.low is not None]
-    found = values_at_ranks(rows, searches)
-    return {
-        name: Quantiles(n, gaps, [_interpolate(found[expression], p * (n - 1)) for p in probabilities])
-        for name, expression, (n, gaps) in zip(columns, expressions, counts)
-    }
+    counted = [_Counted(*column, probabilities) for column in zip(expressions, cells)]
+    wanted = [column for column in counted if column.n_missing or not only_with_gaps]
+    found = values_at_ranks(rows, [s for column in wanted for s in column.searches(rank_error)])
+    return {name: c.quantiles(found[c.expression]) for name, c in zip(columns, counted)}
+
+
+@dataclass(frozen=True)
+class _Counted:
+    """A column after the first pass."""
+
+    expression: str
+    cells: Sequence[Row]
+    probabilities: Sequence[float]
+
+    @property
+    def n_values(self) -> int:
+        return self.cells[0].total if self.cells else 0
+
+    @property
+    def n_missing(self) -> int:
+        return sum(cell.size for cell in self.cells if cell.low is None)
+
+    @property
+    def positions(self) -> list[float]:
+        return [probability * (self.n_values - 1) for probability in self.probabilities]
+
+    def searches(self, rank_error: float) -> list[RankSearch]:
+        ranks = {side(position) for position in self.positions for side in (floor, ceil)}
+        slack = floor(rank_error * self.n_values)
+        whole = RankSearch(self.expression, ranks, self.n_values, -inf, inf, slack=slack)
+        return [whole.within(cell) for cell in self.cells if cell.low is not None]
+
+    def quantiles(self, value_at: Mapping[int, float]) -> Quantiles:
+        values = [_interpolate(value_at, position) for position in self.positions]
+        return Quantiles(self.n_values, self.n_missing, values)
 
 
 def _interpolate(value_at: Mapping[int, float], position: float) -> float | None:

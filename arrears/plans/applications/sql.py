@@ -28,7 +28,10 @@ _ROLLED_UP = {
         """name_contract_type name_contract_status code_reject_reason amt_annuity amt_application
         amt_credit amt_down_payment days_decision cnt_payment""",
     ),
-    "pos": ("mean max sum", "months_balance cnt_instalment cnt_instalment_future sk_dpd sk_dpd_def"),
+    "pos": (
+        "mean max sum",
+        "months_balance cnt_instalment cnt_instalment_future sk_dpd sk_dpd_def",
+    ),
     "cc": (
         "mean max sum",
         """months_balance amt_balance amt_credit_limit_actual amt_drawings_current
@@ -62,7 +65,7 @@ _DERIVED = {
 def _coded(table: str) -> str:
     order, columns = _CODED[table]
     firsts = each(f"if(# IS NULL, NULL, min({order}) OVER (PARTITION BY #)) AS #", columns)
-    codes = each("if(# IS NULL, -1, dense_rank() OVER (ORDER BY # NULLS LAST) - 1)::INT AS #", columns)
+    codes = each("if(# IS NULL, -1, dense_rank() OVER (ORDER BY #) - 1)::INT AS #", columns)
     return f"(SELECT * REPLACE ({codes}) FROM (SELECT * REPLACE ({firsts}) FROM {table}))"
 
 

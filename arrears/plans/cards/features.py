@@ -54,8 +54,9 @@ def card_features_export(spark: SparkSession, tables: str, output: str | None =
     """Publish the feature sets as CSV folders, and account for each column by reading them back.
 
     v0 to v3 hold the cleaned accounts without the label; 'compact' holds all accounts with it.
+    A rerun replaces the five folders.
     """
-    out = Output.at(spark, output)
+    out = Output.at(spark, output, "replace")
     widest = stage(CARDS.versioned(card_clean(spark, tables), VERSIONS[-1], [CARD_KEY]))
     sets = {version: project(widest, [CARD_KEY, *CARDS.names(version)]) for version in VERSIONS}
     sets["compact"] = card_features_compact(spark, tables)

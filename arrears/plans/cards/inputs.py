@@ -15,7 +15,7 @@ def read_accounts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def read_card_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """The lines of the files in the folder ``card_files``, or else the table ``card_file_lines``."""
+    """The lines of the files in ``card_files`` or, without that, the table ``card_file_lines``."""
     if files.exists(spark, f"{tables}/card_files"):
         return read_lines(spark, f"{tables}/card_files")
     return read_table(spark, tables, "card_file_lines")

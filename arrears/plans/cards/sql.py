@@ -94,7 +94,8 @@ FROM ({long_values(f"(SELECT DISTINCT * EXCLUDE (id) FROM {_ACCOUNTS})", _VALUES
 
 CARD_OUTLIER_SNAPSHOT_SQL = f"""
 SELECT unnest([1, 25, 50, 75, 99]) AS percent,
-    {each("unnest(quantile_cont(#::DOUBLE, [0.01, 0.25, 0.5, 0.75, 0.99])) AS #", ["limit_bal", "age"])}
+    unnest(quantile_cont(limit_bal, [0.01, 0.25, 0.5, 0.75, 0.99])) AS limit_bal,
+    unnest(quantile_cont(age::DOUBLE, [0.01, 0.25, 0.5, 0.75, 0.99])) AS age
 FROM ({CARD_CLEAN_SQL})"""
 
 CARD_CLASS_WEIGHTS_SQL = """

@@ -27,7 +27,7 @@ LABEL_VALIDATION_SQL = " UNION ALL ".join(
 
 
 def label_validation(spark: SparkSession, tables: str) -> DataFrame:
-    """Report each labelled table's class balance, and whether it can be trained on and stratified."""
+    """Report each table's class balance, and whether it can be trained on and stratified."""
     return union_all(
         class_balance(read_table(spark, tables, table, required=[label]), label).selectExpr(
             f"{literal(table)} AS table_name",

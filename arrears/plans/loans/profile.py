@@ -90,9 +90,7 @@ def _label_correlation(loans: DataFrame) -> DataFrame:
 
 def _section(rows: DataFrame, column: str, item: str, **values: str) -> DataFrame:
     """Report rows from SQL expressions; each keyword names a section and gives its value."""
-    entries = (
-        f"'{section}', {column}, string({item}), double({value})" for section, value in values.items()
-    )
+    entries = (f"'{name}', {column}, string({item}), double({values[name]})" for name in values)
     return rows.selectExpr(
         f"stack({len(values)}, {', '.join(entries)}) AS (section, column_name, item, value)"
     )
@@ -125,10 +123,12 @@ def _numeric_sections(loans: DataFrame) -> list[DataFrame]:
 
 
 def _outcome_sections(loans: DataFrame) -> list[DataFrame]:
-    statuses = profiling.value_counts(loans, STATUS)
-    labels = profiling.value_counts(labelled_states(loans), LOAN_LABEL)
+    def frequencies(rows: DataFrame, column: str, name: str) -> DataFrame:
+        sections = {f"{name}_count": "n_rows", f"{name}_share": "share"}
+        return _section(profiling.value_counts(rows, column), literal(column), column, **sections)
+
     return [
-        _section(statuses, literal(STATUS), STATUS, status_count="n_rows", status_share="share"),
-        _section(labels, literal(LOAN_LABEL), LOAN_LABEL, label_count="n_rows", label_share="share"),
+        frequencies(loans, STATUS, "status"),
+        frequencies(labelled_states(loans), LOAN_LABEL, "label"),
         _section(_label_correlation(loans), "column_name", "'abs_corr'", correlation="abs_corr"),
     ]

@@ -12,8 +12,10 @@ _INPUTS = """loan_amnt term int_rate installment annual_inc dti delinq_2yrs fico
     total_acc total_rev_hi_lim mort_acc policy_code sec_app_mort_acc emp_years issue_year
     tot_cur_bal""".split()
 _STRIPPED = r"regexp_replace(loan_status, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g')"
-_LABEL = f"CASE {_STRIPPED} WHEN 'Fully Paid' THEN 0 WHEN 'Charged Off' THEN 1 WHEN 'Default' THEN 1 END"
-_LABELLED = f"(SELECT *, {_LABEL} AS target_default FROM loans_raw WHERE target_default IS NOT NULL)"
+_LABEL = f"""
+CASE {_STRIPPED} WHEN 'Fully Paid' THEN 0 WHEN 'Charged Off' THEN 1 WHEN 'Default' THEN 1 END"""
+_LABELLED = f"""
+(SELECT *, {_LABEL} AS target_default FROM loans_raw WHERE target_default IS NOT NULL)"""
 
 
 def _filled(source: str, names: Sequence[str]) -> str:
@@ -47,7 +49,8 @@ SELECT id, {_LABEL} AS target_default, try_cast(regexp_extract(term, '[0-9]+') A
     {finite_columns(LOAN_KNOWN_AT_ISSUE)}, grade, purpose
 FROM ({LOAN_BOOK_UPSERT_SQL}) WHERE target_default IS NOT NULL"""
 
-_NULL_COUNT = "SELECT '#' AS column_name, count(*) FILTER (# IS NULL{}) AS null_count FROM loans_raw"
+_NULL_COUNT = """
+SELECT '#' AS column_name, count(*) FILTER (# IS NULL{}) AS null_count FROM loans_raw"""
 LOAN_NULL_PROFILE_SQL = f"""
 SELECT column_name, row_number() OVER (ORDER BY null_count DESC, column_name)::INT AS rank,
     null_count, null_count / (SELECT count(*) FROM loans_raw) AS null_fraction
@@ -117,7 +120,8 @@ FROM ({long_values("loans_prepared", _INPUTS)}) GROUP BY ALL"""
 
 _FILLED_INPUTS = _filled("loans_prepared", _INPUTS)
 _CLIPPED = "if(abs(#) > 1e9, sign(#) * 1e9, #) AS #"
-LOAN_MODEL_MATRIX_SQL = f"SELECT id, target_default, {each(_CLIPPED, _INPUTS)} FROM {_FILLED_INPUTS}"
+LOAN_MODEL_MATRIX_SQL = f"""
+SELECT id, target_default, {each(_CLIPPED, _INPUTS)} FROM {_FILLED_INPUTS}"""
 
 _LOGS = {
     f"log_{name}": f"CASE WHEN {name} > -1 THEN ln(1 + {name}) END"

@@ -68,24 +68,24 @@ def score_report_export(spark: SparkSession, tables: str, output: str | None = N
     """Write each model's metrics and tuned threshold as files, and read the thresholds back.
 
     A model's folder is named by the safe part of its name and a hash of all of it, so any name
-    works on any file system; the metric files hold the name itself.
+    works on any file system; the metric files hold the name itself. A rerun replaces the files.
     """
-    out = Output.at(spark, output)
+    out = Output.at(spark, output, "replace")
     folder = f"concat(regexp_extract({MODEL}, '[A-Za-z0-9_]{{0,40}}', 0), '_', md5({MODEL}))"
     report = checkpoint(with_columns(score_tuned_report(spark, tables), {"model": folder}))
-    thresholds = evaluation.threshold_text(report)
+    thresholds = evaluation.threshold_text(report).select("model", MODEL, "text")
     together(
         spark,
         lambda: out.file_per_group("metrics_csv", report, "model", "csv"),
         lambda: out.file_per_group("metrics_json", report, "model", "json"),
-        lambda: out.file_per_group("thresholds", thresholds.select("model", "text"), "model", "text"),
+        lambda: out.file_per_group("thresholds", thresholds.drop(MODEL), "model", "text"),
     )
     texts = spark.read.text(out.path("thresholds"), wholetext=True, recursiveFileLookup=True)
     lines = texts.selectExpr(
         "regexp_extract(_metadata.file_path, 'model=([^/]+)/[^/]+$') AS model",
         "posexplode(regexp_extract_all(value, '.+', 0)) AS (lines_above, line_text)",
     )
-    named_lines = lines.join(thresholds.select("model", MODEL), "model")
+    named_lines = lines.join(thresholds, "model")
     return named_lines.selectExpr(MODEL, "lines_above + 1 AS line_no", "line_text")
 
 

@@ -13,7 +13,7 @@ RECOMMENDED_SETTINGS = {
 
 
 def build_session(name: str = "arrears") -> SparkSession:
-    """The active session, or a new one with the recommended settings that the cluster leaves open."""
+    """The active session, or a new one with those recommended settings that are not given."""
     if active := SparkSession.getActiveSession():
         return active
     spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()

@@ -19,9 +19,9 @@ CSV_WRITE_OPTIONS = _DIALECT | {
 }
 
 
-def write_csv(rows: DataFrame, path: str, mode: str = "error") -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write a folder of CSV files that keep every digit, microsecond and outer space."""
-    rows.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
+    rows.write.options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_csv(

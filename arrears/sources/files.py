@@ -55,3 +55,9 @@ def create_json(spark: SparkSession, path: str, document: Any) -> None:
         stream.close()
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application made for itself removed when the application ends."""
+    system, location = _resolve(spark, path)
+    system.deleteOnExit(location)

@@ -4,30 +4,33 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Literal, Self
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
+from arrears.errors import InputError
 from arrears.sources import files
-from arrears.sources.csv import CSV_WRITE_OPTIONS, write_csv
+from arrears.sources.csv import CSV_WRITE_OPTIONS
 from arrears.sources.scratch import checkpoint, new_folder
 
-ReportKind = Literal["csv", "json", "text"]
+FileKind = Literal["parquet", "csv", "json", "text"]
+Rerun = Literal["refuse", "replace", "resume"]
 
 
 @dataclass(frozen=True)
 class Output:
     """Writes each result to a named subfolder, and touches nothing else in the folder.
 
-    A rerun replaces results of the same name. With ``resume`` it keeps those that are complete.
+    ``rerun`` says what to do about a result that is already there: refuse to go on, replace it,
+    or resume, which keeps it if it is complete and writes it again if it is not.
     """
 
     spark: SparkSession
     folder: str
-    resume: bool = False
+    rerun: Rerun = "refuse"
 
     @classmethod
-    def at(cls, spark: SparkSession, folder: str | None, resume: bool = False) -> Self:
+    def at(cls, spark: SparkSession, folder: str | None, rerun: Rerun = "refuse") -> Self:
         """Use the given folder, or a new one in the cluster's shared folder."""
-        return cls(spark, folder or new_folder(spark, "output"), resume)
+        return cls(spark, folder or new_folder(spark, "output"), rerun)
 
     def path(self, name: str) -> str:
         """Where the result of that name lies."""
@@ -37,43 +40,40 @@ class Output:
         """A subfolder for one part of a job."""
         return replace(self, folder=self.path(name))
 
-    def needs(self, name: str, marker: str = "_SUCCESS") -> bool:
-        """Whether the result is still to be written; ``marker`` is the file written last."""
-        return not (self.resume and files.exists(self.spark, self.path(f"{name}/{marker}")))
+    def needs(self, name: str) -> bool:
+        """Whether the result is still to be written. Ask before computing a costly one."""
+        if self.rerun == "refuse" and files.exists(self.spark, self.path(name)):
+            raise InputError(f"{self.path(name)} exists already; choose another output folder")
+        return self.rerun != "resume" or not files.exists(self.spark, self.path(f"{name}/_SUCCESS"))
 
     def table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write rows as Parquet and return the written table."""
-        if self.needs(name):
-            rows.write.mode("overwrite").parquet(self.path(name))
+        self._save(name, rows.write, "parquet")
         return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def csv(self, name: str, rows: DataFrame) -> None:
         """Write rows as CSV, one file per partition."""
-        if self.needs(name):
-            write_csv(rows, self.path(name), mode="overwrite")
+        self._save(name, rows.write, "csv")
 
     def report(
-        self,
-        name: str,
-        rows: DataFrame,
-        order: Sequence[Column | str] = (),
-        kind: ReportKind = "csv",
+        self, name: str, rows: DataFrame, order: Sequence[Column | str] = (), kind: FileKind = "csv"
     ) -> DataFrame:
         """Write a summary, with a few rows per column or model, as one file and return it.
 
         It is computed first, so that asking for one file does not narrow the work to one task.
         """
-        rows = checkpoint(rows)
-        single = rows.coalesce(1).sortWithinPartitions(*order) if order else rows.coalesce(1)
-        if kind == "csv":
-            self.csv(name, single)
-        elif self.needs(name):
-            single.write.mode("overwrite").format(kind).save(self.path(name))
-        return single
-
-    def file_per_group(self, name: str, rows: DataFrame, by: str, kind: ReportKind) -> None:
+        single = (rows if rows.isLocal() else checkpoint(rows)).coalesce(1)
+        ordered = single.sortWithinPartitions(*order) if order else single
+        self._save(name, ordered.write, kind)
+        return ordered
+
+    def file_per_group(self, name: str, rows: DataFrame, by: str, kind: FileKind) -> None:
         """Write a summary as one file per value of ``by``, in folders named ``<by>=<value>``."""
+        writer = rows.repartition(by).write.partitionBy(by)
+        self._save(name, writer.option("partitionOverwriteMode", "static"), kind)
+
+    def _save(self, name: str, writer: DataFrameWriter, kind: FileKind) -> None:
         if self.needs(name):
-            writer = rows.repartition(by).write.partitionBy(by).mode("overwrite").format(kind)
             options = CSV_WRITE_OPTIONS if kind == "csv" else {}
-            writer.options(partitionOverwriteMode="static", **options).save(self.path(name))
+            mode = "error" if self.rerun == "refuse" else "overwrite"
+            writer.format(kind).options(**options).mode(mode).save(self.path(name))

@@ -3,9 +3,12 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrears.sources import files
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,6 +31,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_temporary(spark: SparkSession, write: Callable[[str], None]) -> str:
+    """Let ``write`` create a new folder, which lasts until the application ends."""
+    path = new_folder(spark, "temporary")
+    write(path)
+    files.remove_at_exit(spark, path)
+    return path
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. Suits narrow or small results."""
     shared_folder(rows.sparkSession)
@@ -36,7 +47,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet. Suits wide tables that later passes read in part."""
-    path = new_folder(rows.sparkSession, "stage")
     # Dictionaries would double the cost of writing a table that is read only a few times.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    writer = rows.write.option("parquet.enable.dictionary", "false")
+    path = write_temporary(rows.sparkSession, writer.parquet)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -9,34 +9,25 @@ from pyspark.sql.types import StructType
 
 from arrears.operators.columns import require_columns
 from arrears.sources import files
-from arrears.sources.csv import read_csv
 from arrears.sources.schemas import declared_schema
 
+# Bounds the work that a stop can undo while a stream catches up on a long backlog.
+FILES_PER_BATCH = 10_000
+
 
 def read_table(
     spark: SparkSession, tables: str, name: str, required: Iterable[str] = ()
 ) -> DataFrame:
-    """Read a table, failing clearly if it lacks a required column.
-
-    Where there is only ``<name>.csv``, that is read, with inferred types and lower-case names.
-    """
-    parquet, csv = f"{tables}/{name}.parquet", f"{tables}/{name}.csv"
-    if files.exists(spark, csv) and not files.exists(spark, parquet):
-        rows = read_csv(spark, csv)
-        rows = rows.toDF(*(column.lower() for column in rows.columns))
-    else:
-        rows = spark.read.parquet(parquet)
+    """Read a table, failing clearly if it lacks a required column."""
+    rows = spark.read.parquet(f"{tables}/{name}.parquet")
     require_columns(rows, required, name)
     return rows
 
 
-def read_table_stream(
-    spark: SparkSession, tables: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def read_table_stream(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """Read a table's Parquet files as a stream, with its declared schema."""
     reader = spark.readStream.schema(declared_schema(name))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = reader.option("maxFilesPerTrigger", FILES_PER_BATCH)
     path = f"{tables}/{name}.parquet"
     # A file stream takes a folder or a pattern, so a lone file is named by a pattern.
     return reader.parquet(f"{tables}/{{{name}.parquet}}" if files.is_file(spark, path) else path)

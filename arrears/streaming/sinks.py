@@ -16,7 +16,8 @@ _BATCH = "_batch"
 
 def append_stream(stream: DataFrame, output: Output, name: str, every: str | None) -> DataFrame:
     """Append a stream to a Parquet table and return the table once the stream ends."""
-    _run(stream.writeStream.format("parquet").option("path", output.path(name)), output, name, every)
+    writer = stream.writeStream.format("parquet").option("path", output.path(name))
+    _run(writer, output, name, every)
     return output.spark.read.schema(stream.schema).parquet(output.path(name))
 
 

@@ -170,11 +170,13 @@ def test_applications_make_do_with_few_columns(spark):
     assert_values(features, ext_source_1=None, ext_sources_mean=0.5, employed_years=None)
     assert {"age_years", "credit_income_ratio", "doc_count"}.isdisjoint(features.columns)
     payments = local_table(spark, [(1, 5)], "sk_id_curr int, amt_payment double")
-    assert_values(installment_features(payments), inst_amt_payment_max=5, inst_payment_ratio_max=None)
+    repayments = installment_features(payments)
+    assert_values(repayments, inst_amt_payment_max=5, inst_payment_ratio_max=None)
 
 
 def test_applicants_without_history_get_the_median_not_zero(spark):
-    applications = local_table(spark, [(1, 0), (2, 1), (3, 0)], "sk_id_curr int, target_default int")
+    labels = [(1, 0), (2, 1), (3, 0)]
+    applications = local_table(spark, labels, "sk_id_curr int, target_default int")
     history = local_table(spark, [(1, None), (2, 4), (2, 6), (9, 1)], "sk_id_curr int, x double")
     joined = joined_features({"applications": applications, "pos_cash_balance": history})
     filled = impute_medians(joined, ["pos_x_sum"]).orderBy("sk_id_curr")

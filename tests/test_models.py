@@ -105,7 +105,7 @@ def test_a_fold_never_sees_its_own_labels(train):
     folded = split_folds(train, ["id"], "y", folds=2)
     flipped = folded.selectExpr("id", *FEATURES, "fold", "if(fold = 1, 2 - y, y) AS y")
     honest, misled = (
-        out_of_fold_scores(rows, ["id"], FEATURES, "y", BOOSTERS, folds=2).toPandas().set_index("id")
+        out_of_fold_scores(rows, ["id"], FEATURES, "y", BOOSTERS, 2).toPandas().set_index("id")
         for rows in (folded, flipped)
     )
     assert sorted(honest.index) == list(range(800))
@@ -143,5 +143,6 @@ def test_blend_matches_newtons_method(spark, tables):
 
 
 def test_no_blend_without_both_classes(spark, tiny_tables, tmp_path):
-    write_parts(query(tiny_tables, "FROM score_log WHERE target_default = 0"), tmp_path, "score_log")
+    negatives = query(tiny_tables, "FROM score_log WHERE target_default = 0")
+    write_parts(negatives, tmp_path, "score_log")
     assert score_stacker_fit(spark, str(tmp_path)).isEmpty()

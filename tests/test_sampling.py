@@ -20,7 +20,14 @@ def sizes(split):
 
 @pytest.mark.parametrize(
     ("negatives", "positives", "test"),
-    [(8, 3, (2, 1)), (12, 3, (2, 1)), (9, 1, (2, 0)), (0, 6, (0, 2)), (1, 0, (1, 0)), (0, 0, (0, 0))],
+    [
+        (8, 3, (2, 1)),
+        (12, 3, (2, 1)),
+        (9, 1, (2, 0)),
+        (0, 6, (0, 2)),
+        (1, 0, (1, 0)),
+        (0, 0, (0, 0)),
+    ],
 )
 def test_holdout_sizes(spark, negatives, positives, test):
     counts = sizes(split_holdout(labelled(spark, negatives, positives), ["id"], "y"))
@@ -31,7 +38,8 @@ def test_holdout_sizes(spark, negatives, positives, test):
 @pytest.mark.parametrize(("negatives", "positives"), [(1, 1), (8, 2), (80, 23), (150_000, 70_001)])
 def test_three_way_sizes(spark, negatives, positives):
     split = split_three_way(labelled(spark, negatives, positives), ["id"], "y")
-    counts = Counter({row[:2]: row[2] for row in split.groupBy("split_name", "y").count().collect()})
+    counted = split.groupBy("split_name", "y").count().collect()
+    counts = Counter({(part, label): n_rows for part, label, n_rows in counted})
     total = negatives + positives
     held = -(-3 * total // 10)
     held_positives = counts["val", 7] + counts["test", 7]

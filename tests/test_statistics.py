@@ -47,8 +47,10 @@ def test_magnitude_cells_keep_the_order_of_all_doubles(spark):
     values = np.random.default_rng(0).integers(-(2**63), 2**63, 20000).view(float)
     halfway = np.arange(1, 2000) / 64
     near = [halfway, np.nextafter(halfway, 0), np.nextafter(halfway, inf)]
-    values = np.sort(np.concatenate([values[np.isfinite(values)], np.arange(-999, 999) * 5e-324, *near]))
-    cells = local_table(spark, zip(values), "x double").selectExpr(f"{leading_bits('x', 6)} AS cell")
+    subnormal = np.arange(-999, 999) * 5e-324
+    values = np.sort(np.concatenate([values[np.isfinite(values)], subnormal, *near]))
+    rows = local_table(spark, zip(values), "x double")
+    cells = rows.selectExpr(f"{leading_bits('x', 6)} AS cell")
     assert column(cells, "cell") == sorted(column(cells, "cell"))
 
 
@@ -59,7 +61,8 @@ def test_quantiles_match_numpy(spark, n_rows):
     )
     probabilities, values = [0, 0.01, 0.5, 0.75, 1], rows.toPandas()
     for name, found in column_quantiles(rows, rows.columns, probabilities).items():
-        assert found == (n_rows, 0, pytest.approx([*values[name].quantile(probabilities)], rel=1e-13))
+        expected = list(values[name].quantile(probabilities))
+        assert found == (n_rows, 0, pytest.approx(expected, rel=1e-13))
     for name, found in column_quantiles(rows, rows.columns, probabilities, 0.001).items():
         for estimate, probability in zip(found.values, probabilities):
             assert_within_rank_error(estimate, n_rows, values[name], probability)
@@ -76,7 +79,8 @@ def test_model_matrix_fills_then_clips(spark):
 
 def test_fitted_medians_fill_other_rows(spark):
     medians = fit_medians(local_table(spark, [[1], [2], [3], [10]], "x bigint"), ["x"])
-    assert column(fill_gaps(local_table(spark, [[None], [7]], "x bigint"), medians), "x") == [2.5, 7]
+    others = local_table(spark, [[None], [7]], "x bigint")
+    assert column(fill_gaps(others, medians), "x") == [2.5, 7]
 
 
 def test_summary_of_constant_single_and_empty_columns(spark):
@@ -105,7 +109,8 @@ def test_top_categories_break_ties_by_value_and_skip_absent_columns(spark):
 
 def test_narrow_types_at_their_limits(spark):
     rows = [(-128, 128, 2**31, None, 0.1, 16777217, 1e300), (127, 0, 0, None, inf, nan, 0)]
-    table = local_table(spark, rows, "a int, b int, c bigint, d bigint, e double, f double, g double")
+    schema = "a int, b int, c bigint, d bigint, e double, f double, g double"
+    table = local_table(spark, rows, schema)
     narrowed = narrow_types(table, fit_narrow_types(table))
     kinds = ["tinyint", "smallint", "bigint", "tinyint", "float", "double", "double"]
     assert [kind for _, kind in narrowed.dtypes] == kinds

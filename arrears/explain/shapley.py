@@ -16,6 +16,7 @@ from arrears.functions.sql import literal, literal_array, quote
 from arrears.models.forest import Forest, input_vector
 from arrears.models.tree_arrays import INPUTS, TOTALS, Kernel
 from arrears.operators.columns import aggregate, project, with_columns
+from arrears.operators.parallel import spread
 from arrears.operators.statistics import column_quantiles
 from arrears.sources.scratch import stage
 from arrears.sources.tables import local_table
@@ -167,14 +168,16 @@ def interaction_summary(forest: Forest, rows: DataFrame) -> DataFrame:
 def _explain(
     forest: Forest, rows: DataFrame, keys: Sequence[str], kernel: Kernel, base_value: float
 ) -> Explanation:
-    means = forest.mean_over_trees(forest.vectors(rows, keys), kernel, len(forest.features))
+    vectors = spread(forest.vectors(rows, keys), always=True)
+    means = forest.mean_over_trees(vectors, kernel, len(forest.features))
     explained = project(means, keys, {"inputs": INPUTS, "shapley": TOTALS})
     return Explanation(explained, keys, forest.features, base_value)
 
 
 def _interactions(forest: Forest, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     width = len(forest.features) * (len(forest.features) + 1) // 2
-    means = forest.mean_over_trees(forest.vectors(rows, keys), leaf_games.interactions, width)
+    vectors = spread(forest.vectors(rows, keys), always=True)
+    means = forest.mean_over_trees(vectors, leaf_games.interactions, width)
     return means.selectExpr(*map(quote, keys), f"posexplode({TOTALS}) AS (position, interaction)")
 
 

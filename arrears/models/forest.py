@@ -47,13 +47,13 @@ class Forest:
         return sum(tree.base_value for tree in self._trees) / len(self._trees)
 
     def vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The ``keep`` columns and each row's input vector, spread over the cluster."""
+        """The ``keep`` columns and each row's input vector."""
         require_columns(rows, self.features, "the table to score")
-        return spread(project(rows, keep, {INPUTS: input_vector(self.features)}))
+        return project(rows, keep, {INPUTS: input_vector(self.features)})
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of a table or stream, and ``score``, the probability of default."""
-        return self.score_vectors(self.vectors(rows, keep), keep)
+        return self.score_vectors(spread(self.vectors(rows, keep)), keep)
 
     def score_vectors(self, vectors: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Like ``score``, for rows that already have their input vector."""

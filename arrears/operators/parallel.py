@@ -23,15 +23,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal the rows of a table with few files out to all cores, ahead of heavy work per row.
+def spread(rows: DataFrame, always: bool = False) -> DataFrame:
+    """Deal the rows of a table with few partitions out to all cores.
 
-    A table that has enough partitions already is not shuffled.
+    Do it ``always`` ahead of work that costs far more per row than the shuffle, since the
+    partitions of a scan can be uneven or empty.
     """
     if rows.isStreaming:
         return rows
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+    cores, present = rows.sparkSession.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    return rows.repartition(max(cores, present)) if always or 2 * present <= cores else rows
 
 
 def concurrently[Item, Result](

@@ -46,6 +46,11 @@ class Forest:
         """The mean score of the training rows, as each tree weighted them."""
         return sum(tree.base_value for tree in self._trees) / len(self._trees)
 
+    @property
+    def fits_one_pass(self) -> bool:
+        """Whether the whole forest may be broadcast, as scoring a stream directly requires."""
+        return len(self._runs_of_trees()) == 1
+
     def vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and each row's input vector."""
         require_columns(rows, self.features, "the table to score")
@@ -67,8 +72,6 @@ class Forest:
         trees at a time, with the running totals written to the shared folder in between.
         """
         *earlier, last = self._runs_of_trees()
-        if earlier and vectors.isStreaming:
-            raise InputError("this forest needs several passes; score the stream batch by batch")
         context = vectors.sparkSession.sparkContext
         for run in earlier:
             shipped = context.broadcast(self._arrays(run))

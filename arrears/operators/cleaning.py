@@ -1,7 +1,8 @@
 """Removing and repairing rows and values."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.types import FractionalType
 
@@ -39,6 +40,20 @@ def drop_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return project(aggregate(rows, values, lowest), rows.columns)
 
 
+def drop_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies of a row within each Arrow batch, without a shuffle.
+
+    On a stream, ``dropDuplicates`` sends every copy of a row to one task. This step ahead of it
+    keeps a row that is repeated millions of times from swamping that task.
+    """
+
+    def distinct(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def keep_latest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """Each key's whole row with the highest version.
 

@@ -1,5 +1,7 @@
 """Applicant features, from single tables and joined into one matrix."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.features import applications as applicant
@@ -18,18 +20,19 @@ from arrears.sources.tables import read_table
 _MONTH = "months_balance"
 
 
-def merge_card_statements(batch: DataFrame, out: Output) -> DataFrame:
-    """Merge whole months of statements into the stored roll-up and return its features.
+def merge_card_statements(batches: Sequence[DataFrame], out: Output) -> DataFrame:
+    """Merge batches of whole months of statements into the stored roll-up; return its features.
 
     The table records its months, so a month that is offered again, in whatever batch, is skipped.
     """
-    rollup = applicant.card_balance_rollup(batch)
+    rollup = applicant.card_balance_rollup(batches[0])
     table = MergedTable(out.spark, out.path("card_balance_rollup"), rollup.combine)
-    merged = table.merged_batches()
-    offered = [month for (month,) in batch.select(_MONTH).distinct().collect()]
-    months = [month for month in offered if str(month) not in merged]
-    if months or not merged:
-        table.merge(rollup.partials(batch.where(batch[_MONTH].isin(months))), map(str, months))
+    for batch in batches:
+        merged = table.merged_batches()
+        offered = [month for (month,) in batch.select(_MONTH).distinct().collect()]
+        months = [month for month in offered if str(month) not in merged]
+        if months or not merged:
+            table.merge(rollup.partials(batch.where(batch[_MONTH].isin(months))), map(str, months))
     return rollup.finish(table.read())
 
 
@@ -78,10 +81,9 @@ def card_balance_rollup_merge(
     spark: SparkSession, tables: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:
     """Keep the card statement features current month by month, without rereading earlier ones."""
-    out, statements = Output.at(spark, output), read_table(spark, tables, "credit_card_balance")
-    for batch in cut_into_deliveries(statements, _MONTH, deliveries).values():
-        features = merge_card_statements(batch, out)
-    return features
+    statements = read_table(spark, tables, "credit_card_balance")
+    parts = cut_into_deliveries(statements, _MONTH, deliveries)
+    return merge_card_statements(list(parts.values()), Output.at(spark, output))
 
 
 def application_matrix(spark: SparkSession, tables: str) -> DataFrame:

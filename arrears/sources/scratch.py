@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,12 +18,14 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting unset; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if named and urlparse(named).path.strip("./") not in (current or ""):
+        context.setCheckpointDir(named)
+    elif current is None:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="arrears-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="arrears-"))
     return context.getCheckpointDir()
 
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from arrears.features.applications import installment_features
 from arrears.features.loan_states import with_label
-from arrears.operators.columns import project, with_columns
+from arrears.operators.cleaning import drop_nearby_copies
+from arrears.operators.columns import project
 from arrears.operators.evaluation import MODEL
 from arrears.operators.roc import usable_scores
 from arrears.operators.thresholds import CONFUSION, threshold_metrics, with_prediction
@@ -23,9 +24,15 @@ def stream_card_scoring(
     spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Score card accounts with the stored forest as they arrive."""
+    out, forest = Output.at(spark, output), read_stored_forest(spark, tables)
     accounts = read_table_stream(spark, tables, "card_accounts")
-    scores = with_prediction(read_stored_forest(spark, tables).score(accounts, [CARD_KEY]))
-    return append_stream(scores, Output.at(spark, output), "scores", every)
+
+    def score(rows: DataFrame) -> DataFrame:
+        return with_prediction(forest.score(rows, [CARD_KEY]))
+
+    if forest.fits_one_pass:
+        return append_stream(score(accounts), out, "scores", every)
+    return upsert_stream(accounts, out, "scores", every, [CARD_KEY], prepare=score)
 
 
 def stream_loan_labels(
@@ -59,10 +66,10 @@ def stream_score_monitor(
     promise that, so the state holds one key per case and model.
     """
     scores = usable_scores(read_table_stream(spark, tables, "score_log"), SCORE_LABEL)
-    cases = scores.dropDuplicates(["case_id", MODEL])
     days = [MODEL, "score_date"]
-    dated = with_columns(cases, {"score_date": "date(scored_at)"})
-    report = threshold_metrics(dated, SCORE_LABEL, days).selectExpr(
+    dated = project(scores, ["case_id", MODEL, SCORE_LABEL, "score"], {days[1]: "date(scored_at)"})
+    cases = drop_nearby_copies(dated).dropDuplicates(["case_id", MODEL])
+    report = threshold_metrics(cases, SCORE_LABEL, days).selectExpr(
         *days, "n_rows AS n_cases", "mean_score", *CONFUSION, "f1", "logloss"
     )
     return upsert_stream(report, Output.at(spark, output), "daily_quality", every, days)

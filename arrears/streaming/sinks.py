@@ -1,6 +1,6 @@
 """Sinks that give every input row exactly one effect, across stops and restarts."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -28,8 +28,9 @@ def upsert_stream(
     every: str | None,
     keys: Sequence[str],
     version: str = _BATCH,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Upsert a stream's new and changed rows, and return the table once the stream ends.
+    """Prepare and upsert each batch of a stream, and return the table once the stream ends.
 
     Per key the row with the highest ``version`` wins, by default that of the latest batch. A
     batch that is replayed after a stop thus changes nothing.
@@ -38,7 +39,7 @@ def upsert_stream(
     table = MergedTable(output.spark, output.path(name), combine)
 
     def merge(changes: DataFrame, batch: int) -> None:
-        table.merge(with_columns(changes, {_BATCH: f"{batch}L"}))
+        table.merge(with_columns(prepare(changes), {_BATCH: f"{batch}L"}))
 
     _run(stream.writeStream.outputMode("update").foreachBatch(merge), output, name, every)
     return table.read().drop(_BATCH)

@@ -81,5 +81,5 @@ def test_loan_exports_may_overlap_and_come_late(spark, tables, tmp_path):
 def test_a_month_offered_again_is_not_counted_again(spark, tables, tmp_path):
     statements = read_table(spark, tables, "credit_card_balance")
     for months in ("months_balance > -15", "months_balance < -5", "true"):
-        features = merge_card_statements(statements.where(months), Output(spark, str(tmp_path)))
+        features = merge_card_statements([statements.where(months)], Output(spark, str(tmp_path)))
     assert_same(features, query(tables, ROLLUP_CARD_BALANCE_SQL))

@@ -5,6 +5,8 @@ import re
 from collections.abc import Iterable, Mapping, Sequence
 
 _PLAIN_TEXT = re.compile(r"[\w .,:=@%-]*", re.ASCII)
+# Beyond this much expression text, the generated method may be too large for the JVM to optimise.
+_FUSED_TEXT_LIMIT = 1200
 
 
 def quote(name: str) -> str:
@@ -56,3 +58,17 @@ def over(groups: Sequence[str], order: str | None = None) -> str:
     partition = f"PARTITION BY {', '.join(map(quote, groups))}" if groups else ""
     frame = f"ORDER BY {order} ROWS UNBOUNDED PRECEDING" if order else ""
     return f"OVER ({partition} {frame})"
+
+
+def unfused_if_large(expressions: Iterable[str]) -> list[str]:
+    """The same expressions, kept out of whole-stage code generation if they are large together.
+
+    That would make them one method, and the JVM only interprets methods over 8,000 bytes, several
+    times slower. With a lambda anywhere in a projection, Spark compiles it in small pieces; so
+    the shortest expression is passed through one that does nothing.
+    """
+    texts = list(expressions)
+    if len(texts) > 1 and sum(map(len, texts)) > _FUSED_TEXT_LIMIT and "->" not in "".join(texts):
+        shortest = texts.index(min(texts, key=len))
+        texts[shortest] = f"transform(array({texts[shortest]}), same -> same)[0]"
+    return texts

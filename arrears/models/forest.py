@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from arrears.errors import InputError
 from arrears.functions.numeric import finite
-from arrears.functions.sql import array_of, quote
+from arrears.functions.sql import array_of, quote, unfused_if_large
 from arrears.models.tree_arrays import INPUTS, TOTALS, Kernel, Trees, add_to_totals, leaf_scores
 from arrears.operators.columns import aggregate, project, require_columns
 from arrears.operators.parallel import spread
@@ -25,7 +25,7 @@ BROADCAST_NODES = 2_000_000
 
 def input_vector(features: Sequence[str]) -> str:
     """An expression for a row's features as an array; null, NaN and infinities count as 0."""
-    return array_of(f"coalesce({finite(quote(name))}, 0D)" for name in features)
+    return array_of(unfused_if_large(f"coalesce({finite(quote(name))}, 0D)" for name in features))
 
 
 @dataclass(frozen=True)

@@ -8,9 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from arrears.errors import InputError
-from arrears.functions.sql import array_of, literal_array, named, quote
-
-_FUSED_TEXT_LIMIT = 1200
+from arrears.functions.sql import array_of, literal_array, named, quote, unfused_if_large
 
 
 def columns_of_type(
@@ -47,7 +45,10 @@ def project(
     rows: DataFrame, keep: Iterable[str], expressions: Mapping[str, str] | None = None
 ) -> DataFrame:
     """The kept columns followed by the named scalar SQL expressions."""
-    return rows.selectExpr(*map(quote, keep), *named(_unfused_if_large(expressions or {})))
+    columns = dict(expressions or {})
+    computed = {name: text for name, text in columns.items() if text != quote(name)}
+    columns |= zip(computed, unfused_if_large(computed.values()))
+    return rows.selectExpr(*map(quote, keep), *named(columns))
 
 
 def with_columns(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
@@ -81,16 +82,3 @@ def name_positions(rows: DataFrame, names: Sequence[str], into: str) -> DataFram
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames that have the same columns."""
     return reduce(lambda upper, lower: upper.unionByName(lower), frames)
-
-
-def _unfused_if_large(expressions: Mapping[str, str]) -> Mapping[str, str]:
-    """Keep a large projection out of whole-stage code generation.
-
-    That would make it one method, and the JVM only interprets methods over 8,000 bytes, some ten
-    times slower. With a lambda anywhere in it, Spark compiles the projection in small pieces.
-    """
-    computed = {name: text for name, text in expressions.items() if text != quote(name)}
-    if sum(map(len, computed.values())) <= _FUSED_TEXT_LIMIT:
-        return expressions
-    shortest = min(computed, key=lambda name: len(computed[name]))
-    return {**expressions, shortest: f"transform(array({computed[shortest]}), same -> same)[0]"}

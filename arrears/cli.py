@@ -15,6 +15,19 @@ from arrears.errors import InputError
 from arrears.features.definitions import Feature
 from arrears.session import build_session
 
+_HELP = {
+    "tables": "the folder that holds the input tables",
+    "output": "the folder for models, reports and tables; a new scratch folder by default",
+    "model": "the folder 'model' in the output of a training job",
+    "max_trees": "at most this many trees per model, for a trial run",
+    "max_train_rows": "sample the train split down to this many rows",
+    "explain_rows": "explain a sample of this many rows instead of all",
+    "train_only": "learn medians and selections from the train rows alone",
+    "deliveries": "the number of steps in which the table is merged",
+    "definitions": 'each as JSON, such as {"name": "y", "inputs": ["x"], "formula": "2 * {0}"}',
+    "every": "keep running, with a batch at this interval, such as '1 minute'",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job."""
@@ -54,6 +67,7 @@ def _option(parameter: inspect.Parameter) -> dict[str, Any]:
         (kind,) = (member for member in get_args(kind) if member is not NoneType)
     required = parameter.default is inspect.Parameter.empty
     option = {"required": True} if required else {"default": parameter.default}
+    option["help"] = _HELP.get(parameter.name)
     if kind is bool:
         return option | {"action": argparse.BooleanOptionalAction}
     if get_origin(kind) is Sequence:

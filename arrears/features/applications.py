@@ -1,25 +1,27 @@
 """Applicant features from an application and from five tables of the applicant's history."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import DataFrame
 
 from arrears.features.definitions import Feature, derive
 from arrears.functions.numeric import ratio
 from arrears.functions.rowwise import row_max, row_mean, row_min, row_sum
-from arrears.functions.sql import array_of, quote
+from arrears.functions.sql import array_of, literal, quote
 from arrears.operators.cleaning import nonfinite_to_null
 from arrears.operators.columns import (
     columns_with_prefix,
     numeric_columns,
     project,
-    require_columns,
+    union_all,
     with_columns,
 )
-from arrears.operators.encoding import encode_categories
+from arrears.operators.encoding import CategoryCodes, encode_categories, fit_category_codes
 from arrears.operators.parallel import concurrently
 from arrears.operators.rollup import Rollup
-from arrears.sources.schemas import APPLICANT_KEY, APPLICATION_LABEL
+from arrears.sources.schemas import APPLICANT_KEY
 
 DAYS_PER_YEAR = 365.25
 RATINGS = ("ext_source_1", "ext_source_2", "ext_source_3")
@@ -52,7 +54,6 @@ PAYMENT_FEATURES = (
 
 def applicant_features(applications: DataFrame) -> DataFrame:
     """The applications with coded categories, age, tenure, ratings, ratios and a document count."""
-    require_columns(applications, [APPLICANT_KEY, APPLICATION_LABEL], "applications")
     features = list(APPLICATION_FEATURES)
     if documents := columns_with_prefix(applications, DOCUMENT_PREFIX):
         features.append(Feature("doc_count", documents, lambda *flags: f"bigint({row_sum(flags)})"))
@@ -104,14 +105,47 @@ FEATURES_BY_TABLE = {
 }
 
 
+@dataclass(frozen=True)
+class Dictionaries:
+    """The category codes of several tables, kept so that later applications are coded alike."""
+
+    by_table: Mapping[str, CategoryCodes]
+
+    @classmethod
+    def fit(cls, tables: Mapping[str, DataFrame]) -> Self:
+        """Learn the codes of those of the named tables that have their strings coded."""
+
+        def fit_one(name: str) -> CategoryCodes:
+            return fit_category_codes(tables[name], CODING_ORDER[name])
+
+        coded = [name for name in CODING_ORDER if name in tables]
+        return cls(concurrently(tables["applications"].sparkSession, fit_one, coded))
+
+    @classmethod
+    def from_entries(cls, entries: DataFrame) -> Self:
+        """Restore the dictionaries from their stored ``entries``."""
+        own = {name: entries.where(f"table_name = {literal(name)}") for name in CODING_ORDER}
+        return cls({n: CategoryCodes.from_entries(e.drop("table_name")) for n, e in own.items()})
+
+    def entries(self) -> DataFrame:
+        """Rows of (table_name, column_name, category, code, n_rows)."""
+        return union_all(
+            codes.entries.selectExpr(f"{literal(name)} AS table_name", "*")
+            for name, codes in self.by_table.items()
+        )
+
+    def apply(self, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        """The same tables, with the strings replaced by their codes."""
+        return {**tables, **{name: c.apply(tables[name]) for name, c in self.by_table.items()}}
+
+
 def joined_features(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row of numbers per application, with nulls where the applicant has no history.
 
     ``tables`` holds the applications and any of the history tables, by name. Histories are rolled
     up first, so every join has one row per key on both sides and reuses the roll-up's shuffle.
     """
-    spark = tables["applications"].sparkSession
-    features = concurrently(spark, lambda name: FEATURES_BY_TABLE[name](tables[name]), tables)
+    features = {name: FEATURES_BY_TABLE[name](rows) for name, rows in tables.items()}
     matrix = features.pop("applications")
     own, unpacked = numeric_columns(matrix), {}
     for table, history in features.items():

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from arrears.errors import InputError
 from arrears.models.forest import input_vector
 from arrears.operators.columns import project
-from arrears.operators.labels import ClassCounts, Weighting, class_weight, is_positive
+from arrears.operators.labels import ClassCounts, is_positive
 from arrears.operators.sampling import row_draw
 from arrears.sources.scratch import shared_folder
 
@@ -31,7 +31,7 @@ def training_set(
     features: Sequence[str],
     label: str,
     counts: ClassCounts,
-    weighting: Weighting,
+    weight: str,
 ) -> Iterator[DataFrame]:
     """Cached (features, label, weight) rows, in an arrangement that only their keys determine.
 
@@ -47,7 +47,7 @@ def training_set(
         "draw": row_draw(rows, keys, "training order"),
         "features": input_vector(features),
         "label": f"double({is_positive(label)})",
-        "weight": class_weight(label, counts, weighting),
+        "weight": weight,
     }
     size = {"ml_attr": {"num_attrs": len(features)}}
     vector = array_to_vector(F.col("features")).alias("features", metadata=size)

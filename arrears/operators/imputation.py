@@ -11,6 +11,7 @@ from arrears.operators.columns import numeric_columns, project, with_columns
 from arrears.operators.statistics import column_quantiles
 
 Medians = dict[str, float | None]
+ALL_ROWS = "true"
 
 
 def fit_medians(rows: DataFrame, columns: Sequence[str], only_with_gaps: bool = False) -> Medians:
@@ -28,9 +29,12 @@ def fill_gaps(rows: DataFrame, medians: Medians) -> DataFrame:
     return with_columns(rows, filled)
 
 
-def impute_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fill a table with its own medians, which are sought only for columns that have gaps."""
-    return fill_gaps(rows, fit_medians(rows, columns, only_with_gaps=True))
+def impute_medians(
+    rows: DataFrame, columns: Sequence[str], learn_from: str = ALL_ROWS
+) -> DataFrame:
+    """Fill a table with the medians of its rows that meet the condition ``learn_from``."""
+    medians = fit_medians(rows.where(learn_from), columns, only_with_gaps=learn_from == ALL_ROWS)
+    return fill_gaps(rows, medians)
 
 
 def model_matrix(rows: DataFrame, keep: Sequence[str]) -> DataFrame:

@@ -5,12 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.features import applications as applicant
-from arrears.functions.sql import literal
-from arrears.operators.columns import numeric_columns, union_all
+from arrears.operators.columns import numeric_columns
 from arrears.operators.deliveries import DELIVERIES, cut_into_deliveries
-from arrears.operators.encoding import fit_category_codes
 from arrears.operators.imputation import impute_medians
-from arrears.operators.parallel import concurrently
 from arrears.operators.profiling import approximate_snapshot
 from arrears.plans.applications.inputs import NOT_FEATURES, unfilled_matrix
 from arrears.sources.merged_table import MergedTable
@@ -38,18 +35,13 @@ def merge_card_statements(batches: Sequence[DataFrame], out: Output) -> DataFram
 
 def application_features(spark: SparkSession, tables: str) -> DataFrame:
     """Derive age, tenure, ratings, ratios, documents and coded categories from the application."""
-    return applicant.applicant_features(read_table(spark, tables, "applications"))
+    return applicant.applicant_features(read_table(spark, tables, "applications", NOT_FEATURES))
 
 
 def category_codes(spark: SparkSession, tables: str) -> DataFrame:
     """List the dictionaries that code the string columns, by first appearance in key order."""
-
-    def dictionary(name: str) -> DataFrame:
-        rows = read_table(spark, tables, name)
-        entries = fit_category_codes(rows, applicant.CODING_ORDER[name]).entries
-        return entries.selectExpr(f"{literal(name)} AS table_name", "*")
-
-    return union_all(concurrently(spark, dictionary, applicant.CODING_ORDER).values())
+    sources = {name: read_table(spark, tables, name) for name in applicant.CODING_ORDER}
+    return applicant.Dictionaries.fit(sources).entries()
 
 
 def rollup_bureau(spark: SparkSession, tables: str) -> DataFrame:
@@ -88,12 +80,12 @@ def card_balance_rollup_merge(
 
 def application_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Join the five history roll-ups onto the applications and fill gaps with exact medians."""
-    matrix = unfilled_matrix(spark, tables)
+    matrix, _ = unfilled_matrix(spark, tables)
     return impute_medians(matrix, numeric_columns(matrix, NOT_FEATURES))
 
 
 def application_medians_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate the matrix's fill values within a rank error of 0.001, and count its gaps."""
-    matrix = unfilled_matrix(spark, tables)
+    matrix, _ = unfilled_matrix(spark, tables)
     medians = approximate_snapshot(matrix, numeric_columns(matrix, NOT_FEATURES), percents=[50])
     return medians.selectExpr("column_name AS feature", "n_values", "n_missing", "value AS median")

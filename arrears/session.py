@@ -17,8 +17,10 @@ def build_session(name: str = "arrears") -> SparkSession:
     if active := SparkSession.getActiveSession():
         return active
     spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
-    given = spark.sparkContext.getConf()
-    for setting, value in RECOMMENDED_SETTINGS.items():
-        if not given.contains(setting):
+    context, settings = spark.sparkContext, dict(RECOMMENDED_SETTINGS)
+    if context.master.startswith("local"):
+        settings["spark.sql.shuffle.partitions"] = str(context.defaultParallelism)
+    for setting, value in settings.items():
+        if not context.getConf().contains(setting):
             spark.conf.set(setting, value)
     return spark

@@ -1,8 +1,10 @@
 """A Parquet table that takes upserts batch by batch and survives a stop at any point."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,7 +43,7 @@ class MergedTable:
             parts[-self.fan_in :] = [folded]
         number = last["number"] + 1
         commit = {"number": number, "parts": parts, "batches": [*last["batches"], *batches]}
-        files.create_json(self.spark, f"{self.path}/commits/{number:012d}.json", commit)
+        files.create_json(self.spark, self._commit_path(number), commit)
 
     def read(self) -> DataFrame:
         """The table as of its last complete merge."""
@@ -56,11 +58,20 @@ class MergedTable:
         names = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in live]
 
+    def _commit_path(self, number: int) -> str:
+        return f"{self.path}/commits/{number:012d}.json"
+
     def _last_commit(self) -> dict:
-        names = files.list_names(self.spark, f"{self.path}/commits")
-        if not names:
+        """Commits are numbered without gaps, so the last is found without listing them all."""
+
+        def is_free(number: int) -> bool:
+            return not files.exists(self.spark, self._commit_path(number))
+
+        free = next(1 << power for power in count() if is_free(1 << power))
+        last = bisect_left(range(1, free), True, key=is_free)
+        if not last:
             return {"number": 0, "parts": [], "batches": []}
-        return files.read_json(self.spark, f"{self.path}/commits/{names[-1]}")
+        return files.read_json(self.spark, self._commit_path(last))
 
     def _ends_in_full_generation(self, parts: list[dict]) -> bool:
         return sum(part["generation"] == parts[-1]["generation"] for part in parts) >= self.fan_in

@@ -8,7 +8,7 @@ from arrears.errors import InputError
 from arrears.features.cards import clean_accounts
 from arrears.operators.cleaning import drop_duplicates, drop_incomplete, keep_latest
 from arrears.operators.columns import columns_with_prefix, numeric_columns, string_columns
-from arrears.operators.encoding import fit_category_codes
+from arrears.operators.encoding import CategoryCodes, fit_category_codes
 from arrears.operators.joins import lookup_join
 from arrears.operators.labels import count_classes
 from arrears.operators.rollup import Rollup
@@ -54,7 +54,9 @@ def test_category_codes_match_pandas(spark, inline_entries):
     rows = [(key, value, None) for key, value in enumerate(first)]
     schema = "id int, first string, void string"
     codes = fit_category_codes(local_table(spark, rows[::-1], schema), "id", inline_entries)
-    coded = codes.apply(local_table(spark, [*rows, (99, "new", "new")], schema)).orderBy("id")
+    later = local_table(spark, [*rows, (99, "new", "new")], schema)
+    coded = codes.apply(later).orderBy("id")
+    assert_same(CategoryCodes.from_entries(codes.entries, inline_entries).apply(later), coded)
     assert column(coded, "first") == [*pd.factorize(pd.Series(first))[0], -1]
     assert column(coded, "void") == [-1] * 10
     assert {("first", "b", 0, 2), ("first", None, -1, 1)} <= set(rows_of(codes.entries))

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from arrears.functions.numeric import leading_bits
-from arrears.operators.imputation import fill_gaps, fit_medians, model_matrix
+from arrears.operators.imputation import fill_gaps, fit_medians, impute_medians, model_matrix
 from arrears.operators.narrowing import fit_narrow_types, narrow_types
 from arrears.operators.order_statistics import RankSearch, values_at_ranks
 from arrears.operators.profiling import null_profile, numeric_summary, top_categories
@@ -83,6 +83,11 @@ def test_fitted_medians_fill_other_rows(spark):
     assert column(fill_gaps(others, medians), "x") == [2.5, 7]
 
 
+def test_medians_may_be_learned_from_part_of_the_rows(spark):
+    rows = local_table(spark, [(1, 1), (2, 3), (3, 100), (4, None)], "id int, x double")
+    assert column(impute_medians(rows, ["x"], learn_from="id <= 2"), "x") == [1, 3, 100, 2]
+
+
 def test_summary_of_constant_single_and_empty_columns(spark):
     rows = [(0.1, 4, None), *[(0.1, nan, inf)] * 6]
     table = local_table(spark, rows, "constant double, single double, void double")

@@ -27,7 +27,8 @@ def spread(rows: DataFrame, always: bool = False) -> DataFrame:
     """Deal the rows of a table with few partitions out to all cores.
 
     Do it ``always`` ahead of work that costs far more per row than the shuffle, since the
-    partitions of a scan can be uneven or empty.
+    partitions of a scan can be uneven or empty. Rows that come from a shuffle need no spreading,
+    and counting their partitions would run that shuffle an extra time.
     """
     if rows.isStreaming:
         return rows

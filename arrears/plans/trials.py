@@ -1,6 +1,6 @@
 """Trial runs of the modelling jobs: all rows and all steps, but small ensembles.
 
-They show in well under a minute whether a new delivery goes through and roughly how well it can
+They show at a fraction of the cost whether a new delivery goes through, and roughly how well it can
 be modelled, before the full ensembles of several hundred trees are trained.
 """
 

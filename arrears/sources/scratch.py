@@ -20,7 +20,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
     current = context.getCheckpointDir()
-    if named and urlparse(named).path.strip("./") not in (current or ""):
+    if named and (current is None or urlparse(named).path.strip("./") not in current):
         context.setCheckpointDir(named)
     elif current is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):

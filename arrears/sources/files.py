@@ -57,6 +57,13 @@ def create_json(spark: SparkSession, path: str, document: Any) -> None:
         raise FileExistsError(path)
 
 
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application made for itself."""
+    system, location = _resolve(spark, path)
+    system.cancelDeleteOnExit(location)
+    system.delete(location, True)
+
+
 def remove_at_exit(spark: SparkSession, path: str) -> None:
     """Have a folder that this application made for itself removed when the application ends."""
     system, location = _resolve(spark, path)

@@ -4,6 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable
+from typing import Self
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,7 +51,31 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def stage(rows: DataFrame) -> DataFrame:
     """Compute the rows once into Parquet. Suits wide tables that later passes read in part."""
-    # Dictionaries would double the cost of writing a table that is read only a few times.
-    writer = rows.write.option("parquet.enable.dictionary", "false")
-    path = write_temporary(rows.sparkSession, writer.parquet)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return Scratch(rows.sparkSession).stage(rows)
+
+
+class Scratch:
+    """Intermediate folders that are needed only inside a ``with`` block, and go at its end."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self._made: list[str] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        while self._made:
+            files.remove(self.spark, self._made.pop())
+
+    def write(self, write: Callable[[str], None]) -> str:
+        """Let ``write`` create a new folder, and return its path."""
+        path = write_temporary(self.spark, write)
+        self._made.append(path)
+        return path
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once into Parquet."""
+        # Dictionaries would double the cost of writing a table that is read only a few times.
+        path = self.write(rows.write.option("parquet.enable.dictionary", "false").parquet)
+        return self.spark.read.schema(rows.schema).parquet(path)

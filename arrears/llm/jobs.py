@@ -1,10 +1,16 @@
 """Each corpus operator applied, with production settings, to its whole table."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.llm.chat import rotate_perspectives, with_token_masks
+from arrears.llm.embedding_dedup import cosine_components
 from arrears.llm.exact_dedup import find_copies
+from arrears.llm.html_extraction import fit_block_classifier
+from arrears.llm.language_id import fit_language_model
+from arrears.llm.lexicon_training import fit_lexicon
 from arrears.llm.mixing import Mixture, mix_sources
+from arrears.llm.near_dedup import jaccard_classes
 from arrears.llm.packing import pack_pieces
 from arrears.llm.sharding import assign_shards
 from arrears.llm.tokens import token_pieces, tokenizer_file
@@ -16,6 +22,7 @@ SHARDS = 40
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
 MIX_EPOCHS = 2
+TOXIC_SCORE = 0.7
 
 
 def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
@@ -30,6 +37,14 @@ def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFram
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict every document's language. The labels of a quarter of them are held out."""
+    docs = read_table(spark, tables, "documents", ["doc_id", "text", "lang"])
+    held_out = _in_fold(2, of=4)
+    found = fit_language_model(docs.where(~held_out)).identify(docs.select("doc_id", "text"))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
 def stratified_shards(spark: SparkSession, tables: str) -> DataFrame:
     """Deal all documents into 40 shards of equally many rows and the same mixture of sources."""
     docs = read_table(spark, tables, "documents", ["doc_id", "text", "source"])
@@ -42,6 +57,33 @@ def stratified_shards(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the embeddings of each label that are linked by a cosine of 0.98 or more."""
+    columns = ["vec_id", "embedding", "label"]
+    return cosine_components(read_table(spark, tables, "embeddings", columns))
+
+
+def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Group the documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return jaccard_classes(read_table(spark, tables, "documents", ["doc_id", "text"]))
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """Extract the main text of every web page."""
+    pages = read_table(spark, tables, "pages", ["page_id", "url", "html"])
+    return fit_block_classifier(pages).extract(pages).select("page_id", "url", "text", "n_chars")
+
+
+def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document for toxicity. The labels of a third of them are held out."""
+    docs = read_table(spark, tables, "documents", ["doc_id", "text"]).select("doc_id", "text")
+    labels = read_table(spark, tables, "labels", ["doc_id", "toxic"])
+    held_out = _in_fold(1, of=3)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    scored = fit_lexicon(docs, labels.where(~held_out)).score(docs)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Name for every document the first one with the same text, white space aside."""
     return find_copies(read_table(spark, tables, "documents", ["doc_id", "text"]))
@@ -56,3 +98,14 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
 def training_mixture(docs: DataFrame) -> Mixture:
     """One and a half times the corpus, by weights of 5, 2 and 1 in turn, in two epochs at most."""
     return mix_sources(docs, SOURCE_WEIGHTS, MIX_SHARE, MIX_EPOCHS)
+
+
+def rotated_chats(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Render every conversation once per participant, as text and as tokens, with loss masks."""
+    turns = read_table(spark, tables, "conversations", ["conv_id", "turn", "role", "text"])
+    vocabulary = tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
+    return with_token_masks(rotate_perspectives(turns), vocabulary).drop("messages")
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold

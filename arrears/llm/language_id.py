@@ -34,6 +34,8 @@ _BACKGROUND_SHARE = 0.02
 _STRONGEST_EVIDENCE = 12.0
 _LANGUAGE_PENALTY = 8.0
 _EM_STEPS = 12
+# Text whose bytes no language finds this much likelier, as a logarithm, than unseen ones is foreign.
+_FAMILIAR_BYTE = 4.0
 # Bytes that UTF-8 never uses, so many that no n-gram reaches from one text into the next.
 _GAP = b"\xff" * (max(ORDERS) - 1)
 _LETTERS_ONLY = np.array([b if b > 127 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
@@ -42,7 +44,7 @@ _RESULT = "struct<lang_pred: string, score: double, proportions: map<string, dou
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_likelihood[bucket, language]`` of the hashed n-grams."""
+    """``log_likelihood[bucket, language]`` of the hashed n-grams, above that of an unseen one."""
 
     languages: Sequence[str]
     log_likelihood: np.ndarray
@@ -51,10 +53,11 @@ class LanguageModel:
         """Add ``lang_pred``, its ``score`` and the ``proportions`` of the selected languages.
 
         The prediction is the language with the largest proportion, on a tie the first by name.
-        The score is that proportion times the confidence that its part of the text is not in
-        another language. A text is read whole, and rows do not influence each other. A null text,
-        one without a letter, and any text under a model without languages get 'und' and 0. Other
-        columns pass through, but for any named like the new ones.
+        The score is that proportion, times the confidence that its part of the text is not in
+        another language, times the share of the text that is in a familiar script. A text is read
+        whole, and rows do not influence each other. A null text, one without a letter, and any
+        text under a model without languages get 'und' and 0. Other columns pass through, but for
+        any named like the new ones.
         """
         return with_fields(spread(docs), self._inference(docs, text))
 
@@ -100,10 +103,8 @@ def fit_language_model(docs: DataFrame, text: str = "text", label: str = "lang")
         counts = counts.values.to_numpy()
         shares[buckets.values.to_numpy(), number] = counts / counts.sum()
     # All languages fall back on the same background, so an n-gram that none has seen favours none.
-    background = shares.mean(axis=1, keepdims=True) + 1 / len(shares)
-    return LanguageModel(
-        rows["language"].to_pylist(), np.log(shares + _BACKGROUND_SHARE * background)
-    )
+    smoothed = shares / _BACKGROUND_SHARE + shares.mean(axis=1, keepdims=True)
+    return LanguageModel(rows["language"].to_pylist(), np.log1p(smoothed * len(shares)))
 
 
 def select_languages(evidence: np.ndarray, n_segments: np.ndarray) -> np.ndarray:
@@ -150,9 +151,12 @@ def _identify(texts: pa.Array, names: list[str], table: np.ndarray) -> pa.Array:
     n_segments = np.maximum(np.diff(offsets) // SEGMENT_BYTES, 1)
     doc, place = unroll(n_segments)
     per_byte = sum(table.take(of_order, axis=0) for of_order in buckets)
+    starts = offsets[doc] + place * SEGMENT_BYTES
     # Every byte is seen once by each order.
-    evidence = np.add.reduceat(per_byte, offsets[doc] + place * SEGMENT_BYTES) / len(ORDERS)
-    evidence = (evidence - evidence.max(axis=1, keepdims=True)).astype(np.float64)
+    evidence = np.add.reduceat(per_byte, starts).astype(np.float64) / len(ORDERS)
+    strongest = evidence.max(axis=1)
+    familiar = strongest >= _FAMILIAR_BYTE * np.diff(starts, append=offsets[-1])
+    evidence -= strongest[:, None]
     proportions = select_languages(evidence, n_segments)
 
     top, docs = proportions.argmax(axis=1), np.arange(len(texts))
@@ -167,7 +171,7 @@ def _identify(texts: pa.Array, names: list[str], table: np.ndarray) -> pa.Array:
     selected, names = proportions > 0, pa.array(names)
     return struct_of(
         lang_pred=pc.if_else(known, names.take(top), UNDETERMINED),
-        score=proportions[docs, top] * confidence,
+        score=proportions[docs, top] * confidence * np.bincount(doc, familiar) / n_segments,
         proportions=pa.MapArray.from_arrays(
             offsets_of(selected.sum(axis=1)).astype(np.int32),
             names.take(selected.nonzero()[1]),

@@ -13,8 +13,8 @@ from arrears.llm.near_dedup import drop_near_copies
 from arrears.sources.scratch import Scratch, stage
 from arrears.sources.tables import read_table
 
-# Low enough for a text that mixes two or three known languages in equal parts.
-MIN_LANGUAGE_SCORE = 0.3
+# Low enough for a text that mixes several known languages in equal parts.
+MIN_LANGUAGE_SCORE = 0.2
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

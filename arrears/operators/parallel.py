@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -49,7 +50,7 @@ def concurrently[Item, Result](
     shared_folder(spark)
     with ThreadPoolExecutor(limit) as pool:
         inheriting = inheritable_thread_target(spark)
-        running = {item: pool.submit(inheriting(work), item) for item in items}
+        running = {item: pool.submit(copy_context().run, inheriting(work), item) for item in items}
         return {item: future.result() for item, future in running.items()}
 
 

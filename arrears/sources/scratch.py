@@ -3,7 +3,10 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from typing import Self
 from urllib.parse import urlparse
 
@@ -13,6 +16,8 @@ from arrears.sources import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_releasing: ContextVar["Scratch | None"] = ContextVar("releasing", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
@@ -36,11 +41,8 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def write_temporary(spark: SparkSession, write: Callable[[str], None]) -> str:
-    """Let ``write`` create a new folder, which lasts until the application ends."""
-    path = new_folder(spark, "temporary")
-    write(path)
-    files.remove_at_exit(spark, path)
-    return path
+    """Let ``write`` create a new folder, kept until ``releasing`` or the application ends."""
+    return (_releasing.get() or Scratch(spark)).write(write)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -49,9 +51,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into Parquet. Suits wide tables that later passes read in part."""
-    return Scratch(rows.sparkSession).stage(rows)
+def stage(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Compute the rows once into Parquet. Suits wide tables that later passes read in part.
+
+    The columns in ``by`` become folders, and move to the end.
+    """
+    return (_releasing.get() or Scratch(rows.sparkSession)).stage(rows, by)
 
 
 class Scratch:
@@ -70,12 +75,37 @@ class Scratch:
 
     def write(self, write: Callable[[str], None]) -> str:
         """Let ``write`` create a new folder, and return its path."""
-        path = write_temporary(self.spark, write)
+        path = new_folder(self.spark, "temporary")
         self._made.append(path)
+        write(path)
+        files.remove_at_exit(self.spark, path)
         return path
 
-    def stage(self, rows: DataFrame) -> DataFrame:
+    def stage(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Compute the rows once into Parquet."""
         # Dictionaries would double the cost of writing a table that is read only a few times.
-        path = self.write(rows.write.option("parquet.enable.dictionary", "false").parquet)
+        writer = rows.write.option("parquet.enable.dictionary", "false")
+        path = self.write((writer.partitionBy(*by) if by else writer).parquet)
         return self.spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def releasing(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, whatever any code has staged inside it."""
+    with Scratch(spark) as scratch:
+        token = _releasing.set(scratch)
+        try:
+            yield
+        finally:
+            _releasing.reset(token)
+
+
+def self_cleaning[Job: Callable[..., DataFrame]](job: Job) -> Job:
+    """Release a job's staged tables when it ends. Its result must not read any of them."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with releasing(spark):
+            return job(spark, *arguments, **options)
+
+    return run

@@ -1,42 +1,48 @@
 """Loading a long history into a merged table in steps that a restart need not repeat."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.sql import literal, quote
+from arrears.operators.parallel import concurrently
 from arrears.sources.merged_table import MergedTable
 
 DELIVERIES = 3
 
 
-def cut_into_deliveries(rows: DataFrame, column: str, count: int) -> dict[str, DataFrame]:
-    """Cut all rows into at most ``count`` ranges of a non-null integer or timestamp column.
-
-    A delivery's name holds its range and the size of the source, so the same source gives the
-    same names and one that has grown gives new ones.
-    """
-    low, high, n_rows = rows.agg(F.min(column), F.max(column), F.count("*")).first()
-    if not n_rows:
-        return {"empty": rows}
+def cut_into_deliveries(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Cut all rows into at most ``count`` ranges of a non-null integer or timestamp column."""
+    low, high = rows.agg(F.min(column), F.max(column)).first()
+    if low is None:
+        return [rows]
     starts = sorted({low + (high - low) * step // count for step in range(count)})
     kind = rows.schema[column].dataType.simpleString()
     reached = [f"{quote(column)} >= CAST({literal(str(start))} AS {kind})" for start in starts]
-    names = [f"{column} from {start}, one of {count} over {n_rows} rows" for start in starts]
-    ranges = [f"{inside} AND NOT {beyond}" for inside, beyond in pairwise([*reached, "false"])]
-    return {name: rows.where(condition) for name, condition in zip(names, ranges)}
+    ranges = (f"{inside} AND NOT {beyond}" for inside, beyond in pairwise([*reached, "false"]))
+    return [rows.where(condition) for condition in ranges]
+
+
+def content_fingerprint(rows: DataFrame) -> str:
+    """An aggregate for a text that changes with any value or repeat, but not with the row order."""
+    # The hash skips nulls, so a value that moves to a neighbouring null column needs the flags.
+    values = ", ".join(f"{name}, isnull({name})" for name in map(quote, rows.columns))
+    return f"count(*) || ':' || coalesce(sum(CAST(xxhash64({values}) AS DECIMAL(38))), 0)"
 
 
 def merge_deliveries(
     table: MergedTable,
-    deliveries: Mapping[str, DataFrame],
+    deliveries: Sequence[DataFrame],
     prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Prepare and merge each named delivery that the table lacks, and return the table."""
-    merged = table.merged_batches()
-    for name, rows in deliveries.items():
-        if name not in merged:
-            table.merge(prepare(rows), [name])
+    """Prepare and merge each delivery, unless exactly its content was merged; return the table."""
+
+    def fingerprint(number: int) -> str:
+        return deliveries[number].selectExpr(content_fingerprint(deliveries[number])).first()[0]
+
+    for number, name in concurrently(table.spark, fingerprint, range(len(deliveries))).items():
+        if name not in table.merged_batches():
+            table.merge(prepare(deliveries[number]), {name: True})
     return table.read()

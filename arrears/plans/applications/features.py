@@ -4,14 +4,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrears.errors import InputError
 from arrears.features import applications as applicant
-from arrears.operators.columns import numeric_columns
-from arrears.operators.deliveries import DELIVERIES, cut_into_deliveries
+from arrears.operators.columns import aggregate, numeric_columns, union_all
+from arrears.operators.deliveries import DELIVERIES, content_fingerprint, cut_into_deliveries
 from arrears.operators.imputation import impute_medians
+from arrears.operators.parallel import concurrently
 from arrears.operators.profiling import approximate_snapshot
-from arrears.plans.applications.inputs import NOT_FEATURES, unfilled_matrix
+from arrears.plans.applications.inputs import NOT_FEATURES, read_sources, unfilled_matrix
 from arrears.sources.merged_table import MergedTable
 from arrears.sources.output import Output
+from arrears.sources.scratch import self_cleaning
 from arrears.sources.tables import read_table
 
 _MONTH = "months_balance"
@@ -20,19 +23,43 @@ _MONTH = "months_balance"
 def merge_card_statements(batches: Sequence[DataFrame], out: Output) -> DataFrame:
     """Merge batches of whole months of statements into the stored roll-up; return its features.
 
-    The table records its months, so a month that is offered again, in whatever batch, is skipped.
+    The table records each month's size and fingerprint, so a month that is offered again, in
+    whatever batch, is skipped. One that has changed, as by late statements, cannot be taken out of
+    the stored sums. If the batches hold every stored month and none has shrunk, the roll-up is
+    then rebuilt from them; otherwise the job fails before it merges anything.
     """
     rollup = applicant.card_balance_rollup(batches[0])
     table = MergedTable(out.spark, out.path("card_balance_rollup"), rollup.combine)
-    for batch in batches:
-        merged = table.merged_batches()
-        offered = [month for (month,) in batch.select(_MONTH).distinct().collect()]
-        months = [month for month in offered if str(month) not in merged]
-        if months or not merged:
-            table.merge(rollup.partials(batch.where(batch[_MONTH].isin(months))), map(str, months))
+    stored, offered, firsts = table.merged_batches(), {}, []
+    for batch, months in concurrently(out.spark, _month_records, batches).items():
+        if differing := [m for m, record in months.items() if offered.get(m, record) != record]:
+            raise InputError(f"month {differing[0]} differs between batches; give whole months")
+        firsts.append((batch, [month for month in months if month not in offered]))
+        offered |= months
+
+    def partials(batch: DataFrame, months: list[str]) -> DataFrame:
+        return rollup.partials(batch.where(batch[_MONTH].isin([int(month) for month in months])))
+
+    if changed := [month for month in stored if offered.get(month, stored[month]) != stored[month]]:
+        if any(m not in offered or offered[m]["n_rows"] < stored[m]["n_rows"] for m in stored):
+            raise InputError(
+                f"month {changed[0]} differs from what was merged; "
+                "offer all months in full to have the roll-up rebuilt"
+            )
+        table.replace(union_all(partials(*first) for first in firsts), offered)
+        return rollup.finish(table.read())
+    for batch, months in firsts:
+        if (new := [month for month in months if month not in stored]) or not stored:
+            table.merge(partials(batch, new), {month: offered[month] for month in new})
     return rollup.finish(table.read())
 
 
+def _month_records(batch: DataFrame) -> dict[str, dict]:
+    figures = {"record": f"struct(count(*) AS n_rows, {content_fingerprint(batch)} AS fingerprint)"}
+    measured = aggregate(batch, [_MONTH], figures).collect()
+    return {str(month): record.asDict() for month, record in measured}
+
+
 def application_features(spark: SparkSession, tables: str) -> DataFrame:
     """Derive age, tenure, ratings, ratios, documents and coded categories from the application."""
     return applicant.applicant_features(read_table(spark, tables, "applications", NOT_FEATURES))
@@ -75,17 +102,18 @@ def card_balance_rollup_merge(
     """Keep the card statement features current month by month, without rereading earlier ones."""
     statements = read_table(spark, tables, "credit_card_balance")
     parts = cut_into_deliveries(statements, _MONTH, deliveries)
-    return merge_card_statements(list(parts.values()), Output.at(spark, output))
+    return merge_card_statements(parts, Output.at(spark, output))
 
 
 def application_matrix(spark: SparkSession, tables: str) -> DataFrame:
     """Join the five history roll-ups onto the applications and fill gaps with exact medians."""
-    matrix, _ = unfilled_matrix(spark, tables)
+    matrix, _ = unfilled_matrix(read_sources(spark, tables))
     return impute_medians(matrix, numeric_columns(matrix, NOT_FEATURES))
 
 
+@self_cleaning
 def application_medians_approx(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate the matrix's fill values within a rank error of 0.001, and count its gaps."""
-    matrix, _ = unfilled_matrix(spark, tables)
+    matrix, _ = unfilled_matrix(read_sources(spark, tables))
     medians = approximate_snapshot(matrix, numeric_columns(matrix, NOT_FEATURES), percents=[50])
     return medians.selectExpr("column_name AS feature", "n_values", "n_missing", "value AS median")

@@ -14,10 +14,10 @@ def read_accounts(spark: SparkSession, tables: str) -> DataFrame:
     return read_table(spark, tables, "card_accounts", required=[CARD_KEY])
 
 
-def read_card_lines(spark: SparkSession, tables: str) -> DataFrame:
+def read_card_lines(spark: SparkSession, tables: str, ids_from_names: bool = False) -> DataFrame:
     """The lines of the files in ``card_files`` or, without that, the table ``card_file_lines``."""
     if files.exists(spark, f"{tables}/card_files"):
-        return read_lines(spark, f"{tables}/card_files")
+        return read_lines(spark, f"{tables}/card_files", ids_from_names)
     return read_table(spark, tables, "card_file_lines")
 
 

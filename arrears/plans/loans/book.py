@@ -1,6 +1,6 @@
 """Loading the loan book's exports, keeping it current, and preparing it for modelling."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,8 +14,8 @@ from arrears.sources.output import Output
 from arrears.sources.schemas import LOAN_KEY, LOAN_LABEL, declared_schema
 
 
-def merge_loan_exports(deliveries: Mapping[str, DataFrame], out: Output) -> DataFrame:
-    """Merge named exports, which may overlap and come in any order, into ``loan_book``."""
+def merge_loan_exports(deliveries: Sequence[DataFrame], out: Output) -> DataFrame:
+    """Merge exports, which may overlap and come in any order, into ``loan_book``."""
     book = MergedTable(out.spark, out.path("loan_book"), latest_states)
     return merge_deliveries(book, deliveries)
 
@@ -25,7 +25,9 @@ def loan_csv_load(
 ) -> DataFrame:
     """Load the export ``loans_raw.csv``, free text intact, as the table ``loans_raw.parquet``.
 
-    Fails if a file's header differs from the declared columns or a row is malformed.
+    Fails if a file's header differs from the declared columns or a row is malformed. Files are
+    split among tasks unless a field holds a line break; then each file is one task, so a large
+    export of that kind must come as a folder of parts.
     """
     schema = declared_schema("loans_raw")
     loans = read_csv(spark, f"{tables}/loans_raw.csv", schema, line_ending=line_ending)

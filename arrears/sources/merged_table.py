@@ -2,9 +2,10 @@
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass, field
 from itertools import count
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,28 +23,32 @@ class MergedTable:
 
     Nothing is changed in place. A merge ends by creating a numbered commit file that lists the
     live folders and the merged batches, so a stop before that leaves the table as it was. One
-    job at a time may merge.
+    job at a time may merge. It removes the folders that it wrote itself one merge after they were
+    folded, which gives readers that long to finish.
     """
 
     spark: SparkSession
     path: str
     combine: Callable[[DataFrame], DataFrame]
     fan_in: int = 8
+    _written: set[str] = field(default_factory=set, init=False, repr=False)
 
-    def merged_batches(self) -> set[str]:
-        """Names of the batches that the table holds."""
-        return set(self._last_commit()["batches"])
+    def merged_batches(self) -> dict[str, Any]:
+        """What the merges have recorded about their batches, by name."""
+        return self._last_commit()["batches"]
 
-    def merge(self, rows: DataFrame, batches: Iterable[str] = ()) -> None:
-        """Merge rows and, in the same step, record the names of the batches they came in."""
+    def merge(self, rows: DataFrame, batches: Mapping[str, Any] | None = None) -> None:
+        """Merge rows and, in the same step, record something about the batches they came in."""
         last = self._last_commit()
         parts = [*last["parts"], self._write(rows, generation=0)]
         while self._ends_in_full_generation(parts):
             folded = self._write(self._read(parts[-self.fan_in :]), parts[-1]["generation"] + 1)
             parts[-self.fan_in :] = [folded]
-        number = last["number"] + 1
-        commit = {"number": number, "parts": parts, "batches": [*last["batches"], *batches]}
-        files.create_json(self.spark, self._commit_path(number), commit)
+        self._commit(last, parts, {**last["batches"], **(batches or {})})
+
+    def replace(self, rows: DataFrame, batches: Mapping[str, Any]) -> None:
+        """Start over, in one step, from these rows and batches."""
+        self._commit(self._last_commit(), [self._write(rows, generation=0)], dict(batches))
 
     def read(self) -> DataFrame:
         """The table as of its last complete merge."""
@@ -53,11 +58,19 @@ class MergedTable:
         return self.combine(self._read(parts)) if len(parts) > 1 else self._read(parts)
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that were folded or never committed, for a retention job to clear."""
+        """Folded or uncommitted folders, as earlier jobs leave them, for a retention job."""
         live = {part["folder"] for part in self._last_commit()["parts"]}
         names = files.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in names if name not in live]
 
+    def _commit(self, last: dict, parts: list[dict], batches: dict[str, Any]) -> None:
+        number = last["number"] + 1
+        commit = {"number": number, "parts": parts, "batches": batches}
+        files.create_json(self.spark, self._commit_path(number), commit)
+        for folder in self._written - {part["folder"] for part in [*last["parts"], *parts]}:
+            files.remove(self.spark, f"{self.path}/data/{folder}")
+            self._written.remove(folder)
+
     def _commit_path(self, number: int) -> str:
         return f"{self.path}/commits/{number:012d}.json"
 
@@ -70,7 +83,7 @@ class MergedTable:
         free = next(1 << power for power in count() if is_free(1 << power))
         last = bisect_left(range(1, free), True, key=is_free)
         if not last:
-            return {"number": 0, "parts": [], "batches": []}
+            return {"number": 0, "parts": [], "batches": {}}
         return files.read_json(self.spark, self._commit_path(last))
 
     def _ends_in_full_generation(self, parts: list[dict]) -> bool:
@@ -82,4 +95,5 @@ class MergedTable:
     def _write(self, rows: DataFrame, generation: int) -> dict:
         folder = uuid.uuid4().hex
         self.combine(rows).write.parquet(f"{self.path}/data/{folder}")
+        self._written.add(folder)
         return {"folder": folder, "generation": generation}

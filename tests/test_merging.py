@@ -1,3 +1,4 @@
+from dataclasses import replace
 from functools import partial
 
 import pytest
@@ -5,17 +6,18 @@ import pytest
 from arrears.errors import InputError
 from arrears.operators.cleaning import keep_latest
 from arrears.operators.deliveries import cut_into_deliveries, merge_deliveries
-from arrears.plans.applications.features import merge_card_statements
+from arrears.plans.applications.features import card_balance_rollup_merge, merge_card_statements
 from arrears.plans.applications.sql import ROLLUP_CARD_BALANCE_SQL
-from arrears.plans.cards.files import merge_card_files
+from arrears.plans.cards.files import card_files_upsert, merge_card_files
 from arrears.plans.cards.sql import CARD_FILES_UPSERT_SQL
-from arrears.plans.loans.book import merge_loan_exports
+from arrears.plans.loans.book import loan_book_upsert, merge_loan_exports
 from arrears.plans.loans.sql import LOAN_BOOK_UPSERT_SQL
 from arrears.sources import files
+from arrears.sources.card_files import HEADER
 from arrears.sources.merged_table import MergedTable
 from arrears.sources.output import Output
 from arrears.sources.tables import local_table, read_table
-from tests.support import assert_same, column, query, rows_of
+from tests.support import assert_same, column, query, rows_of, write_parts
 
 
 @pytest.fixture
@@ -32,15 +34,23 @@ def test_folding_keeps_the_content(spark, table):
     with pytest.raises(InputError, match="nothing has been merged"):
         table.read()
     for at in (3, 1, 5, 2, 4):
-        table.merge(states(spark, (0, at), (at, at)), [str(at)])
+        table.merge(states(spark, (0, at), (at, at)), {str(at): at})
     assert rows_of(table.read()) == [(0, 5), *((at, at) for at in range(1, 6))]
-    assert table.merged_batches() == set("12345")
-    assert len(table.obsolete_folders()) == 6
+    assert table.merged_batches() == {str(at): at for at in range(1, 6)}
+    assert table.obsolete_folders() == []
+
+
+def test_folders_of_an_earlier_job_are_listed_but_left_alone(spark, table):
+    table.merge(states(spark, (0, 0)))
+    later = replace(table)
+    for at in (1, 2):
+        later.merge(states(spark, (0, at)))
+    assert len(later.obsolete_folders()) == 1
 
 
 def test_a_stop_leaves_the_last_table_and_a_restart_finishes(spark, table, monkeypatch):
-    deliveries = {"first": states(spark, (1, 1)), "second": states(spark, (1, 2), (2, 2))}
-    merge_deliveries(table, {"first": deliveries["first"]})
+    deliveries = [states(spark, (1, 1)), states(spark, (1, 2), (2, 2))]
+    merge_deliveries(table, deliveries[:1])
 
     def stop(*_):
         raise InterruptedError
@@ -53,27 +63,24 @@ def test_a_stop_leaves_the_last_table_and_a_restart_finishes(spark, table, monke
     prepared = []
     merged = merge_deliveries(table, deliveries, lambda rows: prepared.append(rows) or rows)
     assert rows_of(merged) == [(1, 2), (2, 2)]
-    assert prepared == [deliveries["second"]]
+    assert prepared == deliveries[1:]
 
 
 @pytest.mark.parametrize("values", [[], [7], [1, 2], [-(2**63), -5, 0, 0, 2**63 - 1]])
 def test_deliveries_hold_every_row_once(spark, values):
     parts = cut_into_deliveries(local_table(spark, zip(values), "x bigint"), "x", 3)
-    assert [value for part in parts.values() for value in column(part, "x")] == values
+    assert [value for part in parts for value in column(part, "x")] == values
 
 
 def test_an_older_card_file_never_overwrites_a_newer_one(spark, tables, tmp_path):
     parts = cut_into_deliveries(read_table(spark, tables, "card_file_lines"), "file_id", 2)
-    merged = merge_card_files(dict(reversed(parts.items())), Output(spark, str(tmp_path)))
+    merged = merge_card_files(parts[::-1], Output(spark, str(tmp_path)))
     assert_same(merged, query(tables, CARD_FILES_UPSERT_SQL))
 
 
 def test_loan_exports_may_overlap_and_come_late(spark, tables, tmp_path):
     loans = read_table(spark, tables, "loans_raw")
-    exports = {
-        "autumn": loans.where("month(updated_at) >= 6"),
-        "spring": loans.where("month(updated_at) <= 8"),
-    }
+    exports = [loans.where("month(updated_at) >= 6"), loans.where("month(updated_at) <= 8")]
     book = merge_loan_exports(exports, Output(spark, str(tmp_path)))
     assert_same(book, query(tables, LOAN_BOOK_UPSERT_SQL))
 
@@ -83,3 +90,46 @@ def test_a_month_offered_again_is_not_counted_again(spark, tables, tmp_path):
     for months in ("months_balance > -15", "months_balance < -5", "true"):
         features = merge_card_statements([statements.where(months)], Output(spark, str(tmp_path)))
     assert_same(features, query(tables, ROLLUP_CARD_BALANCE_SQL))
+
+
+def test_a_new_export_of_equal_size_and_dates_is_merged(spark, tiny_tables, tmp_path):
+    for name, shift in {"first": 0, "second": 10**12}.items():
+        export = query(tiny_tables, f"SELECT * REPLACE (id + {shift} AS id) FROM loans_raw")
+        write_parts(export, tmp_path / name, "loans_raw")
+        book = loan_book_upsert(spark, str(tmp_path / name), str(tmp_path / "out"), deliveries=2)
+    assert book.count() == 2 * len(query(tiny_tables, LOAN_BOOK_UPSERT_SQL))
+
+
+def deliver_card_file(spark, folder, name, limits):
+    """Upsert one file, made up for the test, with these credit limits by account."""
+    lines = [",".join([str(key), str(limit), *["1"] * 23]) for key, limit in limits.items()]
+    (folder / name / "card_files").mkdir(parents=True)
+    text = "\n".join([",X1", ",".join(HEADER), *lines])
+    (folder / name / "card_files" / f"{name}.csv").write_text(text)
+    accounts = card_files_upsert(spark, str(folder / name), str(folder / "out"))
+    return dict(rows_of(accounts.select("id", "limit_bal")))
+
+
+def test_the_newest_card_file_wins_whichever_run_brings_it(spark, tmp_path):
+    deliver_card_file(spark, tmp_path, "cards 2024-01", {1: 100, 2: 100})
+    assert deliver_card_file(spark, tmp_path, "cards-2024-03", {2: 300, 3: 300})[2] == 300
+    limits = deliver_card_file(spark, tmp_path, "cards-2024-02", {1: 200, 2: 200})
+    assert limits == {1: 200, 2: 300, 3: 300}
+
+
+def test_a_card_file_must_say_how_new_it_is(spark, tmp_path):
+    with pytest.raises(InputError, match="number of its own"):
+        deliver_card_file(spark, tmp_path, "latest", {1: 100})
+
+
+def test_late_statements_are_never_lost(spark, tiny_tables, tmp_path):
+    def merge(name, condition):
+        rows = query(tiny_tables, f"FROM credit_card_balance WHERE {condition}")
+        write_parts(rows, tmp_path / name, "credit_card_balance")
+        return card_balance_rollup_merge(spark, str(tmp_path / name), str(tmp_path / "out"), 2)
+
+    is_late = "(sk_id_prev + months_balance) % 10 = 0"
+    merge("on time", f"NOT {is_late}")
+    with pytest.raises(InputError, match="differs from what was merged"):
+        merge("late alone", is_late)
+    assert_same(merge("complete", "true"), query(tiny_tables, ROLLUP_CARD_BALANCE_SQL))

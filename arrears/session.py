@@ -5,10 +5,6 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # The JVM does not compile larger methods, which wide feature projections would generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Streaming state grows with applicants and cases, and belongs on disk, not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 

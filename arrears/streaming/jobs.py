@@ -30,9 +30,7 @@ def stream_card_scoring(
     def score(rows: DataFrame) -> DataFrame:
         return with_prediction(forest.score(rows, [CARD_KEY]))
 
-    if forest.fits_one_pass:
-        return append_stream(score(accounts), out, "scores", every)
-    return upsert_stream(accounts, out, "scores", every, [CARD_KEY], prepare=score)
+    return append_stream(accounts, out, "scores", every, prepare=score)
 
 
 def stream_loan_labels(

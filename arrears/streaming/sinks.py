@@ -10,15 +10,33 @@ from arrears.operators.cleaning import keep_latest
 from arrears.operators.columns import with_columns
 from arrears.sources.merged_table import MergedTable
 from arrears.sources.output import Output
+from arrears.sources.scratch import releasing
 
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _BATCH = "_batch"
 
 
-def append_stream(stream: DataFrame, output: Output, name: str, every: str | None) -> DataFrame:
-    """Append a stream to a Parquet table and return the table once the stream ends."""
-    writer = stream.writeStream.format("parquet").option("path", output.path(name))
-    _run(writer, output, name, every)
-    return output.spark.read.schema(stream.schema).parquet(output.path(name))
+def append_stream(
+    stream: DataFrame,
+    output: Output,
+    name: str,
+    every: str | None,
+    prepare: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Prepare and append each batch of a stream, and return the table once the stream ends.
+
+    The table records its last batch, so one that is replayed after a stop is not appended again.
+    """
+    table = MergedTable(output.spark, output.path(name), combine=lambda rows: rows)
+
+    def append(rows: DataFrame, batch: int) -> None:
+        if batch != table.merged_batches().get("last"):
+            with releasing(output.spark):
+                table.merge(prepare(rows), {"last": batch})
+
+    _run(stream.writeStream.foreachBatch(append), output, name, every)
+    return table.read()
 
 
 def upsert_stream(
@@ -28,9 +46,8 @@ def upsert_stream(
     every: str | None,
     keys: Sequence[str],
     version: str = _BATCH,
-    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    """Prepare and upsert each batch of a stream, and return the table once the stream ends.
+    """Upsert each batch of a stream, and return the table once the stream ends.
 
     Per key the row with the highest ``version`` wins, by default that of the latest batch. A
     batch that is replayed after a stop thus changes nothing.
@@ -39,7 +56,7 @@ def upsert_stream(
     table = MergedTable(output.spark, output.path(name), combine)
 
     def merge(changes: DataFrame, batch: int) -> None:
-        table.merge(with_columns(prepare(changes), {_BATCH: f"{batch}L"}))
+        table.merge(with_columns(changes, {_BATCH: f"{batch}L"}))
 
     _run(stream.writeStream.outputMode("update").foreachBatch(merge), output, name, every)
     return table.read().drop(_BATCH)
@@ -47,6 +64,9 @@ def upsert_stream(
 
 def _run(writer: DataStreamWriter, output: Output, name: str, every: str | None) -> None:
     """Process what has arrived and end or, given an interval such as '1 minute', keep running."""
+    # State grows with applicants and cases, so it goes to disk unless the session says otherwise.
+    if output.spark.conf.get(STATE_STORE_SETTING, None) is None:
+        output.spark.conf.set(STATE_STORE_SETTING, _ROCKS_DB)
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", output.path(f"checkpoints/{name}"))
     writer.trigger(**trigger).start().awaitTermination()

@@ -16,7 +16,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Row
 
 from arrears.functions.numeric import finite, leading_bits
-from arrears.functions.sql import array_of, literal_array, over
+from arrears.functions.sql import array_of, first_match, literal_array, over
 from arrears.operators.columns import aggregate, melt, with_columns
 
 CELLS = 1 << 16
@@ -85,14 +85,12 @@ def _narrow(rows: DataFrame, searches: Sequence[RankSearch], cells: int) -> list
     def per_search(values: list) -> str:
         return f"{literal_array(values)}[position]"
 
-    low, high = per_search([s.low for s in searches]), per_search([s.high for s in searches])
     few = f"{per_search([s.size for s in searches])} <= {cells}"
     # Measuring from the point nearest to zero keeps close values apart and cannot overflow.
     origin = per_search([min(max(s.low, 0), s.high) for s in searches])
     width = per_search([_cell_width(s, cells) for s in searches])
-    values = melt(rows, [search.expression for search in searches])
     counted = _count_cells(
-        values.where(f"value >= {low} AND value <= {high}"),
+        _values_in_range(rows, searches),
         {
             "cell": f"if({few}, NULL, floor((value - {origin}) / {width}))",
             "own_cell": f"if({few}, value, NULL)",
@@ -104,6 +102,25 @@ def _narrow(rows: DataFrame, searches: Sequence[RankSearch], cells: int) -> list
     return [searches[cell.position].within(cell) for cell in hits.collect()]
 
 
+def _values_in_range(rows: DataFrame, searches: Sequence[RankSearch]) -> DataFrame:
+    """Each value with the ``position`` of the search whose range holds it.
+
+    An expression is melted once however many searches it has; their ranges must not overlap.
+    """
+    positions = defaultdict(list)
+    for position, search in enumerate(searches):
+        positions[search.expression].append(position)
+    cases = []
+    for turn in range(max(map(len, positions.values()))):
+        tried = [own[turn % len(own)] for own in positions.values()]
+        low = literal_array(searches[position].low for position in tried)
+        high = literal_array(searches[position].high for position in tried)
+        inside = f"value >= {low}[position] AND value <= {high}[position]"
+        cases.append((inside, f"{literal_array(tried)}[position]"))
+    placed = melt(rows, positions).selectExpr(f"{first_match(cases)} AS position", "value")
+    return placed.where("position IS NOT NULL")
+
+
 def _cell_width(search: RankSearch, cells: int) -> float:
     """No more cells than it takes to get well under ``cells`` values each, if they lie evenly."""
     count = min(16 * search.size // cells + 2, cells)

@@ -12,6 +12,7 @@ from arrears.operators.parallel import together
 from arrears.plans.loans.inputs import read_states
 from arrears.sources.output import Output
 from arrears.sources.schemas import LOAN_KEY, LOAN_LABEL
+from arrears.sources.scratch import checkpoint
 from arrears.sources.tables import local_table, read_table
 
 # The categorical columns worth a look.
@@ -71,9 +72,8 @@ def loan_profile(spark: SparkSession, tables: str, output: str | None = None) ->
     *sections, _ = together(
         spark,
         lambda: _shape_sections(loans),
-        lambda: _column_sections(loans),
+        lambda: _category_sections(loans),
         lambda: _numeric_sections(loans),
-        lambda: _outcome_sections(loans) if STATUS in loans.columns else [],
         lambda: out.report("first_rows", loans.limit(5)),
     )
     profile = union_all(section for group in sections for section in group)
@@ -98,37 +98,43 @@ def _section(rows: DataFrame, column: str, item: str, **values: str) -> DataFram
 
 def _shape_sections(loans: DataFrame) -> list[DataFrame]:
     kinds = Counter(profiling.column_kind(field.dataType) for field in loans.schema)
-    sections = {"shape": {"rows": loans.count(), "columns": len(loans.columns)}, "types": kinds}
+    gaps = profiling.null_counts(loans)
+    shape = {"rows": gaps.first().n_rows, "columns": len(loans.columns)}
     rows = [
         (section, "", item, float(count))
-        for section, counts in sections.items()
+        for section, counts in {"shape": shape, "types": kinds}.items()
         for item, count in counts.items()
     ]
     schema = "section string, column_name string, item string, value double"
-    return [local_table(loans.sparkSession, rows, schema)]
-
-
-def _column_sections(loans: DataFrame) -> list[DataFrame]:
-    categories = profiling.top_categories(loans, KEY_CATEGORIES)
     return [
-        _section(profiling.null_profile(loans), "column_name", "'fraction'", nulls="null_fraction"),
-        _section(categories, "column_name", "category", category="n_rows"),
+        local_table(loans.sparkSession, rows, schema),
+        _section(profiling.most_gaps(gaps), "column_name", "'fraction'", nulls="null_fraction"),
     ]
 
 
+def _category_sections(loans: DataFrame) -> list[DataFrame]:
+    counts = checkpoint(profiling.category_counts(loans, [*KEY_CATEGORIES, STATUS]))
+    of_status = counts.column_name == STATUS
+    top = profiling.most_frequent(counts.where(~of_status))
+    statuses = counts.where(of_status).withColumnRenamed("category", STATUS)
+    outcomes = _outcome_sections(loans, statuses) if STATUS in loans.columns else []
+    return [_section(top, "column_name", "category", category="n_rows"), *outcomes]
+
+
 def _numeric_sections(loans: DataFrame) -> list[DataFrame]:
     summary = profiling.numeric_summary(loans, _measures(loans))
     figures = summary.unpivot("column_name", profiling.SUMMARY_STATISTICS, "statistic", "figure")
     return [_section(figures, "column_name", "statistic", numeric="figure")]
 
 
-def _outcome_sections(loans: DataFrame) -> list[DataFrame]:
+def _outcome_sections(loans: DataFrame, statuses: DataFrame) -> list[DataFrame]:
     def frequencies(rows: DataFrame, column: str, name: str) -> DataFrame:
         sections = {f"{name}_count": "n_rows", f"{name}_share": "share"}
-        return _section(profiling.value_counts(rows, column), literal(column), column, **sections)
+        counts = profiling.value_counts(rows, column, weight="n_rows")
+        return _section(counts, literal(column), column, **sections)
 
     return [
-        frequencies(loans, STATUS, "status"),
-        frequencies(labelled_states(loans), LOAN_LABEL, "label"),
+        frequencies(statuses, STATUS, "status"),
+        frequencies(labelled_states(statuses), LOAN_LABEL, "label"),
         _section(_label_correlation(loans), "column_name", "'abs_corr'", correlation="abs_corr"),
     ]

@@ -1,8 +1,15 @@
 """Bringing CSV exports into the folder of input tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrears.errors import InputError
+from arrears.operators.columns import require_columns, union_all
+from arrears.operators.parallel import concurrently
+from arrears.operators.profiling import column_account
+from arrears.sources import files
 from arrears.sources.csv import read_csv
 from arrears.sources.output import Output
 
@@ -13,14 +20,43 @@ def import_csv(
     source: str,
     name: str,
     key: str | None = None,
-    max_rows: int | None = None,
+    label: str | None = None,
+    line_ending: str | None = None,
 ) -> DataFrame:
     """Store the CSV files at ``source`` as a new table, with inferred types and lower-case names.
 
-    If the files lack the column ``key``, every row is given a unique number under that name.
+    Fails if the header lacks the ``label``. If it lacks the ``key``, every row is given a unique
+    number under that name.
     """
-    rows = read_csv(spark, source, max_rows=max_rows)
+    rows = read_csv(spark, source, line_ending=line_ending)
     rows = rows.toDF(*(column.lower() for column in rows.columns))
-    if key and key not in rows.columns:
-        rows = rows.select(F.monotonically_increasing_id().alias(key), "*")
+    require_columns(rows, [label.lower()] if label else [], source)
+    if key and key.lower() not in rows.columns:
+        rows = rows.select(F.monotonically_increasing_id().alias(key.lower()), "*")
     return Output(spark, tables).table(f"{name}.parquet", rows)
+
+
+def csv_inferred_import(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    labels: Sequence[str] = (),
+    line_ending: str | None = None,
+) -> DataFrame:
+    """Import every ``<name>.csv`` of a folder without a schema, and account for every column.
+
+    ``output`` becomes a folder of input tables. ``labels`` names, as TABLE=COLUMN, the label
+    columns that must be there.
+    """
+    folder, label_of = Output.at(spark, output).folder, dict(pair.split("=") for pair in labels)
+    exports = (name for name in files.list_names(spark, tables) if name.endswith(".csv"))
+    names = [name.removesuffix(".csv") for name in exports]
+    if not names or not label_of.keys() <= set(names):
+        raise InputError(f"{tables} must hold CSV exports, among them every labelled table")
+
+    def account(name: str) -> DataFrame:
+        source, label = f"{tables}/{name}.csv", label_of.get(name)
+        table = import_csv(spark, folder, source, name, label=label, line_ending=line_ending)
+        return column_account(table).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(concurrently(spark, account, names).values())

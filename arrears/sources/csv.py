@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructType
 
-from arrears.functions.sql import quote
-from arrears.operators.columns import columns_of_type, with_columns
+from arrears.functions.sql import first_match, literal, quote
+from arrears.operators.columns import aggregate, columns_of_type, melt, with_columns
 
 _DIALECT = {
     "header": True,
@@ -12,6 +12,9 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_ENDS_INSIDE_QUOTES = """(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1"""
+_INTEGER = r"\A[+-]?[0-9]+\z"
+_NUMBER = r"(?i)\A(?:[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|inf|infinity)|nan)\z"
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 CSV_WRITE_OPTIONS = _DIALECT | {
     "timestampNTZFormat": _MICROSECONDS,
@@ -28,23 +31,40 @@ def read_csv(
     spark: SparkSession,
     path: str,
     schema: StructType | str | None = None,
-    free_text: bool = True,
+    free_text: bool | None = None,
     line_ending: str | None = None,
-    max_rows: int | None = None,
 ) -> DataFrame:
     """Read CSV files; empty fields and NaN become null.
 
-    With a ``schema``, a file whose header differs from it, or a malformed row, fails the job that
-    reads it. Without one, an extra pass infers the types and names stay verbatim.
+    A file whose header differs from the ``schema`` or from the other files', or a malformed row,
+    fails the job that reads it. Without a schema, names stay verbatim and an extra pass over all
+    rows makes each column bigint, double or string; one without values is double.
 
-    ``free_text`` allows line breaks inside quoted fields, which makes each file one task; switch
-    it off to let Spark split large files. Name the files' ``line_ending`` to keep such line
-    breaks exactly as they are. ``max_rows`` is for a quick look at the first rows.
+    Large files are split among tasks unless ``free_text`` says that quoted fields hold line
+    breaks, which makes each file one task. By default a scan of the lines finds that out. Name
+    the files' ``line_ending`` to keep such line breaks exactly as they are.
     """
+    if free_text is None:
+        lines = spark.read.text(path, lineSep=line_ending)
+        free_text = not lines.where(_ENDS_INSIDE_QUOTES).isEmpty()
     reader = spark.read.options(
         **_DIALECT, multiLine=free_text, enforceSchema=False, mode="FAILFAST"
     )
-    rows = reader.csv(path, schema=schema, inferSchema=schema is None, lineSep=line_ending)
+    rows = reader.csv(path, schema=schema, lineSep=line_ending)
+    if schema is None:
+        rows = _with_inferred_types(rows)
     doubles = columns_of_type(rows, DoubleType)
-    rows = with_columns(rows, {name: f"nanvl({quote(name)}, NULL)" for name in doubles})
-    return rows if max_rows is None else rows.limit(max_rows)
+    return with_columns(rows, {name: f"nanvl({quote(name)}, NULL)" for name in doubles})
+
+
+def _with_inferred_types(texts: DataFrame) -> DataFrame:
+    """Spark's own inference would turn codes such as '5d', 'true' or '2024-01' into other types."""
+    is_integer = f"value RLIKE {literal(_INTEGER)} AND try_cast(value AS BIGINT) IS NOT NULL"
+    narrowest = first_match([(is_integer, "0"), (f"value RLIKE {literal(_NUMBER)}", "1")], "2")
+    values = melt(texts, map(quote, texts.columns)).where("value IS NOT NULL")
+    widest = dict(aggregate(values, ["position"], {"type": f"max({narrowest})"}).collect())
+    casts = {
+        name: f"{('bigint', 'double', 'string')[widest.get(position, 1)]}({quote(name)})"
+        for position, name in enumerate(texts.columns)
+    }
+    return with_columns(texts, casts)

@@ -155,6 +155,24 @@ def interaction_values(forest: Forest, rows: DataFrame, keys: Sequence[str]) ->
     return project(stacked, keys, _pair_names(forest) | {"interaction": "interaction"})
 
 
+def interaction_matrices(forest: Forest, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key and feature: its ``value``, and its row of the symmetric matrix of ``interactions``.
+
+    The entry of a feature with itself is its ``main_effect``.
+    """
+    width = len(forest.features)
+    vectors = spread(forest.vectors(rows, keys), always=True)
+    means = forest.mean_over_trees(vectors, leaf_games.interaction_squares, width * width)
+    columns = {
+        "feature": f"{literal_array(forest.features)}[position]",
+        "value": "value",
+        "main_effect": f"{TOTALS}[position * {width + 1}]",
+        "interactions": f"slice({TOTALS}, position * {width} + 1, {width})",
+    }
+    stacked = means.selectExpr("*", f"posexplode({INPUTS}) AS (position, value)")
+    return project(stacked, keys, columns)
+
+
 def interaction_summary(forest: Forest, rows: DataFrame) -> DataFrame:
     """Per pair of features, the mean and the mean absolute interaction over all rows."""
     means = {

@@ -53,15 +53,33 @@ def leaf_scores(trees: Trees, inputs: np.ndarray) -> np.ndarray:
 def swapped_scores(trees: Trees, inputs: np.ndarray) -> np.ndarray:
     """The kernel for rows that carry a second set of inputs after their own.
 
-    Gives a score per feature with that one taken from the second set, and last the row's own.
+    Gives a score per feature with that one taken from the second set, and last the row's own. A
+    swap is followed only from the first node of a tree at which it sends the row another way.
     """
     own, other = np.split(inputs, 2)
-    scores = np.repeat(leaf_scores(trees, own), len(own) + 1, axis=0)
-    for feature in np.unique(trees.feature):
-        mixed = own.copy()
-        mixed[feature] = other[feature]
-        scores[feature] = leaf_scores(trees, mixed)
-    return scores
+    rows, children = np.arange(own.shape[1]), np.column_stack([trees.left, trees.right]).ravel()
+
+    def descend(node: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return children[2 * node + (values > trees.threshold[node])]
+
+    total = np.zeros((len(own) + 1, len(rows)))
+    for root in trees.roots:
+        above, node, turned_to = None, np.full(len(rows), root), np.full(total.shape, -1)
+        while not np.array_equal(above, node):
+            tested = trees.feature[node], rows
+            above, node, instead = node, descend(node, own[tested]), descend(node, other[tested])
+            turns = (instead != node) & (turned_to[tested] < 0)
+            turned_to[tested[0][turns], rows[turns]] = instead[turns]
+        scores = np.tile(trees.score[node], (len(total), 1))
+        swapped, row = np.nonzero(turned_to >= 0)
+        above, node = None, turned_to[swapped, row]
+        while not np.array_equal(above, node):
+            tested = trees.feature[node], row
+            values = np.where(tested[0] == swapped, other[tested], own[tested])
+            above, node = node, descend(node, values)
+        scores[swapped, row] = trees.score[node]
+        total += scores
+    return total
 
 
 def add_to_totals(

@@ -21,7 +21,8 @@ _HELP = {
     "model": "the folder 'model' in the output of a training job",
     "max_trees": "at most this many trees per model, for a trial run",
     "max_train_rows": "sample the train split down to this many rows",
-    "explain_rows": "explain a sample of this many rows instead of all",
+    "explanations": "explain the model on all held-out rows",
+    "labels": "the label columns that must be there, each as TABLE=COLUMN",
     "train_only": "learn medians and selections from the train rows alone",
     "deliveries": "the number of steps in which the table is merged",
     "definitions": 'each as JSON, such as {"name": "y", "inputs": ["x"], "formula": "2 * {0}"}',

@@ -14,13 +14,14 @@ from arrears.errors import InputError
 from arrears.functions.numeric import finite
 from arrears.functions.sql import array_of, quote, unfused_if_large
 from arrears.models.tree_arrays import INPUTS, TOTALS, Kernel, Trees, add_to_totals, leaf_scores
-from arrears.operators.columns import aggregate, project, require_columns
+from arrears.operators.columns import aggregate, project, require_columns, union_all, with_columns
 from arrears.operators.parallel import spread
 from arrears.sources.scratch import stage
 
 LEAF = -1
 # A node takes 48 bytes, so this is about 100 MB.
 BROADCAST_NODES = 2_000_000
+_ROW = "_row"
 
 
 def input_vector(features: Sequence[str]) -> str:
@@ -46,11 +47,6 @@ class Forest:
         """The mean score of the training rows, as each tree weighted them."""
         return sum(tree.base_value for tree in self._trees) / len(self._trees)
 
-    @property
-    def fits_one_pass(self) -> bool:
-        """Whether the whole forest may be broadcast, as scoring a stream directly requires."""
-        return len(self._runs_of_trees()) == 1
-
     def vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and each row's input vector."""
         require_columns(rows, self.features, "the table to score")
@@ -68,17 +64,30 @@ class Forest:
     def mean_over_trees(self, vectors: DataFrame, kernel: Kernel, width: int) -> DataFrame:
         """Add the mean over all trees of a kernel's ``width`` results per row.
 
-        A forest within the broadcast limit takes one pass. A larger one is applied a run of
-        trees at a time, with the running totals written to the shared folder in between.
+        A forest within the broadcast limit takes one pass. For a larger one the rows are staged
+        once, each run of trees returns only its share of their results, and a shuffle adds these.
         """
-        *earlier, last = self._runs_of_trees()
-        context = vectors.sparkSession.sparkContext
-        for run in earlier:
-            shipped = context.broadcast(self._arrays(run))
-            vectors = stage(_apply(vectors, shipped, kernel, width, divisor=1))
-            shipped.destroy()
-        shipped = context.broadcast(self._arrays(last))
-        return _apply(vectors, shipped, kernel, width, divisor=len(self._trees))
+        n_trees = len(self._trees)
+        if len(self._broadcasts) == 1:
+            return _apply(vectors, self._broadcasts[0], kernel, width, n_trees)
+        numbered = stage(with_columns(vectors, {_ROW: "monotonically_increasing_id()"}))
+        inputs = spread(numbered.select(_ROW, INPUTS))
+        shares = union_all(
+            _apply(inputs, trees, kernel, width, n_trees).selectExpr(_ROW, f"{run} AS run", TOTALS)
+            for run, trees in enumerate(self._broadcasts)
+        )
+        # Adding in the order of the runs gives equal inputs exactly equal results.
+        in_order = f"sort_array(collect_list(struct(run, {TOTALS}))).{TOTALS}"
+        add = "(total, share) -> zip_with(total, share, (a, b) -> a + b)"
+        total = f"aggregate({in_order}, array_repeat(0D, {width}), {add})"
+        totals = aggregate(shares, [_ROW], {TOTALS: total})
+        return numbered.hint("merge").join(totals, _ROW).drop(_ROW)
+
+    @cached_property
+    def _broadcasts(self) -> list[Broadcast]:
+        """Each run of trees, shipped once for all uses of the forest. A task loads only its own."""
+        context = self.nodes.sparkSession.sparkContext
+        return [context.broadcast(self._arrays(run)) for run in self._runs_of_trees()]
 
     @cached_property
     def _trees(self) -> list[Row]:
@@ -99,7 +108,10 @@ class Forest:
         runs, room = [], 0
         for tree in self._trees:
             if tree.size > self.broadcast_nodes:
-                raise InputError(f"tree {tree.tree_id} has over {self.broadcast_nodes} nodes")
+                raise InputError(
+                    f"tree {tree.tree_id} has over {self.broadcast_nodes} nodes; "
+                    "train it on fewer rows by setting max_train_rows"
+                )
             if tree.size > room:
                 runs.append([])
                 room = self.broadcast_nodes

@@ -15,13 +15,12 @@ from arrears.operators.labels import ClassCounts, is_positive
 from arrears.operators.sampling import row_draw
 from arrears.sources.scratch import shared_folder
 
-SMALL_PARTITION_ROWS = 10_000
-LARGE_PARTITION_ROWS = 2_000_000
+VALUES_PER_PARTITION = 500_000
 
 
-def partitions_for(n_rows: int) -> int:
-    """Each partition ships statistics for all nodes, so up to a limit they grow with the table."""
-    return math.ceil(max(math.sqrt(n_rows / SMALL_PARTITION_ROWS), n_rows / LARGE_PARTITION_ROWS))
+def partitions_for(n_rows: int, features: Sequence[str]) -> int:
+    """In proportion to the table. The cluster plays no part, so that fits can be repeated."""
+    return max(2, math.ceil(n_rows * len(features) / VALUES_PER_PARTITION))
 
 
 @contextmanager
@@ -53,7 +52,7 @@ def training_set(
     vector = array_to_vector(F.col("features")).alias("features", metadata=size)
     arranged = (
         project(rows, [], columns)
-        .repartition(partitions_for(counts.total), "draw")
+        .repartition(partitions_for(counts.total, features), "draw")
         .sortWithinPartitions("draw")
         .select(vector, "label", "weight")
         .persist()

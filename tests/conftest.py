@@ -26,16 +26,29 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def sample_folder(name):
+    """A folder of sample tables under TEST_DATA_DIR."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", 4)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tables():
     """The folder of the sample tables."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def tiny_tables():
     """The same tables with a tenth of the rows."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_folder("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_tables():
+    """The same tables with ten times the rows."""
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

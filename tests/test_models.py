@@ -9,6 +9,7 @@ from arrears.models.boosting import BoosterSpec, fit_boosters, out_of_fold_score
 from arrears.models.random_forest import ForestSpec, fit_forest
 from arrears.models.stacking import Stack, fit_stack
 from arrears.models.storage import load_forest, save_forest
+from arrears.models.training_set import partitions_for
 from arrears.operators.sampling import split_folds
 from arrears.plans.scores.reports import score_stacker_fit
 from arrears.plans.scores.sql import USABLE_SCORES
@@ -72,14 +73,31 @@ def test_fit_does_not_depend_on_row_order(train, forest):
 
 
 def test_size_limits_of_leaves_and_splits(train):
-    spec = replace(FOREST, trees=3, depth=12, min_leaf=1, min_split=60, max_leaves=100)
+    spec = replace(FOREST, trees=3, depth=12, min_leaf=8, min_split=60)
     nodes = fit_forest(train, ["id"], FEATURES, "y", spec).nodes.toPandas()
     rows, is_leaf = nodes.weight_0 + nodes.weight_1, nodes.left_no == -1
-    assert rows[is_leaf].min() >= 800 / 100
+    assert rows[is_leaf].min() >= 8
     assert rows[~is_leaf].min() >= 60
     assert is_leaf.sum() == (~is_leaf).sum() + spec.trees
 
 
+def test_the_leaf_size_does_not_follow_the_row_count(spark):
+    rows = spark.range(140_000).selectExpr("id", "least(id, 20) AS x", "int(id < 20) * id % 2 AS y")
+    spec = ForestSpec(trees=2, min_leaf=1, weighting=1.0, bins=400)
+    leaves = fit_forest(rows, ["id"], ["x"], "y", spec).nodes.where("left_no = -1").toPandas()
+    assert (leaves.weight_0 + leaves.weight_1).min() == 1
+
+
+def test_an_oversized_tree_points_to_the_training_bound(forest, held_out):
+    with pytest.raises(InputError, match="max_train_rows"):
+        replace(forest, broadcast_nodes=5).score(held_out, ["id"])
+
+
+def test_training_tasks_grow_in_proportion_to_the_table():
+    assert partitions_for(10**9, FEATURES) == 100 * partitions_for(10**7, FEATURES)
+    assert partitions_for(10, FEATURES) > 1
+
+
 def test_balanced_weights_even_out_the_classes(train):
     spec = replace(FOREST, depth=1, weighting="balanced")
     assert fit_forest(train, ["id"], FEATURES, "y", spec).base_value == pytest.approx(0.5, abs=0.02)

@@ -1,7 +1,9 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
 import os
-from itertools import batched
+import re
+from collections.abc import Callable
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -12,15 +14,19 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from arrears.errors import InputError
-from arrears.llm.arrays import lists_of, offsets_of, unroll
+from arrears.llm.arrays import bytes_of, lists_of, unroll
 from arrears.llm.frames import per_text, pick
 from arrears.operators.parallel import spread
 
 ID_TYPE = np.dtype("<u4")
-_BLOCK_BYTES = 32 << 20
+_BLOCK_BYTES = 6 << 20
+_REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 256
-_SEPARATOR = "\x01"
-_PROBE = "It's  a probe:\tof 12 words,\r\n\nwhite\x0bspace\x0cand \u0301marks ."
+_LETTERS = "".join(filter(str.islower, map(chr, [*range(128), *range(223, 256)])))
+_PUNCTUATION = ".,;:!?"
+_RUN_OF_LETTERS = re.compile(f"[{_LETTERS}]+")
+_PLAIN_WORD = rf"\A[A-ZÀ-ÖØ-Þ{_LETTERS}]+[{_PUNCTUATION}]*\z"
+_PROBE = "It's  a PROBE:\tof 12 Wörds,\r\n\nwhite\x0bspace?!\x0cand \u0301marks; Été."
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -68,48 +74,74 @@ def token_pieces(
 
 
 class Encoder:
-    """A tokenizer for blocks of texts.
+    """A tokenizer for the blocks of texts of one task.
 
-    One that drops white space gives a word the same ids wherever it stands. Each distinct word of
-    a block is then encoded only once, which is several times faster.
+    One that drops white space and case and marks the ends of words gives a word the same ids
+    wherever it stands. Each distinct word is then encoded only once, which is several times
+    faster. Any other tokenizer is given the texts as they are.
     """
 
     def __init__(self, definition: str):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._separator = self._ids(_SEPARATOR)
-        word_by_word = np.concatenate([self._ids(word) for word in _PROBE.split()])
-        self._by_word = np.array_equal(word_by_word, self._ids(_PROBE))
+        # Runs of lower-case letters need no normalising, which is a third of the work.
+        self._for_runs = Tokenizer(self._tokenizer.model)
+        self._for_runs.pre_tokenizer = self._tokenizer.pre_tokenizer
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = self._tokenizer.get_vocab() if suffix else {}
+        self._word_ends = np.array([n for token, n in vocabulary.items() if token.endswith(suffix)])
+        self._known: dict[str, bytes] = {}
+        probe = pa.array([_PROBE, _LETTERS, _LETTERS[:-1].upper()])
+        self._by_word = bool(suffix) and _word_by_word(probe, self._words) == self._whole(probe)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, end to end, and the n + 1 offsets that separate them."""
-        if not self._by_word:
-            ids, counts = self._one_by_one(texts.to_pylist())
-            return ids, offsets_of(counts)
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = batched(words.dictionary.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        ids, counts = map(np.concatenate, zip(*map(self._at_once, distinct), strict=True))
-        word_offsets = offsets_of(counts[words.indices.to_numpy()])
-        in_order = lists_of(counts, ids).take(words.indices).flatten().to_numpy()
-        return in_order, word_offsets[split.offsets.to_numpy()]
-
-    def _at_once(self, words: tuple[str, ...]) -> tuple[np.ndarray, np.ndarray]:
-        """Encode words in one call with a separator after each, unless one looks like it."""
-        ids = self._ids(f" {_SEPARATOR} ".join([*words, ""]))
-        separates = np.isin(ids, self._separator)
-        if len(self._separator) != 1 or separates.sum() != len(words):
-            return self._one_by_one(words)
-        return ids[~separates], np.diff(np.flatnonzero(separates), prepend=-1) - 1
-
-    def _one_by_one(self, texts) -> tuple[np.ndarray, np.ndarray]:
-        ids = [self._ids(text) for text in texts]
-        return np.concatenate(ids), np.array([len(own) for own in ids])
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE)
+        encoded = _word_by_word(texts, self._words) if self._by_word else self._whole(texts)
+        ids, offsets = bytes_of(encoded)
+        return ids.view(ID_TYPE), offsets // ID_TYPE.itemsize
+
+    def _words(self, words: pa.Array) -> pa.Array:
+        """Take 'Word,' as 'word' and ',', which leaves still fewer distinct ones."""
+        lower = pc.utf8_lower(words)
+        parts = pc.ascii_rtrim(lower, _PUNCTUATION), pc.utf8_ltrim(lower, _LETTERS)
+        plain = pc.match_substring_regex(words, _PLAIN_WORD)
+        reduced = pc.if_else(plain, pc.binary_join_element_wise(*parts, " "), words)
+        return _word_by_word(reduced, self._remembered)
+
+    def _remembered(self, words: pa.Array) -> pa.Array:
+        if len(self._known) > _REMEMBERED_WORDS:
+            self._known.clear()
+        words, known = words.to_numpy(zero_copy_only=False).tolist(), self._known
+        new = [word for word in words if word not in known]
+        # Runs of letters are encoded many to a call; the marked ends tell their ids apart.
+        runs = list(filter(_RUN_OF_LETTERS.fullmatch, new))
+        calls = map(" ".join, batched(runs, _WORDS_PER_CALL))
+        ids = b"".join(_ids(self._for_runs, text) for text in calls)
+        last = np.flatnonzero(np.isin(np.frombuffer(ids, ID_TYPE), self._word_ends))
+        if len(last) == len(runs):
+            bounds = pairwise([0, *((last + 1) * ID_TYPE.itemsize).tolist()])
+            known.update(zip(runs, (ids[start:end] for start, end in bounds), strict=True))
+        known.update((word, _ids(self._tokenizer, word)) for word in new if word not in known)
+        return pa.array([known[word] for word in words], pa.binary())
+
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        return pa.array([_ids(self._tokenizer, text) for text in texts.to_pylist()], pa.binary())
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> bytes:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return np.array(encoding.ids, ID_TYPE).tobytes()
+
+
+def _word_by_word(texts: pa.Array, encode: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Each text's ids as bytes, put together from those of the distinct words of all."""
+    split = pc.ascii_split_whitespace(texts)
+    words = split.flatten().dictionary_encode()
+    in_order = encode(words.dictionary).take(words.indices)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, in_order), b"")
 
 
 def _cut(ids: np.ndarray, offsets: np.ndarray, max_tokens: int, end_id: int) -> pa.Array:

@@ -36,7 +36,7 @@ _LETTER_OF = {sign: letter for letter, signs in LOOK_ALIKES.items() for sign in
 # These signs are punctuation at the end of a word, and letters before or inside one.
 _TWO_FACED = "!|@$"
 _STROKE_AS_LETTER = re.compile(r"[!|](?=\w)")
-_TRAILING_SIGNS = re.compile(r"[@$](?!\w)")
+_TRAILING_SIGNS = re.compile(r"[@$](?<![@$]{2})[@$]*+(?!\w)")
 
 
 class _Skeletons(dict):

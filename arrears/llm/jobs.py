@@ -8,7 +8,7 @@ from arrears.llm.embedding_dedup import cosine_components
 from arrears.llm.exact_dedup import find_copies
 from arrears.llm.html_extraction import fit_block_classifier
 from arrears.llm.language_id import fit_language_model
-from arrears.llm.lexicon_training import fit_lexicon
+from arrears.llm.lexicon_training import LexiconTraining, fit_lexicon
 from arrears.llm.mixing import Mixture, mix_sources
 from arrears.llm.near_dedup import jaccard_classes
 from arrears.llm.packing import pack_pieces
@@ -80,7 +80,8 @@ def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     labels = read_table(spark, tables, "labels", ["doc_id", "toxic"])
     held_out = _in_fold(1, of=3)
     predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
-    scored = fit_lexicon(docs, labels.where(~held_out)).score(docs)
+    training = LexiconTraining(even_odds_score=TOXIC_SCORE)
+    scored = fit_lexicon(docs, labels.where(~held_out), training=training).score(docs)
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 

@@ -18,6 +18,8 @@ from arrears.operators.parallel import spread
 from arrears.sources.scratch import Scratch
 
 _STEM_LETTERS = (4, 5, 6, 7, 8)
+# A stem must be a word itself or begin several, so that the start of one long word is not taken.
+_STANDS_ALONE = "bool_or(trim(pattern) = word) OR count_if(toxic > 0) >= 3 AS stands_alone"
 # An offensive term is taken to have at least this share of its uses in toxic texts.
 _TOXIC_SHARE = 0.8
 # The odds that a term is offensive, before any of its uses are seen.
@@ -28,10 +30,15 @@ _COPY_FINDER = LshForest(trees=8)
 
 @dataclass(frozen=True)
 class LexiconTraining:
-    """Bounds on the sample of labelled texts, per class, and on the lexicon that is broadcast."""
+    """Bounds on the sample of labelled texts, per class, and on the lexicon that is broadcast.
+
+    ``even_odds_score`` is the score given to a text that is as likely toxic as not. Set it to the
+    threshold that will be applied, so that misses and false alarms count alike there.
+    """
 
     examples_per_class: int = 20_000
     max_entries: int = 100_000
+    even_odds_score: float = 0.5
     seed: int = SEED
 
 
@@ -62,7 +69,9 @@ def fit_lexicon(
         lexicon = replace(lexicon, exceptions=[*base.exceptions, *harmless])
         totals = dict(labelled.groupBy("toxic").count().collect())
         stands_for = {toxic: totals[toxic] / sampled[toxic] for toxic in sampled}
-        return replace(lexicon, calibration=_calibration(examples, lexicon, stands_for))
+        intercept, slope = _calibration(examples, lexicon, stands_for)
+    intercept += math.log(training.even_odds_score / (1 - training.even_odds_score))
+    return replace(lexicon, calibration=(intercept, slope))
 
 
 def _examples(
@@ -117,11 +126,11 @@ def _patterns(scratch: Scratch, examples: DataFrame, limit: int) -> dict[str, fl
         words.selectExpr("*", f"explode(array(' ' || word || ' ', {', '.join(stems)})) AS pattern")
         .where("pattern IS NOT NULL")
         .groupBy("pattern")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where((log_odds > 0) & (purity > 0))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.expr(_STANDS_ALONE))
+        .where(F.col("stands_alone") & (log_odds > 0) & (purity > 0))
         .orderBy(log_odds.desc(), "pattern")
         .limit(limit)
-        .select("pattern", purity**2 / (1 + F.exp(-log_odds)))
+        .select("pattern", purity / (1 + F.exp(-log_odds)))
     )
     return dict(weighted.collect())
 

@@ -25,6 +25,11 @@ def test_disguises_fold_alike(disguise):
     assert folded_words(f"a {disguise}") == folded_words("A fool")
 
 
+def test_signs_are_letters_inside_a_word_only():
+    assert folded_words("me$$ @lly w!g$$ so!") == folded_words("me ally wig so")
+    assert folded_words("me$$y") == folded_words("messy")
+
+
 def test_hits_respect_word_ends_stems_and_exceptions(spark):
     hits = {
         "You f00l, you FOOL.": 2,

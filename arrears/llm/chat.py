@@ -33,6 +33,7 @@ def rotate_perspectives(
     turns: DataFrame,
     system_speakers: Sequence[str] = ("system",),
     part_chars: int = 1_000_000,
+    part_turns: int = 1_000,
     key: str = "conv_id",
     turn: str = "turn",
     speaker: str = "role",
@@ -43,9 +44,9 @@ def rotate_perspectives(
     ``messages`` lists the turns as (role, name, content), and ``text`` renders them between turn
     markers. ``loss_spans`` are the half-open ranges of code points in it that hold the
     participant's own contents and their end markers. ``system_speakers`` keep the system role and
-    get no perspective. Contents are never changed. A conversation longer than ``part_chars``
-    goes on, between turns, in further parts, each rotated over those who speak in it; no task
-    ever holds more of it than one part.
+    get no perspective. Contents are never changed. A conversation beyond ``part_chars`` or
+    ``part_turns`` goes on, between turns, in further parts, each rotated over those who speak in
+    it; no group is ever larger than one part.
 
     Turns are ordered by number, null last, then by speaker and content. A row that repeats
     another in all four columns counts once. A null speaker is 'unknown', a null text is empty, and
@@ -64,7 +65,7 @@ def rotate_perspectives(
     is_system = F.col("speaker").isin(list(system_speakers))
     participants = F.collect_set(F.when(~is_system, F.col("speaker")))
     viewed = (
-        _in_parts(rows, part_chars)
+        _in_parts(rows, part_chars, part_turns)
         .repartition(shuffle_partitions(turns.sparkSession), *part)
         .distinct()
         .withColumn("participants", participants.over(Window.partitionBy(part)))
@@ -139,9 +140,10 @@ def _encode(encoding: tiktoken.Encoding, messages: list[dict]) -> tuple[np.ndarr
     return np.concatenate(runs, dtype=np.int32), np.repeat(trained, [len(run) for run in runs])
 
 
-def _in_parts(rows: DataFrame, part_chars: int) -> DataFrame:
+def _in_parts(rows: DataFrame, part_chars: int, part_turns: int) -> DataFrame:
     """Number the parts. Only oversized conversations pay for the distributed prefix sums."""
     chars = F.length("content") + F.length("speaker") + len(TURN_START + TURN_END)
+    chars = F.greatest(chars, F.lit(part_chars // part_turns))
     totals = rows.groupBy("conversation").agg(F.sum(chars).alias("total"))
     oversized = stage(totals.where(F.col("total") > part_chars))
     if not oversized.count():

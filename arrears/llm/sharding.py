@@ -36,7 +36,7 @@ def assign_shards(
     rows = pick(
         docs,
         id=key,
-        source=source,
+        source=column(source).cast("string"),
         draw=F.xxhash64(F.lit(f"shards {seed}"), column(key)),
         kept=F.struct(*map(column, dict.fromkeys([key, *keep]))),
         rows=F.lit(1),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.functions.sql import quote
-from arrears.operators.columns import aggregate, string_columns, with_columns
+from arrears.operators.columns import aggregate, numeric_columns, with_columns
 from arrears.sources.scratch import checkpoint
 
 BROADCAST_BYTES = 64 << 20
@@ -35,7 +35,9 @@ def lookup_join(
 
 
 def _size_in_bytes(rows: DataFrame) -> int:
-    texts = [f"coalesce(octet_length({quote(name)}), 0)" for name in string_columns(rows)]
+    """Eight bytes per column, and for strings, arrays and structs their length as text."""
+    varying = [name for name in rows.columns if name not in numeric_columns(rows)]
+    texts = [f"coalesce(octet_length(string({quote(name)})), 0)" for name in varying]
     row_bytes = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
     return rows.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
 

@@ -35,9 +35,8 @@ LABELS = ("default_next_month", "target_default")
 def query(tables, sql):
     """Run DuckDB SQL over the tables of a folder and return an Arrow table."""
     with duckdb.connect() as connection:
-        for name in IDENTIFYING_AND_FILLED:
-            path = Path(tables, f"{name}.parquet")
-            if path.exists():
+        for path in Path(tables).glob("*.parquet"):
+            if (name := path.stem) in sql:
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
         return pa.table(connection.sql(sql))

@@ -1,7 +1,7 @@
 """Exact duplicates, found by sorting the texts themselves.
 
 Sampled splitters range-partition the normalised bytes, Spark's external sort makes equal texts
-neighbours, and comparing whole neighbours decides. No hash ever declares two texts equal.
+neighbours, and comparing whole neighbours decides.
 """
 
 from collections.abc import Iterator
@@ -109,8 +109,9 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
 def _joined_runs(runs: DataFrame) -> DataFrame:
     """For each run at the edge of a batch: the size of its whole group, and the run that stays."""
     edges = runs.where("edge_content IS NOT NULL")
-    groups = edges.groupBy("edge_content").agg(
+    groups = edges.groupBy("digest", "edge_content").agg(
         F.min(F.struct(F.isnull("first_id").alias("keyless"), "first_id", "run")).alias("keeper"),
         F.sum("run_size").alias("group_size"),
     )
-    return edges.select("edge_content", "run").join(groups, "edge_content").drop("edge_content")
+    # The digest carries the verdicts back, so that the texts of a huge group need not meet.
+    return edges.select("digest", "run").join(groups, "digest").drop("digest", "edge_content")

@@ -75,12 +75,12 @@ def test_file_audit(spark, folder_with):
         return ",".join([key, *["1"] * 23, label])
 
     # Lines made up for the test, some deliberately corrupted.
-    good = [",X1", ",".join(HEADER), account("7", "1"), account("7", "0"), account("x", "0"), "", "1"]
+    body = [account("7", "1"), account("7", "0"), account("x", "0"), "", "1"]
     tables = folder_with(
         "card_file_lines",
         file_id=[1] * 7 + [2] * 3,
         line_no=[*range(1, 8), 1, 2, 3],
-        line_text=[*good, ",X1", "ID,LIMIT_BAL", account("8", "1")],
+        line_text=[",X1", ",".join(HEADER), *body, ",X1", "ID,LIMIT_BAL", account("8", "1")],
     )
     usable, headless = sorted(card_files_audit(spark, tables).collect())
     assert_has(usable, header_ok=True, n_lines=5, n_blank=1, n_bad_width=1, n_bad_value=1)

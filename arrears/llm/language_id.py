@@ -34,7 +34,7 @@ _BACKGROUND_SHARE = 0.02
 _STRONGEST_EVIDENCE = 12.0
 _LANGUAGE_PENALTY = 8.0
 _EM_STEPS = 12
-# Text whose bytes no language finds this much likelier, as a logarithm, than unseen ones is foreign.
+# A text is foreign unless its log-likelihood per byte, in any language, is this far above chance.
 _FAMILIAR_BYTE = 4.0
 # Bytes that UTF-8 never uses, so many that no n-gram reaches from one text into the next.
 _GAP = b"\xff" * (max(ORDERS) - 1)

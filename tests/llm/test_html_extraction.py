@@ -18,6 +18,7 @@ ONE, TWO, OTHER = (f"{prose(40, seed)}." for seed in range(3))
 LINKS = "".join(f'<li><a href="/{n}">Section {n}</a>' for n in range(5))
 STORY = f"<h1>Title</h1><p>{ONE}<p>Yes.<p>{TWO}"
 STORY_TEXT = f"Title\n\n{ONE}\n\nYes.\n\n{TWO}"
+FRAGMENTS = "< > <! <![ <!-- </ <p> </p> <a> </a> <td> <h1> &# x . <br>".split()
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{STORY}
         <div class="ad-slot">{OTHER}</div></article><aside><p>{OTHER}</aside></main>
@@ -76,7 +77,7 @@ def test_markup_and_hidden_text_leave_no_trace():
 
 
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > <! <![ <!-- </ <p> </p> <a> </a> <td> <h1> &# x . <br>".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_broken_markup_never_raises(parts):
     assert isinstance(main_text("".join(parts)), str)
 
@@ -98,5 +99,5 @@ def test_job_returns_the_article_of_every_page(spark, tables):
         texts = (" ".join(html.unescape(re.sub("<[^>]*>", "", b)).split()) for b in blocks)
         return "\n\n".join(filter(None, texts))
 
-    expected = {page["page_id"]: article(page["html"]) for page in load(tables, "pages").to_pylist()}
+    expected = {row["page_id"]: article(row["html"]) for row in load(tables, "pages").to_pylist()}
     assert {row.page_id: row.text for row in page_texts(spark, tables).collect()} == expected

@@ -23,11 +23,13 @@ def targets_by_resharing(rows):
         sizes[source] += n_words(text)
     weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), cycle([5, 2, 1])))
     targets, rest = {}, 1.5 * sizes.total()
-    while over := [s for s, w in weights.items() if rest * w > 2 * sizes[s] * sum(weights.values())]:
+    while True:
+        shares = {source: rest * w / sum(weights.values()) for source, w in weights.items()}
+        if not (over := [source for source in shares if shares[source] > 2 * sizes[source]]):
+            return targets | shares
         targets[over[0]] = 2 * sizes[over[0]]
         rest -= targets[over[0]]
         del weights[over[0]]
-    return targets | {source: rest * w / sum(weights.values()) for source, w in weights.items()}
 
 
 def assert_exact_budgets(accounts, rows):

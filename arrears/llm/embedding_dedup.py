@@ -1,5 +1,6 @@
 """Near duplicates among embeddings: decode to spherical-cap filters, join on them, verify."""
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,11 +15,20 @@ from arrears.errors import InputError
 from arrears.functions.hashing import SEED
 from arrears.llm.cap_filters import CapFilters, unit
 from arrears.llm.frames import column, pick
-from arrears.llm.linking import Tiling, classes_of, collapse_copies, verify_buckets
+from arrears.llm.linking import (
+    ROUNDING,
+    Similarity,
+    Tiling,
+    classes_of,
+    collapse_copies,
+    verify_buckets,
+)
+from arrears.operators.columns import aggregate, project
 from arrears.operators.parallel import spread
 from arrears.sources.scratch import Scratch
 
 _VECTORS_PER_STEP = 512
+_CHOICE = "struct(print_low, print_high)"
 _USABLE = (
     "label IS NOT NULL AND exists(vector, x -> x != 0)"
     " AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
@@ -55,23 +65,22 @@ def cosine_components(
     if not (0 < search.threshold <= 1 and 0 < search.recall < 1):
         raise InputError("the threshold and the recall must lie between 0 and 1")
     given = pick(vectors, id=column(key).cast("long"), label=label or F.lit(0), vector=vector)
-    rows = (
-        given.where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(F.expr("max_by(struct(label, vector), xxhash64(label, vector)) AS payload"))
-        .select("id", "payload", "payload.*")
-        .selectExpr(
-            *("id", "payload", "8L * size(vector) AS size"),
-            f"if({_USABLE}, xxhash64(1, label, vector), NULL) AS print_high",
-            "xxhash64(2, vector, label) AS print_low",
-        )
-    )
+    facts = {
+        "payload": "struct(label, vector)",
+        "size": "8L * size(vector)",
+        "print_high": f"if({_USABLE}, xxhash64(1, label, vector), NULL)",
+        "print_low": "xxhash64(2, vector, label)",
+    }
+    described = project(given.where("id IS NOT NULL"), ["id"], facts)
+    rows = aggregate(described, ["id"], {name: f"max_by({name}, {_CHOICE})" for name in facts})
+    # Angles are a metric, so vectors within half the angle from a third are linked.
+    close = math.sqrt((1 + search.threshold) / 2) + ROUNDING
+    similarity = Similarity(_cosines, search.threshold, close)
     with Scratch(vectors.sparkSession) as scratch:
         nodes = scratch.stage(collapse_copies(rows, ["size", "payload"]))
         entries = scratch.stage(_filter_entries(nodes, search))
-        verify = partial(_within_angle, search.threshold)
         payloads = nodes.select("node", "payload")
-        links = verify_buckets(scratch, entries, payloads, verify, search.tiling)
+        links = verify_buckets(scratch, entries, payloads, similarity, search.tiling)
         components = classes_of(scratch, rows, nodes, links)
     return components.select(
         F.col("id").alias(key),
@@ -104,12 +113,13 @@ def _decode(batches: Iterator[pa.RecordBatch], search: CapSearch) -> Iterator[pa
                 yield entries.append_column("filter", pa.array(passed))
 
 
-def _within_angle(threshold: float, payloads: pa.StructArray) -> np.ndarray:
-    linked = np.zeros((len(payloads), len(payloads)), bool)
+def _cosines(payloads: pa.StructArray) -> np.ndarray:
+    """All cosines of a tile; 0 between vectors of different labels or lengths."""
+    cosines = np.zeros((len(payloads), len(payloads)))
     for rows, matrix in _by_length(payloads.field("vector")):
-        linked[np.ix_(rows, rows)] = matrix @ matrix.T >= threshold
+        cosines[np.ix_(rows, rows)] = matrix @ matrix.T
     labels = payloads.field("label").dictionary_encode().indices.to_numpy()
-    return linked & (labels[:, None] == labels)
+    return cosines * (labels[:, None] == labels)
 
 
 def _by_length(vectors: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from arrears.functions.sql import quote
 from arrears.llm.arrays import text_blocks
@@ -51,7 +52,10 @@ def per_text(
 
 
 def per_group(
-    rows: DataFrame, keys: Sequence[str], kernel: Callable[[pa.Table], pa.Table], schema: str
+    rows: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.Table], pa.Table],
+    schema: StructType | str,
 ) -> DataFrame:
     """Apply a kernel to groups of bounded size that take much work for their bytes."""
 

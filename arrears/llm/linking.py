@@ -8,25 +8,47 @@ each cell's members with each other and with its guests covers every candidate p
 
 A large cell is cut into blocks, and each pair of blocks is a *tile* of bounded size. A tile
 returns one row per node, with its number of links there and the least node it is connected to.
+In a crowded cell, the members close to its centre are its *core*. By the triangle inequality they
+are all linked with each other, so they are counted and not compared, and a tight group of near
+copies costs work in proportion to its size.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from arrears.functions.sql import first_match
 from arrears.llm.components import component_roots, local_roots
 from arrears.llm.frames import broadcast_if_small, look_up, per_group
+from arrears.operators.columns import aggregate
 from arrears.sources.scratch import Scratch
 
 FINGERPRINT = ["print_high", "print_low"]
+# More than floating-point arithmetic can put a similarity off by.
+ROUNDING = 1e-9
 
-# Takes the payloads of a tile and says, as a square matrix, which of them are linked.
-Verifier = Callable[[pa.Array], np.ndarray]
+_MEMBER, _CORE, _GUEST = range(3)
+# With fewer blocks of members, looking for a core would cost more than it could save.
+_CROWDED_BLOCKS = 4
+
+
+@dataclass(frozen=True)
+class Similarity:
+    """``measure`` maps payloads to the square matrix of their similarities.
+
+    Two nodes are linked from ``threshold`` on, and are taken to be if both reach ``close`` with a
+    third.
+    """
+
+    measure: Callable[[pa.Array], np.ndarray]
+    threshold: float
+    close: float
 
 
 @dataclass(frozen=True)
@@ -51,27 +73,32 @@ def collapse_copies(rows: DataFrame, shared: Sequence[str]) -> DataFrame:
 
 
 def verify_buckets(
-    scratch: Scratch, entries: DataFrame, payloads: DataFrame, verify: Verifier, tiling: Tiling
+    scratch: Scratch,
+    entries: DataFrame,
+    payloads: DataFrame,
+    similarity: Similarity,
+    tiling: Tiling,
 ) -> DataFrame:
-    """Compare all nodes that share a bucket; (node, n_links, root) for each linked node and tile.
+    """Compare all nodes that share a bucket; rows of (node, n_links, root) that add up per node.
 
     ``entries`` is a stored table of (bucket, node, weight, size), and ``payloads`` gives each
     node's ``payload`` of that many bytes. A link counts as much as the other node weighs.
     """
     visits = scratch.stage(_visits(scratch, entries))
     blocks = scratch.stage(_blocks(visits, tiling))
-    partners = "sequence(0, if(block < member_blocks, all_blocks, member_blocks) - 1)"
-    tiles = (
-        payloads.join(broadcast_if_small(blocks), "node")
-        .selectExpr("*", f"explode({partners}) AS partner")
-        .selectExpr(
-            *("cell", "least(block, partner) AS low", "greatest(block, partner) AS high"),
-            *("block", "node", "weight", "payload"),
-        )
-    )
-    compare = partial(_compare_tile, verify)
-    schema = "node long, n_links long, root long"
-    return scratch.stage(per_group(tiles, ["cell", "low", "high"], compare, schema))
+    crowd = blocks.where(f"core_start >= {_CROWDED_BLOCKS} AND block < core_start")
+    if not crowd.count():
+        return scratch.stage(_compare_blocks(blocks, payloads, similarity))
+
+    members = visits.where(f"role = {_MEMBER}").select("node")
+    payloads = scratch.stage(payloads.join(broadcast_if_small(members), "node"))
+    core = scratch.stage(_cores(payloads.join(broadcast_if_small(crowd), "node"), similarity))
+    marks = broadcast_if_small(core.selectExpr("cell", "node", f"{_CORE} AS mark"))
+    recast = visits.join(marks, ["cell", "node"], "left").withColumn("role", F.nvl("mark", "role"))
+    blocks = scratch.stage(_blocks(recast, tiling))
+    totals = core.groupBy("cell").agg(F.sum("weight").alias("total"), F.min("node").alias("root"))
+    counted = look_up(core, totals, ["cell"], "node").selectExpr("node", "total - weight", "root")
+    return scratch.stage(_compare_blocks(blocks, payloads, similarity).union(counted))
 
 
 def classes_of(scratch: Scratch, rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -92,7 +119,7 @@ def classes_of(scratch: Scratch, rows: DataFrame, nodes: DataFrame, links: DataF
 
 
 def _visits(scratch: Scratch, entries: DataFrame) -> DataFrame:
-    """(cell, node, weight, size, member) for every cell in which a node must be compared."""
+    """(cell, node, weight, size, role) for every cell in which a node must be compared."""
     buckets = entries.groupBy("bucket").agg(
         F.min(F.xxhash64("node")).alias("first"), F.count("*").alias("nodes")
     )
@@ -103,35 +130,80 @@ def _visits(scratch: Scratch, entries: DataFrame) -> DataFrame:
         .withColumn("home", F.min("first").over(Window.partitionBy("node")))
         .drop("first")
     )
-    cells = placed.selectExpr("bucket", "home AS cell").distinct()
+    # The larger a bucket, the smaller its least hash, and the fewer cells can lie below that.
+    cells = placed.groupBy("bucket").agg(F.collect_set("home").alias("cells"))
     return (
-        placed.join(cells, "bucket")
+        look_up(placed, cells.where("size(cells) > 1"), ["bucket"], "node")
+        .groupBy("node", "weight", "size", "home")
+        .agg(F.flatten(F.collect_list("cells")).alias("cells"))
+        .withColumn("cell", F.expr("explode(array_union(cells, array(home)))"))
         .where("cell >= home")
-        .selectExpr("cell", "node", "weight", "size", "cell = home AS member")
-        .distinct()
+        .withColumn("role", F.expr(f"if(cell = home, {_MEMBER}, {_GUEST})"))
+        .drop("cells", "home")
     )
 
 
 def _blocks(visits: DataFrame, tiling: Tiling) -> DataFrame:
-    """Deal each cell's members, and after them its guests, into numbered blocks."""
+    """Deal each cell into numbered blocks: first its plain members, then its core, then guests."""
     load = f"least(1D, greatest(1D / {tiling.nodes}, size / {tiling.payload_bytes}))"
-    cells = visits.groupBy("cell").agg(
-        F.expr(f"int(ceil(sum(if(member, {load}, 0)))) AS member_blocks"),
-        F.expr(f"int(ceil(sum(if(member, 0, {load})))) AS guest_blocks"),
+    needed = (f"int(ceil(sum(if(role = {role}, {load}, 0))))" for role in (_MEMBER, _CORE, _GUEST))
+    sums = accumulate(needed, "{} + {}".format)
+    ends = dict(zip(["core_start", "guest_start", "n_blocks"], sums, strict=True))
+    start, end = "array(0, core_start, guest_start)[role]", f"array({', '.join(ends)})[role]"
+    return look_up(visits, aggregate(visits, ["cell"], ends), ["cell"], "node").selectExpr(
+        "cell", "node", "weight", *ends, f"{start} + pmod(hash(node), {end} - {start}) AS block"
+    )
+
+
+def _compare_blocks(blocks: DataFrame, payloads: DataFrame, similarity: Similarity) -> DataFrame:
+    """Pair all blocks of a cell, but never core with core nor guests with guests."""
+
+    def numbers(start: str, end: str) -> str:
+        return f"slice(sequence({start}, {end}), 1, {end} - {start})"
+
+    plain, guests = numbers("0", "core_start"), numbers("guest_start", "n_blocks")
+    partners = first_match(
+        [
+            ("block < core_start", numbers("0", "n_blocks")),
+            ("block < guest_start", f"concat({plain}, {guests})"),
+        ],
+        numbers("0", "guest_start"),
     )
-    as_member = "pmod(hash(node), member_blocks)"
-    as_guest = "member_blocks + pmod(hash(node), guest_blocks)"
-    return look_up(visits, cells, ["cell"], "node").selectExpr(
-        *("cell", "node", "weight", "member_blocks"),
-        "member_blocks + guest_blocks AS all_blocks",
-        f"if(member, {as_member}, {as_guest}) AS block",
+    tiles = (
+        payloads.join(broadcast_if_small(blocks), "node")
+        .selectExpr("*", f"explode({partners}) AS partner")
+        .selectExpr(
+            *("cell", "least(block, partner) AS low", "greatest(block, partner) AS high"),
+            *("block", "node", "weight", "payload"),
+        )
     )
+    compare = partial(_compare_tile, similarity)
+    return per_group(tiles, ["cell", "low", "high"], compare, "node long, n_links long, root long")
+
+
+def _cores(crowd: DataFrame, similarity: Similarity) -> DataFrame:
+    """(cell, node, weight) of the members close to the most central one of their cell's block 0."""
+
+    def centre(block: pa.Table) -> pa.Table:
+        block = block.sort_by("node")
+        return block.take([similarity.measure(block["payload"].combine_chunks()).sum(0).argmax()])
+
+    def close_to_centre(block: pa.Table) -> pa.Table:
+        is_centre = block["is_centre"].to_numpy()
+        close = similarity.measure(block["payload"].combine_chunks())[is_centre] >= similarity.close
+        return block.filter(close.any(axis=0) & ~is_centre).select(["cell", "node", "weight"])
+
+    centres = per_group(crowd.where("block = 0"), ["cell"], centre, crowd.schema.toNullable())
+    in_every_block = centres.withColumn("block", F.expr("explode(sequence(0, core_start - 1))"))
+    both = crowd.selectExpr("*", "false AS is_centre").union(in_every_block.selectExpr("*", "true"))
+    return per_group(both, ["cell", "block"], close_to_centre, "cell long, node long, weight long")
 
 
-def _compare_tile(verify: Verifier, tile: pa.Table) -> pa.Table:
-    nodes, rows = np.unique(tile["node"].to_numpy(), return_index=True)
-    block, weight = tile["block"].to_numpy()[rows], tile["weight"].to_numpy()[rows]
-    linked = np.triu(verify(tile["payload"].take(rows).combine_chunks()), 1)
+def _compare_tile(similarity: Similarity, tile: pa.Table) -> pa.Table:
+    tile = tile.sort_by("node")
+    nodes, block, weight = (tile[name].to_numpy() for name in ("node", "block", "weight"))
+    linked = similarity.measure(tile["payload"].combine_chunks()) >= similarity.threshold
+    linked = np.triu(linked, 1)
     if tile["low"][0] != tile["high"][0]:
         linked &= block[:, None] != block
     n_links = linked @ weight + weight @ linked

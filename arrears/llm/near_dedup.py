@@ -22,7 +22,14 @@ from arrears.errors import InputError
 from arrears.functions.hashing import SEED
 from arrears.llm.arrays import lists_of, offsets_of, struct_of
 from arrears.llm.frames import broadcast_if_small, column, per_text, pick, with_fields
-from arrears.llm.linking import Tiling, classes_of, collapse_copies, verify_buckets
+from arrears.llm.linking import (
+    ROUNDING,
+    Similarity,
+    Tiling,
+    classes_of,
+    collapse_copies,
+    verify_buckets,
+)
 from arrears.llm.shingles import BLOCK_BYTES, LEVELS, jaccard, minhash_labels, shingle_hashes
 from arrears.operators.parallel import spread
 from arrears.sources.scratch import Scratch, stage
@@ -92,6 +99,27 @@ def jaccard_classes(
     each other. Rows that repeat a key are one document, with the text of the greatest hash; rows
     without a key are left out. Other columns are ignored; an empty table gives an empty result.
     """
+    # The Jaccard distance is a metric, so texts within half of it from a third are linked.
+    classes = _join(docs, forest, key, text, close=(1 + forest.threshold) / 2 + ROUNDING)
+    return classes.select(
+        F.col("id").alias(key), "n_links", F.expr("root AS class_id"), F.expr("id = root AS kept")
+    )
+
+
+def drop_near_copies(
+    docs: DataFrame, forest: LshForest = LshForest(), key: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The documents that ``jaccard_classes`` keeps, with all their columns.
+
+    Rows that repeat a key stay or go together, and rows without a key stay.
+    """
+    # Links need not be counted here, so two texts that are linked to a third are not compared.
+    classes = _join(docs, forest, key, text, close=forest.threshold)
+    dropped = stage(classes.where("id != root").select("id"))
+    return docs.join(broadcast_if_small(dropped), dropped["id"] == docs[key], "left_anti")
+
+
+def _join(docs: DataFrame, forest: LshForest, key: str, text: str, close: float) -> DataFrame:
     texts = pick(docs, id=column(key).cast("long"), text=F.coalesce(column(text), F.lit("")))
     texts = texts.where("id IS NOT NULL").withColumn("version", F.xxhash64("text"))
     sized = spread(texts).withColumn("size", F.octet_length("text").cast("long"))
@@ -102,34 +130,15 @@ def jaccard_classes(
         .agg(F.max_by(sketch, "version").alias("sketch"), F.count("*").alias("repeats"))
         .select("id", "repeats", "sketch.*")
     )
-
-    def verify(payloads: pa.Array) -> np.ndarray:
-        return jaccard(payloads, width) >= threshold
-
-    width, threshold = forest.shingle_words, forest.threshold
+    similarity = Similarity(partial(jaccard, width=forest.shingle_words), forest.threshold, close)
     with Scratch(docs.sparkSession) as scratch:
         nodes = scratch.stage(collapse_copies(rows, ["size", "labels"]))
         leaves = scratch.stage(_crowded_leaves(nodes, forest.safe_depth))
         depth = forest.ascend(_neighbour_agreement(leaves, nodes))
         bucket = F.xxhash64("tree", F.shiftrightunsigned("label", 8 * (LEVELS - depth)))
         entries = leaves.select(bucket.alias("bucket"), "node", "weight", "size")
-        links = verify_buckets(scratch, entries, _payloads(texts, rows), verify, forest.tiling)
-        classes = classes_of(scratch, rows, nodes, links)
-    return classes.select(
-        F.col("id").alias(key), "n_links", F.expr("root AS class_id"), F.expr("id = root AS kept")
-    )
-
-
-def drop_near_copies(
-    docs: DataFrame, forest: LshForest = LshForest(), key: str = "doc_id", text: str = "text"
-) -> DataFrame:
-    """The first document of each class, with all its columns.
-
-    Rows that repeat a key stay or go together, and rows without a key stay.
-    """
-    classes = jaccard_classes(pick(docs, id=key, text=text), forest, "id")
-    dropped = stage(classes.where("NOT kept").select("id"))
-    return docs.join(broadcast_if_small(dropped), dropped["id"] == docs[key], "left_anti")
+        links = verify_buckets(scratch, entries, _payloads(texts, rows), similarity, forest.tiling)
+        return classes_of(scratch, rows, nodes, links)
 
 
 def _sketch(width: int, trees: int, seed: int, texts: pa.Array) -> pa.Array:

@@ -28,10 +28,12 @@ def test_list_decoding_names_exactly_the_directions_in_the_cap():
     filters = CapFilters(64, 0.98, 0.99, seed=0)
     scores = np.random.default_rng(0).normal(0, 0.12, (3, 200, 12))
     first, second, third = scores
-    sums = (first[:, :, None, None] + second[:, None, :, None] + third[:, None, None]).reshape(200, -1)
+    sums = first[:, :, None, None] + second[:, None, :, None] + third[:, None, None]
+    sums = sums.reshape(200, -1)
     height = np.minimum(filters.height, sums.max(axis=1) - filters.reach)
     assert 0 < (height == filters.height).sum() < 200
-    assert sorted(zip(*filters.list_decode(scores))) == list(zip(*np.nonzero(sums >= height[:, None])))
+    in_cap = np.nonzero(sums >= height[:, None])
+    assert sorted(zip(*filters.list_decode(scores))) == list(zip(*in_cap))
 
 
 @pytest.mark.parametrize("dimensions", [3, 64, 200])
@@ -51,7 +53,7 @@ def test_pairs_on_the_threshold_meet_and_others_hardly_do(dimensions):
 def test_components_equal_brute_force_with_a_hot_group(spark, small_pieces):
     random = np.random.default_rng(2)
     centre = unit(random.standard_normal(32))
-    vectors = [centre + random.normal(0, 0.025, 32) for _ in range(90)]
+    vectors = [centre + random.normal(0, noise, 32) for noise in np.linspace(0.005, 0.04, 130)]
     vectors += [centre] * 10 + [centre * 1e-30, -centre, *random.standard_normal((50, 32))]
     vectors += [[np.cos(angle), np.sin(angle)] for angle in np.arange(12) * 0.15]
     labelled = [(np.array(vector).tolist(), 1) for vector in vectors]

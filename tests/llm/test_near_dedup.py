@@ -5,10 +5,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from arrears.errors import InputError
+from arrears.llm import linking
 from arrears.llm.components import component_roots, local_roots
 from arrears.llm.jobs import near_duplicates
 from arrears.llm.linking import Tiling
-from arrears.llm.near_dedup import LshForest, jaccard_classes
+from arrears.llm.near_dedup import LshForest, drop_near_copies, jaccard_classes
 from arrears.llm.shingles import jaccard, minhash_labels, shingle_hashes
 from arrears.sources.scratch import Scratch
 from arrears.sources.tables import local_table
@@ -80,6 +81,21 @@ def test_classes_equal_brute_force_with_a_hot_group(spark, small_pieces, nothing
     assert sorted_tuples(classes) == true_classes(rows)
 
 
+def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    compare_blocks, n_compared = linking._compare_blocks, []
+
+    def counting(blocks, *arguments):
+        n_compared.append(blocks.where("block < core_start").count())
+        return compare_blocks(blocks, *arguments)
+
+    monkeypatch.setattr(linking, "_compare_blocks", counting)
+    docs = local_table(spark, [(n, f"{prose(200, 0)} copy{n}") for n in range(300)], SCHEMA)
+    forest = LshForest(tiling=Tiling(nodes=16))
+    assert sorted_tuples(jaccard_classes(docs, forest)) == [(n, 299, 0, n == 0) for n in range(300)]
+    assert [row.doc_id for row in drop_near_copies(docs, forest).collect()] == [0]
+    assert n_compared == [0, 0]
+
+
 def test_components_of_long_paths_and_hubs(spark):
     random = np.random.default_rng(0)
     path = random.permutation(40)

@@ -38,7 +38,7 @@ _FURNITURE_WORDS = set(
     "respond search share sharing side sidebar signup social sponsor sponsored subscribe teaser "
     "toolbar topbar widget".split()
 )
-_STATE_CLASS = re.compile(r"(?<!\S)(?:has|is|no|with|without|tag|category)[-_]\S*")
+_STATE_CLASS = re.compile(r"(?<![^\s_-])(?:has|is|no|with|without|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 

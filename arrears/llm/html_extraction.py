@@ -8,9 +8,10 @@ Pages carry no labels, so the classifier learns from the blocks whose markup say
 """
 
 import math
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections import Counter, deque
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import takewhile
 from typing import NamedTuple
 
 import numpy as np
@@ -116,17 +117,17 @@ class _Page:
         for element in elements:
             self._box[element] = element if is_block(element) else self._box[element.parent]
         self._titles = _totals(elements, {e: 1 for e in elements if e.tag == "h1"})
+        self._all_prose = _totals(elements, _prose(self.blocks))
         self._furniture = self._find_furniture(elements)
-        own = Counter()
-        for block in self.blocks:
-            own[block.element] += _prose(block) * (block.element not in self._furniture)
+        own = _prose(block for block in self.blocks if block.element not in self._furniture)
         prose = _totals(elements, own)
         self._densest = _subtrees(elements, self._find_densest(own, prose))
-        # A mark counts if it lies on or around the bulk of the prose, and not on some teaser.
-        bulk = _totals(elements, {element: own[element] for element in self._densest})
-        marked = {e for e in elements if e.cue > 0 and (bulk[e] or prose[e] and self._titles[e])}
-        articles = {element for element in marked if element.tag == "article"}
-        self._article = _subtrees(elements, articles or marked)
+        bulk = Counter({element: own[element] for element in own if element in self._densest})
+        self._article = _subtrees(elements, self._find_article(elements, bulk, prose))
+        if not self._article:
+            self._densest -= _boxed_off(elements, bulk)
+        if not any(element.tag == "h1" for element in self._densest):
+            self._densest |= self._leading_title()
 
     def region(self, block: Block) -> float:
         """The log-odds that the markup around the block gives it."""
@@ -162,10 +163,7 @@ class _Page:
 
     def _find_furniture(self, elements: Sequence[Element]) -> set[Element]:
         """Marked elements, but not a wrapper of the whole article nor that article's headline."""
-        own = Counter()
-        for block in self.blocks:
-            own[block.element] += _prose(block)
-        prose = _totals(elements, own)
+        prose = self._all_prose
         mains = _totals(elements, {e: 1 for e in elements if e.tag == "main"})
         marked = {
             e
@@ -184,7 +182,8 @@ class _Page:
         for element, amount in own.items():
             element = self._box[element]
             for share in (0.9, 1.0, 0.6, 0.3):
-                nearby[element] += share * amount * (2 if self._titles[element] else 1)
+                headed = self._titles[element] and self._all_prose[element] < self._all_prose[None]
+                nearby[element] += share * amount * (2 if headed else 1)
                 if not (element := element.parent):
                     break
         if not nearby:
@@ -195,9 +194,41 @@ class _Page:
         adds_little = wider and wider.tag != "body" and prose[wider] < 1.5 * prose[best]
         return {wider if adds_little else best}
 
-
-def _prose(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
+    def _find_article(self, elements: list[Element], own: Counter, prose: Counter) -> set[Element]:
+        """A mark counts if it lies on, or most closely around, the bulk; not on some teaser."""
+        bulk = _totals(elements, own)
+        marked = [e for e in elements if e.cue > 0 and (bulk[e] or prose[e] and self._titles[e])]
+        if articles := {element for element in marked if element.tag == "article"}:
+            return articles
+        around = [element for element in marked if bulk[element] == bulk[None]]
+        within = self._densest.intersection(marked)
+        if not around or _subtrees(elements, within).issuperset(own):
+            return within
+        # Parts of one article often stand side by side, each with a mark.
+        return {e for e in elements if e.cue > 0 and e.parent is around[-1].parent}
+
+    def _leading_title(self) -> set[Element]:
+        """A headline that stands just before the densest container."""
+        before = takewhile(lambda block: block.element not in self._densest, self.blocks)
+        return {b.element for b in deque(before, maxlen=2) if self._box[b.element].tag == "h1"}
+
+
+def _prose(blocks: Iterable[Block]) -> Counter:
+    """The characters outside links that each element holds itself."""
+    own = Counter()
+    for block in blocks:
+        own[block.element] += round(len(block.text) * (1 - block.link_share))
+    return own
+
+
+def _boxed_off(elements: Sequence[Element], bulk: Counter) -> set[Element]:
+    """Elements inside more divs than most of the bulk, which on unmarked pages are asides."""
+    boxes, prose = {None: 0}, Counter()
+    for element in elements:
+        boxes[element] = boxes[element.parent] + (element.tag == "div")
+        prose[boxes[element]] += bulk[element]
+    usual = max(prose, key=prose.get)
+    return {e for e in elements if boxes[e] > usual and e.tag != "h1"}
 
 
 def _totals(elements: Sequence[Element], own: dict[Element, float]) -> Counter:

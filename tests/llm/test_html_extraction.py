@@ -29,6 +29,11 @@ LAYOUTS = {
         {f'<article><div class="content"><p>{OTHER}</div></article>' * 9}</section>""",
     "no marks": f"""<div><ul>{LINKS}</ul></div><div><div>{STORY}</div></div>
         <div><div><b>Ann</b><p>{OTHER}</div><div><b>Bo</b><p>{OTHER}</div></div><div>© Us</div>""",
+    "flat": f"<div>{OTHER}</div><ul>{LINKS}</ul>{STORY}<div><div>{OTHER}</div><div>© Us</div>",
+    "loose title": f"<h1>Title</h1><div><p>{ONE}<p>Yes.<p>{TWO}</div><div>Write to us.</div>",
+    "in parts": f"""<div id="main-with-sidebar"><div><div class="story"><h1>Title</h1><p>{ONE}</div>
+        <div class="promo">{OTHER}</div><div class="story"><p>Yes.<p>{TWO}</div></div>
+        <div><div><p>{OTHER}</div></div></div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>All rights reserved</table>",
     "wrapping form": f"<form><ul>{LINKS}</ul><div>{STORY}</div></form>",
     "article header": f"""<article><header><h1>Title</h1><p>By Ann</header>

@@ -61,14 +61,16 @@ def rotate_perspectives(
         speaker=F.coalesce(column(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)),
         content=F.coalesce(column(text), F.lit("")),
     )
-    part = ["conversation", "part"]
+    # One key for all steps: Spark would drop a constant part from some and then shuffle again.
+    unit = F.struct("conversation.id", "part").alias("unit")
     is_system = F.col("speaker").isin(list(system_speakers))
     participants = F.collect_set(F.when(~is_system, F.col("speaker")))
     viewed = (
         _in_parts(rows, part_chars, part_turns)
-        .repartition(shuffle_partitions(turns.sparkSession), *part)
+        .select(unit, *_ORDER)
+        .repartition(shuffle_partitions(turns.sparkSession), "unit")
         .distinct()
-        .withColumn("participants", participants.over(Window.partitionBy(part)))
+        .withColumn("participants", participants.over(Window.partitionBy("unit")))
         .withColumn("perspective", F.explode("participants"))
     )
 
@@ -77,7 +79,7 @@ def rotate_perspectives(
     name = F.when(~is_system & ~is_own, F.regexp_replace("speaker", r"[\s<|>]", "_"))
     opening = F.concat(F.lit(TURN_START), F.concat_ws(" name=", role, name), F.lit("\n"))
     rendered = F.concat(opening, "content", F.lit(f"{TURN_END}\n"))
-    so_far = Window.partitionBy(*part, "perspective").orderBy(_ORDER)
+    so_far = Window.partitionBy("unit", "perspective").orderBy(_ORDER)
     end = F.sum(F.length(rendered)).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - 1
     start = F.col("end") - F.length("content") - len(TURN_END)
     piece = F.struct(
@@ -88,11 +90,11 @@ def rotate_perspectives(
     )
     return (
         viewed.withColumn("end", end)
-        .groupBy(*part, "perspective")
+        .groupBy("unit", "perspective")
         .agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
         .select(
-            F.col("conversation.id").alias(key),
-            "part",
+            F.col("unit.id").alias(key),
+            "unit.part",
             "perspective",
             F.col("pieces.message").alias("messages"),
             F.array_join("pieces.rendered", "").alias("text"),

@@ -30,9 +30,7 @@ def trained_on(chat):
 
 
 def test_every_participant_is_the_assistant_once(spark):
-    chats = rotated(spark, MEETING)
-    assert physical_plan(chats).count("Exchange") == 1
-    masked = with_token_masks(chats, tokenizer_file("byte_bpe_50k.tiktoken"))
+    masked = with_token_masks(rotated(spark, MEETING), tokenizer_file("byte_bpe_50k.tiktoken"))
     by_speaker = {chat.perspective: chat for chat in masked.collect()}
     assert by_speaker["bo"].text == (
         "<|im_start|>system\nBe brief.<|im_end|>\n"
@@ -71,5 +69,6 @@ def test_a_huge_conversation_is_split_without_losing_a_turn(spark, small_pieces)
 def test_job_trains_on_every_turn_exactly_once(spark, tiny_tables):
     turns = load(tiny_tables, "conversations").to_pandas().sort_values("turn")
     spoken = turns[turns.role != "system"].groupby(["conv_id", "role"]).text.agg(list)
-    chats = rotated_chats(spark, tiny_tables).collect()
-    assert {(c.conv_id, c.perspective): trained_on(c) for c in chats} == spoken.to_dict()
+    chats = rotated_chats(spark, tiny_tables)
+    assert physical_plan(chats).count("Exchange") == 1
+    assert {(c.conv_id, c.perspective): trained_on(c) for c in chats.collect()} == spoken.to_dict()

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,7 @@ from arrears.operators.parallel import shuffle_partitions
 
 WHITE_SPACE = r"\x20\x09-\x0D"
 BROADCAST_BYTES = 16 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 TextKernel = Callable[[pa.Array], pa.Array]
 
@@ -37,6 +38,13 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     return rows.withColumns({name: column(holder)[name] for name in fields}).drop(holder)
 
 
+def use_small_batches() -> None:
+    """Bound the Arrow batches of texts, unless the session does. Each is held several times."""
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, "4m")
+
+
 def per_text(
     text: str, new_kernel: Callable[[], TextKernel], result_type: str, block_bytes: int
 ) -> Column:
@@ -45,8 +53,12 @@ def per_text(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = new_kernel()
         for texts in batches:
+            # A reused worker would otherwise keep the peak memory of every kernel it has run.
+            pa.default_memory_pool().release_unused()
+            pa.system_memory_pool().release_unused()
             yield from map(kernel, text_blocks(texts, block_bytes))
 
+    use_small_batches()
     # The mark keeps Spark from running the kernel a second time for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(column(text).cast("string"))
 

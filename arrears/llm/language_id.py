@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from arrears.errors import InputError
 from arrears.llm.arrays import bytes_of, offsets_of, struct_of, text_blocks, unroll
-from arrears.llm.frames import column, per_text, pick, with_fields
+from arrears.llm.frames import column, per_text, pick, use_small_batches, with_fields
 from arrears.operators.parallel import spread
 
 UNDETERMINED = "und"
@@ -84,6 +84,7 @@ class LanguageModel:
 
 def fit_language_model(docs: DataFrame, text: str = "text", label: str = "lang") -> LanguageModel:
     """Count the n-grams of every row that has both a text and a label."""
+    use_small_batches()
     labelled = pick(docs, language=column(label).cast("string"), text=text).dropna()
     counted = spread(labelled).mapInArrow(_count_ngrams, "language string, bucket long, n long")
     rows = (

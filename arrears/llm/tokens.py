@@ -19,7 +19,7 @@ from arrears.llm.frames import per_text, pick
 from arrears.operators.parallel import spread
 
 ID_TYPE = np.dtype("<u4")
-_BLOCK_BYTES = 6 << 20
+_BLOCK_BYTES = 2 << 20
 _REMEMBERED_WORDS = 500_000
 _WORDS_PER_CALL = 256
 _LETTERS = "".join(filter(str.islower, map(chr, [*range(128), *range(223, 256)])))

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrears.llm.frames import WHITE_SPACE, broadcast_if_small, column, pick
+from arrears.llm.frames import WHITE_SPACE, broadcast_if_small, column, pick, use_small_batches
 from arrears.sources.scratch import stage
 
 SPLITTER_BYTES = 16
@@ -33,13 +33,15 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     empty texts are one group, and texts of any length are compared whole. Other columns are
     ignored, and an empty table gives an empty result.
     """
+    use_small_batches()
     rows = pick(docs, id=key, content=normalised(text))
     # Splitters stay short however long the texts are. The hash spreads texts that begin alike,
     # and the key lets a huge group of copies span several ranges.
-    splitter = [F.substring("content", 1, SPLITTER_BYTES), F.xxhash64("content"), "id"]
+    splitter = [F.substring("content", 1, SPLITTER_BYTES), "hash"]
     ordered = (
-        rows.repartitionByRange(*splitter)
-        .sortWithinPartitions("content", F.asc_nulls_last("id"))
+        rows.withColumn("hash", F.xxhash64("content"))
+        .repartitionByRange(*splitter, "id")
+        .sortWithinPartitions(*splitter, "content", F.asc_nulls_last("id"))
         .withColumns({"digest": F.sha2("content", 256), "row": F.monotonically_increasing_id()})
     )
     id_type = rows.schema["id"].dataType.simpleString()
@@ -83,7 +85,7 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find the runs of equal texts in each sorted batch.
 
-    A batch's first and last run may go on in another batch or task, so they keep their text.
+    Runs at a batch's ends may go on in another batch or task, so they keep their text.
     """
     for batch in batches:
         content = batch["content"]
@@ -92,7 +94,8 @@ def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         sizes = np.diff(starts, append=len(batch))
         first = np.repeat(starts, sizes)
         inside = np.ones(len(batch), bool)
-        inside[starts[[0, -1]]] = False
+        hashes = batch["hash"].to_numpy()
+        inside[starts] = ~np.isin(hashes[starts], hashes[[0, -1]])
         yield pa.record_batch(
             {
                 "id": batch["id"],

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from arrears.errors import InputError
 from arrears.functions.hashing import SEED
+from arrears.functions.sql import quote
 from arrears.llm.frames import WHITE_SPACE, column, look_up, pick
 from arrears.operators.running import row_numbers, running_totals
 from arrears.sources.scratch import checkpoint, stage
@@ -50,10 +51,11 @@ class Mixture:
             F.col("id").alias(self.key), "size", "source_size", "target", taken.alias("taken")
         )
 
-    def documents(self) -> DataFrame:
+    def documents(self, length: str = "n_chars") -> DataFrame:
         """The mix in the input's columns: each row once for every epoch that takes it.
 
-        Repeats keep their key. The row in which a budget ends is cut after its last taken word.
+        Repeats keep their key. The row in which a budget ends is cut after its last taken word,
+        and its ``length`` column, if the input has one, counts the characters that remain.
         """
         text = F.col("row")[self.text]
         counted = look_up(self.rows, self.cuts, _SOURCE, "draw").select(
@@ -65,8 +67,12 @@ class Mixture:
         repeated = counted.select("*", F.posexplode(F.array_repeat(F.lit(0), uses)))
         words = F.split(text, f"(?<=[^{WHITE_SPACE}])(?=[{WHITE_SPACE}])")
         start = F.array_join(F.slice(words, 1, F.col("words").cast("int")), "")
-        taken = F.when(F.col("pos") < F.col("copies"), text).otherwise(start)
-        return pick(repeated, row=F.col("row").withField(f"`{self.text}`", taken)).select("row.*")
+        cut = F.col("row").withField(quote(self.text), start)
+        fields = self.rows.schema["row"].dataType
+        if length in fields.names:
+            cut = cut.withField(quote(length), F.length(start).cast(fields[length].dataType))
+        taken = F.when(F.col("pos") < F.col("copies"), F.col("row")).otherwise(cut)
+        return pick(repeated, row=taken).select("row.*")
 
 
 def mix_sources(

@@ -1,3 +1,5 @@
+import pytest
+
 import corpus_pipeline
 from arrears.sources.scratch import stage
 from arrears.sources.tables import local_table
@@ -38,6 +40,34 @@ def test_an_empty_table_passes_through(spark):
     assert all(frame.empty for frame in after_each_stage(spark, local_table(spark, [], SCHEMA)))
 
 
+def test_the_document_at_the_end_of_a_budget_states_its_new_length(spark):
+    texts = [prose(40, seed) for seed in range(3)]
+    rows = [(n, text, "a", "s", len(text)) for n, text in enumerate(texts)]
+    docs = local_table(spark, rows, SCHEMA)
+    mixed = corpus_pipeline.mix_to_weights(spark, docs, "unused")
+    assert mixed.dtypes == docs.dtypes
+    taken = mixed.collect()
+    assert sorted(len(row.text.split()) for row in taken) == [20, 40, 40, 40, 40]
+    assert all(row.n_chars == len(row.text) for row in taken)
+
+
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("language_id", [-1, 3, 3]),
+        ("exact_dedup", [-1, 1, 3]),
+        ("ngram_jaccard_join", [-1, 1, 3, 3]),
+        ("best_fit_packing", [-1, 1, 2, 3, 3]),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, name, expected):
+    rows = [(1, None, None, None, None), (2, "", "a", "s", 0), (None, prose(60, 1), "a", "s", 0)]
+    rows += [(3, prose(60, 2), "a", None, 0)] * 2
+    docs = with_clashing_columns(local_table(spark, rows, SCHEMA))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "unused").toPandas()
+    assert sorted(result.doc_id.fillna(-1)) == expected
+
+
 def test_run_packs_distinct_documents(spark, tiny_tables):
     packed = corpus_pipeline.run(spark, tiny_tables).toPandas()
     docs = load(tiny_tables, "documents").to_pandas()

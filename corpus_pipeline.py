@@ -2,6 +2,9 @@
 
 A stage takes (spark, docs, sf_dir) and returns what the next one works on. All but the last return
 the columns of ``documents``. Each is written as Parquet, so a failure costs one stage at most.
+
+Every stage reads texts of any length whole and turns an empty table into an empty one. Further
+columns, whatever their names, pass through to the last stage, which ignores them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,27 +24,45 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     """Drop texts that are null, have no letter, or are in none of the corpus's languages.
 
     The languages are learned from the labelled rows; a row with a null label is judged alike.
+    Only the text decides, so repeated rows stay or go together. A tie between languages is no
+    reason to drop a text.
     """
     return fit_language_model(docs).keep_identified(docs, MIN_LANGUAGE_SCORE)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that with the smallest id, of all that are equal but for white space."""
+    """Keep one row, that with the smallest id, of all that are equal but for white space.
+
+    Null and empty texts are equal, a null id comes last, and a repeated row is kept once.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group linked by five-word shingles with a Jaccard of 0.8."""
+    """Keep the smallest id of each group linked by five-word shingles with a Jaccard of 0.8.
+
+    A tie with the threshold links, and null, empty and blank texts are one group. Rows that
+    repeat an id stay or go together, and rows with a null id stay.
+    """
     return drop_near_copies(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Thin out or repeat each source to its word budget; a repeated document keeps its id."""
+    """Thin out or repeat each source to its word budget; a repeated document keeps its id.
+
+    The document in which a budget ends is cut there, and its ``n_chars`` follows. A null source
+    is a source of its own, and null and empty texts have no words. Rows of a source that share
+    an id, null included, all count and are taken equally often.
+    """
     return training_mixture(docs).documents()
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, repeats included, in a sequence of 4,096 tokens."""
+    """Place every piece of every row, repeats included, in a sequence of 4,096 tokens.
+
+    A null or empty text is its end-of-document token alone, and only a text longer than a
+    sequence is cut. A null id stays null. Pieces of equal length may stand in either order.
+    """
     return packing_manifest(docs)
 
 

@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from arrears.functions.sql import quote
 from arrears.llm.frames import WHITE_SPACE, broadcast_if_small, column, pick, use_small_batches
 from arrears.sources.scratch import stage
 
@@ -63,7 +64,8 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """The rows that ``find_copies`` keeps, with all their columns and their original text."""
     verdicts = find_copies(pick(docs, id=key, text=text), "id")
     dropped = stage(verdicts.where("NOT kept").select("id").distinct())
-    rest = docs.join(broadcast_if_small(dropped), dropped["id"].eqNullSafe(docs[key]), "left_anti")
+    same_key = dropped["id"].eqNullSafe(docs[quote(key)])
+    rest = docs.join(broadcast_if_small(dropped), same_key, "left_anti")
     # A key that several rows share can be both dropped and kept; then the text must decide.
     shared = stage(
         verdicts.where("kept")

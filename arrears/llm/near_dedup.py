@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from arrears.errors import InputError
 from arrears.functions.hashing import SEED
+from arrears.functions.sql import quote
 from arrears.llm.arrays import lists_of, offsets_of, struct_of
 from arrears.llm.frames import broadcast_if_small, column, per_text, pick, with_fields
 from arrears.llm.linking import (
@@ -116,7 +117,7 @@ def drop_near_copies(
     # Links need not be counted here, so two texts that are linked to a third are not compared.
     classes = _join(docs, forest, key, text, close=forest.threshold)
     dropped = stage(classes.where("id != root").select("id"))
-    return docs.join(broadcast_if_small(dropped), dropped["id"] == docs[key], "left_anti")
+    return docs.join(broadcast_if_small(dropped), dropped["id"] == docs[quote(key)], "left_anti")
 
 
 def _join(docs: DataFrame, forest: LshForest, key: str, text: str, close: float) -> DataFrame:

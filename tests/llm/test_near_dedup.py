@@ -92,7 +92,8 @@ def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch
     docs = local_table(spark, [(n, f"{prose(200, 0)} copy{n}") for n in range(300)], SCHEMA)
     forest = LshForest(tiling=Tiling(nodes=16))
     assert sorted_tuples(jaccard_classes(docs, forest)) == [(n, 299, 0, n == 0) for n in range(300)]
-    assert [row.doc_id for row in drop_near_copies(docs, forest).collect()] == [0]
+    kept = drop_near_copies(docs.toDF("doc.id", "text"), forest, key="doc.id")
+    assert [row["doc.id"] for row in kept.collect()] == [0]
     assert n_compared == [0, 0]
 
 

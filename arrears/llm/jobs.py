@@ -8,16 +8,21 @@ from arrears.llm.embedding_dedup import cosine_components
 from arrears.llm.exact_dedup import find_copies
 from arrears.llm.html_extraction import fit_block_classifier
 from arrears.llm.language_id import fit_language_model
+from arrears.llm.lexical_search import rank_documents
 from arrears.llm.lexicon_training import LexiconTraining, fit_lexicon
 from arrears.llm.mixing import Mixture, mix_sources
 from arrears.llm.near_dedup import jaccard_classes
 from arrears.llm.packing import pack_pieces
 from arrears.llm.sharding import assign_shards
+from arrears.llm.spelling import group_spellings, word_occurrences
+from arrears.llm.token_files import read_token_files, write_token_files
 from arrears.llm.tokens import token_pieces, tokenizer_file
+from arrears.sources.scratch import write_temporary
 from arrears.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
+END_OF_STORED_DOCUMENT = 2
 SHARDS = 40
 SOURCE_WEIGHTS = (5, 2, 1)
 MIX_SHARE = 1.5
@@ -108,5 +113,35 @@ def rotated_chats(spark: SparkSession, tables: str, tokenizers: str | None = Non
     return with_token_masks(rotate_perspectives(turns), vocabulary).drop("messages")
 
 
+def benchmark_matches(spark: SparkSession, tables: str) -> DataFrame:
+    """Rank all documents for every benchmark item, and list its fifty best."""
+    docs = read_table(spark, tables, "documents", ["doc_id", "text"])
+    return rank_documents(docs, read_table(spark, tables, "benchmark", ["item_id", "text"]))
+
+
+def spelling_variants(spark: SparkSession, tables: str) -> DataFrame:
+    """Lead every word of the documents to the more frequent spelling that it is a variant of."""
+    docs = read_table(spark, tables, "documents", ["doc_id", "text"])
+    return group_spellings(word_occurrences(docs))
+
+
+def stored_token_ids(
+    spark: SparkSession, tables: str, output: str | None = None, tokenizers: str | None = None
+) -> DataFrame:
+    """Write all documents as flat token files, and account for each by reading them back.
+
+    Without an ``output``, the files last until the application ends.
+    """
+    docs = read_table(spark, tables, "documents", ["doc_id", "text"])
+    vocabulary = tokenizer_file("byte_bpe_50k.json", tokenizers)
+
+    def write(folder: str) -> str:
+        write_token_files(docs, folder, vocabulary, END_OF_STORED_DOCUMENT)
+        return folder
+
+    stored = read_token_files(spark, write(output) if output else write_temporary(spark, write))
+    return stored.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold

@@ -12,8 +12,10 @@ from arrears.operators.profiling import column_account
 from arrears.sources import files
 from arrears.sources.csv import read_csv
 from arrears.sources.output import Output
+from arrears.sources.scratch import self_cleaning
 
 
+@self_cleaning
 def import_csv(
     spark: SparkSession,
     tables: str,

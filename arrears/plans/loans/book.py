@@ -4,14 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from arrears.errors import InputError
 from arrears.features.loan_states import STATUS, finished_loans, labelled_states, latest_states
+from arrears.functions.rowwise import row_count_if
 from arrears.operators.columns import project
 from arrears.operators.deliveries import DELIVERIES, cut_into_deliveries, merge_deliveries
 from arrears.plans.loans.inputs import read_states
-from arrears.sources.csv import read_csv
+from arrears.sources import files
+from arrears.sources.csv import DIALECT, nan_to_null, read_csv
+from arrears.sources.csv_records import read_records
 from arrears.sources.merged_table import MergedTable
 from arrears.sources.output import Output
 from arrears.sources.schemas import LOAN_KEY, LOAN_LABEL, declared_schema
+from arrears.sources.scratch import self_cleaning
+
+_BLOCK_BYTES = 128 << 20
+_SOURCE_LINES = ("record_no", "first_line", "n_lines")
 
 
 def merge_loan_exports(deliveries: Sequence[DataFrame], out: Output) -> DataFrame:
@@ -20,20 +28,48 @@ def merge_loan_exports(deliveries: Sequence[DataFrame], out: Output) -> DataFram
     return merge_deliveries(book, deliveries)
 
 
+@self_cleaning
 def loan_csv_load(
     spark: SparkSession, tables: str, output: str | None = None, line_ending: str = "\n"
 ) -> DataFrame:
     """Load the export ``loans_raw.csv``, free text intact, as the table ``loans_raw.parquet``.
 
-    Fails if a file's header differs from the declared columns or a row is malformed. Files are
-    split among tasks unless a field holds a line break; then each file is one task, so a large
-    export of that kind must come as a folder of parts.
+    Fails if a file's header differs from the declared columns or a row is malformed. The export
+    may be one file or a folder of parts; large files are split among tasks either way.
     """
     schema = declared_schema("loans_raw")
     loans = read_csv(spark, f"{tables}/loans_raw.csv", schema, line_ending=line_ending)
     return Output.at(spark, output).table("loans_raw.parquet", loans)
 
 
+@self_cleaning
+def loan_export_records(
+    spark: SparkSession,
+    tables: str,
+    output: str | None = None,
+    file: str = "loans_raw.csv",
+    block_bytes: int | None = None,
+) -> DataFrame:
+    """Key the records of one export ``file`` by their position, and trace each to its lines.
+
+    All columns are written as the table ``loans_raw.parquet``, with ``record_no``, ``first_line``,
+    ``n_lines`` and ``n_missing``, the number of empty or absent fields. The result has these, the
+    loan and its free texts. The file is read in blocks, by default at least one per core. Fails,
+    naming the line, on an unclosed quote or a record with too many fields.
+    """
+    path, schema = f"{tables}/{file}", declared_schema("loans_raw")
+    if not files.is_file(spark, path):
+        raise InputError(f"{path} is not a file")
+    per_core = files.size(spark, path) // max(spark.sparkContext.defaultParallelism, 2) + 1
+    block_bytes = block_bytes or min(per_core, _BLOCK_BYTES)
+    records = read_records(spark, path, DIALECT, schema, block_bytes=block_bytes, allow_short=True)
+    empty = (f"fields.{name} IS NULL" for name in records.schema["fields"].dataType.names)
+    typed = records.selectExpr(*_SOURCE_LINES, f"{row_count_if(empty)} AS n_missing", "fields.*")
+    loans = Output.at(spark, output).table("loans_raw.parquet", nan_to_null(typed))
+    shown = ["n_missing", LOAN_KEY, "updated_at", "emp_title", "loan_desc"]
+    return project(loans, [*_SOURCE_LINES, *shown])
+
+
 def loan_book_upsert(
     spark: SparkSession, tables: str, output: str | None = None, deliveries: int = DELIVERIES
 ) -> DataFrame:

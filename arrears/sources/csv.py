@@ -5,8 +5,9 @@ from pyspark.sql.types import DoubleType, StructType
 
 from arrears.functions.sql import first_match, literal, quote
 from arrears.operators.columns import aggregate, columns_of_type, melt, with_columns
+from arrears.sources.csv_records import read_records
 
-_DIALECT = {
+DIALECT = {
     "header": True,
     "escape": '"',
     "ignoreLeadingWhiteSpace": False,
@@ -16,7 +17,7 @@ _ENDS_INSIDE_QUOTES = """(octet_length(value) - octet_length(replace(value, '"')
 _INTEGER = r"\A[+-]?[0-9]+\z"
 _NUMBER = r"(?i)\A(?:[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|inf|infinity)|nan)\z"
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-CSV_WRITE_OPTIONS = _DIALECT | {
+CSV_WRITE_OPTIONS = DIALECT | {
     "timestampNTZFormat": _MICROSECONDS,
     "timestampFormat": f"{_MICROSECONDS}XXX",
 }
@@ -40,19 +41,22 @@ def read_csv(
     fails the job that reads it. Without a schema, names stay verbatim and an extra pass over all
     rows makes each column bigint, double or string; one without values is double.
 
-    Large files are split among tasks unless ``free_text`` says that quoted fields hold line
-    breaks, which makes each file one task. By default a scan of the lines finds that out. Name
-    the files' ``line_ending`` to keep such line breaks exactly as they are.
+    Large files are split among tasks, also if they hold ``free_text``: quoted fields with line
+    breaks, which ``read_records`` keeps exactly. By default a scan of the lines finds that out.
     """
     if free_text is None:
         lines = spark.read.text(path, lineSep=line_ending)
         free_text = not lines.where(_ENDS_INSIDE_QUOTES).isEmpty()
-    reader = spark.read.options(
-        **_DIALECT, multiLine=free_text, enforceSchema=False, mode="FAILFAST"
-    )
-    rows = reader.csv(path, schema=schema, lineSep=line_ending)
-    if schema is None:
-        rows = _with_inferred_types(rows)
+    if free_text:
+        rows = read_records(spark, path, DIALECT, schema, line_ending).select("fields.*")
+    else:
+        reader = spark.read.options(**DIALECT, enforceSchema=False, mode="FAILFAST")
+        rows = reader.csv(path, schema=schema, lineSep=line_ending)
+    return nan_to_null(_with_inferred_types(rows) if schema is None else rows)
+
+
+def nan_to_null(rows: DataFrame) -> DataFrame:
+    """Exports write NaN for a missing number. Infinities are values, and stay."""
     doubles = columns_of_type(rows, DoubleType)
     return with_columns(rows, {name: f"nanvl({quote(name)}, NULL)" for name in doubles})
 

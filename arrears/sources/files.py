@@ -30,6 +30,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file."""
+    system, location = _resolve(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names in a folder, hidden ones left out; none if the folder is absent."""
     system, location = _resolve(spark, folder)

@@ -5,10 +5,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from arrears.plans import imports, labels
+from arrears.plans import forests, imports, labels
 from arrears.plans.applications import features as application_features
 from arrears.plans.applications import model as application_model
-from arrears.plans.cards import accounts, explanations, files, models
+from arrears.plans.cards import accounts, explanations, files, models, templates
 from arrears.plans.cards import features as card_features
 from arrears.plans.cards import studies as card_studies
 from arrears.plans.loans import book, profile, sampling
@@ -19,8 +19,8 @@ from arrears.streaming import jobs as streams
 
 _MODULES = (
     *(imports, labels, accounts, files, card_features, models, explanations, card_studies),
-    *(book, profile, loan_features, sampling, loan_studies),
-    *(application_features, application_model, reports, streams),
+    *(templates, book, profile, loan_features, sampling, loan_studies),
+    *(application_features, application_model, forests, reports, streams),
 )
 
 

@@ -19,9 +19,14 @@ _HELP = {
     "tables": "the folder that holds the input tables",
     "output": "the folder for models, reports and tables; a new scratch folder by default",
     "model": "the folder 'model' in the output of a training job",
-    "max_trees": "at most this many trees per model, for a trial run",
+    "trees": "the number of trees per model, in place of each preset's own",
+    "shape_rows": "the rows per fit on which a block of boosting rounds chooses its splits",
     "max_train_rows": "sample the train split down to this many rows",
     "explanations": "explain the model on all held-out rows",
+    "table": "the name of a table in the folder of input tables",
+    "file": "the name of a file in the folder of input tables",
+    "template": "a JSON file that lists the base, status, bill and payment columns",
+    "published": "the folder 'published' in the output of forest_model_export",
     "labels": "the label columns that must be there, each as TABLE=COLUMN",
     "train_only": "learn medians and selections from the train rows alone",
     "deliveries": "the number of steps in which the table is merged",

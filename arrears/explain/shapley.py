@@ -15,7 +15,7 @@ from arrears.functions.numeric import correlation
 from arrears.functions.sql import literal, literal_array, quote
 from arrears.models.forest import Forest, input_vector
 from arrears.models.tree_arrays import INPUTS, TOTALS, Kernel
-from arrears.operators.columns import aggregate, project, with_columns
+from arrears.operators.columns import aggregate, project
 from arrears.operators.parallel import spread
 from arrears.operators.statistics import column_quantiles
 from arrears.sources.scratch import stage
@@ -151,8 +151,16 @@ def interaction_values(forest: Forest, rows: DataFrame, keys: Sequence[str]) ->
     A pair of different features holds half of their joint effect. A feature paired with itself
     holds what remains of its Shapley value.
     """
-    stacked = _interactions(forest, rows, keys)
-    return project(stacked, keys, _pair_names(forest) | {"interaction": "interaction"})
+    pairs = list(combinations_with_replacement(forest.features, 2))
+    vectors = spread(forest.vectors(rows, keys), always=True)
+    means = forest.mean_over_trees(vectors, leaf_games.interactions, len(pairs))
+    stacked = means.selectExpr("*", f"posexplode({TOTALS}) AS (position, interaction)")
+    columns = {
+        "feature_a": f"{literal_array(map(min, pairs))}[position]",
+        "feature_b": f"{literal_array(map(max, pairs))}[position]",
+        "interaction": "interaction",
+    }
+    return project(stacked, keys, columns)
 
 
 def interaction_matrices(forest: Forest, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -174,13 +182,21 @@ def interaction_matrices(forest: Forest, rows: DataFrame, keys: Sequence[str]) -
 
 
 def interaction_summary(forest: Forest, rows: DataFrame) -> DataFrame:
-    """Per pair of features, the mean and the mean absolute interaction over all rows."""
-    means = {
-        "mean_interaction": "avg(interaction)",
-        "mean_abs_interaction": "avg(abs(interaction))",
-    }
-    summary = aggregate(_interactions(forest, rows, []), ["position"], means)
-    return project(with_columns(summary, _pair_names(forest)), ["feature_a", "feature_b", *means])
+    """Per pair of features, the mean and the mean absolute interaction over all rows.
+
+    A row's matrix never leaves its task, which hands on one total per pair that interacts at all.
+    """
+    pairs = list(combinations_with_replacement(forest.features, 2))
+    vectors = spread(forest.vectors(rows, []), always=True)
+    totals = forest.total_over_rows(vectors, leaf_games.interactions, len(pairs))
+    sums = {position: np.array(figures) for position, *figures in totals.collect()}
+    means = [
+        (*sorted(pair), *(sums.get(position, 0) / sums[-1]).tolist())
+        for position, pair in enumerate(pairs if sums else [])
+    ]
+    schema = """feature_a string, feature_b string, mean_interaction double,
+        mean_abs_interaction double"""
+    return local_table(rows.sparkSession, means, schema)
 
 
 def _explain(
@@ -190,18 +206,3 @@ def _explain(
     means = forest.mean_over_trees(vectors, kernel, len(forest.features))
     explained = project(means, keys, {"inputs": INPUTS, "shapley": TOTALS})
     return Explanation(explained, keys, forest.features, base_value)
-
-
-def _interactions(forest: Forest, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    width = len(forest.features) * (len(forest.features) + 1) // 2
-    vectors = spread(forest.vectors(rows, keys), always=True)
-    means = forest.mean_over_trees(vectors, leaf_games.interactions, width)
-    return means.selectExpr(*map(quote, keys), f"posexplode({TOTALS}) AS (position, interaction)")
-
-
-def _pair_names(forest: Forest) -> dict[str, str]:
-    pairs = list(combinations_with_replacement(forest.features, 2))
-    return {
-        "feature_a": f"{literal_array(map(min, pairs))}[position]",
-        "feature_b": f"{literal_array(map(max, pairs))}[position]",
-    }

@@ -3,25 +3,20 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from typing import Self
 
-import numpy as np
-import pandas as pd
-from pyspark import Broadcast
-from pyspark.sql import DataFrame, Row
-from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
 
-from arrears.errors import InputError
 from arrears.functions.numeric import finite
 from arrears.functions.sql import array_of, quote, unfused_if_large
-from arrears.models.tree_arrays import INPUTS, TOTALS, Kernel, Trees, add_to_totals, leaf_scores
-from arrears.operators.columns import aggregate, project, require_columns, union_all, with_columns
+from arrears.models.tree_arrays import INPUTS, LEAF, TOTALS, Kernel, leaf_scores
+from arrears.models.tree_shards import SHARD_NODES, TreeShards
+from arrears.operators.columns import project, require_columns, with_columns
 from arrears.operators.parallel import spread
-from arrears.sources.scratch import stage
+from arrears.sources.tables import local_table
 
-LEAF = -1
-# A node takes 48 bytes, so this is about 100 MB.
-BROADCAST_NODES = 2_000_000
-_ROW = "_row"
+_NODES = """tree_id bigint, node_no bigint, left_no bigint, right_no bigint, feature string,
+    threshold double, weight_0 double, weight_1 double"""
 
 
 def input_vector(features: Sequence[str]) -> str:
@@ -29,28 +24,45 @@ def input_vector(features: Sequence[str]) -> str:
     return array_of(unfused_if_large(f"coalesce({finite(quote(name))}, 0D)" for name in features))
 
 
+def with_inputs(rows: DataFrame, keep: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and each row's input vector."""
+    require_columns(rows, features, "the table to score")
+    return project(rows, keep, {INPUTS: input_vector(features)})
+
+
 @dataclass(frozen=True)
 class Forest:
     """Binary trees over ``features``, whose score is the mean of their leaves' scores.
 
     ``nodes`` has the columns tree_id, node_no (0 at the root), left_no and right_no (-1 at a
     leaf), feature, threshold, and weight_0 and weight_1, the training weight of each class. A row
-    goes left when its value is at most the threshold. A leaf scores its share of weight_1.
+    goes left when its value is at most the threshold. A leaf scores its share of weight_1. A task
+    holds no more than ``shard_nodes`` of the nodes at a time.
     """
 
     nodes: DataFrame
     features: Sequence[str]
-    broadcast_nodes: int = BROADCAST_NODES
+    shard_nodes: int = SHARD_NODES
+
+    @classmethod
+    def constant(cls, spark: SparkSession, features: Sequence[str], score: float) -> Self:
+        """A forest of one leaf, which gives every row that score."""
+        leaf = 1, 0, LEAF, LEAF, "", 0.0, 1 - score, score
+        return cls(local_table(spark, [leaf], _NODES), features)
 
     @property
     def base_value(self) -> float:
         """The mean score of the training rows, as each tree weighted them."""
-        return sum(tree.base_value for tree in self._trees) / len(self._trees)
+        return sum(self._shards.root_scores) / self._n_trees
+
+    def prepared(self) -> Self:
+        """Lay out the shards now. They last as long as whatever else is staged at this point."""
+        _ = self._shards
+        return self
 
     def vectors(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and each row's input vector."""
-        require_columns(rows, self.features, "the table to score")
-        return project(rows, keep, {INPUTS: input_vector(self.features)})
+        return with_inputs(rows, keep, self.features)
 
     def score(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns of a table or stream, and ``score``, the probability of default."""
@@ -62,93 +74,18 @@ class Forest:
         return project(means, keep, {"score": f"{TOTALS}[0]"})
 
     def mean_over_trees(self, vectors: DataFrame, kernel: Kernel, width: int) -> DataFrame:
-        """Add the mean over all trees of a kernel's ``width`` results per row.
-
-        A forest within the broadcast limit takes one pass. For a larger one the rows are staged
-        once, each run of trees returns only its share of their results, and a shuffle adds these.
-        """
-        n_trees = len(self._trees)
-        if len(self._broadcasts) == 1:
-            return _apply(vectors, self._broadcasts[0], kernel, width, n_trees)
-        numbered = stage(with_columns(vectors, {_ROW: "monotonically_increasing_id()"}))
-        inputs = spread(numbered.select(_ROW, INPUTS))
-        shares = union_all(
-            _apply(inputs, trees, kernel, width, n_trees).selectExpr(_ROW, f"{run} AS run", TOTALS)
-            for run, trees in enumerate(self._broadcasts)
-        )
-        # Adding in the order of the runs gives equal inputs exactly equal results.
-        in_order = f"sort_array(collect_list(struct(run, {TOTALS}))).{TOTALS}"
-        add = "(total, share) -> zip_with(total, share, (a, b) -> a + b)"
-        total = f"aggregate({in_order}, array_repeat(0D, {width}), {add})"
-        totals = aggregate(shares, [_ROW], {TOTALS: total})
-        return numbered.hint("merge").join(totals, _ROW).drop(_ROW)
+        """Add the mean over all trees of a kernel's ``width`` results per row."""
+        return self._shards.per_row(vectors, kernel, width, self._n_trees)
 
-    @cached_property
-    def _broadcasts(self) -> list[Broadcast]:
-        """Each run of trees, shipped once for all uses of the forest. A task loads only its own."""
-        context = self.nodes.sparkSession.sparkContext
-        return [context.broadcast(self._arrays(run)) for run in self._runs_of_trees()]
+    def total_over_rows(self, vectors: DataFrame, kernel: Kernel, width: int) -> DataFrame:
+        """Those means summed over all rows, as ``TreeShards.per_position`` lists them."""
+        return self._shards.per_position(vectors, kernel, width, self._n_trees)
+
+    @property
+    def _n_trees(self) -> int:
+        return len(self._shards.root_scores)
 
     @cached_property
-    def _trees(self) -> list[Row]:
-        """One row per tree, in order: its id, size and base value, and the features it tests."""
-        figures = {
-            "size": "count(*)",
-            "base_value": "max(if(node_no = 0, weight_1 / (weight_0 + weight_1), NULL))",
-            "tested": f"collect_set(if(left_no = {LEAF}, NULL, feature))",
-        }
-        trees = sorted(aggregate(self.nodes, ["tree_id"], figures).collect())
-        if not trees:
-            raise InputError("the forest has no trees")
-        if unknown := {name for tree in trees for name in tree.tested} - set(self.features):
-            raise InputError(f"the forest tests unknown column(s) {', '.join(sorted(unknown))}")
-        return trees
-
-    def _runs_of_trees(self) -> list[list[int]]:
-        runs, room = [], 0
-        for tree in self._trees:
-            if tree.size > self.broadcast_nodes:
-                raise InputError(
-                    f"tree {tree.tree_id} has over {self.broadcast_nodes} nodes; "
-                    "train it on fewer rows by setting max_train_rows"
-                )
-            if tree.size > room:
-                runs.append([])
-                room = self.broadcast_nodes
-            runs[-1].append(tree.tree_id)
-            room -= tree.size
-        return runs
-
-    def _arrays(self, tree_ids: list[int]) -> dict[str, np.ndarray]:
-        """The fields of ``Trees`` for a run of trees, as a dictionary that any worker unpickles."""
-        run = self.nodes.where(f"tree_id BETWEEN {tree_ids[0]} AND {tree_ids[-1]}")
-        nodes = run.toArrow().to_pandas().sort_values(["tree_id", "node_no"], ignore_index=True)
-        places = pd.MultiIndex.from_frame(nodes[["tree_id", "node_no"]])
-        is_leaf = (nodes.left_no == LEAF).to_numpy()
-
-        def child(column: str) -> np.ndarray:
-            found = places.get_indexer(pd.MultiIndex.from_frame(nodes[["tree_id", column]]))
-            if (found[~is_leaf] < 0).any():
-                raise InputError("the forest names a child node that it does not have")
-            return np.where(is_leaf, nodes.index, found)
-
-        weight = (nodes.weight_0 + nodes.weight_1).to_numpy()
-        return {
-            "roots": np.flatnonzero(nodes.node_no == 0),
-            "left": child("left_no"),
-            "right": child("right_no"),
-            "feature": np.where(is_leaf, 0, pd.Index(self.features).get_indexer(nodes.feature)),
-            "threshold": nodes.threshold.to_numpy(),
-            "weight": weight,
-            "score": nodes.weight_1.to_numpy() / weight,
-        }
-
-
-def _apply(
-    vectors: DataFrame, trees: Broadcast, kernel: Kernel, width: int, divisor: int
-) -> DataFrame:
-    others = [field for field in vectors.schema if field.name != TOTALS]
-    return vectors.mapInArrow(
-        lambda batches: add_to_totals(batches, Trees(**trees.value), kernel, width, divisor),
-        StructType([*others, StructField(TOTALS, ArrayType(DoubleType()))]),
-    )
+    def _shards(self) -> TreeShards:
+        figures = {"weight": "weight_0 + weight_1", "score": "weight_1 / (weight_0 + weight_1)"}
+        return TreeShards.write(with_columns(self.nodes, figures), self.features, self.shard_nodes)

@@ -1,11 +1,15 @@
 """Saved forests: a Parquet table of nodes, and a JSON card with all else that scoring needs."""
 
 import json
+from collections.abc import Mapping
 from typing import Any, NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrears.models.forest import Forest
+from arrears.operators.columns import union_all
+from arrears.operators.evaluation import MODEL
 from arrears.sources.output import Output
 from arrears.sources.tables import local_table
 
@@ -37,3 +41,20 @@ def load_forest(spark: SparkSession, folder: str) -> SavedForest:
     """Load what ``save_forest`` wrote."""
     card = load_card(spark, f"{folder}/card")
     return SavedForest(Forest(spark.read.parquet(f"{folder}/nodes"), card["features"]), card)
+
+
+def save_forests(output: Output, forests: Mapping[str, SavedForest]) -> DataFrame:
+    """Save named forests with their cards into one folder, and return its one table of nodes."""
+    named = (s.forest.nodes.select(F.lit(name).alias(MODEL), "*") for name, s in forests.items())
+    nodes = output.table("nodes", union_all(named))
+    save_card(output, "cards", {name: saved.card for name, saved in forests.items()})
+    return nodes
+
+
+def load_forests(spark: SparkSession, folder: str) -> dict[str, SavedForest]:
+    """Load what ``save_forests`` wrote."""
+    nodes = spark.read.parquet(f"{folder}/nodes")
+    return {
+        name: SavedForest(Forest(nodes.where(F.col(MODEL) == name), card["features"]), card)
+        for name, card in load_card(spark, f"{folder}/cards").items()
+    }

@@ -13,7 +13,6 @@ from arrears.models.forest import input_vector
 from arrears.operators.columns import project
 from arrears.operators.labels import ClassCounts, is_positive
 from arrears.operators.sampling import row_draw
-from arrears.sources.scratch import shared_folder
 
 VALUES_PER_PARTITION = 500_000
 
@@ -23,6 +22,13 @@ def partitions_for(n_rows: int, features: Sequence[str]) -> int:
     return max(2, math.ceil(n_rows * len(features) / VALUES_PER_PARTITION))
 
 
+def require_trainable(counts: ClassCounts, features: Sequence[str]) -> None:
+    """Fail unless there are two classes, and a feature to tell them apart by."""
+    counts.require_both()
+    if not features:
+        raise InputError("there are no features to train on")
+
+
 @contextmanager
 def training_set(
     rows: DataFrame,
@@ -34,14 +40,10 @@ def training_set(
 ) -> Iterator[DataFrame]:
     """Cached (features, label, weight) rows, in an arrangement that only their keys determine.
 
-    MLlib draws bootstrap samples by partition and position. With both fixed, a fit gives the same
-    model for any input order and cluster size, and after a lost executor's rows are recomputed.
+    A fit then sees the same partitions for any input order and cluster size, and after a lost
+    executor's rows are recomputed.
     """
-    counts.require_both()
-    if not features:
-        raise InputError("there are no features to train on")
-    # The learners checkpoint their long lineages only once the context has a folder for it.
-    shared_folder(rows.sparkSession)
+    require_trainable(counts, features)
     columns = {
         "draw": row_draw(rows, keys, "training order"),
         "features": input_vector(features),

@@ -1,18 +1,25 @@
-"""Trees as flat NumPy arrays, and their use on the Arrow batches of one task."""
+"""Trees as flat NumPy arrays that a task loads from shared storage and applies to its rows."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import lru_cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 
 from arrears.operators.parallel import ship_with_tasks
+from arrears.sources.task_files import locate
 
 ship_with_tasks(__name__)
 
+LEAF = -1
 INPUTS = "_inputs"
 TOTALS = "_totals"
 _RESULT_CELLS = 1 << 22
+_CHUNK_BYTES = 32 << 20
+_DESCENTS_AT_ONCE = 1 << 14
 
 
 class Trees(NamedTuple):
@@ -34,19 +41,46 @@ class Trees(NamedTuple):
 Kernel = Callable[[Trees, np.ndarray], np.ndarray]
 
 
-def leaf_scores(trees: Trees, inputs: np.ndarray) -> np.ndarray:
-    """The kernel for scoring: all rows descend a tree together, a level at a time."""
+def load_nodes(folder: str) -> dict[str, np.ndarray]:
+    """The columns of a stored node table, in the order of tree_id and node_no."""
+    system, path = locate(folder)
+    table = pq.read_table(path, filesystem=system, partitioning=None, use_threads=False)
+    columns = {name: table[name].to_numpy() for name in table.column_names}
+    order = np.lexsort([columns["node_no"], columns["tree_id"]])
+    return {name: values[order] for name, values in columns.items()}
+
+
+def as_trees(nodes: dict[str, np.ndarray]) -> Trees:
+    """Turn the node numbers of ``load_nodes`` into positions. Features are positions already."""
+    numbers, roots = nodes["node_no"], np.flatnonzero(nodes["node_no"] == 0)
+    wanted = np.where(nodes["left_no"] == LEAF, numbers, [nodes["left_no"], nodes["right_no"]])
+    starts = np.flatnonzero(nodes["tree_id"][1:] != nodes["tree_id"][:-1]) + 1
+    for start, end in pairwise([0, *starts, len(numbers)]):
+        wanted[:, start:end] = start + numbers[start:end].searchsorted(wanted[:, start:end])
+    feature = nodes["feature"].astype(np.intp)
+    return Trees(roots, *wanted, feature, *map(nodes.get, ("threshold", "weight", "score")))
+
+
+def leaves_reached(trees: Trees, inputs: np.ndarray) -> Iterator[np.ndarray]:
+    """For one tree after the other, each row's leaf. All rows descend together, level by level."""
     n_rows = inputs.shape[1]
     rows, values = np.arange(n_rows), inputs.ravel()
     first_value = trees.feature * n_rows
     children = np.column_stack([trees.left, trees.right]).ravel()
-    total = np.zeros((1, n_rows))
-    for root in trees.roots:
-        above, node = None, np.full(n_rows, root)
+    step = _DESCENTS_AT_ONCE // (n_rows + 1) + 1
+    for first in range(0, len(trees.roots), step):
+        above, node = None, trees.roots[first : first + step, None].repeat(n_rows, axis=1)
         while not np.array_equal(above, node):
-            goes_right = values[first_value[node] + rows] > trees.threshold[node]
-            above, node = node, children[2 * node + goes_right]
-        total += trees.score[node]
+            goes_right = values.take(first_value.take(node) + rows) > trees.threshold.take(node)
+            above, node = node, children.take(2 * node + goes_right)
+        yield from node
+
+
+def leaf_scores(trees: Trees, inputs: np.ndarray) -> np.ndarray:
+    """The kernel for scoring."""
+    total = np.zeros((1, inputs.shape[1]))
+    for leaf in leaves_reached(trees, inputs):
+        total += trees.score[leaf]
     return total
 
 
@@ -82,21 +116,62 @@ def swapped_scores(trees: Trees, inputs: np.ndarray) -> np.ndarray:
     return total
 
 
-def add_to_totals(
-    batches: Iterable[pa.RecordBatch], trees: Trees, kernel: Kernel, width: int, divisor: int
-) -> Iterator[pa.RecordBatch]:
-    """Add the kernel's sums to each row's totals, if it has any yet, and divide the result."""
-    step = max(_RESULT_CELLS // width, 1)
-    for whole in batches:
-        for start in range(0, whole.num_rows, step):
-            batch = whole.slice(start, step)
-            totals = kernel(trees, np.ascontiguousarray(_matrix(batch, INPUTS).T)).T
-            if TOTALS in batch.column_names:
-                totals, batch = totals + _matrix(batch, TOTALS), batch.drop_columns(TOTALS)
-            offsets = np.arange(0, totals.size + 1, width, dtype=np.int32)
-            column = pa.ListArray.from_arrays(offsets, totals.ravel() / divisor)
-            yield batch.append_column(TOTALS, column)
-
-
-def _matrix(batch: pa.RecordBatch, column: str) -> np.ndarray:
-    return batch.column(column).flatten().to_numpy().reshape(batch.num_rows, -1)
+def in_chunks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of that many, or fewer where they would take too much memory."""
+    held, room, size = [], rows, 0
+    for batch in batches:
+        while batch.num_rows:
+            held.append(batch[:room])
+            batch, room, size = batch[room:], room - held[-1].num_rows, size + held[-1].nbytes
+            if not room or size >= _CHUNK_BYTES:
+                yield pa.concat_batches(held)
+                held, room, size = [], rows, 0
+    if held:
+        yield pa.concat_batches(held)
+
+
+def by_position(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column of equally long lists in the shape (positions, rows)."""
+    whole = lists.combine_chunks() if isinstance(lists, pa.ChunkedArray) else lists
+    return whole.flatten().to_numpy().reshape(len(whole), -1).T.copy()
+
+
+def as_lists(matrix: np.ndarray) -> pa.ListArray:
+    """The reverse of ``by_position``."""
+    offsets = np.arange(0, matrix.size + 1, len(matrix), dtype=np.int32)
+    return pa.ListArray.from_arrays(offsets, matrix.T.ravel())
+
+
+class TreeWork(NamedTuple):
+    """A kernel of ``width`` results, to be summed over the trees in some folders and divided."""
+
+    shards: Sequence[str]
+    kernel: Kernel
+    width: int
+    divisor: int
+
+    def per_row(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Append each row's results."""
+        for chunk, results in self._results(batches):
+            yield chunk.append_column(TOTALS, as_lists(results))
+
+    def per_position(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sum the results that are ever non-zero, and their sizes; position -1 counts the rows."""
+        sums = np.zeros((2, self.width + 1))
+        for chunk, results in self._results(batches):
+            sums[:, 0] += chunk.num_rows
+            sums[:, 1:] += results.sum(axis=1), np.abs(results).sum(axis=1)
+        used = np.flatnonzero(sums[1])
+        yield pa.record_batch([used - 1, *sums[:, used].copy()], ["position", "total", "size"])
+
+    def _results(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+        """Only one shard is held at a time, so a lone shard is read once and others per chunk."""
+        load = lru_cache(1)(lambda folder: as_trees(load_nodes(folder)))
+        for chunk in in_chunks(batches, max(_RESULT_CELLS // self.width, 1)):
+            inputs = by_position(chunk[INPUTS])
+            parts = np.array_split(inputs, chunk.num_rows // _DESCENTS_AT_ONCE + 1, axis=1)
+            total = sum(
+                np.hstack([self.kernel(trees, np.ascontiguousarray(part)) for part in parts])
+                for trees in map(load, self.shards)
+            )
+            yield chunk, total / self.divisor

@@ -69,16 +69,18 @@ def class_balance(rows: DataFrame, label: str, *groups: str) -> DataFrame:
 
 
 def class_weight(label: str, counts: ClassCounts, weighting: Weighting) -> str:
-    """An expression for a row's training weight.
+    """An expression for a row's training weight, by the rules of ``weights_of_classes``."""
+    negative, positive = weights_of_classes(counts, weighting)
+    return f"if({is_positive(label)}, {literal(positive)}, {literal(negative)})"
+
+
+def weights_of_classes(counts: ClassCounts, weighting: Weighting) -> tuple[float, float]:
+    """What a negative and a positive row weigh.
 
     "balanced" gives both classes half of the row count in total. "ratio" lifts the positives to
     the negatives' total. A number is the weight of a positive, where a negative weighs 1.
     """
     negatives, positives = max(counts.negatives, 1), max(counts.positives, 1)
     if weighting == "balanced":
-        negative, positive = counts.total / (2 * negatives), counts.total / (2 * positives)
-    elif weighting == "ratio":
-        negative, positive = 1.0, counts.negatives / positives
-    else:
-        negative, positive = 1.0, float(weighting)
-    return f"if({is_positive(label)}, {literal(positive)}, {literal(negative)})"
+        return counts.total / (2 * negatives), counts.total / (2 * positives)
+    return 1.0, counts.negatives / positives if weighting == "ratio" else float(weighting)

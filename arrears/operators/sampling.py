@@ -105,8 +105,13 @@ def in_share(
     rows: DataFrame, keys: Sequence[str], share: float, purpose: str, seed: int = SEED
 ) -> str:
     """A condition that holds for about that share of the rows, and takes no pass to find."""
+    return f"{row_draw(rows, keys, purpose, seed)} <= {last_draw(share)}"
+
+
+def last_draw(share: float) -> int:
+    """The number up to which about that share of all draws lie."""
     lowest, highest = _DRAW_RANGE
-    return f"{row_draw(rows, keys, purpose, seed)} <= {min(lowest + int(share * 2**64), highest)}"
+    return min(lowest + int(share * 2**64), highest)
 
 
 def cap_training_rows(

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from arrears.errors import InputError
 from arrears.sources import files
 from arrears.sources.csv import CSV_WRITE_OPTIONS
-from arrears.sources.scratch import checkpoint, new_folder
+from arrears.sources.scratch import new_folder
 
 FileKind = Literal["parquet", "csv", "json", "text"]
 Rerun = Literal["refuse", "replace", "resume"]
@@ -60,9 +60,11 @@ class Output:
     ) -> DataFrame:
         """Write a summary, with a few rows per column or model, as one file and return it.
 
-        It is computed first, so that asking for one file does not narrow the work to one task.
+        It is computed first, so that asking for one file does not narrow the work to one task. The
+        returned rows are held in memory, and so outlive the tables that they were computed from.
         """
-        single = (rows if rows.isLocal() else checkpoint(rows)).coalesce(1)
+        held = rows if rows.isLocal() else self.spark.createDataFrame(rows.toArrow(), rows.schema)
+        single = held.coalesce(1)
         ordered = single.sortWithinPartitions(*order) if order else single
         self._save(name, ordered.write, kind)
         return ordered

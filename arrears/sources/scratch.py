@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import wraps
-from typing import Self
+from typing import NamedTuple, Self
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,8 +47,7 @@ def write_temporary(spark: SparkSession, write: Callable[[str], None]) -> str:
 
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and cut their lineage. Suits narrow or small results."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    return (_releasing.get() or Scratch(rows.sparkSession)).checkpoint(rows)
 
 
 def stage(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -59,6 +58,13 @@ def stage(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return (_releasing.get() or Scratch(rows.sparkSession)).stage(rows, by)
 
 
+class Stored(NamedTuple):
+    """A staged table, and the folder in which it lies."""
+
+    rows: DataFrame
+    folder: str
+
+
 class Scratch:
     """Intermediate folders that are needed only inside a ``with`` block, and go at its end."""
 
@@ -70,8 +76,21 @@ class Scratch:
         return self
 
     def __exit__(self, *_) -> None:
-        while self._made:
-            files.remove(self.spark, self._made.pop())
+        self.release()
+
+    def release(self, keep_last: int = 0) -> None:
+        """Remove the folders made so far, but for the newest few."""
+        while len(self._made) > keep_last:
+            files.remove(self.spark, self._made.pop(0))
+
+    def checkpoint(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once into a checkpoint."""
+        shared_folder(self.spark)
+        saved = rows.checkpoint()
+        path = saved._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+        self._made.append(path)
+        files.remove_at_exit(self.spark, path)
+        return saved
 
     def write(self, write: Callable[[str], None]) -> str:
         """Let ``write`` create a new folder, and return its path."""
@@ -83,15 +102,19 @@ class Scratch:
 
     def stage(self, rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         """Compute the rows once into Parquet."""
+        return self.store(rows, by).rows
+
+    def store(self, rows: DataFrame, by: Sequence[str] = ()) -> Stored:
+        """Like ``stage``, for a table that tasks also open by its path."""
         # Dictionaries would double the cost of writing a table that is read only a few times.
         writer = rows.write.option("parquet.enable.dictionary", "false")
         path = self.write((writer.partitionBy(*by) if by else writer).parquet)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        return Stored(self.spark.read.schema(rows.schema).parquet(path), path)
 
 
 @contextmanager
 def releasing(spark: SparkSession) -> Iterator[None]:
-    """Remove, at the end of the block, whatever any code has staged inside it."""
+    """Remove, at the end of the block, whatever any code has staged or checkpointed inside it."""
     with Scratch(spark) as scratch:
         token = _releasing.set(scratch)
         try:

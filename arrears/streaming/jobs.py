@@ -24,7 +24,7 @@ def stream_card_scoring(
     spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Score card accounts with the stored forest as they arrive."""
-    out, forest = Output.at(spark, output), read_stored_forest(spark, tables)
+    out, forest = Output.at(spark, output), read_stored_forest(spark, tables).prepared()
     accounts = read_table_stream(spark, tables, "card_accounts")
 
     def score(rows: DataFrame) -> DataFrame:

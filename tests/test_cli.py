@@ -11,10 +11,10 @@ def test_help_lists_every_job():
 
 
 def test_parameters_become_typed_options():
-    arguments = ["card_version_study", "--tables", "in", "--no-clean", "--max-trees", "5"]
+    arguments = ["card_version_study", "--tables", "in", "--no-clean", "--trees", "5"]
     options = build_parser().parse_args(arguments)
     assert (options.tables, options.output) == ("in", None)
-    assert (options.clean, options.max_trees) == (False, 5)
+    assert (options.clean, options.trees) == (False, 5)
 
 
 def test_own_definitions_and_a_written_result(spark, tiny_tables, tmp_path):

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from arrears.errors import InputError
-from arrears.functions.hashing import SEED
+from arrears.functions.hashing import SEED, draw
 from arrears.llm.frames import column, pick
 from arrears.operators.running import running_totals
 from arrears.sources.scratch import Scratch
@@ -23,9 +23,10 @@ def assign_shards(
     """The key and ``keep`` columns of every row, its ``shard`` and its ``slot`` there, from 0.
 
     Each source is shuffled by a seeded hash of the key, and its r-th of n rows gets the fractional
-    rank (r - 1/2) / n. All rows are sorted by that rank and cut into runs whose lengths are at
-    most one apart. Every shard, and every stretch of one, so holds each source in proportion.
-    Both rankings are range sorts, which spread a source of any size over the cluster.
+    rank (r - u) / n. The phase u is drawn per source, so that small sources fall anywhere and not
+    all in the middle. All rows are sorted by that rank and cut into runs whose lengths are at most
+    one apart. Every stretch of ranks so holds each source in proportion, to within one row. Both
+    rankings are range sorts, which spread a source of any size over the cluster.
 
     A null source is a source of its own. Equal ranks are ordered by the hash. Rows with a null or
     repeated key each get a slot. With fewer rows than shards, some shards stay empty. Columns
@@ -43,7 +44,9 @@ def assign_shards(
     )
     with Scratch(docs.sparkSession) as scratch:
         ranked = running_totals(scratch.stage(rows), ["source"], ["draw", "id"], ["rows"])
-        fractions = ranked.selectExpr(*rows.columns, "(rows_so_far - 0.5D) / rows_total AS rank")
+        phase = f"shiftrightunsigned({draw(['source'], 'shard phase', seed)}, 11) / {1 << 53}D"
+        rank = f"(rows_so_far - {phase}) / rows_total AS rank"
+        fractions = ranked.selectExpr(*rows.columns, rank)
         order = ["rank", "draw", "id", "source"]
         interleaved = running_totals(scratch.stage(fractions), [], order, ["rows"])
     position = "(rows_so_far - 1)"

@@ -1,4 +1,5 @@
 import zlib
+from collections import Counter
 
 import pandas as pd
 import pytest
@@ -7,7 +8,7 @@ from arrears.errors import InputError
 from arrears.llm.jobs import stratified_shards
 from arrears.llm.sharding import assign_shards, write_shards
 from arrears.sources.tables import local_table
-from tests.llm.support import with_clashing_columns
+from tests.llm.support import sorted_tuples, with_clashing_columns
 from tests.support import load
 
 SCHEMA = "doc_id bigint, source string"
@@ -35,6 +36,29 @@ def test_every_shard_holds_the_mixture_in_any_row_order(spark, small_pieces):
     assert abs(placed[:400].doc_id.corr(placed[:400].shard)) < 0.2
 
 
+def test_many_small_sources_spread_over_all_shards(spark):
+    docs = spark.range(10_000).selectExpr("id AS doc_id", "if(id < 8000, 0, id) AS source")
+    placed = assign_shards(docs, 40, ["source"]).toPandas()
+    assert (placed.source == 0).groupby(placed.shard).mean().between(0.72, 0.88).all()
+
+
+def test_places_equal_a_plain_sort_by_fractional_rank(spark, small_pieces):
+    docs = local_table(spark, enumerate(SOURCES), SCHEMA)
+    hashes = "xxhash64('shards 42', doc_id) AS draw", "xxhash64('shard phase:42', source) AS phase"
+    shuffled = sorted(docs.selectExpr("*", *hashes).collect(), key=lambda row: row.draw)
+    seen, ranked = Counter(), []
+    for row in shuffled:
+        seen[row.source] += 1
+        fraction = (seen[row.source] - row.phase / 2**64 % 1) / SOURCES.count(row.source)
+        ranked.append((fraction, row.doc_id))
+    shards = [position * 7 // len(ranked) for position in range(len(ranked))]
+    expected = [
+        (key, shard, position - shards.index(shard))
+        for position, ((_, key), shard) in enumerate(zip(sorted(ranked), shards))
+    ]
+    assert sorted_tuples(assign_shards(docs, 7)) == sorted(expected)
+
+
 def test_written_shards_hold_every_odd_row_in_slot_order(spark, tmp_path):
     rows = [(1, "a", "x", 0), (1, "a", "x", 0), (None, None, None, 0), (2, "a", "y" * 10**6, 0)]
     rows += [(None, "b", "", 0)]

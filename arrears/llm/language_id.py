@@ -24,12 +24,11 @@ from arrears.operators.parallel import spread
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4)
 BUCKET_BITS = 18
-# Bounds the model, which is broadcast: a language takes 1 MB.
-MAX_LANGUAGES = 256
 # The n-grams of so many consecutive bytes are taken to come from one language.
 SEGMENT_BYTES = 32
 
 _BLOCK_CELLS = 1 << 20
+_LANGUAGES_AT_ONCE = 128
 _BACKGROUND_SHARE = 0.02
 _STRONGEST_EVIDENCE = 12.0
 _LANGUAGE_PENALTY = 8.0
@@ -82,8 +81,14 @@ class LanguageModel:
         return per_text(text, new_kernel, _RESULT, _BLOCK_CELLS // len(names))
 
 
-def fit_language_model(docs: DataFrame, text: str = "text", label: str = "lang") -> LanguageModel:
-    """Count the n-grams of every row that has both a text and a label."""
+def fit_language_model(
+    docs: DataFrame, text: str = "text", label: str = "lang", max_languages: int = 256
+) -> LanguageModel:
+    """Count the n-grams of every row that has both a text and a label.
+
+    The model is broadcast, and takes 1 MB a language. Labels that name more than ``max_languages``
+    are refused; none is ever left out.
+    """
     use_small_batches()
     labelled = pick(docs, language=column(label).cast("string"), text=text).dropna()
     counted = spread(labelled).mapInArrow(_count_ngrams, "language string, bucket long, n long")
@@ -94,11 +99,11 @@ def fit_language_model(docs: DataFrame, text: str = "text", label: str = "lang")
         .agg(F.collect_list(F.struct("bucket", "n")).alias("counts"))
         .selectExpr("language", "counts.bucket", "counts.n")
         .orderBy("language")
-        .limit(MAX_LANGUAGES + 1)
+        .limit(max_languages + 1)
         .toArrow()
     )
-    if len(rows) > MAX_LANGUAGES:
-        raise InputError(f"{label} holds more than {MAX_LANGUAGES} languages")
+    if len(rows) > max_languages:
+        raise InputError(f"{label} holds more than {max_languages} languages; raise max_languages")
     shares = np.zeros((1 << BUCKET_BITS, max(len(rows), 1)), np.float32)
     for number, (buckets, counts) in enumerate(zip(rows["bucket"], rows["n"], strict=True)):
         counts = counts.values.to_numpy()
@@ -205,8 +210,13 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             for block in text_blocks(texts, _BLOCK_CELLS):
                 for buckets in _ngram_buckets(block)[0]:
                     counts[language] += np.bincount(buckets, minlength=1 << BUCKET_BITS)
-            if len(counts) > MAX_LANGUAGES:
-                raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-    for language, own in counts.items():
+            if len(counts) == _LANGUAGES_AT_ONCE:
+                yield from _handed_on(counts)
+    yield from _handed_on(counts)
+
+
+def _handed_on(counts: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
+    while counts:
+        language, own = counts.popitem()
         seen = np.flatnonzero(own)
         yield pa.record_batch({"language": [language] * len(seen), "bucket": seen, "n": own[seen]})

@@ -6,7 +6,7 @@ import unicodedata
 # For each Latin letter, the digits, signs and Cyrillic, Greek or phonetic letters that pass for
 # it. Since "1" stands for both, "l" and "i" are one letter here.
 LOOK_ALIKES = {
-    "a": "4@аαɑᴀ",
+    "a": "4аαɑᴀ",
     "b": "8вьβʙ",
     "c": "¢сϲᴄ",
     "d": "ԁđᴅ",
@@ -22,7 +22,7 @@ LOOK_ALIKES = {
     "p": "рρᴘ",
     "q": "ԛ",
     "r": "гʀ",
-    "s": "5$ѕꜱ",
+    "s": "5ѕꜱ",
     "t": "7тτᴛ",
     "u": "υμսᴜ",
     "v": "ѵνᴠ",
@@ -31,12 +31,12 @@ LOOK_ALIKES = {
     "y": "уүγΥʏ",
     "z": "2Ζᴢ",
 }
+# Signs that may be a letter or punctuation. A skeleton writes them, and only them, in upper case.
+TWO_FACED = {"!": "I", "|": "I", "@": "A", "$": "S"}
+MARKS = "".join(dict.fromkeys(TWO_FACED.values()))
 
-_LETTER_OF = {sign: letter for letter, signs in LOOK_ALIKES.items() for sign in signs}
-# These signs are punctuation at the end of a word, and letters before or inside one.
-_TWO_FACED = "!|@$"
-_STROKE_AS_LETTER = re.compile(r"[!|](?=\w)")
-_TRAILING_SIGNS = re.compile(r"[@$](?<![@$]{2})[@$]*+(?!\w)")
+_LETTER_OF = {sign: letter for letter, signs in LOOK_ALIKES.items() for sign in signs} | TWO_FACED
+_TRAILING_MARKS = re.compile(f"[{MARKS}](?<![{MARKS}]{{2}})[{MARKS}]*+(?= )")
 
 
 class _Skeletons(dict):
@@ -58,8 +58,31 @@ class _Skeletons(dict):
 _SKELETONS = _Skeletons()
 
 
+def skeleton(text: str) -> str:
+    """A text's words, each between spaces, without case, accents or invisible characters.
+
+    Look-alikes are replaced by their letters, and two-faced signs by their marks.
+    """
+    return " ".join(["", *text.translate(_SKELETONS).split(), ""])
+
+
+def as_letters(marked: str) -> str:
+    """Read all marks in a skeleton as letters."""
+    for mark in MARKS:
+        marked = marked.replace(mark, mark.lower())
+    return marked
+
+
+def likely_spans(marked: str) -> list[tuple[int, int]]:
+    """What remains of a skeleton if the marks that end a word are taken for punctuation."""
+    spans, start = [], 0
+    for run in _TRAILING_MARKS.finditer(marked) if any(m in marked for m in MARKS) else ():
+        spans.append((start, run.start() - (marked[run.start() - 1] == " ")))
+        start = run.end()
+    return [*spans, (start, len(marked))]
+
+
 def folded_words(text: str) -> list[str]:
-    """A text's words without case, accents or invisible characters, and look-alikes replaced."""
-    if any(sign in text for sign in _TWO_FACED):
-        text = _STROKE_AS_LETTER.sub("i", _TRAILING_SIGNS.sub(" ", text))
-    return text.translate(_SKELETONS).split()
+    """The likeliest reading of a text's skeleton: signs are letters before or inside a word."""
+    marked = skeleton(text)
+    return as_letters("".join(marked[start:end] for start, end in likely_spans(marked))).split()

@@ -5,9 +5,10 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from arrears.errors import InputError
 from arrears.functions.hashing import SEED
 from arrears.llm.folding import folded_words
 from arrears.llm.frames import broadcast_if_small, column, per_text, pick, with_fields
@@ -30,7 +31,10 @@ _COPY_FINDER = LshForest(trees=8)
 
 @dataclass(frozen=True)
 class LexiconTraining:
-    """Bounds on the sample of labelled texts, per class, and on the lexicon that is broadcast.
+    """How many labelled texts of each class are sampled, and how large the lexicon may be.
+
+    The lexicon is broadcast. Learning fails, and drops nothing, if it finds more than
+    ``max_entries`` patterns or exception phrases.
 
     ``even_odds_score`` is the score given to a text that is as likely toxic as not. Set it to the
     threshold that will be applied, so that misses and false alarms count alike there.
@@ -128,11 +132,9 @@ def _patterns(scratch: Scratch, examples: DataFrame, limit: int) -> dict[str, fl
         .groupBy("pattern")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"), F.expr(_STANDS_ALONE))
         .where(F.col("stands_alone") & (log_odds > 0) & (purity > 0))
-        .orderBy(log_odds.desc(), "pattern")
-        .limit(limit)
         .select("pattern", purity / (1 + F.exp(-log_odds)))
     )
-    return dict(weighted.collect())
+    return dict(_all_entries(weighted, limit))
 
 
 def _exceptions(examples: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
@@ -144,10 +146,16 @@ def _exceptions(examples: DataFrame, lexicon: Lexicon, limit: int) -> list[str]:
         .groupBy("phrase")
         .agg(F.count("*").alias("uses"), F.bool_or("toxic").alias("toxic"))
         .where(f"uses >= {_EXCEPTION_USES} AND NOT toxic")
-        .orderBy(F.desc("uses"), "phrase")
-        .limit(limit)
     )
-    return [row.phrase for row in harmless.collect() if row.phrase not in lexicon.patterns]
+    found = (row.phrase for row in _all_entries(harmless, limit))
+    return [phrase for phrase in found if phrase not in lexicon.patterns]
+
+
+def _all_entries(entries: DataFrame, limit: int) -> list[Row]:
+    found = entries.orderBy(entries.columns[0]).take(limit + 1)
+    if len(found) > limit:
+        raise InputError(f"the lexicon would have over {limit} entries; raise max_entries")
+    return found
 
 
 def _phrases_at_hits(matcher: Matcher, texts: pa.Array) -> pa.Array:

@@ -1,7 +1,9 @@
 """Toxicity scores from a weighted lexicon, matched by Aho-Corasick on folded text."""
 
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 from typing import Self
 
 import ahocorasick
@@ -10,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from arrears.llm.arrays import struct_of
-from arrears.llm.folding import folded_words
+from arrears.llm.folding import MARKS, TWO_FACED, as_letters, folded_words, likely_spans, skeleton
 from arrears.llm.frames import per_text, with_fields
 from arrears.llm.logistic import sigmoid
 from arrears.operators.parallel import spread
@@ -20,6 +22,7 @@ SMOOTHING_WORDS = 100
 BLOCK_BYTES = 4 << 20
 
 _EXCEPTION = -1.0
+_BORDERS = f" {MARKS}"
 _RESULT = "struct<score: double, density: double, n_hits: long>"
 
 
@@ -49,15 +52,16 @@ class Lexicon:
     def score(self, docs: DataFrame, text: str = "text") -> DataFrame:
         """Add ``score``, from 0 to 1, the ``density`` behind it, and ``n_hits``.
 
-        The density is the weight of the hits per hundred words of the whole text. Of patterns
-        that start at one word, only the heaviest counts. Null and empty texts have no hits and
-        the lowest score. Rows do not influence each other, so repeated rows score alike. Other
-        columns pass through, but for any named like the new ones.
+        The density is the weight of the hits per hundred words of the whole text. Signs such as !
+        and $ are tried both as letters and as punctuation. Of patterns that start at one word, in
+        whichever reading, only the heaviest counts. Null and empty texts have no hits and the
+        lowest score. Rows do not influence each other, so repeated rows score alike. Other columns
+        pass through, but for any named like the new ones.
         """
         intercept, slope = self.calibration
 
         def measure(matcher: Matcher, texts: pa.Array) -> pa.Array:
-            found = [matcher.weigh(folded_words(text)) for text in texts.to_pylist()]
+            found = [matcher.weigh(skeleton(text)) for text in texts.to_pylist()]
             density, n_hits = map(np.array, zip(*found, strict=True))
             score = sigmoid(intercept + slope * np.sqrt(density))
             return struct_of(score=score, density=density, n_hits=n_hits)
@@ -77,32 +81,55 @@ class Lexicon:
 
 
 class Matcher:
-    """Finds all patterns and exception phrases in one pass over a text."""
+    """Finds all patterns and exception phrases in a skeleton, with one automaton."""
 
     def __init__(self, entries: Mapping[str, float]):
         self._automaton = ahocorasick.Automaton()
         for pattern, weight in entries.items():
-            self._automaton.add_word(pattern, (len(pattern) - 1, weight))
+            letters = pattern.strip()
+            entry = len(letters), pattern.endswith(" "), weight
+            self._automaton.add_word(letters, [*self._automaton.get(letters, []), entry])
         self._automaton.make_automaton()
 
-    def hits(self, spaced: str) -> dict[int, float]:
-        """The weight of the hit at each position of folded words that stand between spaces."""
+    def hits(self, marked: str) -> dict[int, float]:
+        """The weight of each hit, by the position before its first letter."""
         found, excused_until = [], {}
-        for start, end, weight in self._matches(spaced):
+        for start, end, weight in self._in_all_readings(marked):
             if weight != _EXCEPTION:
-                found.append((weight, start, end))
+                letters = len(marked[start + 1 : end].lstrip(MARKS))
+                found.append((weight, start, end, end - letters - 1))
                 continue
             for position in range(start, end):
                 excused_until[position] = max(end, excused_until.get(position, 0))
         found.sort()
-        return {start: weight for weight, start, end in found if excused_until.get(start, 0) < end}
-
-    def weigh(self, words: Sequence[str]) -> tuple[float, int]:
-        """The density and the number of the hits in these folded words."""
-        hits = self.hits(f" {' '.join(words)} ")
-        return 100 * sum(hits.values()) / (len(words) + SMOOTHING_WORDS), len(hits)
-
-    def _matches(self, spaced: str) -> Iterator[tuple[int, int, float]]:
-        if len(self._automaton):
-            for end, (reach, weight) in self._automaton.iter(spaced):
-                yield end - reach, end, weight
+        return {at: weight for weight, start, end, at in found if excused_until.get(start, 0) < end}
+
+    def weigh(self, marked: str) -> tuple[float, int]:
+        """The density and the number of the hits."""
+        hits = self.hits(marked)
+        n_words = sum(marked.count(" ", *span) for span in likely_spans(marked)) - 1
+        return 100 * sum(hits.values()) / (n_words + SMOOTHING_WORDS), len(hits)
+
+    def _in_all_readings(self, marked: str) -> Iterator[tuple[int, int, float]]:
+        """A second pass, without the marks that end words, finds the phrases that these cut."""
+        yield from self._matches(marked)
+        if len(spans := likely_spans(marked)) == 1:
+            return
+        ends = list(accumulate(end - start for start, end in spans))
+
+        def original(position: int) -> int:
+            span = bisect_right(ends, position)
+            return position + spans[span][1] - ends[span]
+
+        for start, end, weight in self._matches("".join(marked[a:b] for a, b in spans)):
+            yield original(start), original(end - 1) + 1, weight
+
+    def _matches(self, marked: str) -> Iterator[tuple[int, int, float]]:
+        """The positions around each match. A mark may be one of its letters, or its border."""
+        for last, entries in self._automaton.iter(as_letters(marked)) if self._automaton else ():
+            for length, whole, weight in entries:
+                start, end = last - length, last + 1
+                fits = marked[start] in _BORDERS and (not whole or marked[end] in _BORDERS)
+                # A row of exclamation marks is no word.
+                if fits and marked[start + 1 : end].strip(TWO_FACED["!"]):
+                    yield start, end, weight

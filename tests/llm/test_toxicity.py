@@ -1,12 +1,15 @@
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from arrears.llm.folding import folded_words
+from arrears.errors import InputError
+from arrears.llm.folding import folded_words, skeleton
 from arrears.llm.jobs import toxicity_scores
-from arrears.llm.lexicon_training import fit_lexicon
-from arrears.llm.toxicity import Lexicon
+from arrears.llm.lexicon_training import LexiconTraining, fit_lexicon
+from arrears.llm.toxicity import Lexicon, Matcher
 from arrears.sources.tables import local_table
 from tests.llm.support import prose, with_clashing_columns
-from tests.support import load, pairwise_auc
+from tests.support import load, pairwise_auc, query, write_parts
 
 # The insults and their disguises are made up for the test.
 LEXICON = Lexicon.of({"fool": 1.0, "dolt*": 0.5, "utter fool": 2.0}, ["april fool", "fool proof"])
@@ -25,11 +28,46 @@ def test_disguises_fold_alike(disguise):
     assert folded_words(f"a {disguise}") == folded_words("A fool")
 
 
-def test_signs_are_letters_inside_a_word_only():
+def test_in_the_likeliest_reading_signs_are_letters_before_or_inside_a_word():
     assert folded_words("me$$ @lly w!g$$ so!") == folded_words("me ally wig so")
     assert folded_words("me$$y") == folded_words("messy")
 
 
+@pytest.mark.parametrize(
+    ("text", "n_hits"),
+    [
+        ("you fool!Go away", 1),
+        ("what a me$$", 1),
+        ("me$$!Go d!m!fool|", 3),
+        ("so!! dim !!! one", 1),
+        ("$oo! !! d!m!", 2),
+        ("april! fool! fool", 1),
+        ("!!! messy", 0),
+    ],
+)
+def test_signs_are_read_both_ways_and_a_hit_counts_once(text, n_hits):
+    terms = dict.fromkeys(["fool", "mess", "dim", "soo dim", "ill"], 1.0)
+    lexicon = Lexicon.of(terms, ["april fool"])
+    matcher = Matcher({**lexicon.patterns, **dict.fromkeys(lexicon.exceptions, -1.0)})
+    assert matcher.weigh(skeleton(text))[1] == n_hits
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.sampled_from("fool f00l foolish dolt dolts utter april proof so".split())))
+def test_density_equals_trying_every_term_at_every_word(words):
+    folded, total = folded_words(" ".join(words)), 0
+
+    def reach(pattern, at):
+        return at + len(pattern.split()) if f" {' '.join(folded[at:])} ".startswith(pattern) else 0
+
+    for at in range(len(folded)):
+        excused = max(reach(phrase, n) for phrase in LEXICON.exceptions for n in range(at + 1))
+        total += max(w * (reach(pattern, at) > excused) for pattern, w in LEXICON.patterns.items())
+    matcher = Matcher({**LEXICON.patterns, **dict.fromkeys(LEXICON.exceptions, -1.0)})
+    density, _ = matcher.weigh(skeleton("! ".join(words)))
+    assert density == pytest.approx(100 * total / (len(words) + 100))
+
+
 def test_hits_respect_word_ends_stems_and_exceptions(spark):
     hits = {
         "You f00l, you FOOL.": 2,
@@ -64,6 +102,8 @@ def test_learning_finds_stems_and_exceptions_but_not_the_words_of_copies(spark):
     unseen, excused, copied = scored(spark, fit_lexicon(docs, docs), texts)
     assert (unseen.n_hits, excused.n_hits, copied.n_hits) == (2, 0, 0)
     assert unseen.score > 0.7 > copied.score
+    with pytest.raises(InputError, match="raise max_entries"):
+        fit_lexicon(docs, docs, training=LexiconTraining(max_entries=1))
 
 
 def test_nothing_is_learned_from_an_empty_table(spark):
@@ -73,10 +113,15 @@ def test_nothing_is_learned_from_an_empty_table(spark):
     assert scored(spark, lexicon, ["fool"])[0].score < 0.1
 
 
-def test_job_finds_held_out_toxic_documents(spark, tables):
-    rows = toxicity_scores(spark, tables).toPandas()
+def test_job_finds_toxic_documents_blind_to_held_out_labels(spark, tables, tmp_path):
+    rows = toxicity_scores(spark, tables).orderBy("doc_id").toPandas()
     assert len(rows) == len(load(tables, "documents")) and rows.score.between(0, 1).all()
     held_out = rows[rows.held_out].merge(load(tables, "labels").to_pandas())
     assert pairwise_auc(held_out.toxic, held_out.score) > 0.9
     assert held_out.predicted[held_out.toxic == 1].mean() > 0.8
     assert held_out.predicted[held_out.toxic == 0].mean() < 0.02
+
+    flipped = f"if(doc_id IN {held_out.doc_id.tolist()}, 1 - toxic, toxic) AS toxic"
+    write_parts(query(tables, f"SELECT * REPLACE ({flipped}) FROM labels"), tmp_path, "labels")
+    write_parts(load(tables, "documents"), tmp_path, "documents")
+    assert toxicity_scores(spark, str(tmp_path)).orderBy("doc_id").toPandas().equals(rows)

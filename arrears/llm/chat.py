@@ -6,16 +6,18 @@ while everyone else is a user with a name. Texts are shuffled once; the renderin
 
 import base64
 from collections.abc import Iterator, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrears.llm.arrays import lists_of, struct_of
 from arrears.llm.frames import column, look_up, pick, with_fields
+from arrears.operators.columns import union_all
 from arrears.operators.parallel import shuffle_partitions
 from arrears.operators.running import running_totals
 from arrears.sources.scratch import stage
@@ -44,9 +46,12 @@ def rotate_perspectives(
     ``messages`` lists the turns as (role, name, content), and ``text`` renders them between turn
     markers. ``loss_spans`` are the half-open ranges of code points in it that hold the
     participant's own contents and their end markers. ``system_speakers`` keep the system role and
-    get no perspective. Contents are never changed. A conversation beyond ``part_chars`` or
-    ``part_turns`` goes on, between turns, in further parts, each rotated over those who speak in
-    it; no group is ever larger than one part.
+    get no perspective. Contents are never changed.
+
+    Every participant gets the whole dialogue. One beyond ``part_chars`` or ``part_turns`` is
+    stored in several rows, cut between turns, so that no group grows with it. Joined in the order
+    of ``part``, their messages, texts and tokens are exactly those of a single row; each row's
+    spans count from the start of its own text.
 
     Turns are ordered by number, null last, then by speaker and content. A row that repeats
     another in all four columns counts once. A null speaker is 'unknown', a null text is empty, and
@@ -61,19 +66,78 @@ def rotate_perspectives(
         speaker=F.coalesce(column(speaker).cast("string"), F.lit(UNKNOWN_SPEAKER)),
         content=F.coalesce(column(text), F.lit("")),
     )
-    # One key for all steps: Spark would drop a constant part from some and then shuffle again.
-    unit = F.struct("conversation.id", "part").alias("unit")
     is_system = F.col("speaker").isin(list(system_speakers))
+    chars = F.length("content") + F.length("speaker") + len(TURN_START + TURN_END)
+    chars = F.greatest(chars, F.lit(part_chars // part_turns))
+    totals = rows.groupBy("conversation").agg(F.sum(chars).alias("total"))
+    oversized = stage(totals.where(F.col("total") > part_chars))
+    if oversized.isEmpty():
+        return _rendered(_viewed_whole(rows, is_system), is_system, key)
+    sized = look_up(rows.withColumn("chars", chars), oversized, ["conversation"], "turn")
+    views = (
+        _viewed_whole(sized.where("total IS NULL"), is_system),
+        _viewed_in_parts(sized.where("total IS NOT NULL"), is_system, part_chars),
+    )
+    return union_all(_rendered(viewed, is_system, key) for viewed in views)
+
+
+def with_token_masks(chats: DataFrame, vocabulary: str | Path) -> DataFrame:
+    """Add the ``input_ids`` of each row's ``messages``, and a ``loss_mask`` of the same length.
+
+    ``vocabulary`` is a tiktoken rank file, and the two turn markers take the next free ids. They
+    come from the structure alone, so a marker that someone typed cannot forge a turn.
+
+    Messages of any length are encoded whole, and a null or empty list of them gives no ids. Rows
+    do not influence each other. Other columns pass through, but for any named like the new ones.
+    """
+    lines = map(bytes.split, Path(vocabulary).read_bytes().splitlines())
+    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+    shipped = chats.sparkSession.sparkContext.broadcast(ranks)
+
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoding = tiktoken.Encoding(
+            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=shipped.value, special_tokens={}
+        )
+        for batch in batches:
+            for first in range(0, len(batch), _CHATS_PER_STEP):
+                some = batch[first : first + _CHATS_PER_STEP].to_pylist()
+                ids, masks = zip(*(_encode(encoding, messages) for messages in some), strict=True)
+                lengths = [len(own) for own in ids]
+                yield struct_of(
+                    input_ids=lists_of(lengths, np.concatenate(ids)),
+                    loss_mask=lists_of(lengths, np.concatenate(masks)),
+                )
+
+    result_type = "struct<input_ids: array<int>, loss_mask: array<boolean>>"
+    return with_fields(chats, F.arrow_udf(encode, result_type)("messages"))
+
+
+def _viewed_whole(rows: DataFrame, is_system: Column) -> DataFrame:
+    """Every turn once per ``perspective``, for conversations that are one ``unit`` each."""
+    # One key for all steps: Spark would drop a constant part from some and then shuffle again.
+    unit = F.struct("conversation.id", F.lit(0).alias("part")).alias("unit")
     participants = F.collect_set(F.when(~is_system, F.col("speaker")))
-    viewed = (
-        _in_parts(rows, part_chars, part_turns)
-        .select(unit, *_ORDER)
-        .repartition(shuffle_partitions(turns.sparkSession), "unit")
+    return (
+        rows.select(unit, *_ORDER)
+        .repartition(shuffle_partitions(rows.sparkSession), "unit")
         .distinct()
         .withColumn("participants", participants.over(Window.partitionBy("unit")))
         .withColumn("perspective", F.explode("participants"))
     )
 
+
+def _viewed_in_parts(rows: DataFrame, is_system: Column, part_chars: int) -> DataFrame:
+    """The same for long conversations, whose units come from distributed prefix sums."""
+    summed = running_totals(rows.distinct(), ["conversation"], _ORDER, ["chars"])
+    part = F.expr(f"int((chars_so_far - chars) DIV {part_chars}) AS part")
+    parted = stage(summed.withColumn("unit", F.struct("conversation.id", part)))
+    participants = parted.where(~is_system).selectExpr("conversation", "speaker AS perspective")
+    units = parted.select("conversation", "unit").distinct()
+    views = units.join(participants.distinct(), "conversation").drop("conversation")
+    return parted.join(stage(views), "unit")
+
+
+def _rendered(viewed: DataFrame, is_system: Column, key: str) -> DataFrame:
     is_own = F.col("speaker") == F.col("perspective")
     role = F.when(is_system, "system").when(is_own, "assistant").otherwise("user")
     name = F.when(~is_system & ~is_own, F.regexp_replace("speaker", r"[\s<|>]", "_"))
@@ -103,56 +167,13 @@ def rotate_perspectives(
     )
 
 
-def with_token_masks(chats: DataFrame, vocabulary: str | Path) -> DataFrame:
-    """Add the ``input_ids`` of each row's ``messages``, and a ``loss_mask`` of the same length.
-
-    ``vocabulary`` is a tiktoken rank file, and the two turn markers take the next free ids. They
-    come from the structure alone, so a marker that someone typed cannot forge a turn.
-    """
-    lines = map(bytes.split, Path(vocabulary).read_bytes().splitlines())
-    ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
-    shipped = chats.sparkSession.sparkContext.broadcast(ranks)
-
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoding = tiktoken.Encoding(
-            "chat", pat_str=SPLIT_PATTERN, mergeable_ranks=shipped.value, special_tokens={}
-        )
-        for batch in batches:
-            for first in range(0, len(batch), _CHATS_PER_STEP):
-                some = batch[first : first + _CHATS_PER_STEP].to_pylist()
-                ids, masks = zip(*(_encode(encoding, messages) for messages in some), strict=True)
-                lengths = [len(own) for own in ids]
-                yield struct_of(
-                    input_ids=lists_of(lengths, np.concatenate(ids)),
-                    loss_mask=lists_of(lengths, np.concatenate(masks)),
-                )
-
-    result_type = "struct<input_ids: array<int>, loss_mask: array<boolean>>"
-    return with_fields(chats, F.arrow_udf(encode, result_type)("messages"))
-
-
 def _encode(encoding: tiktoken.Encoding, messages: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     start_id, end_id = encoding.n_vocab, encoding.n_vocab + 1
     line_break, runs, trained = encoding.encode_ordinary("\n"), [], []
-    for message in messages:
+    for message in messages or ():
         name = "" if message["name"] is None else f" name={message['name']}"
         opening = [start_id, *encoding.encode_ordinary(f"{message['role']}{name}\n")]
         runs += [opening, [*encoding.encode_ordinary(message["content"]), end_id], line_break]
         trained += [False, message["role"] == "assistant", False]
-    return np.concatenate(runs, dtype=np.int32), np.repeat(trained, [len(run) for run in runs])
-
-
-def _in_parts(rows: DataFrame, part_chars: int, part_turns: int) -> DataFrame:
-    """Number the parts. Only oversized conversations pay for the distributed prefix sums."""
-    chars = F.length("content") + F.length("speaker") + len(TURN_START + TURN_END)
-    chars = F.greatest(chars, F.lit(part_chars // part_turns))
-    totals = rows.groupBy("conversation").agg(F.sum(chars).alias("total"))
-    oversized = stage(totals.where(F.col("total") > part_chars))
-    if not oversized.count():
-        return rows.withColumn("part", F.lit(0))
-    sized = look_up(rows.withColumn("chars", chars), oversized, ["conversation"], "turn")
-    long_ones = sized.where("total IS NOT NULL").distinct()
-    summed = running_totals(long_ones, ["conversation"], _ORDER, ["chars"])
-    number = F.expr(f"int((chars_so_far - chars) DIV {part_chars}) AS part")
-    whole = sized.where("total IS NULL").select(*rows.columns, F.lit(0).alias("part"))
-    return whole.union(summed.select(*rows.columns, number))
+    mask = np.array(trained, bool).repeat([len(run) for run in runs])
+    return np.fromiter(chain.from_iterable(runs), np.int32), mask

@@ -66,6 +66,34 @@ def test_a_huge_conversation_is_split_without_losing_a_turn(spark, small_pieces)
     assert [text for c in chats if c.perspective == "a" for text in trained_on(c)] == texts[::2]
 
 
+def test_parts_join_to_the_whole_dialogue_of_every_participant(spark, small_pieces):
+    speakers = ["system", "early", *"ab" * 30, "late"]
+    rows = [(1, turn, speaker, f"turn {turn}") for turn, speaker in enumerate(speakers)]
+    vocabulary = tokenizer_file("byte_bpe_50k.tiktoken")
+    whole, split = (
+        with_token_masks(rotated(spark, rows, part_turns=n), vocabulary).orderBy("part").collect()
+        for n in (1000, 10)
+    )
+    assert (len(whole), len(split)) == (4, 4 * 7)
+    for chat in whole:
+        roles = {"system": "system", chat.perspective: "assistant"}
+        assert chat.text == "".join(
+            f"<|im_start|>{roles.get(speaker, f'user name={speaker}')}\n{text}<|im_end|>\n"
+            for _, _, speaker, text in rows
+        )
+        parts = [part for part in split if part.perspective == chat.perspective]
+        for name in ("text", "messages", "input_ids", "loss_mask"):
+            assert [item for part in parts for item in part[name]] == list(chat[name])
+        assert [text for part in parts for text in trained_on(part)] == trained_on(chat)
+
+
+def test_no_messages_give_no_tokens(spark):
+    schema = "messages array<struct<role: string, name: string, content: string>>"
+    chats = local_table(spark, [[None], [[]]], schema)
+    masked = with_token_masks(chats, tokenizer_file("byte_bpe_50k.tiktoken")).collect()
+    assert [(chat.input_ids, chat.loss_mask) for chat in masked] == [([], [])] * 2
+
+
 def test_job_trains_on_every_turn_exactly_once(spark, tiny_tables):
     turns = load(tiny_tables, "conversations").to_pandas().sort_values("turn")
     spoken = turns[turns.role != "system"].groupby(["conv_id", "role"]).text.agg(list)

@@ -30,14 +30,22 @@ _ENDS = {
 }
 # Words in element names, classes, ids and roles by which sites mark the two kinds of region.
 _ARTICLE_WORDS = set("article articlebody content entry main post story".split())
-_FURNITURE_WORDS = set(
-    "ad ads advert advertisement adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion disqus foot footer form gdpr header login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond search share sharing side sidebar signup social sponsor sponsored subscribe teaser "
+FURNITURE_WORDS = set(
+    "ad advert alert aside banner breadcrumb comment complementary consent contentinfo cookie "
+    "copyright dialog disclaimer discussion disqus foot footer form gdpr header login masthead "
+    "menu modal nav navigation newsletter notice pager pagination popup promo recommended related "
+    "replies reply respond search share sharing side signup social sponsor subscribe teaser "
     "toolbar topbar widget".split()
 )
+# Words that only say how or where a region is laid out, and the endings that a marking word takes.
+_LAYOUT_WORDS = set(
+    "area bar block body bottom box container inner item left list page panel right section site "
+    "slot top wrap wrapper".split()
+)
+_ENDINGS = ("", "s", "ed", "ising", "isement", "isements")
+_FURNITURE_FORMS = {word + end for word in FURNITURE_WORDS for end in (*_ENDINGS, *_LAYOUT_WORDS)}
+# How far a name counts that has other words too. An id often names a topic, as "side-effects" does.
+_MIXED_NAME = {"class": 0.75, "role": 0.75, "itemprop": 0.75, "id": 0.25}
 _STATE_CLASS = re.compile(r"(?<![^\s_-])(?:has|is|no|with|without|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -45,12 +53,13 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """An element. ``cue`` is 1 if it is marked as the article and -1 if as page furniture."""
+    """An element, whether it is marked as the ``article``, and how clearly as ``furniture``."""
 
     tag: str
     parent: Self | None
     depth: int
-    cue: int = 0
+    article: bool = False
+    furniture: float = 0.0
     hidden: bool = False
     in_link: bool = False
 
@@ -101,7 +110,7 @@ class _BlockParser(HTMLParser):
         given, parent = dict(attributes), self.current
         hidden = parent.hidden or tag in _UNSEEN or _is_hidden(given)
         in_link = parent.in_link or (tag == "a" and "href" in given)
-        self.current = Element(tag, parent, parent.depth + 1, _cue(tag, given), hidden, in_link)
+        self.current = Element(tag, parent, parent.depth + 1, *_cues(tag, given), hidden, in_link)
         self.elements.append(self.current)
         self._open[tag] += 1
         if tag in _BLOCK:
@@ -170,9 +179,14 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     )
 
 
-def _cue(tag: str, attributes: dict[str, str | None]) -> int:
-    words = {tag}
-    if attributes and tag not in ("html", "body"):
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
-        words.update(map(str.lower, _WORD.findall(_STATE_CLASS.sub("", names))))
-    return -1 if words & _FURNITURE_WORDS else int(bool(words & _ARTICLE_WORDS))
+def _cues(tag: str, attributes: dict[str, str | None]) -> tuple[bool, float]:
+    article, furniture = tag in _ARTICLE_WORDS, float(tag in FURNITURE_WORDS)
+    for attribute in attributes.keys() & _MIXED_NAME if tag not in ("html", "body") else ():
+        for name in _STATE_CLASS.sub("", attributes[attribute] or "").split():
+            words = set(map(str.lower, _WORD.findall(name)))
+            if words.isdisjoint(_FURNITURE_FORMS):
+                article |= not words.isdisjoint(_ARTICLE_WORDS)
+            else:
+                mixed = words - _FURNITURE_FORMS - _LAYOUT_WORDS - _ARTICLE_WORDS
+                furniture = max(furniture, _MIXED_NAME[attribute] if mixed else 1.0)
+    return article, furniture

@@ -5,6 +5,7 @@ edge from the source or to the sink. Edges between blocks that are adjacent or c
 make it costly to label them differently. The maximum flow then yields the cheapest labelling.
 
 Pages carry no labels, so the classifier learns from the blocks whose markup says what they are.
+Such cues are evidence of bounded weight: enough prose, a headline or its neighbours outvote them.
 """
 
 import math
@@ -29,7 +30,13 @@ from arrears.operators.parallel import spread
 from arrears.sources.scratch import Scratch
 
 # What a block's region adds to its log-odds.
-ARTICLE, UNMARKED, BESIDE_ARTICLE, FURNITURE = 3.0, 0.0, -4.0, -14.0
+ARTICLE, UNMARKED, BESIDE_ARTICLE, FURNITURE = 3.0, 0.0, -4.0, -6.0
+
+# From this strength on, a cue sets an element apart from the prose around it.
+_SET_APART = 0.5
+# What speaks for a container being the heart of its page, in doublings of its prose.
+_AMPLE_PROSE, _TITLE, _HEADING, _ARTICLE_CUE, _FURNITURE_CUE = 10, 4, 2, 3, -4
+_LEAST_FOR_A_HEART = 5
 
 _SMOOTHNESS = 1.5
 _UNITS_PER_LOG_ODDS = 100
@@ -118,7 +125,8 @@ class _Page:
             self._box[element] = element if is_block(element) else self._box[element.parent]
         self._titles = _totals(elements, {e: 1 for e in elements if e.tag == "h1"})
         self._all_prose = _totals(elements, _prose(self.blocks))
-        self._furniture = self._find_furniture(elements)
+        self._doubt = self._weigh_cues(elements)
+        self._furniture = {element for element in elements if self._doubt[element] >= _SET_APART}
         own = _prose(block for block in self.blocks if block.element not in self._furniture)
         prose = _totals(elements, own)
         self._densest = _subtrees(elements, self._find_densest(own, prose))
@@ -131,22 +139,21 @@ class _Page:
 
     def region(self, block: Block) -> float:
         """The log-odds that the markup around the block gives it."""
-        if block.element in self._furniture:
-            return FURNITURE
-        if block.element in self._article:
-            return ARTICLE
-        is_title = self._box[block.element].tag == "h1"
-        return BESIDE_ARTICLE if self._article and not is_title else UNMARKED
+        doubt, is_title = self._doubt[block.element], self._box[block.element].tag == "h1"
+        outside = BESIDE_ARTICLE if self._article and not is_title else UNMARKED
+        place = ARTICLE if block.element in self._article else outside
+        return (1 - doubt) * place + doubt * FURNITURE
 
     def shape(self, block: Block) -> Shape:
         """The block's features, coarse enough that few distinct shapes exist."""
+        doubt = self._doubt[block.element]
         return Shape(
             constant=1.0,
             length=min(max(len(block.text).bit_length() - 6.0, -2.0), 3.0),
             link_share=round(4 * block.link_share) / 4,
             ends_sentence=float(block.text[-1] in ".!?:…。\"”»"),
             heading=float(self._box[block.element].tag in HEADINGS),
-            in_densest_container=float(block.element in self._densest),
+            in_densest_container=(block.element in self._densest) * (1 - doubt),
         )
 
     def smoothness(self) -> Iterator[tuple[int, int, int]]:
@@ -161,20 +168,52 @@ class _Page:
                 yield earlier, number, round(_SMOOTHNESS * closeness * _UNITS_PER_LOG_ODDS)
             last_child[box.parent] = number
 
-    def _find_furniture(self, elements: Sequence[Element]) -> set[Element]:
-        """Marked elements, but not a wrapper of the whole article nor that article's headline."""
-        prose = self._all_prose
-        mains = _totals(elements, {e: 1 for e in elements if e.tag == "main"})
-        marked = {
-            e
-            for e in elements
-            if e.cue < 0 and not mains[e]
-            if not (self._titles[e] and e.tag in ("div", "form") and 2 * prose[e] > prose[None])
-        }
+    def _weigh_cues(self, elements: Sequence[Element]) -> dict[Element | None, float]:
+        """The strongest furniture cue on or around each element, from 0 to 1.
+
+        A cue on what holds the heart of the page says nothing. The article's own header counts
+        half, and not at all against its headings.
+        """
+        prose, void = self._all_prose, _totals(elements, {self._find_heart(elements): 1})
+        void.update(_totals(elements, {e: 1 for e in elements if e.tag == "main"}))
+        headings = {element for element in elements if element.tag in HEADINGS}
+        headed = _totals(elements, dict.fromkeys(headings, 1))
         in_article = _subtrees(elements, {e for e in elements if e.tag in ("article", "main")})
-        heads = {element for element in marked & in_article if self._titles[element]}
-        headlines = _subtrees(elements, {e for e in elements if e.tag in HEADINGS})
-        return _subtrees(elements, marked - heads) | (_subtrees(elements, heads) - headlines)
+        doubt, heads = {None: 0.0}, set()
+        for e in elements:
+            wraps = self._titles[e] and e.tag in ("div", "form") and 2 * prose[e] > prose[None]
+            cue = 0.0 if wraps or e in void else e.furniture
+            if cue and e in in_article and (self._titles[e] or e.tag == "header" and headed[e]):
+                heads.add(e)
+            doubt[e] = max(doubt[e.parent], 0.0 if e in heads else cue)
+        for element in _subtrees(elements, heads) - _subtrees(elements, headings):
+            doubt[element] = max(doubt[element], _SET_APART)
+        return doubt
+
+    def _find_heart(self, elements: Sequence[Element]) -> Element | None:
+        """The container that its prose, its headline and the cues around it speak for most."""
+        cues, marked = {None: 0.0}, {None: False}
+        for e in elements:
+            cues[e], marked[e] = cues[e.parent] + e.furniture, marked[e.parent] or e.article
+        prose, headline = Counter(), Counter()
+        for element, amount in _prose(self.blocks).items():
+            element = self._box[element]
+            worth = _TITLE if element.tag == "h1" else _HEADING * (element.tag in HEADINGS)
+            for _ in range(3):
+                prose[element] += amount
+                headline[element] = max(headline[element], worth)
+                own_header = element.tag == "header" and marked[element]
+                if not element.parent or element.furniture >= _SET_APART and not own_header:
+                    break
+                element = element.parent
+        evidence = {None: _LEAST_FOR_A_HEART} | {
+            e: min(math.log2(1 + amount), _AMPLE_PROSE)
+            + headline[e]
+            + _ARTICLE_CUE * marked[e]
+            + _FURNITURE_CUE * cues[e]
+            for e, amount in prose.items()
+        }
+        return max(evidence, key=evidence.get)
 
     def _find_densest(self, own: Counter, prose: Counter) -> set[Element]:
         """The element with most prose just below it, or its ancestor that adds the headline."""
@@ -197,7 +236,7 @@ class _Page:
     def _find_article(self, elements: list[Element], own: Counter, prose: Counter) -> set[Element]:
         """A mark counts if it lies on, or most closely around, the bulk; not on some teaser."""
         bulk = _totals(elements, own)
-        marked = [e for e in elements if e.cue > 0 and (bulk[e] or prose[e] and self._titles[e])]
+        marked = [e for e in elements if e.article and (bulk[e] or prose[e] and self._titles[e])]
         if articles := {element for element in marked if element.tag == "article"}:
             return articles
         around = [element for element in marked if bulk[element] == bulk[None]]
@@ -205,7 +244,7 @@ class _Page:
         if not around or _subtrees(elements, within).issuperset(own):
             return within
         # Parts of one article often stand side by side, each with a mark.
-        return {e for e in elements if e.cue > 0 and e.parent is around[-1].parent}
+        return {e for e in elements if e.article and e.parent is around[-1].parent}
 
     def _leading_title(self) -> set[Element]:
         """A headline that stands just before the densest container."""

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from arrears.llm.html_blocks import FURNITURE_WORDS
 from arrears.llm.html_extraction import PRIOR_WEIGHTS, fit_block_classifier, main_text
 from arrears.llm.jobs import page_texts
 from arrears.llm.min_cut import source_side
@@ -38,6 +39,16 @@ LAYOUTS = {
     "wrapping form": f"<form><ul>{LINKS}</ul><div>{STORY}</div></form>",
     "article header": f"""<article><header><h1>Title</h1><p>By Ann</header>
         <p>{ONE}<p>Yes.<p>{TWO}<ul>{LINKS}</ul><footer>Filed under: news</footer></article>""",
+    "state in a class": f'<article class="post comments-open">{STORY}</article>',
+    "topic in a class": f'<main><article class="post topic-social">{STORY}</article></main>',
+    "topics in ids": f"""<article><h1>Title</h1><section id="side-effects"><p>{ONE}<p>Yes.</section>
+        <div id="binary-search"><p>{TWO}</div></article>""",
+    "lead in the header": f"""<article><header><h1>Title</h1><p>{ONE}</header>
+        <p>Yes.<p>{TWO}</article>""",
+    "compound names": f"""<article><h1>Title</h1><p>{ONE}<p>Yes.<div class="advertising">{OTHER}
+        </div><p>{TWO}<ol class="commentlist">{f"<li><p>{OTHER}" * 3}</ol></article>""",
+    "endless comments": f"""<div>{STORY}</div>
+        <div id="comments"><h2>Comments</h2>{f"<p>{OTHER}" * 200}</div>""",
     "line breaks": f"<div><ul>{LINKS}</ul></div><div><h1>Title</h1>{ONE}<br><br>Yes.<br> <br>{TWO}",
 }
 
@@ -67,6 +78,29 @@ def test_the_story_is_found_in_any_layout(classifier, layout):
     assert main_text(page) == main_text(page, classifier.weights) == STORY_TEXT
 
 
+@pytest.mark.parametrize("wrapper", ['div class="content-sidebar-wrap"', "form"])
+@pytest.mark.parametrize("holder", ["article", "div"])
+def test_a_wrapper_does_not_condemn_a_story_with_a_lesser_title(classifier, wrapper, holder):
+    story = f"<{holder}>{STORY.replace('h1', 'h2')}</{holder}><aside><p>{OTHER}</aside>"
+    page = f"<body><header><h1>Site</h1></header><{wrapper}>{story}</body>"
+    assert main_text(page) == main_text(page, classifier.weights) == STORY_TEXT
+
+
+@pytest.mark.parametrize("holder", ['article class="{}"', 'div class="post {}-x"', 'div id="{}"'])
+def test_no_single_word_outweighs_a_story(classifier, holder):
+    for word in FURNITURE_WORDS:
+        story = f"<{holder.format(word)}>{STORY}</{holder.split()[0]}>"
+        page = f"<body><nav><ul>{LINKS}</ul></nav>{story}<footer>{OTHER}</footer></body>"
+        assert main_text(page) == main_text(page, classifier.weights) == STORY_TEXT, word
+
+
+def test_furniture_does_not_stand_in_for_a_short_or_absent_story(classifier):
+    around = f'<div class="cookie-notice">{OTHER}</div>{{}}<footer>{OTHER}</footer>'
+    for story, text in (("", ""), ("<article><h1>Hi</h1><p>Yes.</article>", "Hi\n\nYes.")):
+        page = around.format(story)
+        assert main_text(page) == main_text(page, classifier.weights) == text
+
+
 def test_neighbours_keep_a_block_that_alone_would_go():
     link = '<p><a href="/more">the full report</a>'
     assert main_text(f"<div><p>{ONE}{link}<p>{TWO}</div>") == f"{ONE}\n\n{TWO}"

@@ -12,12 +12,13 @@ from arrears.llm.lexical_search import rank_documents
 from arrears.llm.lexicon_training import LexiconTraining, fit_lexicon
 from arrears.llm.mixing import Mixture, mix_sources
 from arrears.llm.near_dedup import jaccard_classes
-from arrears.llm.packing import pack_pieces
+from arrears.llm.packing import assemble_sequences, pack_pieces
 from arrears.llm.sharding import assign_shards
 from arrears.llm.spelling import group_spellings, word_occurrences
 from arrears.llm.token_files import read_token_files, write_token_files
 from arrears.llm.tokens import token_pieces, tokenizer_file
-from arrears.sources.scratch import write_temporary
+from arrears.sources.output import Output
+from arrears.sources.scratch import Scratch, write_temporary
 from arrears.sources.tables import read_table
 
 SEQUENCE_TOKENS = 4096
@@ -30,16 +31,31 @@ MIX_EPOCHS = 2
 TOXIC_SCORE = 0.7
 
 
-def packed_sequences(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+def packed_sequences(
+    spark: SparkSession, tables: str, tokenizers: str | None = None, output: str | None = None
+) -> DataFrame:
     """Pack all documents into sequences of 4,096 tokens; one row per piece, with its place."""
-    return packing_manifest(read_table(spark, tables, "documents", ["doc_id", "text"]), tokenizers)
+    docs = read_table(spark, tables, "documents", ["doc_id", "text"])
+    return packing_manifest(docs, tokenizers, output)
 
 
-def packing_manifest(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Where each piece of these documents goes, with a checksum in place of its ids."""
+def packing_manifest(
+    docs: DataFrame, tokenizers: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Where each piece of these documents goes, with a checksum in place of its ids.
+
+    Given an ``output`` folder, it stores there that ``manifest`` and the ``sequences`` themselves.
+    """
     vocabulary = tokenizer_file("word_bpe_49k.json", tokenizers)
     pieces = token_pieces(docs, vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    if output is None:
+        return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
+    out, packed = Output(docs.sparkSession, output), pack_pieces(pieces, SEQUENCE_TOKENS)
+    with Scratch(out.spark) as scratch:
+        packed = scratch.stage(packed)
+        out.table("sequences", assemble_sequences(packed))
+        return out.table("manifest", packed.drop("ids"))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
@@ -144,4 +160,5 @@ def stored_token_ids(
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+    """A document without an id is in no fold, and so never held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)

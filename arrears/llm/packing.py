@@ -73,7 +73,11 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
 
 def assemble_sequences(packed: DataFrame, key: str = "doc_id") -> DataFrame:
-    """One row per sequence: its ``ids``, and the ``pieces`` that attention must keep apart."""
+    """One row per sequence: its ``ids``, and the ``pieces`` that attention must keep apart.
+
+    Every row is a piece, whether its key is null, repeated or neither; null ids add nothing. Other
+    columns are ignored, and an empty table gives an empty result.
+    """
     piece = F.struct("offset", "length", key, "piece")
     return packed.groupBy("sequence_id").agg(
         F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset) AS ids"),

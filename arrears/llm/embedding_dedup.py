@@ -27,7 +27,6 @@ from arrears.operators.parallel import spread
 from arrears.sources.scratch import Scratch
 
 _VECTORS_PER_STEP = 512
-_CHOICE = "struct(print_low, print_high)"
 _USABLE = (
     "label IS NOT NULL AND exists(vector, x -> x != 0)"
     " AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))"
@@ -51,15 +50,15 @@ def cosine_components(
     vector: str = "embedding",
     label: str | None = "label",
 ) -> DataFrame:
-    """One row per integer key: ``n_links``, ``component_id`` and whether it is ``kept``.
+    """For every row: its integer key, ``n_links``, ``component_id`` and whether it is ``kept``.
 
     Vectors of one ``label`` and length are linked if their cosine, in double precision, reaches
     the threshold; None compares across labels. ``n_links`` counts the other vectors linked
     directly, copies included. ``component_id`` is the least key reachable by links, and that
     vector is the one kept. A row links with nothing if its label is null or its vector is null,
-    empty, zero or holds a null or non-finite number. Rows that repeat a key are one vector, that
-    with the greatest hash; rows without a key are left out. Other columns are ignored, and an
-    empty table gives an empty result.
+    empty, zero or holds a null or non-finite number. Rows with a null or repeated key are compared
+    and returned like any other; a null key comes last, and all rows of a component that have its
+    least key are kept. Other columns are ignored, and an empty table gives an empty result.
     """
     if not (0 < search.threshold <= 1 and 0 < search.recall < 1):
         raise InputError("the threshold and the recall must lie between 0 and 1")
@@ -70,22 +69,24 @@ def cosine_components(
         "print_high": f"if({_USABLE}, xxhash64(1, label, vector), NULL)",
         "print_low": "xxhash64(2, vector, label)",
     }
-    described = project(given.where("id IS NOT NULL"), ["id"], facts)
-    rows = aggregate(described, ["id"], {name: f"max_by({name}, {_CHOICE})" for name in facts})
+    rows = project(given, ["id"], facts)
     # Angles are a metric, so vectors within half the angle from a third are linked.
     close = math.sqrt((1 + search.threshold) / 2) + ROUNDING
     similarity = Similarity(_cosines, search.threshold, close)
     with Scratch(vectors.sparkSession) as scratch:
         nodes = scratch.stage(collapse_copies(rows, ["size", "payload"]))
         entries = scratch.stage(_filter_entries(nodes, search))
-        payloads = nodes.select("node", "payload")
-        links = verify_buckets(scratch, entries, payloads, similarity, search.tiling)
+
+        def payloads_of(wanted: DataFrame) -> DataFrame:
+            return nodes.join(wanted, "node", "left_semi").select("node", "payload")
+
+        links = verify_buckets(scratch, entries, payloads_of, similarity, search.tiling)
         components = classes_of(scratch, rows, nodes, links)
     return components.select(
         F.col("id").alias(key),
         "n_links",
         F.expr("root AS component_id"),
-        F.expr("id = root AS kept"),
+        F.expr("id <=> root AS kept"),
     )
 
 
@@ -96,7 +97,8 @@ def _filter_entries(nodes: DataFrame, search: CapSearch) -> DataFrame:
     )
     schema = "scope long, node long, weight long, size long, filter long"
     decoded = scoped.mapInArrow(lambda batches: _decode(batches, search), schema)
-    return decoded.selectExpr("xxhash64(scope, filter) AS bucket", "node", "weight", "size")
+    bucket = "xxhash64(scope, filter) AS bucket"
+    return decoded.selectExpr(bucket, "node", "weight", "size", "false AS passive")
 
 
 def _decode(batches: Iterator[pa.RecordBatch], search: CapSearch) -> Iterator[pa.RecordBatch]:

@@ -5,6 +5,7 @@ are then gathered in *cells*: a node's cell is named after the least hash among
 shares a bucket with, which is nearly always the same for a group of near copies. A node is a
 member of its own cell and a guest in every higher cell that it shares a bucket with. Comparing
 each cell's members with each other and with its guests covers every candidate pair exactly once.
+*Passive* nodes are known not to link with each other; they have no cell, and are only ever guests.
 
 A large cell is cut into blocks, and each pair of blocks is a *tile* of bounded size. A tile
 returns one row per node, with its number of links there and the least node it is connected to.
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from arrears.functions.sql import first_match
 from arrears.llm.components import component_roots, local_roots
 from arrears.llm.frames import broadcast_if_small, look_up, per_group
-from arrears.operators.columns import aggregate
+from arrears.operators.columns import aggregate, with_columns
 from arrears.sources.scratch import Scratch
 
 FINGERPRINT = ["print_high", "print_low"]
@@ -60,38 +61,40 @@ class Tiling:
 
 
 def collapse_copies(rows: DataFrame, shared: Sequence[str]) -> DataFrame:
-    """One node per fingerprint: its least id as ``node``, its ``weight``, and what copies share."""
+    """Per fingerprint: a ``node`` number, its ``weight``, ``least`` id and one copy's columns.
+
+    Ids may be null or repeated, so they cannot name nodes. The result must be stored to be used.
+    """
+    figures = F.min("id").alias("least"), F.count("*").alias("weight")
     return (
-        rows.dropna(subset=["id", *FINGERPRINT])
+        rows.dropna(subset=FINGERPRINT)
         .groupBy(FINGERPRINT)
-        .agg(
-            F.min("id").alias("node"),
-            F.count("*").alias("weight"),
-            *(F.min_by(name, "id").alias(name) for name in shared),
-        )
+        .agg(*figures, F.first(F.struct(*shared)).alias("copy"))
+        .select(F.monotonically_increasing_id().alias("node"), "*", "copy.*")
+        .drop("copy")
     )
 
 
 def verify_buckets(
     scratch: Scratch,
     entries: DataFrame,
-    payloads: DataFrame,
+    payloads_of: Callable[[DataFrame], DataFrame],
     similarity: Similarity,
     tiling: Tiling,
 ) -> DataFrame:
     """Compare all nodes that share a bucket; rows of (node, n_links, root) that add up per node.
 
-    ``entries`` is a stored table of (bucket, node, weight, size), and ``payloads`` gives each
-    node's ``payload`` of that many bytes. A link counts as much as the other node weighs.
+    ``entries`` is a stored table of (bucket, node, weight, size, passive). ``payloads_of`` gives
+    the nodes in a stored table their ``payload`` of that many bytes. A link counts as much as the
+    other node weighs.
     """
     visits = scratch.stage(_visits(scratch, entries))
+    payloads = scratch.stage(payloads_of(visits.select("node")))
     blocks = scratch.stage(_blocks(visits, tiling))
     crowd = blocks.where(f"core_start >= {_CROWDED_BLOCKS} AND block < core_start")
     if not crowd.count():
         return scratch.stage(_compare_blocks(blocks, payloads, similarity))
 
-    members = visits.where(f"role = {_MEMBER}").select("node")
-    payloads = scratch.stage(payloads.join(broadcast_if_small(members), "node"))
     core = scratch.stage(_cores(payloads.join(broadcast_if_small(crowd), "node"), similarity))
     marks = broadcast_if_small(core.selectExpr("cell", "node", f"{_CORE} AS mark"))
     recast = visits.join(marks, ["cell", "node"], "left").withColumn("role", F.nvl("mark", "role"))
@@ -102,42 +105,44 @@ def verify_buckets(
 
 
 def classes_of(scratch: Scratch, rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Each row's id, its ``n_links`` to other rows, copies included, and the least id reachable."""
+    """Add each row's ``n_links``, copies included, and as ``root`` the least id reachable."""
     roots = component_roots(scratch, links.where("root < node").select("node", "root"))
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("degree"))
-    classes = (
+    linked = scratch.stage(
         nodes.join(degrees.join(roots, "node", "left"), "node", "left")
         .where("weight > 1 OR degree > 0")
         .selectExpr(
-            *FINGERPRINT,
+            *(*FINGERPRINT, "least"),
             "weight - 1 + coalesce(degree, 0) AS n_links",
-            "coalesce(root, node) AS root",
+            "coalesce(root, node) AS component",
         )
     )
-    found = look_up(rows.select("id", *FINGERPRINT), classes, FINGERPRINT, "id")
-    return found.selectExpr("id", "coalesce(n_links, 0) AS n_links", "coalesce(root, id) AS root")
+    firsts = linked.groupBy("component").agg(F.min("least").alias("root"))
+    classes = look_up(linked, firsts, ["component"], FINGERPRINT[0]).drop("component", "least")
+    found = look_up(rows, classes, FINGERPRINT, "id")
+    return with_columns(found, {"n_links": "coalesce(n_links, 0)", "root": "coalesce(root, id)"})
 
 
 def _visits(scratch: Scratch, entries: DataFrame) -> DataFrame:
     """(cell, node, weight, size, role) for every cell in which a node must be compared."""
-    buckets = entries.groupBy("bucket").agg(
-        F.min(F.xxhash64("node")).alias("first"), F.count("*").alias("nodes")
-    )
-    shared = buckets.where("nodes > 1").drop("nodes")
+    figures = {"first": "min(if(passive, NULL, xxhash64(node)))", "nodes": "count(*)"}
+    buckets = aggregate(entries, ["bucket"], figures)
+    shared = buckets.where("nodes > 1 AND first IS NOT NULL").drop("nodes")
+    home = F.when(~F.col("passive"), F.min("first").over(Window.partitionBy("node")))
     placed = scratch.stage(
         look_up(entries, shared, ["bucket"], "node")
         .where("first IS NOT NULL")
-        .withColumn("home", F.min("first").over(Window.partitionBy("node")))
+        .withColumn("home", home)
         .drop("first")
     )
     # The larger a bucket, the smaller its least hash, and the fewer cells can lie below that.
-    cells = placed.groupBy("bucket").agg(F.collect_set("home").alias("cells"))
+    cells = aggregate(placed, ["bucket"], {"cells": "collect_set(home)", "met": "bool_or(passive)"})
     return (
-        look_up(placed, cells.where("size(cells) > 1"), ["bucket"], "node")
+        look_up(placed, cells.where("size(cells) > 1 OR met"), ["bucket"], "node")
         .groupBy("node", "weight", "size", "home")
         .agg(F.flatten(F.collect_list("cells")).alias("cells"))
         .withColumn("cell", F.expr("explode(array_union(cells, array(home)))"))
-        .where("cell >= home")
+        .where("cell >= coalesce(home, cell)")
         .withColumn("role", F.expr(f"if(cell = home, {_MEMBER}, {_GUEST})"))
         .drop("cells", "home")
     )

@@ -5,6 +5,9 @@ stored as its leaves in sorted order, where each node of the prefix trie is a ru
 All trees ascend together from the full label, one level at a time, until the recall that is
 estimated for the corpus's own similar pairs reaches the target. Documents under one trie node at
 that depth are candidates, and their whole shingle sets decide.
+
+Texts that merely share a template crowd the same trie nodes at any depth. Among these, an exact
+filter on their rarest shingles thins out the candidates before any text is compared.
 """
 
 import math
@@ -20,7 +23,6 @@ from pyspark.sql import functions as F
 
 from arrears.errors import InputError
 from arrears.functions.hashing import SEED
-from arrears.functions.sql import quote
 from arrears.llm.arrays import lists_of, offsets_of, struct_of
 from arrears.llm.frames import broadcast_if_small, column, per_text, pick, with_fields
 from arrears.llm.linking import (
@@ -31,10 +33,13 @@ from arrears.llm.linking import (
     collapse_copies,
     verify_buckets,
 )
+from arrears.llm.prefix_filter import thin_out
 from arrears.llm.shingles import BLOCK_BYTES, LEVELS, jaccard, minhash_labels, shingle_hashes
+from arrears.operators.columns import aggregate
 from arrears.operators.parallel import spread
 from arrears.sources.scratch import Scratch, stage
 
+_HANDLE = ["handle_key", "handle_text"]
 _SKETCH = "struct<print_high: long, print_low: long, labels: array<long>>"
 _LEAVES = "tree int, label long, node long, weight long, size long, neighbour long, matched long"
 
@@ -91,54 +96,63 @@ class LshForest:
 def jaccard_classes(
     docs: DataFrame, forest: LshForest = LshForest(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """One row per integer key: ``n_links``, ``class_id`` and whether it is ``kept``.
+    """For every row: its integer key, ``n_links``, ``class_id`` and whether it is ``kept``.
 
     Two documents are linked if their shingle sets reach the threshold; a tie with it links.
     ``n_links`` counts the other documents linked directly, copies included. ``class_id`` is the
     least key reachable by links, and that document is the one kept. Texts are read whole. One
     shorter than a shingle links only to the same words, and null, empty and blank texts link to
-    each other. Rows that repeat a key are one document, with the text of the greatest hash; rows
-    without a key are left out. Other columns are ignored; an empty table gives an empty result.
+    each other. Rows with a null or repeated key are compared and returned like any other; a null
+    key comes last, and all rows of a class that have its least key are kept. Other columns are
+    ignored, and an empty table gives an empty result.
     """
     # The Jaccard distance is a metric, so texts within half of it from a third are linked.
     classes = _join(docs, forest, key, text, close=(1 + forest.threshold) / 2 + ROUNDING)
-    return classes.select(
-        F.col("id").alias(key), "n_links", F.expr("root AS class_id"), F.expr("id = root AS kept")
-    )
+    kept = F.expr("id <=> root AS kept")
+    return classes.select(F.col("id").alias(key), "n_links", F.expr("root AS class_id"), kept)
 
 
 def drop_near_copies(
     docs: DataFrame, forest: LshForest = LshForest(), key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
-    """The documents that ``jaccard_classes`` keeps, with all their columns.
-
-    Rows that repeat a key stay or go together, and rows without a key stay.
-    """
+    """The documents that ``jaccard_classes`` keeps, with all their columns."""
     # Links need not be counted here, so two texts that are linked to a third are not compared.
     classes = _join(docs, forest, key, text, close=forest.threshold)
-    dropped = stage(classes.where("id != root").select("id"))
-    return docs.join(broadcast_if_small(dropped), dropped["id"] == docs[quote(key)], "left_anti")
+    dropped = stage(classes.where("NOT id <=> root").select(_HANDLE).distinct())
+    same = [dropped[name] == own for name, own in _handle(key, text).items()]
+    return docs.join(broadcast_if_small(dropped), same, "left_anti")
+
+
+def _handle(key: str, text: str) -> dict[str, Column]:
+    """Two numbers that find a row again in any scan, and that only identical rows share."""
+    number = column(key).cast("long")
+    parts = F.coalesce(number, F.lit(0)), F.xxhash64(column(text), number)
+    return dict(zip(_HANDLE, parts, strict=True))
 
 
 def _join(docs: DataFrame, forest: LshForest, key: str, text: str, close: float) -> DataFrame:
-    texts = pick(docs, id=column(key).cast("long"), text=F.coalesce(column(text), F.lit("")))
-    texts = texts.where("id IS NOT NULL").withColumn("version", F.xxhash64("text"))
+    filled = F.coalesce(column(text), F.lit(""))
+    texts = pick(docs, id=column(key).cast("long"), text=filled, **_handle(key, text))
     sized = spread(texts).withColumn("size", F.octet_length("text").cast("long"))
-    sketch = F.struct("version", "size", "print_high", "print_low", "labels")
-    rows = stage(
-        with_fields(sized, forest.sketch("text"))
-        .groupBy("id")
-        .agg(F.max_by(sketch, "version").alias("sketch"), F.count("*").alias("repeats"))
-        .select("id", "repeats", "sketch.*")
-    )
+    rows = stage(with_fields(sized, forest.sketch("text")).drop("text"))
     similarity = Similarity(partial(jaccard, width=forest.shingle_words), forest.threshold, close)
     with Scratch(docs.sparkSession) as scratch:
-        nodes = scratch.stage(collapse_copies(rows, ["size", "labels"]))
+        nodes = scratch.stage(collapse_copies(rows, ["size", "labels", *_HANDLE]))
+
+        def texts_of(wanted: DataFrame) -> DataFrame:
+            handles = nodes.join(wanted, "node", "left_semi").select("node", *_HANDLE)
+            found = texts.join(broadcast_if_small(scratch.stage(handles)), _HANDLE)
+            return found.selectExpr("node", "text AS payload").dropDuplicates(["node"])
+
         leaves = scratch.stage(_crowded_leaves(nodes, forest.safe_depth))
         depth = forest.ascend(_neighbour_agreement(leaves, nodes))
-        bucket = F.xxhash64("tree", F.shiftrightunsigned("label", 8 * (LEVELS - depth)))
-        entries = leaves.select(bucket.alias("bucket"), "node", "weight", "size")
-        links = verify_buckets(scratch, entries, _payloads(texts, rows), similarity, forest.tiling)
+        bucket = f"xxhash64(tree, shiftrightunsigned(label, {8 * (LEVELS - depth)})) AS bucket"
+        entries = leaves.selectExpr(bucket, "node", "weight", "size", "false AS passive")
+        crowd = scratch.stage(_loose_crowds(entries, nodes, forest))
+        if not crowd.isEmpty():
+            rules = forest.threshold, forest.shingle_words
+            entries = thin_out(scratch, entries, crowd, texts_of(crowd), *rules)
+        links = verify_buckets(scratch, entries, texts_of, similarity, forest.tiling)
         return classes_of(scratch, rows, nodes, links)
 
 
@@ -176,19 +190,27 @@ def _neighbour_agreement(leaves: DataFrame, nodes: DataFrame) -> dict[int, int]:
     """Pair every node with its loosest neighbour, and count pairs by equal MinHash values."""
     loosest = F.min(F.struct("matched", "neighbour"))["neighbour"].alias("neighbour")
     pairs = leaves.where("neighbour IS NOT NULL").groupBy("node").agg(loosest)
+    return dict(_with_agreement(pairs, nodes).groupBy("agreed").count().collect())
+
+
+def _loose_crowds(entries: DataFrame, nodes: DataFrame, forest: LshForest) -> DataFrame:
+    """(node, weight, size) of those in a crowded bucket whose two sampled members seem unlinked.
+
+    The sample only decides which nodes are worth filtering; no link depends on it.
+    """
+    ends = {"node": "min_by", "neighbour": "max_by"}
+    figures = {name: f"{end}(node, xxhash64(bucket, node))" for name, end in ends.items()}
+    buckets = aggregate(entries, ["bucket"], {**figures, "members": "count(*)"})
+    pairs = _with_agreement(buckets.where(f"members > {forest.tiling.nodes // 4}"), nodes)
+    loose = pairs.where(F.col("agreed") < forest.threshold * forest.trees * LEVELS)
+    return entries.join(loose, "bucket", "left_semi").select("node", "weight", "size").distinct()
+
+
+def _with_agreement(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add ``agreed``, the MinHash values that a node and its neighbour have in common."""
     both = pairs.join(nodes.select("node", "labels"), "node").join(
         nodes.selectExpr("node AS neighbour", "labels AS others"), "neighbour"
     )
     equal = " + ".join(f"int(shiftright(a ^ b, {8 * level}) & 255 = 0)" for level in range(LEVELS))
     agreed = f"aggregate(zip_with(labels, others, (a, b) -> {equal}), 0, (sum, n) -> sum + n)"
-    return dict(both.groupBy(F.expr(agreed)).count().collect())
-
-
-def _payloads(texts: DataFrame, rows: DataFrame) -> DataFrame:
-    """The one text of every id. Only the texts of repeated ids are shuffled to choose it."""
-    repeated = rows.where("repeats > 1").select("id", "version")
-    if repeated.count():
-        repeated = broadcast_if_small(repeated)
-        chosen = texts.join(repeated, repeated.columns, "left_semi").dropDuplicates(["id"])
-        texts = texts.join(repeated, "id", "left_anti").unionByName(chosen)
-    return texts.selectExpr("id AS node", "text AS payload")
+    return both.withColumn("agreed", F.expr(agreed))

@@ -1,6 +1,7 @@
 """Helpers for the corpus tests. All their texts are made up."""
 
 from itertools import combinations
+from operator import eq
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -21,18 +22,28 @@ def with_clashing_columns(rows):
     return rows.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
 
-def brute_force_classes(items, linked):
-    """(key, n_links, least key reachable, kept) for a mapping, by comparing all pairs."""
-    n_links, groups = dict.fromkeys(items, 0), {key: {key} for key in items}
-    for a, b in combinations(items, 2):
+def brute_force_classes(rows, linked):
+    """(key, n_links, least key reachable, kept) for rows of (key, item), by comparing all pairs."""
+    keys, items = zip(*rows)
+    n_links, groups = [0] * len(keys), {row: {row} for row in range(len(keys))}
+    for a, b in combinations(range(len(keys)), 2):
         if linked(items[a], items[b]):
             n_links[a] += 1
             n_links[b] += 1
             if groups[a] is not groups[b]:
                 groups |= dict.fromkeys(joined := groups[a] | groups[b], joined)
-    return sorted((key, n_links[key], min(groups[key]), key == min(groups[key])) for key in items)
+    least = [min((keys[row] for row in group), key=nulls_last) for group in groups.values()]
+    return in_order(zip(keys, n_links, least, map(eq, keys, least)))
+
+
+def nulls_last(value):
+    return value is None, value
+
+
+def in_order(rows):
+    return sorted(map(tuple, rows), key=lambda row: list(map(nulls_last, row)))
 
 
 def sorted_tuples(result):
-    """The rows of a DataFrame without nulls, in order."""
-    return sorted(map(tuple, result.collect()))
+    """The rows of a DataFrame, in order."""
+    return in_order(result.collect())

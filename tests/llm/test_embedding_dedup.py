@@ -1,6 +1,7 @@
 from math import inf, nan, sqrt
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from arrears.llm.cap_filters import CapFilters, unit
@@ -9,7 +10,7 @@ from arrears.llm.jobs import embedding_duplicates
 from arrears.llm.linking import Tiling
 from arrears.sources.tables import local_table
 from tests.llm.support import brute_force_classes, sorted_tuples, with_clashing_columns
-from tests.support import load
+from tests.support import load, write_parts
 
 SCHEMA = "vec_id bigint, embedding array<double>, label int"
 
@@ -20,7 +21,7 @@ def true_components(rows):
         usable = label is not None and np.isfinite(numbers).all() and numbers.any()
         return usable and ((label, len(numbers)), numbers / np.linalg.norm(numbers))
 
-    items = {key: direction(vector, label) for key, vector, label in rows}
+    items = [(key, direction(vector, label)) for key, vector, label in rows]
     return brute_force_classes(items, lambda a, b: a and b and a[0] == b[0] and a[1] @ b[1] >= 0.98)
 
 
@@ -60,7 +61,8 @@ def test_components_equal_brute_force_with_a_hot_group(spark, small_pieces):
     labelled += [(centre.tolist(), label) for label in (2, 2, 3, None, None)]
     labelled += [(odd, 1) for odd in (None, [], [0, 0], [1, None], [1, nan], [1, inf])] * 2
     rows = [(key, *row) for key, row in zip(random.permutation(len(labelled)).tolist(), labelled)]
-    table = local_table(spark, [*rows, rows[0], (None, *labelled[0])], SCHEMA)
+    rows += [rows[0], (None, *labelled[0]), (None, [1.0], 1), (0, [1.0], 7), (999, [2.0], 7)]
+    table = local_table(spark, rows, SCHEMA)
     found = cosine_components(with_clashing_columns(table), CapSearch(tiling=Tiling(nodes=16)))
     assert sorted_tuples(found) == true_components(rows)
 
@@ -69,6 +71,21 @@ def test_an_empty_table_has_no_components(spark):
     assert cosine_components(local_table(spark, [], SCHEMA), label=None).isEmpty()
 
 
-def test_job_equals_brute_force(spark, tiny_tables):
-    rows = [tuple(row.values()) for row in load(tiny_tables, "embeddings").to_pylist()]
-    assert sorted_tuples(embedding_duplicates(spark, tiny_tables)) == true_components(rows)
+def test_a_cosine_exactly_on_the_threshold_links(spark):
+    # Both long vectors have the length 50, so their cosines with the first are 49/50 and 48/50.
+    vectors = [[1, 0, 0, 0], [49, 9, 3, 3], [48, -14, 0, 0]]
+    table = local_table(spark, [(key, own, 1) for key, own in enumerate(vectors)], SCHEMA)
+    assert [n_links for _, n_links, *_ in sorted_tuples(cosine_components(table))] == [1, 1, 0]
+
+
+def test_job_finds_planted_near_copies(spark, tiny_tables, tmp_path):
+    table, random = load(tiny_tables, "embeddings"), np.random.default_rng(0)
+    rows = table.to_pylist()
+    for number, row in enumerate(rows[:40]):
+        vector = np.array(row["embedding"])
+        moved = vector + unit(random.standard_normal(len(vector))) * np.linalg.norm(vector) / 8
+        rows.append(row | {"vec_id": 10**6 + number, "embedding": moved.tolist()})
+    write_parts(pa.Table.from_pylist(rows, table.schema), tmp_path, "embeddings")
+    expected = true_components(row.values() for row in load(tmp_path, "embeddings").to_pylist())
+    assert sorted_tuples(embedding_duplicates(spark, str(tmp_path))) == expected
+    assert sum(not kept for *_, kept in expected) == 40

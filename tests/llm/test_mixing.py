@@ -1,7 +1,8 @@
 from collections import Counter
-from itertools import cycle
+from itertools import cycle, islice
 
 import pytest
+from pyspark.sql import functions as F
 
 from arrears.errors import InputError
 from arrears.llm.jobs import source_mix
@@ -60,6 +61,18 @@ def test_mix_is_exact_and_its_documents_agree(spark, small_pieces, nothing_broad
     assert taken == Counter({account[0]: account[-1] for account in accounts})
 
 
+def test_the_cut_falls_where_walking_the_shuffled_sources_ends(spark, small_pieces):
+    rows = [(key, prose(1 + key % 17, key), "abc"[key % 7 % 3]) for key in range(150)]
+    docs = local_table(spark, rows, SCHEMA)
+    shuffled = docs.orderBy(F.xxhash64(F.lit("mixture 42"), "doc_id")).collect()
+    expected = Counter()
+    for source, target in targets_by_resharing(rows).items():
+        words = (key for key, text, own in shuffled if own == source for _ in text.split())
+        expected.update(islice(cycle(words), int(target + 0.5)))
+    accounts = mix_sources(docs, (5, 2, 1), 1.5, 2).accounts().collect()
+    assert Counter({row.doc_id: row.taken for row in accounts}) == expected
+
+
 def test_named_weights_and_rows_that_share_a_key(spark):
     rows = [(None, "a b c d", None), (None, "a b c d", None), (1, "e f", "x"), (2, "g h", "other")]
     mixed = mix_sources(local_table(spark, rows, SCHEMA), {None: 2, "x": 1}, total_share=1.5)

@@ -30,7 +30,7 @@ def similarity(a, b):
 
 
 def true_classes(rows):
-    sets = {key: set(map(hash, shingle_set(text))) for key, text in rows}
+    sets = [(key, set(map(hash, shingle_set(text)))) for key, text in rows]
     return brute_force_classes(sets, lambda a, b: similarity(a, b) >= 0.8)
 
 
@@ -76,7 +76,8 @@ def test_classes_equal_brute_force_with_a_hot_group(spark, small_pieces, nothing
     texts += [long, edited(long, 500, 0), f"{long} {prose(20_000, 3)}", base.upper()]
     texts += [None, "", " \n", "too short", "Too  short", "too short too"]
     rows = list(zip(np.random.default_rng(0).permutation(len(texts)).tolist(), texts))
-    docs = with_clashing_columns(local_table(spark, [*rows, rows[0], (None, base)], SCHEMA))
+    rows += [rows[0], (None, base), (None, prose(50, 7)), (0, prose(99, 8)), (999, prose(100, 8))]
+    docs = with_clashing_columns(local_table(spark, rows, SCHEMA))
     classes = jaccard_classes(docs, LshForest(tiling=Tiling(nodes=16)))
     assert sorted_tuples(classes) == true_classes(rows)
 
@@ -97,6 +98,36 @@ def test_a_tight_group_is_counted_without_comparing_its_pairs(spark, monkeypatch
     assert n_compared == [0, 0]
 
 
+def templated(n_docs):
+    """Texts that share only a template, at a similarity of 0.68; every tenth has a near copy."""
+    texts = [f"{prose(174, 0)} {prose(40, seed)}" for seed in range(1, n_docs + 1)]
+    return list(enumerate(texts + [f"{text} again" for text in texts[::10]]))
+
+
+def test_texts_that_only_share_a_template_are_not_compared(spark, monkeypatch):
+    per_group, sent = linking.per_group, []
+
+    def measuring(tiles, *arguments):
+        sent.append(tiles.count())
+        return per_group(tiles, *arguments)
+
+    monkeypatch.setattr(linking, "per_group", measuring)
+    rows = templated(600)
+    assert sorted_tuples(jaccard_classes(local_table(spark, rows, SCHEMA))) == true_classes(rows)
+    assert sent == [2 * 60]
+
+
+def test_the_filter_on_a_crowd_loses_no_link(spark):
+    # Own parts of 0 to 59 words: the short ones link with each other and with some longer ones.
+    rows = templated(60) + [(100 + n, f"{prose(174, 0)} {prose(n, 100 + n)}") for n in range(60)]
+    classes = jaccard_classes(local_table(spark, rows, SCHEMA), LshForest(tiling=Tiling(nodes=64)))
+    assert sorted_tuples(classes) == true_classes(rows)
+
+
+def test_an_empty_table_has_no_classes(spark):
+    assert jaccard_classes(local_table(spark, [], SCHEMA)).isEmpty()
+
+
 def test_components_of_long_paths_and_hubs(spark):
     random = np.random.default_rng(0)
     path = random.permutation(40)

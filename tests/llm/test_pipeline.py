@@ -1,7 +1,11 @@
+import zlib
+
+import pandas as pd
 import pytest
 
 import corpus_pipeline
-from arrears.sources.scratch import stage
+from arrears.sources import files
+from arrears.sources.scratch import shared_folder, stage
 from arrears.sources.tables import local_table
 from tests.llm.support import prose, with_clashing_columns
 from tests.support import load
@@ -68,8 +72,15 @@ def test_a_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, name, exp
     assert sorted(result.doc_id.fillna(-1)) == expected
 
 
-def test_run_packs_distinct_documents(spark, tiny_tables):
-    packed = corpus_pipeline.run(spark, tiny_tables).toPandas()
+def test_run_stores_sequences_of_distinct_documents(spark, tiny_tables, tmp_path):
+    before = set(files.list_names(spark, shared_folder(spark)))
+    packed = corpus_pipeline.run(spark, tiny_tables, str(tmp_path)).toPandas()
+    assert len(set(files.list_names(spark, shared_folder(spark))) - before) == 1
+    ids = pd.read_parquet(tmp_path / "sequences").set_index("sequence_id").ids
+    assert ids.map(len).sum() == 4 * packed.length.sum()
+    for piece in packed.itertuples():
+        own = ids[piece.sequence_id][4 * piece.offset : 4 * (piece.offset + piece.length)]
+        assert zlib.crc32(own) == piece.ids_crc32
     docs = load(tiny_tables, "documents").to_pandas()
     taken = docs[docs.doc_id.isin(packed.doc_id)]
     assert taken.text.is_unique and len(taken) > len(docs) / 2

@@ -1,30 +1,10 @@
 """Results must not change when shuffle output vanishes mid-job, as it does with an executor."""
 
-from concurrent.futures import ThreadPoolExecutor, wait
-
 import pytest
 
 import corpus_pipeline
 from arrears.llm import jobs
-
-SECONDS_BETWEEN_LOSSES = 0.5
-
-
-def despite_losses(spark, work):
-    """What ``work`` returns while all shuffle output keeps being lost, at most once in a job."""
-    status = spark.sparkContext.statusTracker()
-    outputs = spark._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
-    struck = set()
-    with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(work)
-        while wait([running], 0.02).not_done:
-            active = status.getActiveJobsIds()
-            if active and struck.isdisjoint(active):
-                outputs.removeOutputsOnHost(spark.conf.get("spark.driver.host"))
-                struck.update(active, status.getActiveJobsIds())
-                wait([running], SECONDS_BETWEEN_LOSSES)
-    assert struck
-    return running.result()
+from tests.support import despite_losses
 
 
 def test_lost_output_is_computed_again(spark):
@@ -41,7 +21,11 @@ def test_lost_output_is_computed_again(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [jobs.stratified_shards, jobs.embedding_duplicates, jobs.rotated_chats]
+    "job",
+    [
+        *(jobs.stratified_shards, jobs.embedding_duplicates, jobs.rotated_chats),
+        *(jobs.benchmark_matches, jobs.spelling_variants, jobs.stored_token_ids),
+    ],
 )
 def test_job_gives_the_same_rows(spark, tiny_tables, small_pieces, job):
     def rows():

@@ -7,13 +7,15 @@ Every stage reads texts of any length whole and turns an empty table into an emp
 columns, whatever their names, pass through to the last stage, which ignores them.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from arrears.llm.exact_dedup import drop_copies
 from arrears.llm.jobs import packing_manifest, training_mixture
 from arrears.llm.language_id import fit_language_model
 from arrears.llm.near_dedup import drop_near_copies
-from arrears.sources.scratch import Scratch, stage
+from arrears.sources.scratch import Scratch, releasing, stage
 from arrears.sources.tables import read_table
 
 # Low enough for a text that mixes several known languages in equal parts.
@@ -41,8 +43,8 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group linked by five-word shingles with a Jaccard of 0.8.
 
-    A tie with the threshold links, and null, empty and blank texts are one group. Rows that
-    repeat an id stay or go together, and rows with a null id stay.
+    A tie with the threshold links, and null, empty and blank texts are one group. A null id
+    comes last, and all rows of a group that have its smallest id stay.
     """
     return drop_near_copies(docs)
 
@@ -57,13 +59,15 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return training_mixture(docs).documents()
 
 
-def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def pack_sequences(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, output: str | None = None
+) -> DataFrame:
     """Place every piece of every row, repeats included, in a sequence of 4,096 tokens.
 
     A null or empty text is its end-of-document token alone, and only a text longer than a
     sequence is cut. A null id stays null. Pieces of equal length may stand in either order.
     """
-    return packing_manifest(docs)
+    return packing_manifest(docs, output=output)
 
 
 STAGES = [
@@ -75,11 +79,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` in a folder, and return the last one's result."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` in a folder, and return the last one's result.
+
+    Given an ``output`` folder, the training ``sequences`` and their ``manifest`` are stored there.
+    Whatever a stage needed is released as soon as its result is written.
+    """
     docs = read_table(spark, sf_dir, "documents", ["doc_id", "text", "lang", "source"])
-    *earlier, (_, last) = STAGES
-    with Scratch(spark) as scratch:
-        for _, apply in earlier:
-            docs = scratch.stage(apply(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir))
+    *earlier, last = (apply for _, apply in STAGES)
+    with Scratch(spark) as results:
+        for apply in (*earlier, partial(last, output=output)):
+            with releasing(spark):
+                docs = results.stage(apply(spark, docs, sf_dir))
+            results.release(keep_last=1)
+        return stage(docs)

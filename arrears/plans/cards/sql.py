@@ -233,3 +233,18 @@ WITH nodes AS (
 SELECT feature, row_number() OVER (ORDER BY importance DESC, feature)::INT AS rank, n_splits,
     importance
 FROM features"""
+
+_MONTHS_SIDE_BY_SIDE = ", ".join(
+    f"any_value({figure}) FILTER (months_balance = {month}) AS {name}"
+    for figure, names in (("status", CARD_STATUSES), ("bill", CARD_BILLS), ("paid", CARD_PAYMENTS))
+    for month, name in enumerate(names, start=-6)
+)
+SIX_MONTH_HISTORIES_SQL = f"""
+SELECT sk_id_curr, max(limits) AS limit_bal, {_MONTHS_SIDE_BY_SIDE} FROM (
+    SELECT sk_id_curr, months_balance, ceil(max(sk_dpd) / 30)::INT AS status,
+        sum(amt_balance) FILTER (isfinite(amt_balance)) AS bill,
+        sum(amt_payment_current) FILTER (isfinite(amt_payment_current)) AS paid,
+        sum(amt_credit_limit_actual) FILTER (isfinite(amt_credit_limit_actual)) AS limits
+    FROM (SELECT DISTINCT * FROM credit_card_balance WHERE months_balance BETWEEN -6 AND -1)
+    GROUP BY ALL
+) GROUP BY sk_id_curr"""

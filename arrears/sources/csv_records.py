@@ -13,10 +13,10 @@ from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 from arrears.errors import InputError
-from arrears.functions.sql import first_match, literal, over, quote
+from arrears.functions.sql import array_of, first_match, literal, named, over, quote
 from arrears.operators.columns import aggregate, project, with_columns
 from arrears.operators.joins import lookup_join
 from arrears.sources.quote_parity import RUNNING, RUNNING_TYPE, running_counts
@@ -183,11 +183,20 @@ def _require_well_formed(
 def _parsed(
     records: DataFrame, fields: Sequence[StructField], dialect: Mapping[str, str | bool]
 ) -> DataFrame:
+    """Doubles are read as text and cast, since Spark's parser knows few spellings of infinity."""
+    doubles = [field.name for field in fields if field.dataType == DoubleType()]
+    as_read = (StructField(f.name, StringType()) if f.name in doubles else f for f in fields)
+    schema = StructType([*as_read, StructField(_UNREADABLE, StringType())]).toNullable().toDDL()
     filled = F.expr(f"text || repeat(',', {len(fields) - 1} - commas)")
-    schema = StructType([*fields, StructField(_UNREADABLE, StringType())]).toNullable().toDDL()
     options = {**dialect, "header": False, "columnNameOfCorruptRecord": _UNREADABLE}
-    parsed = records.withColumn("fields", F.from_csv(filled, schema, options))
-    complaint = F.expr("file || ': the record at line ' || first_line || ' has an unreadable value'")
-    checked = F.when(F.col("fields")[_UNREADABLE].isNotNull(), F.raise_error(complaint))
-    values = checked.otherwise(F.col("fields").dropFields(quote(_UNREADABLE))).alias("fields")
-    return parsed.select("file", "record_no", "first_line", "n_lines", values)
+    parsed = records.withColumn("read", F.from_csv(filled, schema, options))
+
+    texts = f"CAST({array_of(f'read.{quote(name)}' for name in doubles)} AS array<string>)"
+    numbers = with_columns(parsed, {"texts": texts, "doubles": "try_cast(texts AS array<double>)"})
+    values = {field.name: f"read.{quote(field.name)}" for field in fields}
+    values |= {name: f"doubles[{place}]" for place, name in enumerate(doubles)}
+    lost = "size(array_compact(texts)) > size(array_compact(doubles))"
+    complaint = "file || ': the record at line ' || first_line || ' has an unreadable value'"
+    faults = [(f"read.{_UNREADABLE} IS NOT NULL OR {lost}", f"raise_error({complaint})")]
+    checked = first_match(faults, otherwise=f"struct({', '.join(named(values))})")
+    return numbers.selectExpr("file", "record_no", "first_line", "n_lines", f"{checked} AS fields")

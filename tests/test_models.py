@@ -75,7 +75,7 @@ def test_fit_does_not_depend_on_row_order(train, forest):
 def test_size_limits_of_leaves_and_splits(train):
     spec = replace(FOREST, trees=3, depth=12, min_leaf=8, min_split=60)
     nodes = fit_forest(train, ["id"], FEATURES, "y", spec).nodes.toPandas()
-    rows, is_leaf = nodes.weight_0 + nodes.weight_1, nodes.left_no == -1
+    rows, is_leaf = nodes.n_rows, nodes.left_no == -1
     assert rows[is_leaf].min() >= 8
     assert rows[~is_leaf].min() >= 60
     assert is_leaf.sum() == (~is_leaf).sum() + spec.trees
@@ -90,7 +90,7 @@ def test_the_leaf_size_does_not_follow_the_row_count(spark):
 
 def test_an_oversized_tree_points_to_the_training_bound(forest, held_out):
     with pytest.raises(InputError, match="max_train_rows"):
-        replace(forest, broadcast_nodes=5).score(held_out, ["id"])
+        replace(forest, shard_nodes=5).score(held_out, ["id"])
 
 
 def test_training_tasks_grow_in_proportion_to_the_table():

@@ -45,10 +45,11 @@ def test_any_table_runs_under_its_own_names_even_with_one_class(spark, tiny_tabl
     }
     template["base_numeric"].append("OUR AGE")
     (tmp_path / "ours.json").write_text(json.dumps(template))
-    renamed = query(tiny_tables, """SELECT COLUMNS('(.*)') AS "our \\1", 7 AS bad FROM card_accounts""")
+    accounts = query(tiny_tables, "SELECT *, 7 AS bad FROM card_accounts")
+    renamed = accounts.rename_columns([f"our {name}" for name in accounts.column_names])
     write_parts(renamed, tmp_path, "ours")
-    names = {"key": "our id", "label": "bad"}
-    result = template_model(spark, str(tmp_path), "ours", f"{tmp_path}/ours.json", **names).toPandas()
+    names = {"template": f"{tmp_path}/ours.json", "key": "our id", "label": "our bad"}
+    result = template_model(spark, str(tmp_path), "ours", **names).toPandas()
     assert len(result) == 59 * len(renamed) and "our age" in set(result.feature)
     assert set(result.score) == set(result.base_value) == {1} and not result.shapley.any()
 

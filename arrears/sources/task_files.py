@@ -13,8 +13,9 @@ ship_with_tasks(__name__)
 def locate(path: str) -> tuple[fs.FileSystem, str]:
     """The file system of a path as Spark writes it, and the path within that system.
 
-    Mounted folders, HDFS, S3, Google Cloud Storage and Azure storage are understood.
+    Mounted folders, HDFS, S3, Google Cloud Storage and Azure storage are understood; any other
+    scheme is an error.
     """
-    if path.startswith("file:") or not re.match(r"\w+://", path):
+    if path.startswith("file:") or not re.match(r"\w+:/", path):
         return fs.LocalFileSystem(), os.path.abspath(re.sub("^file:(//)?", "", path))
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", path))

@@ -16,10 +16,12 @@ from arrears.operators.thresholds import CONFUSION, threshold_metrics, with_pred
 from arrears.plans.cards.inputs import read_stored_forest
 from arrears.sources.output import Output
 from arrears.sources.schemas import APPLICANT_KEY, CARD_KEY, LOAN_KEY, LOAN_LABEL, SCORE_LABEL
+from arrears.sources.scratch import self_cleaning
 from arrears.sources.tables import read_table_stream
 from arrears.streaming.sinks import append_stream, upsert_stream
 
 
+@self_cleaning
 def stream_card_scoring(
     spark: SparkSession, tables: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Row
 
 from arrears.errors import InputError
-from arrears.explain import leaf_games
+from arrears.explain import interactions, leaf_games
 from arrears.functions.numeric import correlation
 from arrears.functions.sql import literal, literal_array, quote
 from arrears.models.forest import Forest, input_vector
@@ -153,7 +153,7 @@ def interaction_values(forest: Forest, rows: DataFrame, keys: Sequence[str]) ->
     """
     pairs = list(combinations_with_replacement(forest.features, 2))
     vectors = spread(forest.vectors(rows, keys), always=True)
-    means = forest.mean_over_trees(vectors, leaf_games.interactions, len(pairs))
+    means = forest.mean_over_trees(vectors, interactions.pair_values, len(pairs))
     stacked = means.selectExpr("*", f"posexplode({TOTALS}) AS (position, interaction)")
     columns = {
         "feature_a": f"{literal_array(map(min, pairs))}[position]",
@@ -170,7 +170,7 @@ def interaction_matrices(forest: Forest, rows: DataFrame, keys: Sequence[str]) -
     """
     width = len(forest.features)
     vectors = spread(forest.vectors(rows, keys), always=True)
-    means = forest.mean_over_trees(vectors, leaf_games.interaction_squares, width * width)
+    means = forest.mean_over_trees(vectors, interactions.pair_squares, width * width)
     columns = {
         "feature": f"{literal_array(forest.features)}[position]",
         "value": "value",
@@ -188,7 +188,7 @@ def interaction_summary(forest: Forest, rows: DataFrame) -> DataFrame:
     """
     pairs = list(combinations_with_replacement(forest.features, 2))
     vectors = spread(forest.vectors(rows, []), always=True)
-    totals = forest.total_over_rows(vectors, leaf_games.interactions, len(pairs))
+    totals = forest.total_over_rows(vectors, interactions.pair_values, len(pairs))
     sums = {position: np.array(figures) for position, *figures in totals.collect()}
     means = [
         (*sorted(pair), *(sums.get(position, 0) / sums[-1]).tolist())

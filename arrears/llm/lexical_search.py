@@ -100,11 +100,12 @@ def split_terms(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 def _in_blocks(items: DataFrame, block_bytes: int) -> DataFrame:
     """(id, terms, number, block) of the items that have a term."""
-    terms = per_text("text", lambda: _term_lists, "array<binary>", _BLOCK_BYTES)
+    # As strings, since Spark finds the distinct ones among binaries by comparing all pairs.
+    terms = per_text("text", lambda: _term_lists, "array<string>", _BLOCK_BYTES)
     distinct = pick(items, id="id", terms=F.sort_array(F.array_distinct(terms))).distinct()
-    size = f"aggregate(terms, 0L, (sum, term) -> sum + length(term) + {_ENTRY_BYTES})"
+    size = f"aggregate(terms, 0L, (sum, term) -> sum + octet_length(term) + {_ENTRY_BYTES})"
     sized = distinct.where("size(terms) > 0").selectExpr("*", f"{size} AS bytes", "1 AS items")
-    summed = running_totals(sized, [], ["id", "terms"], ["bytes", "items"])
+    summed = running_totals(sized, [], [F.xxhash64("id", "terms")], ["bytes", "items"])
     block = f"(bytes_so_far - bytes) DIV {block_bytes} AS block"
     return summed.selectExpr("id", "terms", "items_so_far AS number", block)
 
@@ -160,7 +161,7 @@ def _best(hits: DataFrame, groups: list[str], top: int) -> DataFrame:
 
 def _term_lists(texts: pa.Array) -> pa.Array:
     terms, counts = split_terms(texts)
-    return lists_of(counts, terms.cast(pa.binary()))
+    return lists_of(counts, terms.cast(pa.string()))
 
 
 def _count(vocabulary: pa.Array, texts: pa.Array) -> pa.Array:

@@ -2,7 +2,7 @@
 
 Scores are BM25 in integers, so they are equal on any cluster. Items go to the executors in blocks
 of bounded size. For each block, one scan reduces the documents to their counts of its terms; the
-corpus statistics and then the scores come from that small table. No text is ever shuffled.
+corpus statistics and then the scores come from that small table. Only best hits are shuffled.
 """
 
 from dataclasses import dataclass

@@ -2,7 +2,8 @@
 
 import json
 import os
-from itertools import batched, chain
+from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +14,7 @@ from arrears.llm.arrays import bytes_of, offsets_of
 from arrears.llm.tokens import ID_TYPE
 
 _REMEMBERED_BYTES = 48 << 20
-_WORDS_PER_CALL = 512
+_WORDS_PER_TEXT = 64
 _IS_ASCII_SPACE = np.array([9 <= byte <= 13 or byte == 32 for byte in range(256)])
 # The last two UTF-8 bytes of each white space character beyond ASCII.
 _WIDE_SPACE_ENDS = [
@@ -79,12 +80,14 @@ class ByteLevelEncoder:
         return self._ids.take(place)
 
     def _encoded(self, words: pa.Array) -> pa.Array:
-        """Many words go into one call, and the lengths of the tokens tell their ids apart."""
-        encode, options = self._tokenizer.encode_batch_fast, {"add_special_tokens": False}
-        calls = batched(words.to_numpy(zero_copy_only=False), _WORDS_PER_CALL)
-        found = (encode([some], is_pretokenized=True, **options)[0].ids for some in calls)
-        ids = np.fromiter(chain.from_iterable(found), ID_TYPE)
-        borders = offsets_of(self._token_bytes[ids]).searchsorted(bytes_of(words)[1])
+        """Words are joined wherever that keeps them apart; the tokens' lengths part their ids."""
+        data, offsets = bytes_of(words)
+        joined = np.isin(offsets, _word_borders(data, offsets[:0]))
+        joined[::_WORDS_PER_TEXT] = False
+        texts = _cut(data, offsets[~joined], pa.large_string()).to_pylist()
+        encode = partial(self._tokenizer.encode_batch_fast, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encode([text])[0].ids for text in texts), ID_TYPE)
+        borders = offsets_of(self._token_bytes[ids]).searchsorted(offsets)
         return _cut(ids, borders * ID_TYPE.itemsize, pa.large_binary())
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from arrears.errors import InputError
 from arrears.functions.hashing import SEED
 from arrears.llm.arrays import lists_of, offsets_of, struct_of
-from arrears.llm.frames import broadcast_if_small, column, per_text, pick, with_fields
+from arrears.llm.frames import broadcast_if_small, column, look_up, per_text, pick, with_fields
 from arrears.llm.linking import (
     ROUNDING,
     Similarity,
@@ -194,16 +194,20 @@ def _neighbour_agreement(leaves: DataFrame, nodes: DataFrame) -> dict[int, int]:
 
 
 def _loose_crowds(entries: DataFrame, nodes: DataFrame, forest: LshForest) -> DataFrame:
-    """(node, weight, size) of those in a crowded bucket whose two sampled members seem unlinked.
+    """(node, weight, size) of those whose crowded buckets mostly seem to hold unlinked texts.
 
-    The sample only decides which nodes are worth filtering; no link depends on it.
+    Two members are sampled per bucket. They only decide which nodes are worth filtering; no link
+    depends on them.
     """
     ends = {"node": "min_by", "neighbour": "max_by"}
     figures = {name: f"{end}(node, xxhash64(bucket, node))" for name, end in ends.items()}
     buckets = aggregate(entries, ["bucket"], {**figures, "members": "count(*)"})
     pairs = _with_agreement(buckets.where(f"members > {forest.tiling.nodes // 4}"), nodes)
-    loose = pairs.where(F.col("agreed") < forest.threshold * forest.trees * LEVELS)
-    return entries.join(loose, "bucket", "left_semi").select("node", "weight", "size").distinct()
+    loose = F.col("agreed") < forest.threshold * forest.trees * LEVELS
+    judged = look_up(entries, pairs.select("bucket", loose.alias("loose")), ["bucket"], "node")
+    votes = {"share": "avg(int(loose))"}
+    members = aggregate(judged.where("loose IS NOT NULL"), ["node", "weight", "size"], votes)
+    return members.where("share > 0.5").drop("share")
 
 
 def _with_agreement(pairs: DataFrame, nodes: DataFrame) -> DataFrame:

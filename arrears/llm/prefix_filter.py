@@ -41,14 +41,13 @@ def thin_out(
     leading = prefixes.where("leading")
     opened = leading.selectExpr("bucket", "true AS opened").distinct()
     rare = look_up(prefixes, opened, ["bucket"], "node").where("opened").select("bucket", "node")
+    inside, outside = (entries.join(crowd, "node", kind) for kind in ("left_semi", "left_anti"))
+    mixed = outside.selectExpr("bucket", "true AS mixed").distinct()
+    kept = look_up(inside, mixed, ["bucket"], "node").where("mixed").select("bucket", "node")
     active = leading.select("node", "leading").distinct()
     flagged = crowd.join(active, "node", "left").withColumn("passive", F.isnull("leading"))
-    flagged = scratch.stage(flagged.drop("leading"))
-
-    marked = entries.drop("passive").join(flagged.select("node", "passive"), "node", "left")
-    mixed = marked.where("passive IS NULL").selectExpr("bucket", "true AS mixed").distinct()
-    kept = look_up(marked, mixed, ["bucket"], "node").where("mixed").fillna({"passive": False})
-    return scratch.stage(kept.drop("mixed").unionByName(rare.join(flagged, "node")))
+    thinned = kept.union(rare).join(flagged.drop("leading"), "node")
+    return scratch.stage(outside.unionByName(thinned))
 
 
 def _shared_prefixes(

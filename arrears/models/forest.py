@@ -37,7 +37,7 @@ class Forest:
     ``nodes`` has the columns tree_id, node_no (0 at the root), left_no and right_no (-1 at a
     leaf), feature, threshold, and weight_0 and weight_1, the training weight of each class. A row
     goes left when its value is at most the threshold. A leaf scores its share of weight_1. A task
-    holds no more than ``shard_nodes`` of the nodes at a time.
+    holds about ``shard_nodes`` of the nodes at a time, and takes a larger tree piece by piece.
     """
 
     nodes: DataFrame

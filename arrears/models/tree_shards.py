@@ -1,9 +1,10 @@
 """Trees laid out in shared storage, from where every task loads them a shard at a time.
 
 Only one summary row per tree reaches the submitting machine, and nothing is broadcast. However
-large the model, a table is scored in one pass without a shuffle.
+large the model or any one of its trees, a table is scored in one pass without a shuffle.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -14,8 +15,9 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from arrears.errors import InputError
 from arrears.functions.sql import literal_array
 from arrears.models.tree_arrays import LEAF, TOTALS, Kernel, TreeWork
+from arrears.models.tree_pieces import cut_into_pieces
 from arrears.operators.columns import aggregate, project
-from arrears.sources.scratch import write_temporary
+from arrears.sources.scratch import releasing, write_temporary
 
 # A task needs about 400 MB while it loads so many.
 SHARD_NODES = 2_000_000
@@ -23,7 +25,7 @@ SHARD_NODES = 2_000_000
 
 @dataclass(frozen=True)
 class TreeShards:
-    """The ``folders`` that each hold a run of whole trees, and the score at each tree's root."""
+    """``folders`` that each hold whole trees or a piece of one, and the score at every root."""
 
     folders: Sequence[str]
     root_scores: Sequence[float]
@@ -35,15 +37,21 @@ class TreeShards:
         """Check and store nodes that have their links and tests, a ``weight`` and a ``score``."""
         trees = _summaries(nodes, features)
         firsts = _first_trees(trees, shard_nodes)
-        columns = {
-            "feature": f"int(greatest(array_position({literal_array(features)}, feature) - 1, 0))",
-            "shard": _run_of("tree_id", firsts, 0, len(firsts)),
-        }
+        oversized = [tree.tree_id for tree in trees if tree.size > shard_nodes]
         kept = ["tree_id", "node_no", "left_no", "right_no", "threshold", "weight", "score"]
-        dealt = project(nodes, kept, columns).repartitionById(len(firsts), "shard")
-        writer = dealt.sortWithinPartitions("shard", "tree_id", "node_no").write
-        folder = write_temporary(nodes.sparkSession, writer.partitionBy("shard").parquet)
-        folders = [f"{folder}/shard={shard}" for shard in range(len(firsts))]
+        position = f"int(greatest(array_position({literal_array(features)}, feature) - 1, 0))"
+        compact = project(nodes, kept, {"feature": position})
+        shard = {"shard": f"{_run_of('tree_id', firsts, 0, len(firsts))} - piece"}
+
+        def store(folder: str) -> None:
+            with releasing(nodes.sparkSession):
+                placed = project(_pieces(compact, oversized, shard_nodes), compact.columns, shard)
+                dealt = placed.repartitionById(len(firsts), "shard")
+                ordered = dealt.sortWithinPartitions("shard", "tree_id", "node_no")
+                ordered.write.partitionBy("shard").parquet(folder)
+
+        folder = write_temporary(nodes.sparkSession, store)
+        folders = [f"{folder}/shard={number}" for number in range(len(firsts))]
         return cls(folders, [tree.root_score for tree in trees])
 
     def per_row(
@@ -86,20 +94,23 @@ def _summaries(nodes: DataFrame, features: Sequence[str]) -> list[Row]:
 
 
 def _first_trees(trees: Sequence[Row], shard_nodes: int) -> list[int]:
+    """The tree with which each shard starts. One that needs several shares them with no other."""
     firsts, room = [], 0
     for tree in trees:
-        if tree.size > shard_nodes:
-            raise InputError(
-                f"tree {tree.tree_id} has over {shard_nodes} nodes; "
-                "allow larger shards, or train it on fewer rows by setting max_train_rows"
-            )
         if tree.size > room:
-            firsts.append(tree.tree_id)
+            firsts += [tree.tree_id] * math.ceil(tree.size / shard_nodes)
             room = shard_nodes
         room -= tree.size
     return firsts
 
 
+def _pieces(nodes: DataFrame, oversized: Sequence[int], shard_nodes: int) -> DataFrame:
+    """Add the ``piece`` of each node, which is 0 throughout a tree that fits a shard."""
+    too_large = nodes["tree_id"].isin(*oversized)
+    whole = nodes.where(~too_large).selectExpr("*", "0 AS piece")
+    return whole.union(cut_into_pieces(nodes.where(too_large), shard_nodes)) if oversized else whole
+
+
 def _run_of(value: str, firsts: Sequence[int], low: int, high: int) -> str:
     """An expression that finds, by halving, the last of ``firsts[low:high]`` up to the value."""
     if high - low == 1:

@@ -88,9 +88,10 @@ def test_the_leaf_size_does_not_follow_the_row_count(spark):
     assert (leaves.weight_0 + leaves.weight_1).min() == 1
 
 
-def test_an_oversized_tree_points_to_the_training_bound(forest, held_out):
-    with pytest.raises(InputError, match="max_train_rows"):
-        replace(forest, shard_nodes=5).score(held_out, ["id"])
+def test_grown_trees_that_exceed_a_shard_give_the_same_scores(forest, held_out):
+    largest = forest.nodes.groupBy("tree_id").count().selectExpr("max(count)").first()[0]
+    in_pieces = replace(forest, shard_nodes=largest // 2)
+    assert_same(in_pieces.score(held_out, ["id"]), forest.score(held_out, ["id"]), tolerance=1e-12)
 
 
 def test_training_tasks_grow_in_proportion_to_the_table():

@@ -7,18 +7,24 @@ numbers are little-endian, and no file has a header:
 - ``part-N.offsets``: where in it each document starts and the last ends, unsigned, of 64 bits.
 - ``part-N.keys``: the documents' keys, signed, of 64 bits. Those without a key come last.
 - ``manifest``: a Parquet table of the parts, written last. Its ``base`` and ``first_doc`` are the
-  prefix sums of ``n_tokens`` and ``n_docs``, which place a part in the whole corpus.
+  prefix sums of ``n_tokens`` and ``n_docs``, which place a part in the whole corpus. It also
+  holds the CRC-32 of each file.
 """
 
+import math
 import uuid
+import zlib
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack
+from functools import lru_cache
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import LocalFileSystem
+import pyarrow.parquet as pq
+from pyarrow.fs import FileType, LocalFileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,7 +46,11 @@ OFFSET_TYPE, KEY_TYPE = np.dtype("<u8"), np.dtype("<i8")
 _BLOCK_BYTES = 4 << 20
 _TOKENS_PER_BATCH = 1 << 20
 _DOCS_PER_READ = 1 << 16
-_PARTS = "part long, id_bits long, n_docs long, n_tokens long"
+_OPEN_PARTS = 64
+_KINDS = "ids", "offsets", "keys"
+_CHECKSUMS = [f"{kind}_crc32" for kind in _KINDS]
+_PARTS = """part long, id_bits long, n_docs long, n_tokens long,
+    ids_crc32 long, offsets_crc32 long, keys_crc32 long"""
 _DOCUMENTS = "key long, start long, n_tokens long, ids binary"
 
 
@@ -73,6 +83,61 @@ class TokenPart:
         return self._files[kind].size() // self._types[kind].itemsize
 
 
+class TokenFiles:
+    """A whole folder, read without Spark as if it were one file. ``corpus[i]`` is a document's ids.
+
+    Only the manifest is loaded. Its prefix sums lead to the part that holds a document or a token,
+    and the few parts used last stay open.
+    """
+
+    def __init__(self, folder: str):
+        system, root = locate(folder)
+        if system.get_file_info(f"{root}/manifest/_SUCCESS").type == FileType.NotFound:
+            raise InputError(f"{folder} holds no complete token files")
+        parts = pq.read_table(f"{root}/manifest", filesystem=system).sort_by("part").to_pydict()
+        self.folder, self.n_tokens = folder, sum(parts["n_tokens"])
+        self._bases, self._first_docs = parts["base"], [*parts["first_doc"], sum(parts["n_docs"])]
+        self._open = lru_cache(_OPEN_PARTS)(
+            lambda place: TokenPart(folder, parts["part"][place], parts["id_bits"][place])
+        )
+
+    def __reduce__(self) -> tuple:
+        """Another process, such as a data loader's worker, opens the files for itself."""
+        return type(self), (self.folder,)
+
+    def __len__(self) -> int:
+        return self._first_docs[-1]
+
+    def __getitem__(self, doc: int) -> np.ndarray:
+        part, within = self._holder(doc)
+        return part[within]
+
+    def find(self, key: int | None) -> range:
+        """The numbers of the documents that have this key, by binary search."""
+        docs, wanted = range(len(self)), math.inf if key is None else key
+        return range(*(end(docs, wanted, key=self._key) for end in (bisect_left, bisect_right)))
+
+    def tokens(self, start: int, end: int) -> np.ndarray:
+        """The corpus's ids from ``start`` up to ``end``, across documents and parts."""
+        if not 0 <= start <= end <= self.n_tokens:
+            raise IndexError(f"tokens {start} to {end} are not among {self.n_tokens}")
+        ids = [np.zeros(0, ID_TYPE)]
+        for place in range(bisect_right(self._bases, start, 1) - 1, bisect_left(self._bases, end)):
+            base = self._bases[place]
+            ids.append(self._open(place).read("ids", max(start - base, 0), end - base))
+        return np.concatenate(ids)
+
+    def _holder(self, doc: int) -> tuple[TokenPart, int]:
+        doc = range(len(self))[doc]
+        place = bisect_right(self._first_docs, doc) - 1
+        return self._open(place), doc - self._first_docs[place]
+
+    def _key(self, doc: int) -> float:
+        part, within = self._holder(doc)
+        stored = part.read("keys", within, within + 1)
+        return stored.item() if len(stored) else math.inf
+
+
 def write_token_files(
     docs: DataFrame,
     folder: str,
@@ -141,7 +206,7 @@ def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> D
     """Per document: its key, ``start`` (the ids of all before it), ``n_tokens`` and ``ids``.
 
     The ids are little-endian unsigned 32-bit numbers, whatever the files hold. Each part is one
-    task, which fails if the files are shorter or longer than the manifest says.
+    task, which fails if a file's length or checksum is not what the manifest says.
     """
     manifest, folder = read_manifest(spark, folder), files.qualified(spark, folder)
 
@@ -179,36 +244,46 @@ def _encoded(
 def _write_part(
     blocks: Iterable[tuple[np.ndarray, ...]], folder: str, part: int, id_bits: int
 ) -> pa.RecordBatch:
-    system, root = locate(folder)
+    (system, root), id_type = locate(folder), _id_type(id_bits)
     system.create_dir(root)
-    drafts = {kind: f"{root}/.{uuid.uuid4().hex}.{kind}" for kind in ("ids", "offsets", "keys")}
-    n_docs = n_tokens = 0
+    drafts = {kind: f"{root}/.{uuid.uuid4().hex}.{kind}" for kind in _KINDS}
+    n_docs, n_tokens, checksums = 0, 0, dict.fromkeys(_CHECKSUMS, 0)
     with ExitStack() as stack:
-        id_file, offset_file, key_file = (
-            stack.enter_context(system.open_output_stream(path)) for path in drafts.values()
-        )
-        offset_file.write(np.zeros(1, OFFSET_TYPE))
+        streams = [stack.enter_context(system.open_output_stream(path)) for path in drafts.values()]
         for ids, ends, keys in blocks:
-            id_file.write(ids.astype(_id_type(id_bits)))
-            offset_file.write((n_tokens + ends).astype(OFFSET_TYPE))
-            key_file.write(keys.astype(KEY_TYPE))
+            offsets = n_tokens + ends if n_docs else np.append(0, ends)
+            added = ids.astype(id_type), offsets.astype(OFFSET_TYPE), keys.astype(KEY_TYPE)
+            for stream, numbers in zip(streams, added, strict=True):
+                stream.write(numbers)
             n_docs, n_tokens = n_docs + len(ends), n_tokens + len(ids)
+            checksums = _extended(checksums, *added)
     for kind, draft in drafts.items():
         system.move(draft, _file(root, part, kind))
     entry = {"part": part, "id_bits": id_bits, "n_docs": n_docs, "n_tokens": n_tokens}
-    return pa.RecordBatch.from_pylist([entry])
+    return pa.RecordBatch.from_pylist([entry | checksums])
+
+
+def _extended(checksums: dict[str, int], *added: np.ndarray) -> dict[str, int]:
+    """The checksums of a part's files once these ids, offsets and keys follow."""
+    pairs = zip(_CHECKSUMS, added, strict=True)
+    return {name: zlib.crc32(numbers, checksums[name]) for name, numbers in pairs}
 
 
-def _read_part(folder: str, entry: dict[str, int]) -> Iterator[pa.RecordBatch]:
+def _read_part(folder: str, entry: dict) -> Iterator[pa.RecordBatch]:
     part, n_tokens = TokenPart(folder, entry["part"], entry["id_bits"]), entry["n_tokens"]
+    damaged = ValueError(f"part {entry['part']} of {folder} does not match the manifest")
     if len(part) != entry["n_docs"] or len(part.read("ids", n_tokens - 1, n_tokens + 1)) != 1:
-        raise ValueError(f"part {entry['part']} of {folder} does not match the manifest")
-    first = 0
+        raise damaged
+    first, checksums = 0, dict.fromkeys(_CHECKSUMS, 0)
     while first < len(part):
-        offsets = part.read("offsets", first, first + _DOCS_PER_READ + 1).astype(np.int64)
+        offsets = part.read("offsets", first, first + _DOCS_PER_READ + 1)
         count = max(offsets.searchsorted(offsets[0] + _TOKENS_PER_BATCH, "right") - 1, 1)
         offsets, keys = offsets[: count + 1], part.read("keys", first, first + count)
-        ids = part.read("ids", offsets[0], offsets[-1]).astype(ID_TYPE)
+        ids = part.read("ids", *offsets[[0, -1]].tolist())
+        checksums = _extended(checksums, ids, offsets[1:] if first else offsets, keys)
+        ids, offsets = ids.astype(ID_TYPE), offsets.astype(np.int64)
+        if (np.diff(offsets) < 1).any() or offsets[-1] - offsets[0] != len(ids):
+            raise damaged
         buffers = [None, pa.py_buffer((offsets - offsets[0]) * ID_TYPE.itemsize), pa.py_buffer(ids)]
         yield pa.record_batch(
             {
@@ -219,3 +294,5 @@ def _read_part(folder: str, entry: dict[str, int]) -> Iterator[pa.RecordBatch]:
             }
         )
         first += count
+    if any(entry[name] != found for name, found in checksums.items()):
+        raise damaged

@@ -1,3 +1,4 @@
+import pickle
 import zlib
 from collections import Counter
 
@@ -12,7 +13,13 @@ from tokenizers import Tokenizer
 from arrears.errors import InputError
 from arrears.llm import byte_level
 from arrears.llm.jobs import stored_token_ids
-from arrears.llm.token_files import TokenPart, read_manifest, read_token_files, write_token_files
+from arrears.llm.token_files import (
+    TokenFiles,
+    TokenPart,
+    read_manifest,
+    read_token_files,
+    write_token_files,
+)
 from arrears.llm.tokens import tokenizer_file
 from arrears.sources.tables import local_table
 from tests.llm.support import prose, with_clashing_columns
@@ -92,13 +99,46 @@ def test_the_files_are_flat_arrays_that_need_no_library(spark, tmp_path):
         assert [tuple(ids) for ids in part] == own and not part[-1].flags.owndata
 
 
+def test_a_folder_reads_as_one_file_by_number_key_and_token(spark, tmp_path):
+    rows = [(key * 3 - 30, prose(key % 7, key)) for key in range(50)]
+    rows += [(2**63 - 2, None), *[(2**63 - 1, "copy")] * 40, *[(None, "no key")] * 30]
+    keys, texts = zip(*rows)
+    corpus = pickle.loads(pickle.dumps(TokenFiles(written(spark, rows, tmp_path / "t", parts=9))))
+    expected = library_ids(BYTE_LEVEL, texts, 2)
+    assert [tuple(ids) for ids in corpus] == expected and tuple(corpus[-1]) == expected[-1]
+    for key in {*keys, -31, 1, 500}:
+        assert list(corpus.find(key)) == [doc for doc, own in enumerate(keys) if own == key]
+    whole = [token for ids in expected for token in ids]
+    assert corpus.n_tokens == len(whole)
+    for start in range(len(whole) + 1):
+        for end in (start, min(start + 17, len(whole)), len(whole)):
+            assert corpus.tokens(start, end).tolist() == whole[start:end]
+    with pytest.raises(IndexError):
+        corpus.tokens(0, len(whole) + 1)
+
+
+@pytest.mark.parametrize("kind", ["ids", "offsets", "keys"])
+def test_one_changed_bit_in_any_file_is_noticed(spark, tmp_path, kind):
+    folder = written(spark, [(1, "some more words"), (2, "and others")], tmp_path / "t", parts=1)
+    (path,) = tmp_path.glob(f"t/*.{kind}")
+    content = bytearray(path.read_bytes())
+    # The file is deliberately corrupted.
+    content[8] ^= 1
+    path.write_bytes(content)
+    with pytest.raises(PySparkException, match="does not match the manifest"):
+        read_token_files(spark, folder).collect()
+
+
 def test_identical_rows_spread_over_several_parts(spark, tmp_path):
     folder = written(spark, [(1, "copy")] * 400, tmp_path / "tokens")
     assert max(entry.n_docs for entry in read_manifest(spark, folder).collect()) <= 200
 
 
 def test_an_empty_table_gives_no_parts(spark, tmp_path):
-    assert read_token_files(spark, written(spark, [], tmp_path / "tokens")).isEmpty()
+    folder = written(spark, [], tmp_path / "tokens")
+    assert read_token_files(spark, folder).isEmpty()
+    corpus = TokenFiles(folder)
+    assert len(corpus) == len(corpus.find(1)) == len(corpus.tokens(0, 0)) == 0
 
 
 def test_existing_unfinished_and_damaged_folders_are_refused(spark, tmp_path):
@@ -106,6 +146,8 @@ def test_existing_unfinished_and_damaged_folders_are_refused(spark, tmp_path):
         written(spark, [], tmp_path)
     with pytest.raises(InputError, match="no complete token files"):
         read_token_files(spark, str(tmp_path))
+    with pytest.raises(InputError, match="no complete token files"):
+        TokenFiles(str(tmp_path))
     folder = written(spark, [(1, "some words")], tmp_path / "tokens")
     (ids,) = tmp_path.glob("tokens/*.ids")
     # The file is deliberately cut short.

@@ -12,11 +12,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from arrears.functions.sql import quote
+from arrears.functions.hashing import SEED
+from arrears.functions.sql import array_of, literal_array, quote
 from arrears.llm.frames import WHITE_SPACE, broadcast_if_small, column, pick, use_small_batches
+from arrears.operators.parallel import shuffle_partitions
 from arrears.sources.scratch import stage
 
 SPLITTER_BYTES = 16
+SAMPLES_PER_RANGE = 100
+
+# Splitters stay short however long the texts are. The hash spreads texts that begin alike, and
+# that of the key lets a huge group of copies span several ranges.
+_PLACE = "struct({} AS head, {} AS hash, {} AS key_hash)"
+_OWN_PLACE = _PLACE.format(f"left(content, {SPLITTER_BYTES})", "xxhash64(content)", "xxhash64(id)")
 
 
 def normalised(text: str) -> Column:
@@ -26,6 +34,17 @@ def normalised(text: str) -> Column:
     return F.regexp_replace(F.coalesce(column(text), F.lit("")), changing, " ").cast("binary")
 
 
+def sorted_by_content(texts: DataFrame) -> DataFrame:
+    """Rows of (id, text) as (id, content, head, hash), in ranges where equal contents adjoin."""
+    splitters = _splitters(texts, shuffle_partitions(texts.sparkSession))
+    return (
+        _placed(texts)
+        .repartitionById(len(splitters) + 1, _range_of("place", splitters))
+        .select("id", "content", "place.head", "place.hash")
+        .sortWithinPartitions("head", "hash", "content", F.asc_nulls_last("id"))
+    )
+
+
 def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per input row: its key, keep_id, group_size, kept and text_sha256.
 
@@ -35,17 +54,10 @@ def find_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     ignored, and an empty table gives an empty result.
     """
     use_small_batches()
-    rows = pick(docs, id=key, content=normalised(text))
-    # Splitters stay short however long the texts are. The hash spreads texts that begin alike,
-    # and the key lets a huge group of copies span several ranges.
-    splitter = [F.substring("content", 1, SPLITTER_BYTES), "hash"]
-    ordered = (
-        rows.withColumn("hash", F.xxhash64("content"))
-        .repartitionByRange(*splitter, "id")
-        .sortWithinPartitions(*splitter, "content", F.asc_nulls_last("id"))
-        .withColumns({"digest": F.sha2("content", 256), "row": F.monotonically_increasing_id()})
+    ordered = sorted_by_content(pick(docs, id=key, text=text)).withColumns(
+        {"digest": F.sha2("content", 256), "row": F.monotonically_increasing_id()}
     )
-    id_type = rows.schema["id"].dataType.simpleString()
+    id_type = ordered.schema["id"].dataType.simpleString()
     schema = (
         f"id {id_type}, digest string, row long, run long, first_id {id_type}, run_size long,"
         "edge_content binary"
@@ -84,6 +96,28 @@ def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     return rest.union(keepers.select("row.*"))
 
 
+def _placed(texts: DataFrame) -> DataFrame:
+    return pick(texts, id="id", content=normalised("text")).withColumn("place", F.expr(_OWN_PLACE))
+
+
+def _splitters(texts: DataFrame, ranges: int) -> list[str]:
+    """Ascending places that part the rows evenly. Only the sampled texts are normalised for it."""
+    share = min(SAMPLES_PER_RANGE * ranges / max(texts.count(), 1), 1.0)
+    drawn = _placed(texts.sample(share, SEED)).select("place.*").collect()
+    places = sorted((bytes(head), *hashes) for head, *hashes in drawn)
+    chosen = {places[len(places) * border // ranges] for border in range(1, ranges) if places}
+    return [f"struct(X'{head.hex()}', {text}L, {key}L)" for head, text, key in sorted(chosen)]
+
+
+def _range_of(place: str, splitters: list[str]) -> Column:
+    """How many of the splitters lie at or before a place, by binary search."""
+    if not splitters:
+        return F.lit(0)
+    steps = literal_array(1 << bit for bit in reversed(range(len(splitters).bit_length())))
+    reached = f"get({array_of(splitters)}, passed + step - 1) <= {place}"
+    return F.expr(f"aggregate({steps}, 0, (passed, step) -> passed + if({reached}, step, 0))")
+
+
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Find the runs of equal texts in each sorted batch.
 

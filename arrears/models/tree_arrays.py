@@ -20,6 +20,7 @@ TOTALS = "_totals"
 _RESULT_CELLS = 1 << 22
 _CHUNK_BYTES = 32 << 20
 _DESCENTS_AT_ONCE = 1 << 14
+_LEVELS_AT_ONCE = 3
 
 
 class Trees(NamedTuple):
@@ -62,18 +63,28 @@ def as_trees(nodes: dict[str, np.ndarray]) -> Trees:
 
 
 def leaves_reached(trees: Trees, inputs: np.ndarray) -> Iterator[np.ndarray]:
-    """For one tree after the other, each row's leaf. All rows descend together, level by level."""
-    n_rows = inputs.shape[1]
-    rows, values = np.arange(n_rows), inputs.ravel()
-    first_value = trees.feature * n_rows
+    """For one tree after the other, each row's leaf.
+
+    All rows descend together, level by level. Those that have arrived are set aside once they are
+    the majority, so that a few long paths do not hold up the rest.
+    """
+    n_rows, values = inputs.shape[1], inputs.ravel()
+    first_value, is_split = trees.feature * n_rows, trees.left != trees.right
     children = np.column_stack([trees.left, trees.right]).ravel()
     step = _DESCENTS_AT_ONCE // (n_rows + 1) + 1
     for first in range(0, len(trees.roots), step):
-        above, node = None, trees.roots[first : first + step, None].repeat(n_rows, axis=1)
-        while not np.array_equal(above, node):
-            goes_right = values.take(first_value.take(node) + rows) > trees.threshold.take(node)
-            above, node = node, children.take(2 * node + goes_right)
-        yield from node
+        roots = trees.roots[first : first + step]
+        node, row = roots.repeat(n_rows), np.tile(np.arange(n_rows), len(roots))
+        reached, place = np.empty_like(node), np.arange(len(node))
+        while len(node):
+            for _ in range(_LEVELS_AT_ONCE):
+                goes_right = values.take(first_value.take(node) + row) > trees.threshold.take(node)
+                node = children.take(2 * node + goes_right)
+            going = np.flatnonzero(is_split.take(node))
+            if 2 * len(going) < len(node):
+                reached[place] = node
+                node, row, place = node.take(going), row.take(going), place.take(going)
+        yield from reached.reshape(len(roots), n_rows)
 
 
 def leaf_scores(trees: Trees, inputs: np.ndarray) -> np.ndarray:

@@ -50,6 +50,8 @@ class ByteLevelEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        # Words are remembered here. The model's own cache would outlive the task in its worker.
+        self._tokenizer.model._resize_cache(0)
         vocabulary = self._tokenizer.get_vocab()
         # Such a vocabulary writes every byte as one character.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)

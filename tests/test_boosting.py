@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -107,6 +108,20 @@ def test_a_tree_equals_an_exhaustive_search(spec, seed):
         assert len(found) == 31 and max(depth for _, depth in expected) > 6
 
 
+@pytest.mark.parametrize("step", [1, 2, 100])
+def test_histograms_are_exact_and_take_no_copy_of_all_inputs(step):
+    rng = np.random.default_rng(0)
+    inputs, slopes = rng.integers(4, size=(40, 20_000)) * 1.0, rng.random((2, 20_000))
+    binned, rows = BinnedRows(inputs, 8), np.arange(0, 20_000, step)
+    tracemalloc.start()
+    sums = binned.left_sums(slopes, rows)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    left = inputs[binned.feature][:, rows] <= binned.threshold[:, None]
+    np.testing.assert_allclose(sums[:, 0], [*slopes[:, rows] @ left.T, left.sum(axis=1)])
+    assert peak < inputs.nbytes / 2
+
+
 def test_cut_points_part_few_values_and_spread_over_many():
     assert cut_points(np.array([3.0, 1, 1, 2]), 3).tolist() == [1.5, 2.5]
     assert cut_points(np.arange(100.0), 4).tolist() == [24.5, 49.5, 74.5]

@@ -57,10 +57,16 @@ def _shared_prefixes(
     kernel = partial(_distinct_shingles, shingle_words)
     shingles = per_text("payload", lambda: kernel, "array<long>", BLOCK_BYTES).alias("shingles")
     sets = scratch.stage(spread(scratch.stage(texts)).select("node", shingles))
-    held = sets.selectExpr("node", "size(shingles) AS n", "explode(shingles) AS bucket")
-    shared = aggregate(held, ["bucket"], {"holders": "count(*)"}).where("holders > 1")
-    from_end = f"row_number() {over(['node'], 'holders DESC, bucket')}"
     longer, shorter = 1 - threshold + ROUNDING, (1 - threshold) / (1 + threshold) + ROUNDING
+    each = "node", "size(shingles) AS n", "explode(shingles) AS bucket"
+    figures = {"holders": "count(*)", "node": "min(node)", "n": "min(n)"}
+    counted = scratch.stage(aggregate(sets.selectExpr(*each), ["bucket"], figures))
+    # A text whose own shingles fill its longer prefix need not look up those of its template.
+    own = aggregate(counted.where("holders = 1"), ["node", "n"], {"own": "count(*)"})
+    apart = own.where(f"own / n > {literal(longer)}").select("node")
+    held = sets.join(apart, "node", "left_anti").selectExpr(*each)
+    shared = counted.where("holders > 1").select("bucket", "holders")
+    from_end = f"row_number() {over(['node'], 'holders DESC, bucket')}"
     return (
         look_up(held, shared, ["bucket"], "node")
         .where("holders IS NOT NULL")

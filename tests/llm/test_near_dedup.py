@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from arrears.errors import InputError
-from arrears.llm import linking
+from arrears.llm import linking, prefix_filter
 from arrears.llm.components import component_roots, local_roots
 from arrears.llm.jobs import near_duplicates
 from arrears.llm.linking import Tiling
@@ -117,6 +117,22 @@ def test_texts_that_only_share_a_template_are_not_compared(spark, monkeypatch):
     assert sent == [2 * 60]
 
 
+def test_only_texts_with_few_shingles_of_their_own_look_up_the_template(spark, monkeypatch):
+    look_up, asking = prefix_filter.look_up, set()
+
+    def noting(rows, *arguments):
+        asking.update(node for (node,) in rows.select("node").distinct().collect())
+        return look_up(rows, *arguments)
+
+    monkeypatch.setattr(prefix_filter, "look_up", noting)
+    # Beside the template's 170 shingles, 43 of a text's own are more than a fifth.
+    rows = [(n, f"{prose(174, 0)} {prose(n, n)}") for n in range(40, 50)]
+    texts = local_table(spark, rows, "node bigint, payload string")
+    with Scratch(spark) as scratch:
+        prefixes = prefix_filter._shared_prefixes(scratch, texts, 0.8, 5).collect()
+    assert asking == {row.node for row in prefixes} == {40, 41, 42}
+
+
 def test_the_filter_on_a_crowd_loses_no_link(spark):
     # Own parts of 0 to 59 words: the short ones link with each other and with some longer ones.
     rows = templated(60) + [(100 + n, f"{prose(174, 0)} {prose(n, 100 + n)}") for n in range(60)]

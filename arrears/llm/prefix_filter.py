@@ -18,7 +18,7 @@ from arrears.llm.arrays import lists_of, offsets_of
 from arrears.llm.frames import look_up, per_text
 from arrears.llm.linking import ROUNDING
 from arrears.llm.shingles import BLOCK_BYTES, shingle_hashes
-from arrears.operators.columns import aggregate
+from arrears.operators.columns import aggregate, union_all
 from arrears.operators.parallel import spread
 from arrears.sources.scratch import Scratch
 
@@ -31,29 +31,48 @@ def thin_out(
     threshold: float,
     shingle_words: int,
 ) -> DataFrame:
-    """Bucket entries that still hold every link that ``entries`` held, and all within the crowd.
+    """Bucket entries that still hold every link that ``entries`` held.
 
     ``crowd`` lists (node, weight, size), and ``texts`` their ``payload``. Buckets that hold only
     such nodes give way to buckets of rare shingles. A node whose shorter prefix is all its own
     cannot be the smaller of a linked pair in the crowd, and is marked as passive.
+
+    A node is *tied* if most of its buckets stay for the sake of nodes outside the crowd. Buckets of
+    shingles would only add to its candidates, so it keeps all that it has and gets none.
     """
-    prefixes = scratch.stage(_shared_prefixes(scratch, texts, threshold, shingle_words))
+    votes = aggregate(_with_mixed(entries, crowd), ["node"], {"share": "count(mixed) / count(*)"})
+    tied = scratch.stage(votes.where("share > 0.5").select("node"))
+    prefixes = scratch.stage(_shared_prefixes(scratch, texts, threshold, shingle_words, tied))
     leading = prefixes.where("leading")
     opened = leading.selectExpr("bucket", "true AS opened").distinct()
-    rare = look_up(prefixes, opened, ["bucket"], "node").where("opened").select("bucket", "node")
-    inside, outside = (entries.join(crowd, "node", kind) for kind in ("left_semi", "left_anti"))
-    mixed = outside.selectExpr("bucket", "true AS mixed").distinct()
-    kept = look_up(inside, mixed, ["bucket"], "node").where("mixed").select("bucket", "node")
+    rare = look_up(prefixes, opened, ["bucket"], "node").where("opened")
+    kept = _with_mixed(entries, crowd.join(tied, "node", "left_anti")).where("mixed")
+    parts = kept, entries.join(tied, "node", "left_semi"), rare
     active = leading.select("node", "leading").distinct()
     flagged = crowd.join(active, "node", "left").withColumn("passive", F.isnull("leading"))
-    thinned = kept.union(rare).join(flagged.drop("leading"), "node")
-    return scratch.stage(outside.unionByName(thinned))
+    thinned = union_all(part.select("bucket", "node") for part in parts).join(flagged, "node")
+    outside = entries.join(crowd, "node", "left_anti")
+    return scratch.stage(outside.unionByName(thinned.drop("leading")))
+
+
+def _with_mixed(entries: DataFrame, nodes: DataFrame) -> DataFrame:
+    """These nodes' entries; ``mixed`` is true where the bucket holds others too, and else null."""
+    inside, outside = (entries.join(nodes, "node", kind) for kind in ("left_semi", "left_anti"))
+    mixed = outside.selectExpr("bucket", "true AS mixed").distinct()
+    return look_up(inside, mixed, ["bucket"], "node")
 
 
 def _shared_prefixes(
-    scratch: Scratch, texts: DataFrame, threshold: float, shingle_words: int
+    scratch: Scratch,
+    texts: DataFrame,
+    threshold: float,
+    shingle_words: int,
+    tied: DataFrame | None = None,
 ) -> DataFrame:
-    """(node, bucket, leading) for the shingles in the longer prefix that another text has too."""
+    """(node, bucket, leading) for the shingles in the longer prefix that another text has too.
+
+    A ``tied`` node has just one row without a bucket, if any of its shingles would be leading.
+    """
     kernel = partial(_distinct_shingles, shingle_words)
     shingles = per_text("payload", lambda: kernel, "array<long>", BLOCK_BYTES).alias("shingles")
     sets = scratch.stage(spread(scratch.stage(texts)).select("node", shingles))
@@ -64,7 +83,9 @@ def _shared_prefixes(
     # A text whose own shingles fill its longer prefix need not look up those of its template.
     own = aggregate(counted.where("holders = 1"), ["node", "n"], {"own": "count(*)"})
     apart = own.where(f"own / n > {literal(longer)}").select("node")
-    held = sets.join(apart, "node", "left_anti").selectExpr(*each)
+    tied = apart.limit(0) if tied is None else tied
+    active = tied.join(own.where(f"own / n > {literal(shorter)}"), "node", "left_anti")
+    held = sets.join(apart.union(tied), "node", "left_anti").selectExpr(*each)
     shared = counted.where("holders > 1").select("bucket", "holders")
     from_end = f"row_number() {over(['node'], 'holders DESC, bucket')}"
     return (
@@ -73,6 +94,7 @@ def _shared_prefixes(
         .selectExpr("node", "bucket", f"(n - {from_end}) / n AS before")
         .where(f"before <= {literal(longer)}")
         .selectExpr("node", "bucket", f"before <= {literal(shorter)} AS leading")
+        .union(active.selectExpr("node", "bigint(NULL)", "true"))
     )
 
 

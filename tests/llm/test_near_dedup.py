@@ -133,6 +133,24 @@ def test_only_texts_with_few_shingles_of_their_own_look_up_the_template(spark, m
     assert asking == {row.node for row in prefixes} == {40, 41, 42}
 
 
+def test_a_crowd_whose_buckets_stay_anyway_gets_no_further_ones(spark):
+    # Beside the template's 170 shingles, 22 of a text's own are more than a ninth.
+    rows = [(n, f"{prose(174, 0)} {prose(n, n)}") for n in range(15, 30)]
+    texts = local_table(spark, rows, "node bigint, payload string")
+    nodes = spark.range(15, 31).selectExpr("id AS node", "1L AS weight", "1L AS size")
+    entries = nodes.selectExpr("explode(array(1L, 2L, 3L)) AS bucket", "*", "false AS passive")
+    entries, crowd = entries.where("node < 30 OR bucket < 3"), nodes.where("node < 30")
+    with Scratch(spark) as scratch:
+        thinned = sorted_tuples(prefix_filter.thin_out(scratch, entries, crowd, texts, 0.8, 5))
+    assert thinned == sorted_tuples(entries.withColumn("passive", entries.node.between(22, 29)))
+
+
+def test_a_crowd_around_texts_that_link_with_all_loses_no_link(spark):
+    rows = [(n, f"{prose(174, 0)} {prose(10 + n % 25, 100 + n)}") for n in range(150)]
+    classes = jaccard_classes(local_table(spark, rows, SCHEMA), LshForest(tiling=Tiling(nodes=64)))
+    assert sorted_tuples(classes) == true_classes(rows)
+
+
 def test_the_filter_on_a_crowd_loses_no_link(spark):
     # Own parts of 0 to 59 words: the short ones link with each other and with some longer ones.
     rows = templated(60) + [(100 + n, f"{prose(174, 0)} {prose(n, 100 + n)}") for n in range(60)]

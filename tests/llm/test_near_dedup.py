@@ -141,8 +141,9 @@ def test_a_crowd_whose_buckets_stay_anyway_gets_no_further_ones(spark):
     entries = nodes.selectExpr("explode(array(1L, 2L, 3L)) AS bucket", "*", "false AS passive")
     entries, crowd = entries.where("node < 30 OR bucket < 3"), nodes.where("node < 30")
     with Scratch(spark) as scratch:
-        thinned = sorted_tuples(prefix_filter.thin_out(scratch, entries, crowd, texts, 0.8, 5))
-    assert thinned == sorted_tuples(entries.withColumn("passive", entries.node.between(22, 29)))
+        thinned = prefix_filter.thin_out(scratch, entries, crowd, texts, 0.8, 5)
+        found = sorted_tuples(thinned.select(entries.columns))
+    assert found == sorted_tuples(entries.withColumn("passive", entries.node.between(22, 29)))
 
 
 def test_a_crowd_around_texts_that_link_with_all_loses_no_link(spark):
